@@ -18,7 +18,7 @@ from keyrepair.plans.saved_plan import PLAN_STAGE
 from keyrepair.scaling.threads import together
 from keyrepair.sources.readers import WarehouseSource
 from keyrepair.sources.results import Results
-from keyrepair.sources.tables import Table, Warehouse
+from keyrepair.sources.tables import SwappableTable, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ OUTCOME = pa.schema(
 
 
 def migrate_installations(
-    warehouse: Warehouse,
+    warehouse: TableStore,
     installations: Sequence[Installation],
     authority_of: Callable[[Installation], Authority],
     results: Results,
@@ -71,5 +71,5 @@ def migrate_installations(
     return spark.createDataFrame(pa.Table.from_pylist(outcomes, OUTCOME))
 
 
-def _rows_if_present(table: Table) -> int | None:
+def _rows_if_present(table: SwappableTable) -> int | None:
     return table.row_count() if table.exists() else None

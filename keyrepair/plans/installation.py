@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyrepair.errors import Refusal
 from keyrepair.mapping import DEFAULT_SPEC, Mapping, MappingSpec
 from keyrepair.operators.constraints import require_sound_ids
 from keyrepair.scaling.threads import together
 from keyrepair.sources.readers import Source
 from keyrepair.sources.results import Stages
 from keyrepair.sources.schemas import BIGINT, TEXT, columns
+from keyrepair.sources.tables import TableStore
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,14 @@ class Installation:
     def backup_table(self) -> str:
         return f"{self.prefix}uuid_old"
 
+    def declared_tables(self) -> dict[str, StructType]:
+        """The columns that the mapping and the players must have, each with its id first."""
+        spec = self.spec
+        return {
+            self.mapping_table: columns(**{spec.id: BIGINT, spec.name: TEXT, spec.uuid: TEXT}),
+            self.players_table: columns(**{self.player_id: BIGINT, "name": TEXT}),
+        }
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -52,26 +62,29 @@ class Snapshot:
     players: DataFrame
 
 
+def copy_installation(source: Source, installation: Installation, warehouse: TableStore) -> None:
+    """Copy the mapping and the players into a warehouse, which must not have that mapping yet."""
+    if warehouse.table(installation.mapping_table).exists():
+        raise Refusal(f"the warehouse has a table {installation.mapping_table} already")
+    # The mapping goes last, so that a copy that was stopped can be started again.
+    for table, declared in reversed(installation.declared_tables().items()):
+        warehouse.table(table).replace(source.read(table, declared))
+
+
 def take_snapshot(source: Source, installation: Installation, stages: Stages) -> Snapshot:
     """Copy the mapping and the players, with all columns, unless the snapshot has them already.
 
     Every later stage reads these copies, so all see the same rows even if the source changes. A
     table whose ids are null or repeated is refused, and its copy is never published.
     """
-    spec = installation.spec
 
     def freeze(table: str, declared: StructType) -> DataFrame:
         sound_ids = partial(require_sound_ids, id_column=declared.names[0])
         return stages.run(table, partial(source.read, table, declared), sound_ids)
 
-    mapping_columns = columns(**{spec.id: BIGINT, spec.name: TEXT, spec.uuid: TEXT})
-    player_columns = columns(**{installation.player_id: BIGINT, "name": TEXT})
-    table, players = together(
-        stages.folder.spark,
-        partial(freeze, installation.mapping_table, mapping_columns),
-        partial(freeze, installation.players_table, player_columns),
-    )
-    return Snapshot(Mapping(table, spec), players)
+    copies = (partial(freeze, *table) for table in installation.declared_tables().items())
+    table, players = together(stages.folder.spark, *copies)
+    return Snapshot(Mapping(table, installation.spec), players)
 
 
 def describe_snapshot(installation: Installation, snapshot: Snapshot) -> DataFrame:

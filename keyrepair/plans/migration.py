@@ -23,14 +23,16 @@ from keyrepair.plans.installation import Installation
 from keyrepair.plans.saved_plan import load_plan
 from keyrepair.scaling.threads import together
 from keyrepair.sources.results import Results
-from keyrepair.sources.tables import Table, Warehouse
+from keyrepair.sources.tables import SwappableTable, TableStore
 
 log = logging.getLogger(__name__)
 
 STEPS = ("staged", "verified", "live_retired", "swapped")
 
 
-def stage_repair(live: DataFrame, staging: Table, spec: MappingSpec = DEFAULT_SPEC) -> DataFrame:
+def stage_repair(
+    live: DataFrame, staging: SwappableTable, spec: MappingSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Replace the staging table with the repaired rows, and return them as written."""
     return staging.replace(repaired(Mapping(live, spec)))
 
@@ -43,7 +45,7 @@ class Migration:
 
     def __init__(
         self,
-        warehouse: Warehouse,
+        warehouse: TableStore,
         installation: Installation,
         results: Results,
         snapshot_id: str | None = None,
@@ -107,11 +109,11 @@ class Migration:
         repair = self.live if retired and self.live.exists() else self.staging
         return self._mapping(original), self._mapping(repair)
 
-    def _mapping(self, table: Table) -> Mapping:
+    def _mapping(self, table: SwappableTable) -> Mapping:
         return Mapping(table.read(), self.installation.spec)
 
 
-def roll_back(warehouse: Warehouse, installation: Installation) -> DataFrame:
+def roll_back(warehouse: TableStore, installation: Installation) -> DataFrame:
     """Make the backup live again, and return the live rows that it has no identical row for.
 
     These rows are saved as ``<table>_displaced_<n>`` before anything moves, and the table that
@@ -126,7 +128,7 @@ def roll_back(warehouse: Warehouse, installation: Installation) -> DataFrame:
         if sorted(current.dtypes) != sorted(restored.dtypes):
             raise WrongSchema(f"{backup} has other columns than {live}")
         done += 1
-        warehouse.create(f"{name}_displaced_{done}", rows_missing_from(current, restored))
+        warehouse.table(f"{name}_displaced_{done}").replace(rows_missing_from(current, restored))
         live.rename(warehouse.table(f"{name}_undone_{done}"))
     if not done:
         raise MissingTable(f"a rollback needs both {live} and {backup}")

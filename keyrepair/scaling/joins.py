@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 _SALTS = "_salts"
 
+# A key gets one salt for each of its rows in the sample, so its rows travel in lots of about a
+# hundred, which even out over any number of partitions, and the copies add a hundredth to them.
 SAMPLE_ONE_IN = 100
-SAMPLED_ROWS_PER_SALT = 4
-SALTS_PER_PARTITION = 4
+MIN_SALTS = 8
+MAX_SALTS = 1_000_000
 # Bounds the broadcast list of hot keys. A key outside it has under 1/10,000 of the sample.
 MAX_HOT_KEYS = 10_000
 
@@ -83,14 +85,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     The sample is chosen by hash and ties are broken by key, so that both sides of a join, and
     any task that is run again, see the same list.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = F.xxhash64(spread_by) < -(2**63) + 2**64 // SAMPLE_ONE_IN
-    salts = F.least(F.col("count") / SAMPLED_ROWS_PER_SALT, F.lit(SALTS_PER_PARTITION * partitions))
+    salts = F.least("count", F.lit(MAX_SALTS))
     return (
         rows.where(sampled)
         .groupBy(*keys)
         .count()
-        .where(F.col("count") >= 2 * SAMPLED_ROWS_PER_SALT)
+        .where(F.col("count") >= MIN_SALTS)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*(F.col(key).alias(f"_hot_{key}") for key in keys), salts.cast("int").alias(_SALTS))

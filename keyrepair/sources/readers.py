@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
 from keyrepair.errors import MissingTable
+from keyrepair.sources.catalog import CatalogWarehouse
 from keyrepair.sources.files import SharedPath
 from keyrepair.sources.schemas import align, conform
-from keyrepair.sources.tables import Warehouse, plain_name
+from keyrepair.sources.tables import TableStore, plain_name
 
 
 class Source(ABC):
@@ -58,11 +59,12 @@ class FolderSource(Source):
 class WarehouseSource(Source):
     """The tables of a warehouse, so that a precheck reads what a migration will change."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: TableStore):
         self.warehouse = warehouse
 
     def read(self, table: str, declared: StructType) -> DataFrame:
-        return _as_declared(self.warehouse.table(table).read(), declared, table)
+        rows = self.warehouse.table(table).read()
+        return align(rows, conform(rows.schema, declared, table))
 
 
 class RenamedSource(Source):
@@ -76,18 +78,11 @@ class RenamedSource(Source):
         return self.source.read(self.stored_as.get(table, table), declared)
 
 
-class CatalogSource(Source):
+class CatalogSource(WarehouseSource):
     """The tables of one namespace of the session's catalog."""
 
     def __init__(self, spark: SparkSession, namespace: str):
-        self.spark = spark
-        self.namespace = namespace
-
-    def read(self, table: str, declared: StructType) -> DataFrame:
-        name = f"{self.namespace}.`{plain_name(table)}`"
-        if not self.spark.catalog.tableExists(name):
-            raise MissingTable(f"{name} doesn't exist")
-        return _as_declared(self.spark.table(name), declared, table)
+        super().__init__(CatalogWarehouse(spark, namespace))
 
 
 class DatabaseSource(Source):
@@ -136,7 +131,3 @@ class DatabaseSource(Source):
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options)
-
-
-def _as_declared(rows: DataFrame, declared: StructType, table: str) -> DataFrame:
-    return align(rows, conform(rows.schema, declared, table))

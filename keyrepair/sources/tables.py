@@ -16,6 +16,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol, Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -37,6 +38,24 @@ _FORMAT_OPTIONS = {
 }
 
 
+class SwappableTable(Protocol):
+    """As much of a table as a migration needs. Catalog tables have it too."""
+
+    def exists(self) -> bool: ...
+
+    def read(self) -> DataFrame: ...
+
+    def row_count(self) -> int: ...
+
+    def replace(self, rows: DataFrame) -> DataFrame: ...
+
+    def rename(self, target: Self) -> None: ...
+
+
+class TableStore(Protocol):
+    def table(self, name: str) -> SwappableTable: ...
+
+
 def write_counted(rows: DataFrame, folder: SharedPath, file_format: str = "parquet") -> int:
     """Write to a new folder and return the number of rows, without a second pass."""
     written = Observation()
