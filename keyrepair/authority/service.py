@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyrepair.authority.lookups import ANSWER
 from keyrepair.errors import LookupsIncomplete, refuse_if_any
 from keyrepair.mapping import Side
+from keyrepair.scaling.ordering import with_position
 from keyrepair.scaling.scratch import materialize
 from keyrepair.sources.tables import Table
 
@@ -94,18 +95,23 @@ class ServiceAuthority:
         return saved.read().join(keys, "key_value", "left_semi")
 
     def pending_waves(self, keys: DataFrame, saved: Table) -> list[DataFrame]:
-        """The keys that have no saved answer, cut into at least one wave."""
-        pending = materialize(_pending(keys, saved))
-        waves = min(MAX_WAVES, max(1, math.ceil(pending.size / self.keys_per_wave)))
-        wave = F.pmod(F.xxhash64("key_value"), F.lit(waves))
-        return [pending.rows.where(wave == number) for number in range(waves)]
+        """The keys that have no saved answer, cut into at least one wave.
+
+        Waves and connections get contiguous ranges of keys, so that the service reads each part
+        of its index once.
+        """
+        unanswered = _pending(keys, saved).withColumn("folded", F.lower("key_value"))
+        numbered = with_position(unanswered, ["folded", "key_value"], "place")
+        queue = materialize(numbered.select("place", "key_value"))
+        step = max(self.keys_per_wave, math.ceil(queue.size / MAX_WAVES))
+        return [
+            queue.rows.where(F.col("place").between(before + 1, before + step))
+            for before in range(0, max(1, queue.size), step)
+        ]
 
     def ask(self, side: Side, wave: DataFrame, saved: Table) -> None:
         """Ask about one wave of keys and save the answers."""
-        # Asking in key order lets the service read its index sequentially.
-        queued = wave.repartition(self.connections, "key_value").sortWithinPartitions(
-            F.lower("key_value")
-        )
+        queued = wave.repartitionByRange(self.connections, "place").sortWithinPartitions("place")
         saved.append(queued.mapInPandas(_Connection(self.service, side.kind, self.retry), ANSWER))
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +16,10 @@ UNDASHED_UUID = r"\A\p{XDigit}{32}\z"
 DASHED_UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
 
+def all_present(columns: Iterable[str]) -> Column:
+    return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
+
+
 def uuid_form(uuid: Column) -> Column:
     """One of ``missing``, ``well_formed``, ``upper_case``, ``dashed`` and ``invalid``."""
     return (
@@ -29,18 +37,15 @@ def canonical_uuid(uuid: Column) -> Column:
     return F.when(valid, F.lower(F.replace(uuid, F.lit("-"))))
 
 
-def loose_form(name: Column) -> Column:
-    """A name as seen by a collation that ignores case, accents and trailing spaces.
+def is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
 
-    Spark has no Unicode normalisation, so that one step runs in pandas. Only names with
-    characters outside ASCII are sent there.
-    """
+def without_accents(text: Column) -> Column:
+    """Decompose canonically, in pandas since Spark can't, and drop the nonspacing marks."""
 
     @F.pandas_udf("string")
     def decompose(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFD")
 
-    lowered = F.lower(name)
-    beyond_ascii = F.when(F.octet_length(lowered) != F.length(lowered), lowered)
-    unaccented = F.regexp_replace(decompose(beyond_ascii), r"\p{Mn}", "")
-    return F.rtrim(F.coalesce(unaccented, lowered))
+    return F.regexp_replace(decompose(text), r"\p{Mn}", "")

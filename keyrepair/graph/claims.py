@@ -21,6 +21,7 @@ from keyrepair.functions.frames import union_all
 from keyrepair.graph import in_task
 from keyrepair.graph.components import TASK_ROWS, share_of, with_component
 from keyrepair.mapping import KIND_AND_KEY
+from keyrepair.scaling.groups import with_group_facts
 from keyrepair.scaling.joins import lookup_join
 from keyrepair.scaling.ordering import SlicedWindow
 from keyrepair.scaling.scratch import materialize
@@ -60,14 +61,13 @@ def earlier_holders(claims: DataFrame, held: DataFrame) -> DataFrame:
 
 def _contested(claims: DataFrame) -> DataFrame:
     """The claims to keys that several want, with the ``head`` of the key's line."""
-    head = F.min_by("claimant", F.struct("turn", "claimant"))
-    lines = (
-        claims.groupBy(KIND_AND_KEY)
-        .agg(head.alias("head"), F.count("*").alias("claims"))
-        .where(F.col("claims") > 1)
-        .select(*KIND_AND_KEY, "head", F.concat(*KIND_AND_KEY).cast("binary").alias("key"))
-    )
-    return lookup_join(claims, lines, KIND_AND_KEY, spread_by="claimant")
+    line = {
+        "head": F.min_by("claimant", F.struct("turn", "claimant")),
+        # The same bytes for all of a line, even where a collation equates different spellings.
+        "key": F.min(F.concat(*KIND_AND_KEY).cast("binary")),
+    }
+    lined_up = with_group_facts(claims, KIND_AND_KEY, line, spread_by="claimant")
+    return lined_up.where(F.col("head").isNotNull())
 
 
 def _settled_by_heads(contested: DataFrame) -> DataFrame:

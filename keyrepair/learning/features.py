@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.functions.keys import WELL_FORMED_UUID
-from keyrepair.mapping import NAME, PAIR, SIDES, UUID, Mapping, Side
-from keyrepair.operators.conflicts import repeated_pairs
+from keyrepair.mapping import NAME, SIDES, UUID, Mapping, Side
+from keyrepair.operators.key_groups import is_first, key_facts, repeats, with_pair_group
+from keyrepair.operators.repair import beaten_by
+from keyrepair.scaling.groups import with_group_facts
 
 # The code paths that write mapping rows.
 ORIGINS = ("login", "rename", "import", "admin")
@@ -16,7 +18,7 @@ UNKNOWN = -100.0
 
 
 def describe_rows(mapping: Mapping, players: DataFrame) -> DataFrame:
-    """``id, name, uuid, repeats, features`` for every row; ``repeats`` says if either key does.
+    """``id, name, uuid, features``, whether a key ``repeats`` and whether the ``repair_keeps`` it.
 
     The features say how a row stands among those that share its keys, whether a player vouches
     for its name, and where it came from. The table needs ``created_at`` and ``origin``.
@@ -30,15 +32,14 @@ def describe_rows(mapping: Mapping, players: DataFrame) -> DataFrame:
             F.max("updated_at").alias("updated_at"),
         )
     )
-    name_groups, uuid_groups = (_groups(dated, side) for side in SIDES)
-    rows = mapping.attach(dated, name_groups.join(owners, NAME.key, "full"), [NAME.key], "left")
-    rows = mapping.attach(rows, uuid_groups, [UUID.key], "left")
-    rows = mapping.attach(rows, repeated_pairs(mapping), PAIR, "left")
+    rows = mapping.attach(with_pair_group(mapping, dated), owners, [NAME.key], "left")
+    for side in SIDES:
+        rows = with_group_facts(rows, [side.key], key_facts(side) | _extremes(side), table=dated)
 
     features = [
         *(feature for side in SIDES for feature in _standing(side)),
-        F.coalesce("count", F.lit(1)),
-        F.coalesce("min_id", "id") == F.col("id"),
+        F.coalesce("pair_rows", F.lit(1)),
+        F.coalesce("pair_first", "id") == F.col("id"),
         F.col("player_name").isNotNull(),
         F.col("player_name").eqNullSafe(F.col("name")),
         _log_seconds("updated_at", "created_at"),
@@ -46,39 +47,35 @@ def describe_rows(mapping: Mapping, players: DataFrame) -> DataFrame:
         *(F.col("origin").eqNullSafe(origin) for origin in ORIGINS),
     ]
     numbers = (F.coalesce(feature.cast("double"), F.lit(UNKNOWN)) for feature in features)
-    repeats = F.col("name_group").isNotNull() | F.col("uuid_group").isNotNull()
     return rows.select(
-        "id", "name", "uuid", repeats.alias("repeats"), F.array(*numbers).alias("features")
+        "id",
+        "name",
+        "uuid",
+        F.array(*numbers).alias("features"),
+        (repeats(NAME) | repeats(UUID)).alias("repeats"),
+        beaten_by(F.col("pair_first")).isNull().alias("repair_keeps"),
     )
 
 
-def _groups(rows: DataFrame, side: Side) -> DataFrame:
-    """For each repeated key, a struct that sums up its rows."""
-    group = F.struct(
-        F.count("*").alias("rows"),
-        F.count_distinct(side.partner_key).alias("partners"),
-        F.min("id").alias("first_id"),
-        F.max("id").alias("last_id"),
-        F.min("created_at").alias("oldest"),
-        F.max("created_at").alias("newest"),
-    )
-    name = f"{side.kind}_group"
-    groups = rows.where(F.col(side.kind).isNotNull()).groupBy(side.key).agg(group.alias(name))
-    return groups.where(F.col(name)["rows"] > 1)
+def _extremes(side: Side) -> dict[str, Column]:
+    return {
+        f"{side.kind}_last": F.max("id"),
+        f"{side.kind}_oldest": F.min("created_at"),
+        f"{side.kind}_newest": F.max("created_at"),
+    }
 
 
 def _standing(side: Side) -> list[Column]:
-    group = F.col(f"{side.kind}_group")
     return [
-        F.coalesce(group["rows"], F.lit(1)),
-        F.coalesce(group["partners"], F.lit(1)),
-        F.coalesce(group["first_id"], "id") == F.col("id"),
-        F.coalesce(group["last_id"], "id") == F.col("id"),
-        _log_seconds(group["oldest"], "created_at"),
-        _log_seconds("created_at", group["newest"]),
+        F.coalesce(f"{side.kind}_rows", F.lit(1)),
+        F.coalesce(f"{side.kind}_partners", F.lit(1)),
+        is_first(side),
+        F.coalesce(f"{side.kind}_last", "id") == F.col("id"),
+        _log_seconds(f"{side.kind}_oldest", "created_at"),
+        _log_seconds("created_at", f"{side.kind}_newest"),
     ]
 
 
-def _log_seconds(earlier: Column | str, later: Column | str) -> Column:
+def _log_seconds(earlier: str, later: str) -> Column:
     seconds = F.unix_seconds(later) - F.unix_seconds(earlier)
     return F.signum(seconds) * F.log1p(F.abs(seconds))

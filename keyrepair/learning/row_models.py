@@ -9,7 +9,6 @@ from keyrepair.authority.responses import latest_answers, uuid_lookups
 from keyrepair.learning.classifier import report_quality, train_and_score
 from keyrepair.learning.features import describe_rows
 from keyrepair.mapping import Mapping
-from keyrepair.operators.repair import repair_ids
 from keyrepair.scaling.ordering import latest_per_key
 from keyrepair.sources.tables import Warehouse
 
@@ -26,12 +25,10 @@ def learn_row_to_keep(
     labels = latest_per_key(decided, ["id"], ["reviewed_at", "review_id"]).select(
         "id", F.col("verdict").alias("label"), (F.col("verdict") == "keep").alias("target")
     )
-    disputed = describe_rows(mapping, players).where("repeats").select("id", "features")
+    disputed = describe_rows(mapping, players).where("repeats").drop("name", "uuid")
     scored = train_and_score(disputed.join(labels, "id", "left"), workspace.folder / "model")
-
-    compared = scored.join(repair_ids(mapping).withColumn("deleted", F.lit(True)), "id", "left")
-    scorers = {"model": F.col("score"), "lowest_id_rule": F.col("deleted").isNull()}
-    report_quality(compared, scorers, workspace.table("quality"))
+    scorers = {"model": F.col("score"), "lowest_id_rule": F.col("repair_keeps")}
+    report_quality(scored, scorers, workspace.table("quality"))
     return scored.select("id", "label", "split", F.col("score").alias("keep_score"))
 
 

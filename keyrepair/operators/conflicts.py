@@ -11,30 +11,7 @@ from pyspark.sql import functions as F
 
 from keyrepair.functions.frames import tagged_union, union_all
 from keyrepair.mapping import KIND_AND_KEY, NAME, PAIR, UUID, Mapping, Side, per_key, per_spelling
-
-
-def repeated_keys(mapping: Mapping, side: Side) -> DataFrame:
-    """Each repeated key with its rows (``count``), partners (``unique_count``) and ``min_id``."""
-    return (
-        mapping.rows.where(F.col(side.kind).isNotNull())
-        .groupBy(side.key)
-        .agg(
-            F.count("*").alias("count"),
-            F.count_distinct(side.partner_key).alias("unique_count"),
-            F.min("id").alias("min_id"),
-        )
-        .where(F.col("count") > 1)
-    )
-
-
-def repeated_pairs(mapping: Mapping) -> DataFrame:
-    """Each pair of name and uuid that is stored more than once, with ``count`` and ``min_id``."""
-    return (
-        mapping.complete()
-        .rows.groupBy(*PAIR)
-        .agg(F.count("*").alias("count"), F.min("id").alias("min_id"))
-        .where(F.col("count") > 1)
-    )
+from keyrepair.operators.key_groups import repeats, with_key_group, with_pair_group
 
 
 def key_group_stats(mapping: Mapping) -> DataFrame:
@@ -66,14 +43,21 @@ def key_group_stats(mapping: Mapping) -> DataFrame:
 
 def duplicate_rows(mapping: Mapping) -> DataFrame:
     """Every row whose pair of keys repeats, the first included: ``id, uuid, name, count``."""
-    repeats = mapping.attach(mapping.rows, repeated_pairs(mapping), PAIR)
-    return repeats.select("id", "uuid", "name", "count")
+    copies = F.col("pair_rows")
+    rows = with_pair_group(mapping, mapping.rows).where(copies.isNotNull())
+    return rows.select("id", "uuid", "name", copies.alias("count"))
 
 
 def conflicts_by(mapping: Mapping, side: Side) -> DataFrame:
     """Every row whose key on this side repeats, with the key's ``count`` and ``unique_count``."""
-    repeats = mapping.attach(mapping.rows, repeated_keys(mapping, side), [side.key])
-    return repeats.select("id", side.kind, side.partner, "count", "unique_count")
+    rows = with_key_group(mapping, mapping.rows, side).where(repeats(side))
+    return rows.select(
+        "id",
+        side.kind,
+        side.partner,
+        F.col(f"{side.kind}_rows").alias("count"),
+        F.col(f"{side.kind}_partners").alias("unique_count"),
+    )
 
 
 def conflict_reports(mapping: Mapping) -> tuple[DataFrame, DataFrame]:

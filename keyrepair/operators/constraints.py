@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.errors import BadIds, NotUnique, refuse_if_any
+from keyrepair.functions.keys import all_present
 from keyrepair.mapping import KIND_AND_KEY, Mapping, per_key
 from keyrepair.scaling.joins import broadcast_if_small, lookup_join
 
@@ -39,7 +40,7 @@ def composite_key_violations(table: DataFrame, keys: Sequence[str], partner: str
     ``unique_count``, the distinct values of ``partner``, tells conflicts from mere repeats.
     """
     return (
-        _with_all(table, keys)
+        table.where(all_present(keys))
         .groupBy(*keys)
         .agg(F.count("*").alias("count"), F.count_distinct(partner).alias("unique_count"))
         .where(F.col("count") > 1)
@@ -49,7 +50,7 @@ def composite_key_violations(table: DataFrame, keys: Sequence[str], partner: str
 def duplicate_groups(table: DataFrame, id_column: str, keys: Sequence[str]) -> DataFrame:
     """For each repeated combination of ``keys``, its ``kept_id`` and how many are ``removed``."""
     return (
-        _with_all(table, keys)
+        table.where(all_present(keys))
         .groupBy(*keys)
         .agg(F.min(id_column).alias("kept_id"), (F.count("*") - 1).alias("removed"))
         .where(F.col("removed") > 0)
@@ -94,9 +95,3 @@ def load_violations(mapping: Mapping, inserts: DataFrame) -> DataFrame:
     )
     violations = lookup_join(claims, blocked, KIND_AND_KEY, spread_by="write_id")
     return violations.select("write_id", *KIND_AND_KEY, "reason")
-
-
-def _with_all(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    for key in keys:
-        table = table.where(F.col(key).isNotNull())
-    return table

@@ -7,35 +7,34 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyrepair.functions.keys import canonical_uuid, loose_form, uuid_form
+from keyrepair.functions.keys import canonical_uuid, is_ascii, uuid_form, without_accents
 from keyrepair.functions.times import micros, micros_between, utc_month
-from keyrepair.mapping import NAME, PAIR, UUID, Mapping
-from keyrepair.operators.conflicts import repeated_keys, repeated_pairs
+from keyrepair.mapping import NAME, UUID, Mapping
+from keyrepair.operators.key_groups import (
+    in_conflict,
+    is_first,
+    rows_with_key_groups,
+    with_key_group,
+    with_pair_group,
+)
 from keyrepair.operators.orphans import drifts_in_case, is_orphan, player_names
+from keyrepair.scaling.groups import Distinct, with_group_facts
 from keyrepair.scaling.joins import lookup_join
 from keyrepair.scaling.ordering import SlicedWindow
+from keyrepair.scaling.scratch import materialize
 
 RACE_WINDOW = timedelta(seconds=5)
 
 
 def row_faults(mapping: Mapping, players: DataFrame) -> DataFrame:
     """One line for each faulty row, with a flag for every kind of fault."""
-    names = (
-        repeated_keys(mapping, NAME)
-        .select(NAME.key, F.col("unique_count").alias("uuids"))
-        .join(player_names(mapping, players), NAME.key, "full")
-    )
-    uuids = repeated_keys(mapping, UUID).select(UUID.key, F.col("unique_count").alias("names"))
-    pairs = repeated_pairs(mapping).select(*PAIR, F.col("count").alias("copies"))
-    rows = mapping.attach(mapping.rows, names, [NAME.key], "left")
-    rows = mapping.attach(rows, uuids, [UUID.key], "left")
-    rows = mapping.attach(rows, pairs, PAIR, "left")
-
+    rows = with_pair_group(mapping, rows_with_key_groups(mapping))
+    rows = mapping.attach(rows, player_names(mapping, players), [NAME.key], "left")
     faults = {
-        "missing_key": F.col("name").isNull() | F.col("uuid").isNull(),
-        "duplicate": F.col("copies").isNotNull(),
-        "name_conflict": F.zeroifnull("uuids") > 1,
-        "uuid_conflict": F.zeroifnull("names") > 1,
+        "missing_key": F.col(NAME.key).isNull() | F.col(UUID.key).isNull(),
+        "duplicate": F.col("pair_rows").isNotNull(),
+        "name_conflict": in_conflict(NAME),
+        "uuid_conflict": in_conflict(UUID),
         "case_drift": drifts_in_case(),
         "orphan": is_orphan(players),
     }
@@ -49,10 +48,8 @@ def repeat_trend(mapping: Mapping, race_window: timedelta = RACE_WINDOW) -> Data
     of it: the mark of two requests that both found the name free. The table needs the columns
     ``created_at`` and ``origin``.
     """
-    rows = mapping.rows_with("created_at", "origin")
-    first_of_uuid = repeated_keys(mapping, UUID).select(UUID.key, "min_id")
-    rows = mapping.attach(rows, first_of_uuid, [UUID.key], "left").select(
-        "id", NAME.key, "created_at", "origin", (F.col("min_id") < F.col("id")).alias("uuid_seen")
+    rows = with_key_group(mapping, mapping.rows_with("created_at", "origin"), UUID).select(
+        "id", NAME.key, "created_at", "origin", (~is_first(UUID)).alias("uuid_seen")
     )
     by_name = SlicedWindow(rows, NAME.key, ["id"])
     rows = by_name.with_previous(by_name.rows, "created_at", "previous")
@@ -72,20 +69,13 @@ def repeat_trend(mapping: Mapping, race_window: timedelta = RACE_WINDOW) -> Data
 
 def collation_collisions(mapping: Mapping) -> DataFrame:
     """Rows whose names are distinct now, but equal if accents and trailing spaces are ignored."""
-    names = (
-        mapping.rows.where(F.col("name").isNotNull())
-        .groupBy(NAME.key)
-        .agg(F.min("id").alias("min_id"))
-        .withColumn("loose", loose_form(F.col(NAME.key)))
-    )
-    groups = (
-        names.groupBy("loose")
-        .agg(F.min("min_id").alias("group_id"), F.count("*").alias("variants"))
-        .where(F.col("variants") > 1)
-    )
-    colliding = lookup_join(names, groups, ["loose"], spread_by="min_id")
-    rows = mapping.attach(mapping.rows, colliding, [NAME.key])
-    return rows.select("id", "name", "group_id", "variants")
+    rows, key = mapping.rows.select("id", "name", NAME.key), F.col(NAME.key)
+    # Only names that can have accents go through Python.
+    plain = rows.where(is_ascii(key)).withColumn("loose", F.rtrim(key))
+    others = rows.where(~is_ascii(key)).withColumn("loose", F.rtrim(without_accents(key)))
+    facts = {"group_id": F.min("id"), "variants": Distinct(NAME.key)}
+    grouped = with_group_facts(plain.union(materialize(others).rows), ["loose"], facts)
+    return grouped.where(F.col("variants") > 1).select("id", "name", *facts)
 
 
 def uuid_format_audit(mapping: Mapping) -> DataFrame:

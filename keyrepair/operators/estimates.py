@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.functions.frames import tagged_union
+from keyrepair.functions.keys import all_present
 from keyrepair.mapping import NAME, PAIR, UUID, Mapping, per_key
 
 KINDS = {NAME.kind: (NAME.key,), UUID.kind: (UUID.key,), "pair": PAIR}
@@ -85,12 +86,9 @@ def _shard(key_hash: Column) -> Column:
 
 def _hashes(mapping: Mapping) -> DataFrame:
     """``kind, hash, shard`` for each name, uuid and pair of each row, where it isn't null."""
-
-    def key_hash(columns: tuple[str, ...]) -> Column:
-        present = F.least(F.lit(True), *(F.col(column).isNotNull() for column in columns))
-        return F.when(present, F.xxhash64(*columns))
-
-    wide = mapping.rows.select([key_hash(columns).alias(kind) for kind, columns in KINDS.items()])
+    wide = mapping.rows.select(
+        [F.when(all_present(keys), F.xxhash64(*keys)).alias(kind) for kind, keys in KINDS.items()]
+    )
     return wide.unpivot([], list(KINDS), "kind", "hash").dropna().select("*", _shard(F.col("hash")))
 
 

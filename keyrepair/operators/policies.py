@@ -5,32 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyrepair.mapping import NAME, PAIR, SIDES, Mapping
-from keyrepair.operators.conflicts import repeated_keys
+from keyrepair.functions.keys import all_present
+from keyrepair.mapping import NAME, PAIR, SIDES, UUID, Mapping
+from keyrepair.operators.key_groups import in_conflict, is_first, rows_with_key_groups
+from keyrepair.scaling.groups import with_group_facts
 from keyrepair.scaling.scratch import materialize
 
 
-def first_in_both(mapping: Mapping, rows: DataFrame, preferred: Column | None = None) -> DataFrame:
+def first_in_both(rows: DataFrame, preferred: Column | None = None) -> DataFrame:
     """Those ``rows`` that come first for their name and for their uuid, which repeat no key.
 
     ``preferred`` rows come before the others, then lower ids. A null key sets no condition.
     """
-    first = F.min("id")
-    if preferred is not None:
-        first = F.coalesce(F.min(F.when(preferred, F.col("id"))), first)
-    kept = rows
+    first = F.min("id") if preferred is None else F.min_by("id", F.struct(~preferred, "id"))
+    ranked = rows
     for side in SIDES:
-        heads = (
-            rows.groupBy(side.key)
-            .agg(first.alias("_first"), F.count("*").alias("_rows"))
-            .where(F.col("_rows") > 1)
-        )
-        kept = (
-            mapping.attach(kept, heads, [side.key], "left")
-            .where(F.col("_first").isNull() | (F.col("_first") == F.col("id")))
-            .select(*rows.columns)
-        )
-    return kept
+        ranked = with_group_facts(ranked, [side.key], {f"{side.kind}_first": first}, table=rows)
+    return ranked.where(is_first(NAME) & is_first(UUID)).select(*rows.columns)
 
 
 def kept_by_authority(mapping: Mapping, profiles: DataFrame) -> DataFrame:
@@ -39,7 +30,7 @@ def kept_by_authority(mapping: Mapping, profiles: DataFrame) -> DataFrame:
     confirmed = F.coalesce(F.col("profile_key") == F.col(NAME.key), F.lit(False))
     rows = mapping.attach(mapping.rows, known, ["uuid"], "left")
     rows = materialize(rows.select("id", *PAIR, confirmed.alias("confirmed"))).rows
-    return first_in_both(mapping, rows, F.col("confirmed")).select("id", "confirmed")
+    return first_in_both(rows, F.col("confirmed")).select("id", "confirmed")
 
 
 def triage(mapping: Mapping) -> DataFrame:
@@ -49,24 +40,23 @@ def triage(mapping: Mapping) -> DataFrame:
     key with it are quarantined; what is left has only plain conflicts, where lowest ids win.
     Rows that lack a key are ``incomplete`` and take no part.
     """
-    complete = mapping.complete()
-    rows = mapping.rows.withColumns({"tangled": F.lit(True), "first": F.lit(True)})
-    for side in SIDES:
-        rows = mapping.attach(rows, repeated_keys(complete, side), [side.key], "left").select(
+    rows = judged = materialize(
+        rows_with_key_groups(mapping.complete()).select(
             *mapping.rows.columns,
-            (F.col("tangled") & (F.zeroifnull("unique_count") > 1)).alias("tangled"),
-            (F.col("first") & (F.coalesce("min_id", "id") == F.col("id"))).alias("first"),
+            (in_conflict(NAME) & in_conflict(UUID)).alias("tangled"),
+            (is_first(NAME) & is_first(UUID)).alias("first"),
         )
-    rows = judged = materialize(rows).rows
-
+    ).rows
     for side in SIDES:
         tangled_keys = judged.where("tangled").select(side.key).distinct()
         marked = tangled_keys.withColumn(f"{side.kind}_tangled", F.lit(True))
         rows = mapping.attach(rows, marked, [side.key], "left")
     action = (
-        F.when(F.col("name").isNull() | F.col("uuid").isNull(), "incomplete")
-        .when(F.col("name_tangled") | F.col("uuid_tangled"), "quarantine")
+        F.when(F.col("name_tangled") | F.col("uuid_tangled"), "quarantine")
         .when(F.col("first"), "keep")
         .otherwise("delete")
     )
-    return rows.select("id", "name", "uuid", action.alias("action"))
+    incomplete = mapping.rows.where(~all_present(PAIR))
+    return rows.select("id", "name", "uuid", action.alias("action")).union(
+        incomplete.select("id", "name", "uuid", F.lit("incomplete"))
+    )

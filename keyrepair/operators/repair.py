@@ -10,24 +10,22 @@ row that it loses to goes as well.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.functions.frames import tagged_union
-from keyrepair.mapping import NAME, PAIR, SIDES, UUID, Mapping, Side
-from keyrepair.operators.conflicts import repeated_keys, repeated_pairs
+from keyrepair.mapping import NAME, SIDES, UUID, Mapping, Side
+from keyrepair.operators.key_groups import in_conflict, with_key_group, with_pair_group
 
 
 def duplicate_losers(mapping: Mapping) -> DataFrame:
     """``id, winner_id`` for all but the first row of each repeated pair."""
-    return _losers(mapping, repeated_pairs(mapping), PAIR)
+    return _losers(with_pair_group(mapping, mapping.rows), F.col("pair_first"))
 
 
 def group_losers(mapping: Mapping, side: Side) -> DataFrame:
     """``id, winner_id`` for all but the first row of each key that has several partners."""
-    return _losers(mapping, _conflicted_keys(mapping, side), [side.key])
+    return _losers(with_key_group(mapping, mapping.rows, side), _conflict_winner(side))
 
 
 def losers_by_rule(mapping: Mapping) -> DataFrame:
@@ -39,33 +37,24 @@ def losers_by_rule(mapping: Mapping) -> DataFrame:
 def judge_rows(mapping: Mapping) -> DataFrame:
     """``mapping.rows`` with ``deleted``, and ``winner_id``: the lowest id that a row loses to.
 
-    The three rules take two joins. If a name has several uuids, its first row beats every row
+    The three rules take two shuffles. If a name has several uuids, its first row beats every row
     that the duplicate rule could reach; if it has one, its complete rows are a single pair.
     """
-    several_uuids = F.count_distinct(UUID.key) > 1
-    complete_id = F.when(F.col("uuid").isNotNull(), F.col("id"))
-    names = (
-        mapping.rows.where(F.col("name").isNotNull())
-        .groupBy(NAME.key)
-        .agg(
-            F.count(complete_id).alias("complete_rows"),
-            F.min(complete_id).alias("first_complete"),
-            F.when(several_uuids, F.min("id")).alias("name_winner"),
-        )
-        .where(F.col("complete_rows") > 1)
-    )
-    uuids = _conflicted_keys(mapping, UUID).select(UUID.key, F.col("min_id").alias("uuid_winner"))
-    rows = mapping.attach(mapping.rows, names, [NAME.key], "left")
-    rows = mapping.attach(rows, uuids, [UUID.key], "left")
-
-    pair_winner = F.when(F.col(UUID.key).isNotNull(), F.col("first_complete"))
-    best = F.least("id", "name_winner", "uuid_winner", pair_winner)
-    deleted = best < F.col("id")
-    return rows.select(
-        *mapping.rows.columns, deleted.alias("deleted"), F.when(deleted, best).alias("winner_id")
+    has_uuid = F.col(UUID.key).isNotNull()
+    first_complete = F.min(F.when(has_uuid, F.col("id")))
+    rows = with_key_group(mapping, mapping.rows, NAME, first_complete=first_complete)
+    winner = beaten_by(pair_first=F.when(has_uuid, F.col("first_complete")))
+    return with_key_group(mapping, rows, UUID).select(
+        *mapping.rows.columns, winner.isNotNull().alias("deleted"), winner.alias("winner_id")
     )
 
 
+def beaten_by(pair_first: Column) -> Column:
+    """The lowest id that a row with both key groups loses to; null if the row remains."""
+    best = F.least(pair_first, *map(_conflict_winner, SIDES))
+    return F.when(best < F.col("id"), best)
+
+
 def repair_ids(mapping: Mapping) -> DataFrame:
     """The ``id`` of every row that the repair deletes, once each."""
     return judge_rows(mapping).where("deleted").select("id")
@@ -76,13 +65,9 @@ def repaired(mapping: Mapping) -> DataFrame:
     return mapping.without(repair_ids(mapping))
 
 
-def _conflicted_keys(mapping: Mapping, side: Side) -> DataFrame:
-    return repeated_keys(mapping, side).where(F.col("unique_count") > 1)
+def _conflict_winner(side: Side) -> Column:
+    return F.when(in_conflict(side), F.col(f"{side.kind}_first"))
 
 
-def _losers(mapping: Mapping, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        mapping.attach(mapping.rows, groups, keys)
-        .where(F.col("id") != F.col("min_id"))
-        .select("id", F.col("min_id").alias("winner_id"))
-    )
+def _losers(rows: DataFrame, winner: Column) -> DataFrame:
+    return rows.where(winner < F.col("id")).select("id", winner.alias("winner_id"))

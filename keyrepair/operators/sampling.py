@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyrepair.mapping import SIDES, Mapping
-from keyrepair.operators.conflicts import repeated_keys
+from keyrepair.mapping import NAME, UUID, Mapping
+from keyrepair.operators.key_groups import repeats, rows_with_key_groups
 
 # A stratum is ranked in this many separate lots first, so that no task sorts all of it.
 LOTS = 1024
@@ -19,18 +19,13 @@ def spot_check_sample(mapping: Mapping, per_stratum: int = 200, seed: int = 0) -
     are drawn, so the sample doesn't depend on row order. ``weight`` is how many rows of its
     stratum a drawn row stands for.
     """
-    rows = mapping.rows
-    for side in SIDES:
-        flag = F.lit(True).alias(f"{side.kind}_repeats")
-        repeats = repeated_keys(mapping, side).select(side.key, flag)
-        rows = mapping.attach(rows, repeats, [side.key], "left")
     stratum = (
-        F.when(F.col("name_repeats") & F.col("uuid_repeats"), "both")
-        .when(F.col("name_repeats"), "name")
-        .when(F.col("uuid_repeats"), "uuid")
+        F.when(repeats(NAME) & repeats(UUID), "both")
+        .when(repeats(NAME), "name")
+        .when(repeats(UUID), "uuid")
         .otherwise("clean")
     )
-    rows = rows.select(
+    rows = rows_with_key_groups(mapping).select(
         "id",
         "name",
         "uuid",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keyrepair.graph.claims import earlier_holders, losing_claimants
 from keyrepair.graph.components import TASK_ROWS, with_component
 from keyrepair.graph.matching import largest_matching
-from keyrepair.mapping import SIDES, Mapping, per_key
-from keyrepair.operators.conflicts import repeated_keys
+from keyrepair.mapping import Mapping, per_key
+from keyrepair.operators.key_groups import rows_with_key_groups
 from keyrepair.scaling.joins import lookup_join
 from keyrepair.scaling.scratch import materialize
 
@@ -20,23 +20,21 @@ def linked_rows(mapping: Mapping, task_rows: int = TASK_ROWS) -> DataFrame:
     A key stands in the graph as its head, the lowest id that has it; a null key has none. Only
     a row whose two keys both repeat can link anything, so the graph is far smaller than the table.
     """
-    rows = mapping.rows
-    for side in SIDES:
-        lowest = F.col("min_id").alias(f"{side.kind}_min")
-        heads = repeated_keys(mapping, side).select(side.key, lowest)
-        rows = mapping.attach(rows, heads, [side.key], "left")
 
     def head(key: str) -> Column:
-        return F.when(F.col(key).isNotNull(), F.coalesce(f"{key}_min", "id")).alias(f"{key}_head")
+        lowest = F.coalesce(f"{key}_first", "id")
+        return F.when(F.col(f"{key}_key").isNotNull(), lowest).alias(f"{key}_head")
 
     rows = materialize(
-        rows.select(
+        rows_with_key_groups(mapping)
+        .select(
             "id",
             head("name"),
             head("uuid"),
-            F.coalesce("name_min", "uuid_min").alias("node"),
-            (F.col("name_min") != F.col("uuid_min")).alias("links"),
-        ).where(F.col("node").isNotNull())
+            F.coalesce("name_first", "uuid_first").alias("node"),
+            (F.col("name_first") != F.col("uuid_first")).alias("links"),
+        )
+        .where(F.col("node").isNotNull())
     ).rows
     edges = rows.where("links").select(F.col("name_head").alias("a"), F.col("uuid_head").alias("b"))
     labelled = with_component(rows, "node", edges, "id", task_rows)

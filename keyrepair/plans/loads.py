@@ -72,7 +72,7 @@ def merge_installations(main: Mapping, annex: Mapping, target: Table) -> DataFra
     spark = main.table.sparkSession
 
     def one_to_one(mapping: Mapping) -> DataFrame:
-        return materialize(first_in_both(mapping, mapping.complete().rows.select("id", *PAIR))).rows
+        return materialize(first_in_both(mapping.complete().rows.select("id", *PAIR))).rows
 
     def verify(written: DataFrame) -> None:
         together(

@@ -1,8 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Aggregations need no such care, since Spark combines a hot key's rows before the shuffle. Joining
-the aggregate back to the rows does, and adaptive execution doesn't split a skewed join that has
-an aggregate on one side. ``lookup_join`` is used for all of those joins.
+Aggregations need no such care, since Spark combines a hot key's rows before the shuffle. Joins
+do, and adaptive execution doesn't split a skewed join that has an aggregate on one side.
 """
 
 from __future__ import annotations
@@ -94,7 +93,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
         .where(F.col("count") >= MIN_SALTS)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*(F.col(key).alias(f"_hot_{key}") for key in keys), salts.cast("int").alias(_SALTS))
+        .select(*keys, salts.cast("int").alias(_SALTS))
     )
 
 
@@ -105,9 +104,10 @@ def with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: s
 
 
 def _with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    renamed = {key: f"_hot_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(hot_key)) for key, hot_key in renamed.items()]
     return (
-        rows.join(F.broadcast(hot), same_key, "left")
+        rows.join(F.broadcast(hot.withColumnsRenamed(renamed)), same_key, "left")
         .withColumn(_SALTS, F.coalesce(_SALTS, F.lit(1)))
-        .drop(*(f"_hot_{key}" for key in keys))
+        .drop(*renamed.values())
     )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from keyrepair.mapping import KIND_AND_KEY, PAIR, Mapping, per_key
 from keyrepair.operators.write_log import is_insert, with_folded_keys
-from keyrepair.scaling.joins import broadcast_if_small
+from keyrepair.scaling.joins import broadcast_if_small, lookup_join
+from keyrepair.scaling.scratch import materialize
 from keyrepair.sources.keyed import KeyedTable
 from keyrepair.sources.tables import Warehouse
-from keyrepair.streaming.job import BATCH, SEED, Batch, Journal, StreamJob
+from keyrepair.streaming.job import BATCH, Batch, Journal, StreamJob
 
 COUNTS = ("partners_before", "partners_after", "inserts")
 
@@ -18,8 +19,8 @@ COUNTS = ("partners_before", "partners_after", "inserts")
 class ConflictMonitor(StreamJob):
     """Counts each key's distinct partners in a fixed ``mapping`` plus all inserts since.
 
-    A batch adds one to the count for each pair that was never seen before, so a hot key's
-    partners are counted once, at the start, and never again.
+    A key's partners in the mapping are counted when it is first inserted, and never again. From
+    then on, a batch adds one for each pair that was never seen before.
     """
 
     def __init__(self, workspace: Warehouse, mapping: Mapping):
@@ -30,8 +31,6 @@ class ConflictMonitor(StreamJob):
         self.conflicted = KeyedTable(workspace.table("conflicts"), KIND_AND_KEY, [BATCH])
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        if not self.tallies.table.exists():
-            self.tallies.upsert(SEED.stamp(self._starting_tallies()), SEED.label)
         keyed = with_folded_keys(rows.where(is_insert()), self.mapping.spec.fold)
         fresh = self.inserts.record(keyed.select("write_id", *PAIR, "written_at"), batch)
 
@@ -40,7 +39,7 @@ class ConflictMonitor(StreamJob):
         )
         gains = per_key(self._new_pairs(fresh, batch), F.lit(1).alias("partners_after"))
         totals = (
-            self.tallies.current_for(arrivals.select(KIND_AND_KEY).distinct())
+            self._tallies_so_far(arrivals.select(KIND_AND_KEY).distinct())
             .unionByName(arrivals, allowMissingColumns=True)
             .unionByName(gains, allowMissingColumns=True)
             .groupBy(KIND_AND_KEY)
@@ -56,17 +55,21 @@ class ConflictMonitor(StreamJob):
         """The keys that were inserted and have several partners now."""
         return self.conflicted.read().drop(BATCH)
 
-    def _starting_tallies(self) -> DataFrame:
+    def _tallies_so_far(self, keys: DataFrame) -> DataFrame:
+        if not self.tallies.table.exists():
+            return self._starting_tallies(keys)
+        saved = self.tallies.current_for(keys)
+        unseen = keys.join(saved, KIND_AND_KEY, "left_anti")
+        return saved.unionByName(
+            self._starting_tallies(materialize(unseen).rows), allowMissingColumns=True
+        )
+
+    def _starting_tallies(self, keys: DataFrame) -> DataFrame:
         partners = F.count_distinct("partner")
         return (
-            per_key(self.mapping.rows)
+            lookup_join(per_key(self.mapping.rows, "id"), keys, KIND_AND_KEY, "left_semi")
             .groupBy(KIND_AND_KEY)
-            .agg(
-                partners.alias("partners_before"),
-                partners.alias("partners_after"),
-                F.lit(0).cast("long").alias("inserts"),
-                F.lit(None).cast("timestamp").alias("last_written_at"),
-            )
+            .agg(partners.alias("partners_before"), partners.alias("partners_after"))
         )
 
     def _new_pairs(self, fresh: DataFrame, batch: Batch) -> DataFrame:

@@ -1,11 +1,13 @@
 """Every exact query against its SQL or its brute-force version.
 
-The sample site runs with Spark's defaults. The odd site runs as a large table would, without
-broadcasts, in several partitions and in a time zone other than UTC.
+The sample site and the empty one run with Spark's defaults. The odd site runs as a large table
+would, without broadcasts, in several partitions and in a time zone other than UTC.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from keyrepair.cli import named_queries
@@ -18,7 +20,7 @@ from keyrepair.queries import (
     streams_sql,
 )
 from tests import brute_force
-from tests.support import assert_equals_sql, plan_of, rows_of, stored
+from tests.support import LIKE_A_CLUSTER, in_order, plan_of, run_sql, stored, tuples
 
 QUERIES = named_queries()
 SQL = {
@@ -37,25 +39,45 @@ BRUTE_FORCE = {
     "stream_guarded_append": (brute_force.guarded_inserts, "main_uuid", "uuid_writes"),
 }
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+SITES = {"sample_site": {}, "odd_site": LIKE_A_CLUSTER, "empty_site": {}}
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected queries, several at a time, since one on small tables leaves most cores idle."""
 
+    def run(name: str, data_dir: str, settings: dict[str, str]):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, data_dir)
+        return result.toArrow(), plan_of(result)
 
-@pytest.fixture(params=["sample_site", "odd_site"])
-def site(request) -> str:
-    if request.param == "odd_site":
-        request.getfixturevalue("like_a_cluster")
-    return request.getfixturevalue(request.param)
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "runs" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, site): pool.submit(run, name, request.getfixturevalue(site), SITES[site])
+            for name, site in ((params["name"], params["site"]) for params in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("site", SITES)
 @pytest.mark.parametrize("name", SQL)
-def test_query_equals_its_sql(spark, site, name):
-    result = QUERIES[name](spark, site)
-    assert_equals_sql(result, site, SQL[name])
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
+def test_query_equals_its_sql(runs, request, name, site):
+    result, plan = runs[name, site].result()
+    expected = run_sql(request.getfixturevalue(site), SQL[name])
+    assert result.column_names == expected.column_names
+    assert in_order(tuples(result)) == in_order(tuples(expected))
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
+@pytest.mark.parametrize("site", SITES)
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_equals_brute_force(spark, site, name):
+def test_query_equals_brute_force(runs, request, name, site):
+    result, _ = runs[name, site].result()
     model, *tables = BRUTE_FORCE[name]
-    expected = model(*(stored(site, table) for table in tables))
-    assert expected
-    assert rows_of(QUERIES[name](spark, site)) == expected
+    expected = model(*(stored(request.getfixturevalue(site), table) for table in tables))
+    assert expected or site == "empty_site"
+    assert in_order(tuples(result)) == expected

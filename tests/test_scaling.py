@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keyrepair.queries import audit
+from keyrepair.queries import audit, repairs
+from keyrepair.scaling.groups import Distinct, with_group_facts
 from keyrepair.scaling.joins import fits_broadcast, lookup_join
 from keyrepair.scaling.ordering import SLICE, SlicedWindow, with_position
 from keyrepair.scaling.scratch import materialize, shared_folder
@@ -44,6 +46,23 @@ def test_a_salted_join_spreads_hot_and_null_keys(skewed):
     assert largest_share(lookup_join(skewed, facts, ["key"], "left"), task) < 1 / 8
 
 
+def test_group_facts_equal_a_joined_aggregate_and_spread_hot_keys(skewed):
+    rows = skewed.withColumn("partner", F.nullif(F.col("id") % 4, F.lit(0)))
+    facts = {"first": F.min("id"), "partners": Distinct("partner")}
+    described = with_group_facts(rows, ["key"], facts)
+    groups = rows.groupBy("key").agg(F.min("id"), F.count_distinct("partner"), F.count("*"))
+    expected = rows.join(groups.where("`count(1)` > 1").drop("count(1)"), "key", "left")
+    assert rows_of(described, "key", "id", "partner", *facts) == rows_of(expected)
+    task = F.when(F.zeroifnull("first") >= 0, F.spark_partition_id())
+    assert largest_share(described, task) < 1 / 8
+
+
+def test_the_repair_shuffles_a_large_table_twice(spark, sample_site, like_a_cluster):
+    plan = plan_of(repairs.repair_ids(spark, sample_site))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*_scatter", plan)) == 2
+    assert "SortMergeJoin" not in plan
+
+
 def test_only_inputs_of_known_small_size_are_broadcast(spark):
     assert fits_broadcast(spark.range(10).join(spark.range(20), "id"))
     assert not fits_broadcast(spark.range(10**9).where("id < 5"))

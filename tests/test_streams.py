@@ -141,13 +141,15 @@ def test_insert_guard(spark, odd_site, warehouse, deliver):
     expected = brute_force.guarded_inserts(before, writes)
     accepted = [row[1:4] for row in expected if row[4] == "accepted"]
     assert rows_of(job.outcomes()) == expected
-    assert rows_of(live.read(), "id", "name", "uuid") == in_order([r[:3] for r in before] + accepted)
+    appended = in_order([row[:3] for row in before] + accepted)
+    assert rows_of(live.read(), "id", "name", "uuid") == appended
     rejected = [(row[0], row[4]) for row in expected if row[4] != "accepted"]
     assert rows_of(job.quarantine.read(), "write_id", "outcome") == rejected
 
 
 def test_live_migration(spark, tmp_path, warehouse, deliver):
-    rows = [(1, "a", "u", at(0), "login"), (2, "a", "v"), (3, "b", "v"), (4, "c", "w"), (5, "d", "x")]
+    rows = [(1, "a", "u", at(0), "login"), (2, "a", "v"), (3, "b", "v")]
+    rows += [(4, "c", "w"), (5, "d", "x")]
     live = warehouse.create(MAIN.mapping_table, mapping_of(*rows).table)
     first = [
         write(10, "insert", 20, "A", "p"),  # Row 1 keeps this name through its own later update.
