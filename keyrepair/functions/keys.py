@@ -20,6 +20,11 @@ def all_present(columns: Iterable[str]) -> Column:
     return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
 
 
+def hash_fraction(hashed: Column) -> Column:
+    """A 64-bit hash as an evenly spread number from 0 to 1."""
+    return hashed / 2.0**64 + 0.5
+
+
 def uuid_form(uuid: Column) -> Column:
     """One of ``missing``, ``well_formed``, ``upper_case``, ``dashed`` and ``invalid``."""
     return (

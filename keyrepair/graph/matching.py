@@ -112,7 +112,8 @@ def _augmenting_edges(edges: DataFrame, matching: DataFrame) -> DataFrame | None
         found = materialize(ends.groupBy("root").agg(F.min_by("path", "right").alias("path")))
         if found.size:
             paths.append(found.rows)
-        frontier = reached.rows.dropna().drop("right").join(found.rows, "root", "left_anti")
+        onward = reached.rows.dropna().drop("right")
+        frontier = lookup_join(onward, found.rows.select("root"), ["root"], "left_anti", "left")
         unexplored = materialize(
             lookup_join(unexplored, reached.rows.select("right"), ["right"], "left_anti")
         ).rows

@@ -1,4 +1,4 @@
-"""One-pass estimates from mergeable sketches. They size a job and never decide a deletion."""
+"""Estimates that shuffle sketches, not keys. They size a job and never decide a deletion."""
 
 from __future__ import annotations
 
@@ -8,16 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.functions.frames import tagged_union
-from keyrepair.functions.keys import all_present
+from keyrepair.functions.keys import all_present, hash_fraction
 from keyrepair.mapping import NAME, PAIR, UUID, Mapping, per_key
 
 KINDS = {NAME.kind: (NAME.key,), UUID.kind: (UUID.key,), "pair": PAIR}
 
-# Keys are split by hash into shards, each with a sketch of its own. The shards' estimates add
-# up, and the sketches of all input tasks are merged by many tasks instead of one.
-SHARDS = 16
-HLL_LOG_REGISTERS = 12  # A standard error of 0.4% over all shards.
-THETA_LOG_ENTRIES = 14  # A standard error of at most 0.2% of the union over all shards.
+# Sketches are merged in two levels, so that no task has to take in those of all input tasks.
+TASKS_PER_MERGE = 256
+HLL_LOG_REGISTERS = 16  # A standard error of 0.4%.
+SAMPLED_KEYS = 300_000  # A standard error of under 0.2% of the union.
 
 # A frequent-items sketch that tracks m keys is off by less than this many times rows / m.
 _FREQUENT_ITEMS_ERROR = 3.5
@@ -25,32 +24,34 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 def distinct_keys(mappings: dict[str, Mapping]) -> DataFrame:
     """Per table and kind of key, the exact ``row_count`` and a ``distinct_estimate``."""
-    hashes = tagged_union("table_name", {name: _hashes(each) for name, each in mappings.items()})
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", HLL_LOG_REGISTERS))
-    shards = hashes.groupBy("table_name", "kind", "shard").agg(
-        F.count("*").alias("row_count"), estimate.alias("distinct_estimate")
-    )
-    return _sum_over_shards(shards, {"table_name": list(mappings), "kind": list(KINDS)})
+    counts = {name: _count_distinct(_hashes(mapping)) for name, mapping in mappings.items()}
+    return tagged_union("table_name", counts)
 
 
 def shared_keys(first: Mapping, second: Mapping) -> DataFrame:
-    """Per kind of key, estimates of how many are in either mapping and how many in both."""
-    hashes = tagged_union("table", {"first": _hashes(first), "second": _hashes(second)})
+    """Per kind of key, estimates of how many are in either mapping and how many in both.
 
-    def sketch_of(table: str) -> Column:
-        own = F.when(F.col("table") == table, F.col("hash"))
-        return F.theta_sketch_agg(own, THETA_LOG_ENTRIES).alias(table)
-
-    sketches = hashes.groupBy("kind", "shard").agg(sketch_of("first"), sketch_of("second"))
-    shards = sketches.select(
-        "kind",
-        "shard",
-        F.theta_sketch_estimate(F.theta_union("first", "second", THETA_LOG_ENTRIES)).alias(
-            "union_estimate"
-        ),
-        F.theta_sketch_estimate(F.theta_intersection("first", "second")).alias("shared_estimate"),
+    The keys whose hash falls below a threshold are compared exactly. Both mappings pick the same
+    keys that way, and a first pass sets the threshold so that about ``SAMPLED_KEYS`` are picked.
+    """
+    hashes = tagged_union("table", {"first": _hashes(first), "second": _hashes(second)})
+    rate = SAMPLED_KEYS / F.greatest("distinct_estimate", F.lit(SAMPLED_KEYS))
+    three_rates = _count_distinct(hashes).select("kind", rate.alias("rate"))
+    in_first = F.col("table") == "first"
+    sample = (
+        hashes.unpivot("table", list(KINDS), "kind", "hash")
+        .join(F.broadcast(three_rates), "kind")
+        .where(hash_fraction(F.col("hash")) <= F.col("rate"))
+        .groupBy("kind", "hash")
+        .agg((F.bool_or(in_first) & F.bool_or(~in_first)).alias("in_both"))
+        .groupBy("kind")
+        .agg(F.count("*").alias("union"), F.count_if("in_both").alias("shared"))
+    )
+    scaled_up = (
+        (F.zeroifnull(count) / F.col("rate")).cast("long").alias(f"{count}_estimate")
+        for count in ("union", "shared")
     )
-    return _sum_over_shards(shards, {"kind": list(KINDS)})
+    return three_rates.join(sample, "kind", "left").select("kind", *scaled_up)
 
 
 def frequent_keys(mapping: Mapping, share: float = 0.005) -> DataFrame:
@@ -61,45 +62,44 @@ def frequent_keys(mapping: Mapping, share: float = 0.005) -> DataFrame:
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (share / 4))
     cut_off = share * 3 / 4
-    # No more keys than this can pass the cut-off, even if they all fall into one shard.
-    reported = math.ceil(2 / share)
-    shards = (
-        per_key(mapping.rows)
-        .groupBy("kind", _shard(F.xxhash64("key_value")))
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k(key_value, {reported}, {tracked})").alias("top"),
-        )
-    )
+    can_pass = math.ceil(2 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {can_pass})")
     return (
-        shards.groupBy("kind")
-        .agg(F.sum("rows").alias("rows"), F.flatten(F.collect_list("top")).alias("top"))
+        per_key(mapping.rows)
+        .groupBy("kind", _merge_group())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("kind")
+        .agg(F.sum("rows").alias("rows"), top.alias("top"))
         .select("kind", "rows", F.inline("top"))
         .where(F.col("count") >= cut_off * F.col("rows"))
         .select("kind", F.col("item").alias("key_value"), F.col("count").alias("count_estimate"))
     )
 
 
-def _shard(key_hash: Column) -> Column:
-    return F.pmod(key_hash, F.lit(SHARDS)).alias("shard")
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
 
 
 def _hashes(mapping: Mapping) -> DataFrame:
-    """``kind, hash, shard`` for each name, uuid and pair of each row, where it isn't null."""
-    wide = mapping.rows.select(
+    """A column for each of the ``KINDS``, with the hash of the row's key or null."""
+    return mapping.rows.select(
         [F.when(all_present(keys), F.xxhash64(*keys)).alias(kind) for kind, keys in KINDS.items()]
     )
-    return wide.unpivot([], list(KINDS), "kind", "hash").dropna().select("*", _shard(F.col("hash")))
 
 
-def _sum_over_shards(shards: DataFrame, groups: dict[str, list[str]]) -> DataFrame:
-    """Add up every measure for each of the ``groups``, giving zeros to those without keys."""
-    expected = shards.sparkSession.range(0, 1, numPartitions=1).drop("id")
-    for column, values in groups.items():
-        expected = expected.withColumn(column, F.explode(F.lit(values)))
-    measures = [column for column in shards.columns if column not in (*groups, "shard")]
-    return (
-        shards.unionByName(expected, allowMissingColumns=True)
-        .groupBy(*groups)
-        .agg(*(F.zeroifnull(F.sum(measure)).alias(measure) for measure in measures))
+def _count_distinct(hashes: DataFrame) -> DataFrame:
+    """``kind, row_count, distinct_estimate``: always three rows, even without any keys."""
+    partial = hashes.groupBy(_merge_group()).agg(
+        *(F.count(kind).alias(f"{kind}_rows") for kind in KINDS),
+        *(F.hll_sketch_agg(kind, HLL_LOG_REGISTERS).alias(kind) for kind in KINDS),
+    )
+    totals = (
+        F.struct(
+            F.lit(kind).alias("kind"),
+            F.zeroifnull(F.sum(f"{kind}_rows")).alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(kind)).alias("distinct_estimate"),
+        )
+        for kind in KINDS
     )
+    return partial.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))

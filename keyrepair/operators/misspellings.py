@@ -1,66 +1,88 @@
-"""Pairing names that are one edit apart, without comparing every name with every other."""
+"""Pairing names that are one edit apart, without comparing every name with every other.
+
+Two such names become equal when both lose the character at the same position, or when the longer
+one loses a character. So an equi-join on hashes of those shortened forms finds every pair once.
+A text's hash is the XOR of a hash of each character and its position, which gives the hashes of
+all shortened forms in one sweep: the work grows with the length of the names and of the result.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyrepair.mapping import NAME, Mapping
 from keyrepair.scaling.joins import salted_join
 from keyrepair.scaling.scratch import materialize
 
-# Beside the positions at which a character can be replaced, the two other kinds of edit.
-_ORPHAN_IS_LONGER, _PLAYER_IS_LONGER = -1, -2
-
 
 def orphan_match_suggestions(mapping: Mapping, players: DataFrame) -> DataFrame:
     """Pairs of a name only the mapping has and one only the players have, one edit apart.
 
-    An edit inserts, deletes or replaces one code point. Two such names become equal when both
-    lose the character at the same position, or when the longer loses one, so an equi-join on
-    those shortened forms finds every pair and nothing else. The work grows with the length of
-    the names and the size of the result.
+    An edit inserts, deletes or replaces one code point. ``player_id`` is the name's lowest.
     """
-    ours = mapping.rows.select(F.col(NAME.key).alias("name"))
-    theirs = players.select(mapping.spec.fold(F.col("name")).alias("name"), "player_id")
-    from_mapping = F.col("player_id").isNull()
-    one_sided = materialize(
-        ours.unionByName(theirs, allowMissingColumns=True)
-        .where(F.col("name").isNotNull())
+    ours = mapping.rows.select(F.col(NAME.key).alias("name"), "id", F.lit(True).alias("mapped"))
+    theirs = players.select(mapping.spec.fold(F.col("name")), "player_id", F.lit(False))
+    mapped = F.col("mapped")
+    names = materialize(
+        ours.union(theirs)
+        .dropna()
         .groupBy("name")
-        .agg(F.bool_or(from_mapping).alias("mapped"), F.min("player_id").alias("player_id"))
-        .where(F.col("mapped") == from_mapping)
+        .agg(F.min("id").alias("id"), F.max(mapped).alias("mapped"), F.min(mapped).alias("always"))
+        .where(mapped == F.col("always"))
     ).rows
 
-    mapped = F.col("mapped")
-    orphans = _with_signatures(one_sided.where(mapped), _ORPHAN_IS_LONGER, _PLAYER_IS_LONGER)
-    unmapped = _with_signatures(one_sided.where(~mapped), _PLAYER_IS_LONGER, _ORPHAN_IS_LONGER)
+    signatures = materialize(_signatures(names)).rows
     matches = salted_join(
-        orphans.select("signature", F.col("name").alias("orphan_name")),
-        unmapped.select("signature", F.col("name").alias("player_name"), "player_id"),
+        signatures.where(mapped).select("signature", "id", "cut"),
+        signatures.where(~mapped).select(
+            "signature", F.col("id").alias("player_id"), F.col("cut").alias("player_cut")
+        ),
         ["signature"],
-        spread_by="orphan_name",
     )
-    # Signatures are hashes, so the distance is checked to rule out a collision.
-    one_edit = F.levenshtein("orphan_name", "player_name", threshold=1) == 1
-    return matches.drop("signature").distinct().where(one_edit)
-
+    orphans = names.where(mapped).select("id", F.col("name").alias("orphan_name"))
+    unmapped = names.where(~mapped).select("id", "name").toDF("player_id", "player_name")
+    # Comparing the texts rules out a collision of hashes.
+    return (
+        matches.join(orphans, "id")
+        .join(unmapped, "player_id")
+        .where(_shortened("orphan_name", "cut") == _shortened("player_name", "player_cut"))
+        .select("orphan_name", "player_name", "player_id")
+    )
 
-def _with_signatures(names: DataFrame, as_longer: int, as_shorter: int) -> DataFrame:
-    """One row for each way in which a name could meet a name of the other side."""
-    name, position = F.col("name"), F.col("position")
-    shortened = F.overlay(name, F.lit(""), position, F.lit(1))
 
-    def signature(edit: Column | int, text: Column) -> Column:
-        return F.xxhash64(F.lit(edit), text)
+def _signatures(names: DataFrame) -> DataFrame:
+    """One row for each way a name can meet another. ``cut`` is the position lost, 0 for none."""
+    mapped, cut, letter = F.col("mapped"), F.col("cut"), F.col("letter")
+    in_order = Window.partitionBy("mapped", "id").orderBy("cut")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    # Dropping any one of a run of equal characters gives the same text; the last stands for all.
-    ends_run = F.substr(name, position, F.lit(1)) != F.substr(name, position + 1, F.lit(1))
-    signatures = F.when(position == 0, F.array(signature(as_shorter, name))).otherwise(
-        F.array(signature(position, shortened), F.when(ends_run, signature(as_longer, shortened)))
+    in_place, moved_up = (
+        F.when(cut > 0, F.xxhash64(position, letter)).otherwise(0) for position in (cut, cut - 1)
     )
+    whole = F.bit_xor(in_place).over(everywhere)
+    before_cut = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after_cut = F.bit_xor(moved_up).over(everywhere).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    # Losing any one of a run of equal characters gives the same text; the last stands for all.
+    ends_run = ~letter.eqNullSafe(F.lead(letter).over(in_order))
+
+    # Where lengths differ, the signature says whether the mapping's name is the longer one.
+    as_shorter = F.xxhash64(~mapped, whole)
+    as_longer = F.when(ends_run, F.xxhash64(mapped, before_cut.bitwiseXOR(after_cut)))
+    as_replaced = F.xxhash64(F.lit("replaced"), cut, whole.bitwiseXOR(in_place))
+    ways = F.when(cut == 0, F.array(as_shorter)).otherwise(F.array(as_longer, as_replaced))
+
+    letters = F.split(F.concat(F.lit(" "), "name"), "")
     return (
-        names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .withColumn("signature", F.explode(signatures))
-        .where(F.col("signature").isNotNull())
+        names.repartition("mapped", "id")
+        .select("mapped", "id", F.posexplode(letters).alias("cut", "letter"))
+        .withColumn("ways", ways)
+        .select("mapped", "id", "cut", F.explode("ways").alias("signature"))
+        .dropna()
     )
+
+
+def _shortened(name: str, cut: str) -> Column:
+    without = F.overlay(F.col(name), F.lit(""), F.col(cut), F.lit(1))
+    return F.when(F.col(cut) > 0, without).otherwise(F.col(name))

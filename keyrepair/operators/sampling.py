@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyrepair.functions.keys import hash_fraction
 from keyrepair.mapping import NAME, UUID, Mapping
 from keyrepair.operators.key_groups import repeats, rows_with_key_groups
-
-# A stratum is ranked in this many separate lots first, so that no task sorts all of it.
-LOTS = 1024
+from keyrepair.scaling.scratch import materialize
 
 
 def spot_check_sample(mapping: Mapping, per_stratum: int = 200, seed: int = 0) -> DataFrame:
@@ -25,22 +24,19 @@ def spot_check_sample(mapping: Mapping, per_stratum: int = 200, seed: int = 0) -
         .when(repeats(UUID), "uuid")
         .otherwise("clean")
     )
-    rows = rows_with_key_groups(mapping).select(
-        "id",
-        "name",
-        "uuid",
-        stratum.alias("stratum"),
-        F.xxhash64(F.lit(seed), "id").alias("ticket"),
-        F.pmod(F.hash("id"), F.lit(LOTS)).alias("lot"),
-    )
+    strata = materialize(rows_with_key_groups(mapping).select("id", stratum.alias("stratum"))).rows
+    four_sizes = strata.groupBy("stratum").agg(F.count("*").alias("stratum_rows"))
 
-    lot, whole = Window.partitionBy("stratum", "lot"), Window.partitionBy("stratum")
-    finalists = rows.withColumns(
-        {"lot_rows": F.count("*").over(lot), "place": F.row_number().over(lot.orderBy("ticket"))}
-    ).where(F.col("place") <= per_stratum)
-    stratum_rows = F.sum(F.when(F.col("place") == 1, F.col("lot_rows"))).over(whole)
-    drawn = finalists.withColumns(
-        {"stratum_rows": stratum_rows, "draw": F.row_number().over(whole.orderBy("ticket"))}
-    ).where(F.col("draw") <= per_stratum)
+    # Only a shortlist is ranked. The chance that it comes out too short is below 1 in 10^40.
+    shortlist = 4 * per_stratum + 100
+    ticket = hash_fraction(F.xxhash64(F.lit(seed), "id"))
+    by_ticket = Window.partitionBy("stratum").orderBy(ticket, "id")
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
-    return drawn.select("id", "name", "uuid", "stratum", "stratum_rows", weight.alias("weight"))
+    drawn = (
+        strata.join(F.broadcast(four_sizes), "stratum")
+        .where(ticket * F.col("stratum_rows") <= shortlist)
+        .withColumn("draw", F.row_number().over(by_ticket))
+        .where(F.col("draw") <= per_stratum)
+        .select("id", "stratum", "stratum_rows", weight.alias("weight"))
+    )
+    return mapping.rows.select("id", "name", "uuid").join(F.broadcast(drawn), "id")

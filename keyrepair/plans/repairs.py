@@ -35,16 +35,20 @@ def repair_with_quarantine(mapping: Mapping, target: Table, quarantine: Table) -
     actions = materialize(policies.triage(mapping)).rows
     action = F.col("action")
     aside = actions.where(action.isin("incomplete", "quarantine")).select("id", "action")
-    *_, deleted, total = together(
+    _, deleted, total = together(
         actions.sparkSession,
-        partial(publish_unique, mapping, mapping.only(actions.where(action == "keep")), target),
         partial(quarantine.replace, mapping.join_by_id(aside, "inner")),
         actions.where(action == "delete").count,
         mapping.table.count,
     )
-    accounted = target.row_count() + quarantine.row_count() + deleted
-    if accounted != total:
-        raise CountsDiffer(f"{accounted} rows were kept, deleted or set aside, out of {total}")
+
+    def verify(written: DataFrame) -> None:
+        require_unique_keys(mapping.like(written))
+        accounted = written.count() + quarantine.row_count() + deleted
+        if accounted != total:
+            raise CountsDiffer(f"{accounted} rows were kept, deleted or set aside, out of {total}")
+
+    target.replace(mapping.only(actions.where(action == "keep")), check=verify)
     return actions
 
 

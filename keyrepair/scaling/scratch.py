@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from keyrepair.sources.tables import Warehouse, write_counted
 
 log = logging.getLogger(__name__)
 
+_scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Materialized:
@@ -41,13 +46,25 @@ def new_workspace(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends, for jobs that run for a long time."""
+    with shared_folder(spark).temporary_child("scratch") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame) -> Materialized:
     """Compute ``rows`` once and cut their lineage, by writing them to shared storage.
 
     Unlike a checkpoint, the written table tells the optimizer its true size and can be read by
-    column. It is removed when the application ends.
+    column. It is removed when the application, or the enclosing ``scratch_scope``, ends.
     """
-    spark = rows.sparkSession
-    folder = shared_folder(spark).new_child("scratch", temporary=True) / "rows"
+    spark, scope = rows.sparkSession, _scope.get()
+    own = scope.new_child("step") if scope else shared_folder(spark).new_child_until_exit("scratch")
+    folder = own / "rows"
     size = write_counted(rows, folder)
     return Materialized(spark.read.schema(rows.schema).parquet(str(folder)), size)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from uuid import uuid4
 
@@ -41,14 +43,27 @@ class SharedPath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def new_child(self, stem: str, temporary: bool = False) -> SharedPath:
-        """Make a subfolder with an unused name. A temporary one ends with the application."""
+    def new_child(self, stem: str) -> SharedPath:
+        """Make a subfolder with an unused name."""
         child = self / f"{stem}-{uuid4().hex}"
         child.make_folder()
-        if temporary:
-            self._file_system.deleteOnExit(child._path)
         return child
 
+    def new_child_until_exit(self, stem: str) -> SharedPath:
+        """A ``new_child`` that is removed when the application ends."""
+        child = self.new_child(stem)
+        self._file_system.deleteOnExit(child._path)
+        return child
+
+    @contextmanager
+    def temporary_child(self, stem: str) -> Iterator[SharedPath]:
+        """A ``new_child`` that is removed when the block ends."""
+        child = self.new_child(stem)
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._path, True)
+
     def rename(self, target: SharedPath) -> None:
         """Move to ``target``, which must not exist."""
         if target.exists():

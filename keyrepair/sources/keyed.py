@@ -10,34 +10,21 @@ from keyrepair.scaling.joins import broadcast_if_small
 from keyrepair.scaling.ordering import latest_per_key
 from keyrepair.sources.tables import Table
 
-UPSERTS_BEFORE_COMPACTION = 200
-
 
 class KeyedTable:
     """Upserts are appended, and of a key's rows the last in ``order`` counts.
 
-    An old row that arrives late is therefore harmless. Keys must not be null. After many upserts
-    the table is rewritten, which bounds the work of reading it.
+    An old row that arrives late is therefore harmless. Keys must not be null.
     """
 
-    def __init__(
-        self,
-        table: Table,
-        keys: Sequence[str],
-        order: Sequence[str],
-        compact_after: int = UPSERTS_BEFORE_COMPACTION,
-    ):
+    def __init__(self, table: Table, keys: Sequence[str], order: Sequence[str]):
         self.table = table
         self.keys = list(keys)
         self.order = order
-        self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, label: str) -> DataFrame:
         """Save ``rows``, which have distinct keys, unless that was done under ``label`` before."""
-        written = self.table.append(rows, label)
-        if len(self.table.current_folders()) > self.compact_after:
-            self.table.replace(self.read())
-        return written
+        return self.table.append(rows, label, compacted=self.read)
 
     def read(self) -> DataFrame:
         """The current rows. Those that no upsert touched are passed through as they are."""

@@ -108,6 +108,9 @@ class DatabaseSource(Source):
         try:
             whole = reader.load()
         except (Py4JJavaError, PySparkException) as error:
+            # Databases word this differently, but all name the table; a failed login doesn't.
+            if table.lower() not in str(error).lower():
+                raise
             raise MissingTable(f"the database doesn't serve a table {table}") from error
         # Databases differ in the case in which they report unquoted column names.
         spelling = {name.lower(): name for name in declared.names}

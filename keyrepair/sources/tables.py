@@ -31,6 +31,7 @@ from keyrepair.sources.schemas import align
 Check = Callable[[DataFrame], None]
 
 MARKER = "_FINISHED"
+MAX_PARTS = 500
 _PART_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>full|more)(?:-(?P<label>.+))?")
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -95,6 +96,7 @@ class Table:
     def __init__(self, folder: SharedPath, file_format: str = "parquet"):
         self.folder = folder
         self.file_format = file_format
+        self.max_parts = MAX_PARTS
 
     def __str__(self) -> str:
         return str(self.folder)
@@ -143,13 +145,23 @@ class Table:
         return self._write(rows, "full", label, check)
 
     def append(
-        self, rows: DataFrame, label: str | None = None, check: Check | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        compacted: Callable[[], DataFrame] | None = None,
     ) -> DataFrame:
-        """Like ``replace``, but add ``rows``, in the table's columns, to those already there."""
+        """Like ``replace``, but add ``rows``, in the table's columns, to those already there.
+
+        Beyond ``max_parts`` the table is rewritten as one part, so that reading it stays cheap.
+        ``compacted`` then gives its rows, if fewer than all of them will do.
+        """
         if not self.exists():
-            return self.replace(rows, label, check)
-        _, schema = self._current_parts()[0].marker()
-        return self._write(align(rows, schema), "more", label, check)
+            return self.replace(rows, label)
+        earlier = self._current_parts()
+        written = self._write(align(rows, earlier[0].marker()[1]), "more", label, None)
+        if len(earlier) >= self.max_parts:
+            self.replace((compacted or self.read)())
+        return written
 
     def written_as(self, label: str) -> DataFrame | None:
         """The rows of the write with this label, or None if it never finished."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyrepair.scaling.joins import broadcast_if_small
+from keyrepair.scaling.scratch import scratch_scope
 from keyrepair.sources.tables import Table, Warehouse
 
 BATCH = "micro_batch"
@@ -60,10 +61,13 @@ class StreamJob(ABC):
         folder = self.workspace.folder
         # Jobs that take turns at writing to one table must not mistake each other's labels.
         job = hashlib.sha256(str(folder).encode()).hexdigest()[:12]
-        writer = stream.writeStream.option("checkpointLocation", str(folder / "checkpoint"))
-        return writer.foreachBatch(
-            lambda rows, number: self.process(rows, Batch(number, f"{job}.{number}"))
-        )
+
+        def handle(rows: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self.process(rows, Batch(number, f"{job}.{number}"))
+
+        checkpoint = str(folder / "checkpoint")
+        return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
 class Journal:

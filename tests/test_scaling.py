@@ -13,8 +13,9 @@ from keyrepair.queries import audit, repairs
 from keyrepair.scaling.groups import Distinct, with_group_facts
 from keyrepair.scaling.joins import fits_broadcast, lookup_join
 from keyrepair.scaling.ordering import SLICE, SlicedWindow, with_position
-from keyrepair.scaling.scratch import materialize, shared_folder
+from keyrepair.scaling.scratch import materialize, scratch_scope, shared_folder
 from keyrepair.scaling.threads import together
+from keyrepair.sources.files import SharedPath
 from tests.support import configured, plan_of, rows_of
 
 ROWS = 60_000
@@ -107,6 +108,17 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(str(shared_folder(spark)).split(":")[-1] in f for f in saved.rows.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_materialized_in_it(spark):
+    def files_of_a_new_table() -> list[SharedPath]:
+        return [SharedPath(spark, file) for file in materialize(spark.range(1)).rows.inputFiles()]
+
+    outside = files_of_a_new_table()
+    with scratch_scope(spark):
+        (inside,) = together(spark, files_of_a_new_table)
+    assert all(file.exists() for file in outside)
+    assert inside and not any(file.exists() for file in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

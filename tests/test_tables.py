@@ -74,7 +74,8 @@ def test_a_name_cannot_leave_its_folder(warehouse, name):
 
 
 def test_a_keyed_table_keeps_the_newest_row_through_compaction(warehouse):
-    keyed = KeyedTable(warehouse.table("t"), ["id"], ["name"], compact_after=3)
+    keyed = KeyedTable(warehouse.table("t"), ["id"], ["name"])
+    keyed.table.max_parts = 3
     batches = [[(1, "m"), (2, "m"), (3, "m")], [(1, "z")], [(2, "a"), (4, "a")], [], [(1, "n")]]
     for number, rows in enumerate(batches):
         keyed.upsert(frame(rows, LINE), f"batch{number}")
