@@ -8,11 +8,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyrepair.sources.files import SharedPath
-from keyrepair.sources.tables import Warehouse, write_counted
+from keyrepair.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -21,10 +22,13 @@ _scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None
 
 @dataclass(frozen=True)
 class Materialized:
-    """Rows read back from shared storage, and how many there are."""
+    """Rows read back from shared storage, and their number, which file footers give cheaply."""
 
     rows: DataFrame
-    size: int
+
+    @cached_property
+    def size(self) -> int:
+        return self.rows.count()
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -65,6 +69,6 @@ def materialize(rows: DataFrame) -> Materialized:
     """
     spark, scope = rows.sparkSession, _scope.get()
     own = scope.new_child("step") if scope else shared_folder(spark).new_child_until_exit("scratch")
-    folder = own / "rows"
-    size = write_counted(rows, folder)
-    return Materialized(spark.read.schema(rows.schema).parquet(str(folder)), size)
+    path = str(own / "rows")
+    rows.write.parquet(path)
+    return Materialized(spark.read.schema(rows.schema).parquet(path))

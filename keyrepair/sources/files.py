@@ -33,6 +33,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def children(self) -> list[SharedPath]:
         """The folder's entries in name order; none if the folder doesn't exist."""
         if not self.exists():

@@ -20,8 +20,7 @@ from typing import Protocol, Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keyrepair.errors import DamagedTable, MissingTable
@@ -57,14 +56,6 @@ class TableStore(Protocol):
     def table(self, name: str) -> SwappableTable: ...
 
 
-def write_counted(rows: DataFrame, folder: SharedPath, file_format: str = "parquet") -> int:
-    """Write to a new folder and return the number of rows, without a second pass."""
-    written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write
-    writer.options(**_FORMAT_OPTIONS[file_format]).save(str(folder), file_format)
-    return written.get["rows"]
-
-
 def plain_name(text: str) -> str:
     """Return ``text`` if it is safe as part of a folder name."""
     if not re.fullmatch(r"\w[\w.-]*", text, re.ASCII):
@@ -72,6 +63,12 @@ def plain_name(text: str) -> str:
     return text
 
 
+@dataclass(frozen=True)
+class _Marker:
+    schema: StructType
+    bytes_written: int
+
+
 @dataclass(frozen=True)
 class _Part:
     folder: SharedPath
@@ -82,13 +79,16 @@ class _Part:
     def is_finished(self) -> bool:
         return (self.folder / MARKER).exists()
 
-    def marker(self) -> tuple[int, StructType]:
+    def marker(self) -> _Marker:
         try:
             facts = json.loads((self.folder / MARKER).read_text())
-            return facts["rows"], StructType.fromJson(facts["schema"])
+            return _Marker(StructType.fromJson(facts["schema"]), facts["bytes"])
         except (Py4JJavaError, ValueError, KeyError) as error:
             raise DamagedTable(f"the marker of {self.folder} can't be read") from error
 
+    def is_whole(self) -> bool:
+        return self.folder.size() - (self.folder / MARKER).size() == self.marker().bytes_written
+
 
 class Table:
     """One table, report or saved stage."""
@@ -107,28 +107,28 @@ class Table:
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows as they are now; later writes don't affect the DataFrame."""
         parts = self._current_parts()
-        return self._load([part.folder for part in parts], schema or parts[0].marker()[1])
+        return self._load([part.folder for part in parts], schema or parts[0].marker().schema)
 
     def read_base_and_appended(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the last full write, and those appended since, if there are any."""
         base, *appended = self._current_parts()
-        _, schema = base.marker()
+        schema = base.marker().schema
         later = self._load([part.folder for part in appended], schema) if appended else None
         return self._load([base.folder], schema), later
 
     def read_verified(self, schema: StructType | None = None) -> DataFrame:
-        """Like ``read``, after a scan proves that every row that was written can be decoded."""
+        """Like ``read``, after proving that all files are there and that all rows decode."""
+        if not all(part.is_whole() for part in self._current_parts()):
+            raise DamagedTable(f"the files of {self} are not those that were written")
         rows = self.read(schema)
         try:
-            found = rows.agg(F.count("*"), *(F.count(rows[name]) for name in rows.columns)).first()
+            rows.write.format("noop").mode("append").save()
         except (Py4JJavaError, PySparkException) as error:
             raise DamagedTable(f"{self} can't be read") from error
-        if found[0] != self.row_count():
-            raise DamagedTable(f"{self} holds {found[0]} of {self.row_count()} written rows")
         return rows
 
     def row_count(self) -> int:
-        return sum(part.marker()[0] for part in self._current_parts())
+        return self.read().count()
 
     def current_folders(self) -> list[str]:
         """The folders that hold the table's rows. Older parts are history and may be expired."""
@@ -158,7 +158,7 @@ class Table:
         if not self.exists():
             return self.replace(rows, label)
         earlier = self._current_parts()
-        written = self._write(align(rows, earlier[0].marker()[1]), "more", label, None)
+        written = self._write(align(rows, earlier[0].marker().schema), "more", label, None)
         if len(earlier) >= self.max_parts:
             self.replace((compacted or self.read)())
         return written
@@ -167,7 +167,7 @@ class Table:
         """The rows of the write with this label, or None if it never finished."""
         for part in self._parts():
             if part.label == label and part.is_finished():
-                return self._load([part.folder], part.marker()[1])
+                return self._load([part.folder], part.marker().schema)
         return None
 
     def rename(self, target: Table) -> None:
@@ -181,11 +181,11 @@ class Table:
         number = 1 + max((part.number for part in self._parts()), default=0)
         suffix = f"-{plain_name(label)}" if label else ""
         folder = self.folder / f"{number:08d}-{mode}{suffix}"
-        row_count = write_counted(rows, folder, self.file_format)
+        rows.write.options(**_FORMAT_OPTIONS[self.file_format]).save(str(folder), self.file_format)
         written = self._load([folder], rows.schema)
         if check:
             check(written)
-        marker = {"rows": row_count, "schema": written.schema.jsonValue()}
+        marker = {"bytes": folder.size(), "schema": written.schema.jsonValue()}
         (folder / MARKER).create_text(json.dumps(marker))
         return written
 

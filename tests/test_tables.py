@@ -99,7 +99,7 @@ def test_a_half_written_stage_is_computed_again(spark, results):
     assert ids_of(stages.run("stage", lambda: spark.range(2))) == [0, 1]
 
 
-@pytest.mark.parametrize("harm", [Path.unlink, lambda file: damage(file, b"not parquet")])
+@pytest.mark.parametrize("harm", [Path.unlink, lambda f: damage(f, bytes(f.stat().st_size))])
 def test_a_finished_stage_that_cannot_be_read_fails(spark, results, harm):
     stages = results.open("t", "s")
     stages.run("stage", lambda: spark.range(0, 5, numPartitions=1))
@@ -132,6 +132,7 @@ def test_missing_empty_and_corrupt_reports_differ(spark, tmp_path):
     reports.save("r", frame([], LINE), ["id"])
     assert rows_of(reports.load("r", LINE)) == []
     folder = Path(reports.save("r", frame([(1, "a")], LINE), ["id"]))
-    damage(next(folder.glob("part-*")), b'{"id": 1, "na')
+    file = next(folder.glob("part-*"))
+    damage(file, file.read_bytes().replace(b"}", b" "))
     with pytest.raises(DamagedTable):
         reports.load("r", LINE)
