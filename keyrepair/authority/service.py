@@ -19,6 +19,7 @@ from keyrepair.errors import LookupsIncomplete, refuse_if_any
 from keyrepair.mapping import Side
 from keyrepair.scaling.ordering import with_position
 from keyrepair.scaling.scratch import materialize
+from keyrepair.sources.schemas import align
 from keyrepair.sources.tables import Table
 
 # Ship the asking code with the task, so that executors need no copy of the package.
@@ -81,14 +82,22 @@ class ServiceAuthority:
     Keys are asked about in waves, each saved before the next begins, so a stop costs one wave at
     most. A wave runs as ``connections`` tasks, which bounds the requests in flight as long as
     speculative execution is off. A key whose requests all fail gets no answer and stays pending.
+
+    Nothing is asked about a key in ``known``, a cache of earlier lookups with one row per key:
+    ``kind, key_value, found, profile_uuid, profile_name``.
     """
 
     service: LookupService
     connections: int = 8
     keys_per_wave: int = 100_000
     retry: RetryPolicy = RetryPolicy()
+    known: DataFrame | None = None
 
     def answer(self, side: Side, keys: DataFrame, saved: Table) -> DataFrame:
+        if self.known is not None:
+            cached = self.known.where(F.col("kind") == side.kind)
+            useful = cached.join(_pending(keys, saved), "key_value", "left_semi")
+            saved.append(align(useful.withColumnRenamed("found", "matches"), ANSWER))
         for wave in self.pending_waves(keys, saved):
             self.ask(side, wave, saved)
         refuse_if_any(_pending(keys, saved), LookupsIncomplete, f"{side.kind} lookups failed")

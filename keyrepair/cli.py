@@ -18,15 +18,19 @@ from keyrepair.authority.service import ServiceAuthority
 from keyrepair.authority.web import HttpProfileService
 from keyrepair.errors import PlanMismatch, Refusal, refuse_if_any, reported
 from keyrepair.mapping import MappingSpec
+from keyrepair.plans.export import export_precheck
 from keyrepair.plans.fleet import migrate_installations
 from keyrepair.plans.installation import Installation, copy_installation
 from keyrepair.plans.migration import STEPS, Migration, roll_back
 from keyrepair.plans.precheck import Precheck
+from keyrepair.plans.saved_plan import save_plan
 from keyrepair.queries import audit, changes, estimates, migrations, profiles, repairs, streams
 from keyrepair.session import build_session
 from keyrepair.sources import schemas
 from keyrepair.sources.catalog import CatalogWarehouse
+from keyrepair.sources.documents import read_saved_ids
 from keyrepair.sources.readers import DatabaseSource, FolderSource, Source, WarehouseSource
+from keyrepair.sources.reports import ReportFolder
 from keyrepair.sources.results import Results
 from keyrepair.sources.tables import TableStore, Warehouse
 
@@ -71,10 +75,21 @@ def _precheck(spark: SparkSession, args: argparse.Namespace) -> None:
     precheck = Precheck(source, installation, Results(spark, args.results), args.snapshot_id)
     log.info("to resume this precheck, pass --snapshot-id %s", precheck.stages.snapshot_id)
     precheck.summary().show(truncate=False)
-    plan = precheck.run(_authority(args, source, installation))
-    log.info("the plan deletes %d rows", plan.count())
-    with reported(PlanMismatch):
-        refuse_if_any(precheck.disagreements(), PlanMismatch, "a migration won't accept this plan")
+    try:
+        plan = precheck.run(_authority(args, source, installation))
+        log.info("the plan deletes %d rows", plan.count())
+        with reported(PlanMismatch):
+            refuse_if_any(precheck.disagreements(), PlanMismatch, "a migration will refuse")
+    finally:
+        if args.export:
+            for folder in export_precheck(precheck, ReportFolder(spark, args.export)):
+                log.info("exported %s", folder)
+
+
+def _import_plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a JSON array of ids, made elsewhere, as the deletion plan."""
+    ids = read_saved_ids(spark, args.ids)
+    save_plan(Results(spark, args.results), Installation(args.prefix), ids)
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
             "help": "ask a live service instead of <prefix>profiles; UUID_URL holds {uuid}",
         },
         "--connections": {"type": int, "default": 8, "help": "requests in flight at once"},
+        "--export": {"help": "a folder in which to write every saved stage as ordered JSON"},
+        "--ids": {"required": True, "help": "a JSON file"},
         "--stop-after": {"choices": STEPS},
         "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
         "--data": {"required": True, "help": "a folder of <table>.parquet"},
@@ -175,8 +192,9 @@ def _parser() -> argparse.ArgumentParser:
         "copy": (_copy, f"--source --warehouse --prefix {layout}"),
         "precheck": (
             _precheck,
-            f"--source --results --prefix --snapshot-id --service --connections {layout}",
+            f"--source --results --prefix --snapshot-id --service --connections --export {layout}",
         ),
+        "import-plan": (_import_plan, "--ids --results --prefix"),
         "migrate": (
             _migrate,
             f"--warehouse --results --prefix --snapshot-id --stop-after {layout}",

@@ -22,5 +22,5 @@ def is_whole_json(text: Column) -> Column:
 
 def string_or_null(value: Column) -> Column:
     """The text of a variant that is a JSON string; null for numbers, objects and the rest."""
-    is_string = F.schema_of_variant(value) == "STRING"
+    is_string = F.to_json(value).startswith('"')
     return F.when(is_string, F.variant_get(value, "$", "string"))

@@ -3,8 +3,9 @@
 Claimants are served in order of ``turn``, then ``claimant``. One wins if no earlier *winner* has
 any of its keys, so a verdict can hang on a chain of earlier ones. Two steps alternate:
 
-1. Whoever is first in line for all of their keys wins, and everyone behind them loses. These
-   joins settle hot keys and nearly all plain conflicts.
+1. Whoever is first in line for all of their keys wins. Whoever waits in just one line gets that
+   key unless someone earlier does. Either way, everyone behind them loses. These joins settle
+   hot keys and all plain conflicts.
 2. What is left falls into components that don't affect each other, and tasks walk through
    them in order. Of a component too large for a task, its earliest claimants are served, which
    depend on no later one, and the rest waits for the next pass.
@@ -34,7 +35,7 @@ def losing_claimants(claims: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame
     verdicts = []
     while True:
         contested = materialize(_contested(claims.select(CLAIM))).rows
-        verdicts.append(materialize(_settled_by_heads(contested)).rows)
+        verdicts.append(materialize(_plain_verdicts(contested)).rows)
         waiting = materialize(_undecided(contested, verdicts[-1]))
         if waiting.size <= task_rows:
             break
@@ -70,12 +71,26 @@ def _contested(claims: DataFrame) -> DataFrame:
     return lined_up.where(F.col("head").isNotNull())
 
 
-def _settled_by_heads(contested: DataFrame) -> DataFrame:
-    heads_every_line = F.bool_and(F.col("head") == F.col("claimant")).alias("won")
-    winners = contested.groupBy("claimant").agg(heads_every_line).where("won")
-    winning_heads = winners.select(F.col("claimant").alias("head"))
-    settled = lookup_join(contested, winning_heads, ["head"], "left_semi", spread_by="claimant")
-    return settled.groupBy("claimant").agg(heads_every_line)
+def _plain_verdicts(contested: DataFrame) -> DataFrame:
+    """``claimant, won`` wherever the lines alone decide it."""
+    waits, place = F.col("head") != F.col("claimant"), F.struct("turn", "claimant")
+    standings = contested.groupBy("claimant", "turn").agg(
+        F.count_if(waits).alias("waits"), F.max(F.when(waits, F.col("key"))).alias("key")
+    )
+    winners = standings.where(F.col("waits") == 0).select("claimant")
+    won_claims = lookup_join(contested.where(~waits), winners, ["claimant"], "left_semi", "key")
+    closing = union_all(
+        rows.select("key", place.alias("place"))
+        for rows in (won_claims, standings.where(F.col("waits") == 1))
+    )
+    last_chances = closing.groupBy("key").agg(F.min("place").alias("last_chance"))
+    losers = (
+        lookup_join(contested, last_chances, ["key"], spread_by="claimant")
+        .where(place > F.col("last_chance"))
+        .select("claimant")
+        .distinct()
+    )
+    return winners.withColumn("won", F.lit(True)).union(losers.withColumn("won", F.lit(False)))
 
 
 def _undecided(claims: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keyrepair.graph.claims import earlier_holders, losing_claimants
 from keyrepair.graph.components import TASK_ROWS, with_component
 from keyrepair.graph.matching import largest_matching
-from keyrepair.mapping import Mapping, per_key
-from keyrepair.operators.key_groups import rows_with_key_groups
+from keyrepair.mapping import SIDES, Mapping, per_key
+from keyrepair.operators.key_groups import with_key_group
 from keyrepair.scaling.joins import lookup_join
 from keyrepair.scaling.scratch import materialize
 
@@ -18,23 +18,22 @@ def linked_rows(mapping: Mapping, task_rows: int = TASK_ROWS) -> DataFrame:
     """``id, name_head, uuid_head, component`` for each row that shares a key with another.
 
     A key stands in the graph as its head, the lowest id that has it; a null key has none. Only
-    a row whose two keys both repeat can link anything, so the graph is far smaller than the table.
+    a row whose keys both branch out to other partners links anything, so the graph is far
+    smaller than the table.
     """
-
-    def head(key: str) -> Column:
-        lowest = F.coalesce(f"{key}_first", "id")
-        return F.when(F.col(f"{key}_key").isNotNull(), lowest).alias(f"{key}_head")
-
+    rows, heads, branches = mapping.rows, [], []
+    for side in SIDES:
+        first, unpaired = F.col(f"{side.kind}_first"), f"{side.kind}_unpaired"
+        has_unpaired_row = F.max(F.col(side.partner_key).isNull().cast("int"))
+        rows = with_key_group(mapping, rows, side, **{unpaired: has_unpaired_row})
+        head = F.when(F.col(side.key).isNotNull(), F.coalesce(first, "id"))
+        heads.append(head.alias(f"{side.kind}_head"))
+        branches.append(F.when(F.col(f"{side.kind}_partners") + F.col(unpaired) > 1, first))
+
+    node = F.coalesce(*branches, "name_first", "uuid_first")
+    links = branches[0] != branches[1]
     rows = materialize(
-        rows_with_key_groups(mapping)
-        .select(
-            "id",
-            head("name"),
-            head("uuid"),
-            F.coalesce("name_first", "uuid_first").alias("node"),
-            (F.col("name_first") != F.col("uuid_first")).alias("links"),
-        )
-        .where(F.col("node").isNotNull())
+        rows.where(node.isNotNull()).select("id", *heads, node.alias("node"), links.alias("links"))
     ).rows
     edges = rows.where("links").select(F.col("name_head").alias("a"), F.col("uuid_head").alias("b"))
     labelled = with_component(rows, "node", edges, "id", task_rows)

@@ -1,42 +1,68 @@
-"""The three repeat reports as files for people to go through."""
+"""Reports as ordered JSON files, for people to go through."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.errors import MissingTable
 from keyrepair.functions.frames import tagged_union
-from keyrepair.mapping import NAME, UUID, Mapping
+from keyrepair.mapping import KIND_AND_KEY, NAME, UUID, Fold, Mapping
 from keyrepair.operators.conflicts import conflicts_by, duplicate_rows
+from keyrepair.plans.precheck import REPEAT_REPORTS, Precheck
+from keyrepair.plans.saved_plan import PLAN_STAGE
 from keyrepair.scaling.threads import together
 from keyrepair.sources.reports import ReportFolder
 from keyrepair.sources.schemas import BIGINT, TEXT, columns
 
 REPORT_LINE = columns(id=BIGINT, name=TEXT, uuid=TEXT, count=BIGINT)
-ORDERED_BY = {"duplicates": NAME, "by_name": NAME, "by_uuid": UUID}
 
 
 def export_repeat_reports(mapping: Mapping, reports: ReportFolder) -> list[str]:
-    """Write each report in order of its folded key, then id. Returns the folders written."""
-    contents = {
-        "duplicates": duplicate_rows(mapping),
-        "by_name": conflicts_by(mapping, NAME),
-        "by_uuid": conflicts_by(mapping, UUID),
-    }
-    saves = [
-        partial(reports.save, name, contents[name], [mapping.spec.fold(F.col(side.kind)), "id"])
-        for name, side in ORDERED_BY.items()
-    ]
-    return together(reports.folder.spark, *saves)
+    """Write the three reports of rows whose keys repeat. Returns the folders written."""
+    contents = (duplicate_rows(mapping), conflicts_by(mapping, NAME), conflicts_by(mapping, UUID))
+    return _export(dict(zip(REPEAT_REPORTS, contents)), mapping.spec.fold, reports)
+
+
+def export_precheck(precheck: Precheck, reports: ReportFolder) -> list[str]:
+    """Write every stage that a precheck has saved so far. Returns the folders written."""
+    fold = precheck.installation.spec.fold
+    stages = {name: precheck.stages.table(name) for name in _orders(fold)}
+    saved = {name: table.read() for name, table in stages.items() if table.exists()}
+    return _export(saved, fold, reports)
 
 
 def load_repeat_reports(reports: ReportFolder) -> DataFrame:
     """``report, position`` and a ``REPORT_LINE`` for every line of the three reports."""
-    loads = [partial(reports.load, name, REPORT_LINE) for name in ORDERED_BY]
-    loaded = dict(zip(ORDERED_BY, together(reports.folder.spark, *loads)))
+    loads = [partial(reports.load, name, REPORT_LINE) for name in REPEAT_REPORTS]
+    loaded = dict(zip(REPEAT_REPORTS, together(reports.folder.spark, *loads)))
     if missing := [name for name, rows in loaded.items() if rows is None]:
         raise MissingTable(f"{reports.folder} lacks the reports {missing}")
     return tagged_union("report", loaded)
+
+
+def _orders(fold: Fold) -> dict[str, list[Column | str]]:
+    """How each report is sorted, so that the rows of one key stand together."""
+    name, uuid = fold(F.col("name")), fold(F.col("uuid"))
+    return {
+        "duplicates": [name, "id"],
+        "by_name": [name, "id"],
+        "by_uuid": [uuid, "id"],
+        "affected": KIND_AND_KEY,
+        "orphans": [name, "id"],
+        "case_drift": ["name1", "name2"],
+        "overlap": KIND_AND_KEY,
+        "name_answers": ["key_value"],
+        "uuid_answers": ["key_value"],
+        "violations": ["check", "name", "id"],
+        PLAN_STAGE: ["id"],
+        "disagreements": ["id"],
+    }
+
+
+def _export(contents: dict[str, DataFrame], fold: Fold, reports: ReportFolder) -> list[str]:
+    orders = _orders(fold)
+    saves = (partial(reports.save, name, rows, orders[name]) for name, rows in contents.items())
+    return together(reports.folder.spark, *saves)

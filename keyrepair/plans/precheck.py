@@ -6,7 +6,7 @@ under the same snapshot id goes on where the last one stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,9 @@ from keyrepair.scaling.threads import together
 from keyrepair.sources.readers import Source
 from keyrepair.sources.results import Results
 
+REPEAT_REPORTS = ("duplicates", "by_name", "by_uuid")
+FURTHER_REPORTS = ("affected", "orphans", "case_drift")
+
 
 class Precheck:
     """One precheck of one snapshot of an installation."""
@@ -55,36 +58,27 @@ class Precheck:
 
     def repeat_reports(self) -> dict[str, DataFrame]:
         """Save and return the three reports of rows whose keys repeat."""
-        mapping = self.snapshot.mapping
-        return self._run_together(
-            duplicates=partial(conflicts.duplicate_rows, mapping),
-            by_name=partial(conflicts.conflicts_by, mapping, NAME),
-            by_uuid=partial(conflicts.conflicts_by, mapping, UUID),
-        )
+        return self._reports(REPEAT_REPORTS)
 
     def fault_reports(self) -> dict[str, DataFrame]:
         """Save and return all six reports."""
-        mapping, players = self.snapshot.mapping, self.snapshot.players
-        return self.repeat_reports() | self._run_together(
-            # A duplicate row is in both conflict reports, so it adds no key of its own.
-            affected=partial(conflicts.affected_keys, *self._conflicts().values()),
-            orphans=partial(orphans.orphan_rows, mapping, players),
-            case_drift=partial(orphans.case_drift, mapping, players),
-        )
+        return self.repeat_reports() | self._reports(FURTHER_REPORTS)
 
     def overlap(self) -> DataFrame:
-        """Save and return the keys that are in true conflicts of both directions."""
-        find = partial(conflicts.conflict_overlap, *self._conflicts().values())
-        return self.stages.run("overlap", find)
+        """Save and return the keys that are in true conflicts of both directions.
+
+        All fault reports are saved along with them, since they explain an overlap.
+        """
+        self.repeat_reports()
+        return self._reports([*FURTHER_REPORTS, "overlap"])["overlap"]
 
     def require_no_overlap(self) -> None:
-        """The first gate. The reports are saved before it, since they explain a refusal."""
-        self.fault_reports()
+        """The first gate, which comes before any lookup."""
         refuse_if_any(self.overlap(), ConflictsOverlap, "name and uuid conflicts overlap")
 
     def summary(self) -> DataFrame:
         """``metric, value``: the size of each report, zeros included."""
-        reports, overlap = self.fault_reports(), self.overlap()
+        overlap, reports = self.overlap(), self.fault_reports()
         is_name = F.col("kind") == NAME.kind
         counted = {
             "duplicates": reports["duplicates"],
@@ -127,9 +121,26 @@ class Precheck:
         )
 
     def _conflicts(self) -> dict[Side, DataFrame]:
-        reports = self.repeat_reports()
-        return {NAME: reports["by_name"], UUID: reports["by_uuid"]}
+        return {NAME: self._report("by_name"), UUID: self._report("by_uuid")}
 
-    def _run_together(self, **builds: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-        actions = [partial(self.stages.run, name, build) for name, build in builds.items()]
-        return dict(zip(builds, together(self.stages.folder.spark, *actions)))
+    def _report(self, name: str) -> DataFrame:
+        return self.stages.run(name, self._builders[name])
+
+    def _reports(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Save, at the same time, reports of which none depends on another."""
+        actions = [partial(self.stages.run, name, self._builders[name]) for name in names]
+        return dict(zip(names, together(self.stages.folder.spark, *actions)))
+
+    @cached_property
+    def _builders(self) -> dict[str, Callable[[], DataFrame]]:
+        mapping, players = self.snapshot.mapping, self.snapshot.players
+        return {
+            "duplicates": lambda: conflicts.duplicate_rows(mapping),
+            "by_name": lambda: conflicts.conflicts_by(mapping, NAME),
+            "by_uuid": lambda: conflicts.conflicts_by(mapping, UUID),
+            # A duplicate row is in both conflict reports, so it adds no key of its own.
+            "affected": lambda: conflicts.affected_keys(*self._conflicts().values()),
+            "orphans": lambda: orphans.orphan_rows(mapping, players),
+            "case_drift": lambda: orphans.case_drift(mapping, players),
+            "overlap": lambda: conflicts.conflict_overlap(*self._conflicts().values()),
+        }

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from keyrepair.cli import main
-from tests.support import rows_of, stored
+from keyrepair.plans.installation import Installation
+from keyrepair.plans.saved_plan import load_plan
+from tests.support import ids_of, rows_of, stored
 
 
 def test_copy_precheck_migrate_and_roll_back(odd_site, warehouse, results):
@@ -30,6 +34,23 @@ def test_one_missing_installation_does_not_stop_another(odd_site, warehouse, res
     assert warehouse.table("annex_uuid_old").exists()
 
 
+def test_a_refused_precheck_still_exports_its_reports(odd_site, results, tmp_path):
+    arguments = ["--source", odd_site, "--prefix", "main_", "--results", str(results.folder)]
+    assert main(["precheck", *arguments, "--export", str(tmp_path / "json")]) == 1
+    exported = {folder.name for folder in (tmp_path / "json").iterdir()}
+    assert len(exported) == 7 and "plan" not in exported
+    lines = b"".join(file.read_bytes() for file in sorted(tmp_path.glob("json/overlap/*/part-*")))
+    keys = [tuple(json.loads(line).values()) for line in lines.splitlines()]
+    assert keys and keys == sorted(keys)
+
+
+def test_a_plan_made_elsewhere_can_be_imported(results, tmp_path):
+    ids = tmp_path / "ids.json"
+    ids.write_text("[10, 2]")
+    assert main(["import-plan", "--ids", str(ids), "--results", str(results.folder)]) == 0
+    assert ids_of(load_plan(results, Installation())) == [2, 10]
+
+
 def test_a_query_writes_its_whole_result(spark, odd_site, tmp_path):
     out = str(tmp_path / "out")
     assert main(["query", "removed_ids", "--data", odd_site, "--out", out]) == 0

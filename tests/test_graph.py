@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyrepair.graph import in_task
+from keyrepair.graph import claims, in_task
 from keyrepair.graph.matching import largest_matching
 from keyrepair.graph.pointers import follow_to_end
 from keyrepair.operators import tangles
@@ -74,6 +74,14 @@ def test_replay_along_a_long_chain():
     assert rows_of(tangles.rejected_on_replay(mapping_of(*rows))) == rejections(rows)
 
 
+def test_a_hot_key_is_settled_by_joins_even_if_its_first_row_loses(like_a_cluster, monkeypatch):
+    rows = [(0, "early", "u1")] + [(n, "hot", f"u{n}") for n in range(1, 3000)]
+    served, serve = [], claims._serve
+    monkeypatch.setattr(claims, "_serve", lambda *args: served.append(args[1]) or serve(*args))
+    assert rows_of(tangles.rejected_on_replay(mapping_of(*rows))) == rejections(rows)
+    assert sum(served) <= 2
+
+
 def test_replay_of_components_larger_than_a_task():
     rows = chain(70) + random_rows(2, 120, 50)
     assert rows_of(tangles.rejected_on_replay(mapping_of(*rows), task_rows=51)) == rejections(rows)

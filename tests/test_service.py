@@ -63,6 +63,17 @@ def test_a_restart_asks_only_about_keys_without_an_answer(warehouse, tmp_path, k
     assert requests_in(tmp_path) == KEYS
 
 
+def test_keys_in_a_cache_are_not_asked_about(warehouse, tmp_path, keys):
+    cache = frame(
+        [("name", "key03", True, "u", "Old"), ("name", "key04", False), ("uuid", "key05", False)],
+        "kind string, key_value string, found boolean, profile_uuid string, profile_name string",
+    )
+    authority = ServiceAuthority(logging_service(tmp_path, {}), connections=2, known=cache)
+    answers = rows_of(authority.answer(NAME, keys, warehouse.table("answers")))
+    assert answers[3:5] == [("key03", 1, "u", "Old"), ("key04", 0, None, None)]
+    assert requests_in(tmp_path) == KEYS[:3] + KEYS[5:]
+
+
 def test_a_key_that_keeps_failing_stays_pending_instead_of_absent(warehouse, tmp_path, keys):
     saved = warehouse.table("answers")
     authority = ServiceAuthority(logging_service(tmp_path, {"key05": 3}), 2, retry=AT_ONCE)
