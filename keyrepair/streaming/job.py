@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyrepair.scaling.joins import broadcast_if_small
-from keyrepair.scaling.scratch import scratch_scope
+from keyrepair.scaling.scratch import materialize, scratch_scope
 from keyrepair.sources.tables import Table, Warehouse
 
 BATCH = "micro_batch"
@@ -81,10 +81,10 @@ class Journal:
         """Save and return those of the batch's rows that are no copies of earlier ones."""
         fresh = rows.distinct()
         if self.table.exists():
-            ids = rows.select(self.id_column)
-            seen = self.since(self.id_column, ids).join(
-                broadcast_if_small(ids.distinct()), self.id_column, "left_semi"
-            )
+            fresh = materialize(fresh).rows
+            ids = fresh.select(self.id_column)
+            recent = self.since(self.id_column, ids)
+            seen = recent.join(broadcast_if_small(ids), self.id_column, "left_semi")
             fresh = fresh.join(seen, self.id_column, "left_anti")
         return self.table.append(batch.stamp(fresh), batch.label)
 

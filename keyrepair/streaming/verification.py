@@ -41,15 +41,14 @@ class InsertVerifier(StreamJob):
     def merge(writes: DataFrame, responses: DataFrame) -> DataFrame:
         """Both logs as one stream, so that one checkpoint records the progress of both."""
         inserts = writes.where(is_insert()).select("write_id", "name", "uuid", "written_at")
-        answers = conclusive_answers(uuid_lookups(responses)).select(
-            F.col("lookup_key").alias("uuid"), "profile_name", *ANSWER_ORDER
-        )
-        return inserts.dropna().unionByName(answers, allowMissingColumns=True)
+        return inserts.dropna().unionByName(uuid_lookups(responses), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        is_answer = F.col("request_id").isNotNull()
-        new_inserts = rows.where(~is_answer).select("write_id", "name", "uuid", "written_at")
-        new_answers = rows.where(is_answer).select("uuid", "profile_name", *ANSWER_ORDER)
+        is_response = F.col("request_id").isNotNull()
+        new_inserts = rows.where(~is_response).select("write_id", "name", "uuid", "written_at")
+        new_answers = conclusive_answers(rows.where(is_response)).select(
+            F.col("lookup_key").alias("uuid"), "profile_name", *ANSWER_ORDER
+        )
         inserts, answers = self._in_cells(
             *together(
                 self.spark,

@@ -15,8 +15,7 @@ from keyrepair.mapping import Mapping
 from keyrepair.operators import estimates as sketches
 from keyrepair.operators.sampling import spot_check_sample
 from keyrepair.operators.screening import summarize_keys
-from keyrepair.queries import estimates
-from keyrepair.queries.common_sql import LATEST_ANSWERS, MAIN_ROWS
+from keyrepair.queries import estimates, estimates_sql
 from keyrepair.queries.inputs import SiteData
 from keyrepair.sources import schemas
 from tests import brute_force
@@ -123,9 +122,7 @@ def test_latency_percentiles(spark, site):
 
 
 def test_the_sample_is_even_and_ignores_row_order(spark, site):
-    stratum = """CASE WHEN name_rows > 1 THEN if(uuid_rows > 1, 'both', 'name')
-                      ELSE if(uuid_rows > 1, 'uuid', 'clean') END"""
-    strata = tuples(run_sql(site, f"SELECT {stratum}, list(id) FROM {MAIN_ROWS} GROUP BY 1"))
+    strata = tuples(run_sql(site, estimates_sql.IDS_PER_STRATUM))
     result = rows_of(estimates.spot_check_sample(spark, site))
     assert len(result) == sum(min(200, len(ids)) for _, ids in strata)
     for name, ids in strata:
@@ -148,21 +145,15 @@ def assert_sound_scores(result: list[tuple], labels: list[tuple], positive) -> N
 
 
 def test_learning_which_row_to_keep(spark, site):
-    labels = f"""
-        SELECT id, (SELECT arg_max(verdict, (reviewed_at, review_id)) FROM row_reviews r
-                    WHERE r.id = m.id AND verdict IN ('keep', 'drop'))
-        FROM {MAIN_ROWS} m WHERE affected"""
+    labels = tuples(run_sql(site, estimates_sql.KEEP_LABELS))
     result = rows_of(estimates.learn_row_to_keep(spark, site))
-    assert_sound_scores(result, tuples(run_sql(site, labels)), positive="keep")
+    assert_sound_scores(result, labels, positive="keep")
 
 
 def test_learning_what_the_service_contradicts(spark, site):
-    labels = f"""
-        SELECT min(id), any_value(outcome = 'absent' OR lower(profile_name) <> lower(name))
-        FROM main_uuid LEFT JOIN {LATEST_ANSWERS} ON kind = 'uuid' AND lookup_key = uuid
-        WHERE name IS NOT NULL AND uuid IS NOT NULL GROUP BY name, uuid"""
+    labels = tuples(run_sql(site, estimates_sql.CONTRADICTION_LABELS))
     result = rows_of(estimates.learn_authority_mismatch(spark, site))
-    assert_sound_scores(result, tuples(run_sql(site, labels)), positive=True)
+    assert_sound_scores(result, labels, positive=True)
 
 
 def test_held_out_labels_teach_nothing(warehouse):
