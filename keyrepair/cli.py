@@ -29,7 +29,13 @@ from keyrepair.session import build_session
 from keyrepair.sources import schemas
 from keyrepair.sources.catalog import CatalogWarehouse
 from keyrepair.sources.documents import read_saved_ids
-from keyrepair.sources.readers import DatabaseSource, FolderSource, Source, WarehouseSource
+from keyrepair.sources.readers import (
+    CatalogSource,
+    DatabaseSource,
+    FolderSource,
+    Source,
+    WarehouseSource,
+)
 from keyrepair.sources.reports import ReportFolder
 from keyrepair.sources.results import Results
 from keyrepair.sources.tables import TableStore, Warehouse
@@ -146,7 +152,9 @@ def _source(spark: SparkSession, location: str) -> Source:
             if variable in os.environ
         }
         return DatabaseSource(spark, location, options=credentials)
-    if location.startswith(("catalog:", "warehouse:")):
+    if location.startswith("catalog:"):
+        return CatalogSource(spark, location.removeprefix("catalog:"))
+    if location.startswith("warehouse:"):
         return WarehouseSource(_warehouse(spark, location))
     return FolderSource(spark, location)
 

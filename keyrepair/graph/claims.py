@@ -45,7 +45,8 @@ def losing_claimants(claims: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame
         claims = _undecided(waiting.rows, verdicts[-1])
 
     if waiting.size:
-        remainder = waiting.rows.withColumn("component", F.col("head"))
+        # What is left fits one share, so its components needn't be told apart.
+        remainder = waiting.rows.withColumn("component", F.lit(0))
         verdicts.append(_serve(remainder, waiting.size, task_rows))
     return union_all(verdicts).where(~F.col("won")).select("claimant")
 

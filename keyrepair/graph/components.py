@@ -45,6 +45,7 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
         links = merged.select(F.col("root").alias("a"), F.col("leader").alias("b"))
         remaining = materialize(links.where(F.col("a") != F.col("b")).distinct())
 
+    # The edges now fit one share, so this pass leaves none.
     last_share = share_of(remaining.size, task_rows, "a")
     roots = _roots_per_share(_ranked(remaining.rows, len(passes)), last_share)
     labels = roots.toDF("node", "component")

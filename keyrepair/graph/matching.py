@@ -62,18 +62,19 @@ def _clear_of(edges: DataFrame, matching: DataFrame) -> DataFrame:
 
 def _match_components(edges: Materialized, task_rows: int) -> DataFrame:
     if edges.size <= task_rows:
-        return _match_in_tasks(edges.rows, edges.size, task_rows, "left")
+        # What is left fits one share, so its components needn't be told apart.
+        return _match_in_tasks(edges.rows.withColumn("component", F.lit(0)), edges.size, task_rows)
     links = edges.rows.select(F.col("left").alias("a"), F.col("right").alias("b"))
     labelled = materialize(with_component(edges.rows, "left", links, "id", task_rows)).rows
     oversized = labelled.groupBy("component").count().where(F.col("count") > task_rows)
     fitting = lookup_join(labelled, oversized, ["component"], "left_anti")
     rest = materialize(lookup_join(labelled, oversized, ["component"], "left_semi").select(EDGE))
-    matched = _match_in_tasks(fitting, edges.size, task_rows, "component")
+    matched = _match_in_tasks(fitting, edges.size, task_rows)
     return matched.unionByName(_match_by_joins(rest.rows)) if rest.size else matched
 
 
-def _match_in_tasks(edges: DataFrame, size: int, task_rows: int, group: str) -> DataFrame:
-    shares = edges.groupBy(share_of(size, task_rows, group))
+def _match_in_tasks(edges: DataFrame, size: int, task_rows: int) -> DataFrame:
+    shares = edges.groupBy(share_of(size, task_rows, "component"))
     return shares.applyInPandas(in_task.match, edges.schema).select(EDGE)
 
 

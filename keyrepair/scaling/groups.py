@@ -40,7 +40,8 @@ def with_group_facts(
     number, each summed up before any shuffle. Their rows then scatter over all tasks, while the
     remaining groups, all small, are summed up by a window.
     """
-    keys, table = list(keys), rows if table is None else table
+    keys = list(keys)
+    table = rows if table is None else table
     if fits_broadcast(table):
         described = rows.join(F.broadcast(_groups(table, keys, facts)), keys, "left")
         return described.select(*rows.columns, *facts)
