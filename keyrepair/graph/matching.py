@@ -3,7 +3,8 @@
 1. An edge at a node of degree one is in some maximum matching, so such edges are taken and
    their ends removed (Karp and Sipser). That removes most hubs and breaks the graph up.
 2. The remaining components are dealt out to tasks and solved there.
-3. A component too large for a task is solved by augmenting paths, searched for with joins.
+3. A component too large for a task is first solved that way without its hubs, which leaves it
+   at most one edge short for each hub. Augmenting paths, searched for with joins, do the rest.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ EDGE = ["id", "left", "right"]
 
 # Taking leaf edges is repeated while a pass leaves less than this share of the edges.
 WORTHWHILE_REMAINDER = 0.8
+HUB_DEGREE = 32
 
 
 def largest_matching(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -61,16 +63,38 @@ def _clear_of(edges: DataFrame, matching: DataFrame) -> DataFrame:
 
 
 def _match_components(edges: Materialized, task_rows: int) -> DataFrame:
+    matched, oversized = _match_those_that_fit(edges, task_rows)
+    if oversized is None:
+        return matched
+    rest = materialize(oversized).rows
+    head_start, _ = _match_those_that_fit(materialize(_without_hubs(rest)), task_rows)
+    return matched.unionByName(_match_by_joins(rest, materialize(head_start).rows))
+
+
+def _match_those_that_fit(
+    edges: Materialized, task_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """A maximum matching of the components that fit a task, and the edges of any others."""
     if edges.size <= task_rows:
-        # What is left fits one share, so its components needn't be told apart.
-        return _match_in_tasks(edges.rows.withColumn("component", F.lit(0)), edges.size, task_rows)
-    links = edges.rows.select(F.col("left").alias("a"), F.col("right").alias("b"))
+        # All of them fit one share, so they needn't be told apart.
+        as_one = edges.rows.withColumn("component", F.lit(0))
+        return _match_in_tasks(as_one, edges.size, task_rows), None
+    # Complementing the right nodes keeps a left and a right node of the same number apart.
+    links = edges.rows.select(F.col("left").alias("a"), F.bitwise_not("right").alias("b"))
     labelled = materialize(with_component(edges.rows, "left", links, "id", task_rows)).rows
-    oversized = labelled.groupBy("component").count().where(F.col("count") > task_rows)
-    fitting = lookup_join(labelled, oversized, ["component"], "left_anti")
-    rest = materialize(lookup_join(labelled, oversized, ["component"], "left_semi").select(EDGE))
-    matched = _match_in_tasks(fitting, edges.size, task_rows)
-    return matched.unionByName(_match_by_joins(rest.rows)) if rest.size else matched
+    sizes = labelled.groupBy("component").count()
+    too_large = materialize(sizes.where(F.col("count") > task_rows))
+    fitting = lookup_join(labelled, too_large.rows, ["component"], "left_anti")
+    others = lookup_join(labelled, too_large.rows, ["component"], "left_semi").select(EDGE)
+    return _match_in_tasks(fitting, edges.size, task_rows), others if too_large.size else None
+
+
+def _without_hubs(edges: DataFrame) -> DataFrame:
+    sparse = edges
+    for end in ("left", "right"):
+        hubs = edges.groupBy(end).count().where(F.col("count") >= HUB_DEGREE)
+        sparse = lookup_join(sparse, hubs, [end], "left_anti", sample_from=edges)
+    return sparse
 
 
 def _match_in_tasks(edges: DataFrame, size: int, task_rows: int) -> DataFrame:
@@ -78,9 +102,8 @@ def _match_in_tasks(edges: DataFrame, size: int, task_rows: int) -> DataFrame:
     return shares.applyInPandas(in_task.match, edges.schema).select(EDGE)
 
 
-def _match_by_joins(edges: DataFrame) -> DataFrame:
+def _match_by_joins(edges: DataFrame, matching: DataFrame) -> DataFrame:
     """Flip augmenting paths until there is none, which makes the matching a maximum one."""
-    matching = edges.limit(0)
     while (flipped := _augmenting_edges(edges, matching)) is not None:
         unchanged = matching.join(flipped, "left", "left_anti")
         matching = materialize(unchanged.unionByName(flipped)).rows

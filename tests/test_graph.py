@@ -108,6 +108,17 @@ def test_maximum_matching_within_and_beyond_a_task(task_rows):
     assert len(matched) == brute_force.matching_size(pairs)
 
 
+def test_maximum_matching_of_pieces_that_a_hub_ties_together():
+    # Each piece has a name too many, and the hub can take up exactly one of those.
+    pieces = range(0, 400, 10)
+    pairs = [(n + left, n + right) for n in pieces for left in (0, 1, 2) for right in (3, 4)]
+    pairs += [(n, 999) for n in pieces]
+    edges = frame([(n, *pair) for n, pair in enumerate(pairs)], "id long, left long, right long")
+    matched = [pairs[n] for n in ids_of(largest_matching(edges, task_rows=100))]
+    assert len({node for pair in matched for node in pair}) == 2 * len(matched)
+    assert len(matched) == brute_force.matching_size(pairs) == 81
+
+
 def test_half_of_a_long_cycle_can_be_kept():
     cycle = chain(3999) + [(3999, "n1999", "u0")]
     saved = tangles.rows_saved_per_component(tangles.largest_consistent_sets(mapping_of(*cycle)))

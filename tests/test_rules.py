@@ -13,6 +13,7 @@ from keyrepair.operators import conflicts, orphans, repair
 from keyrepair.operators.constraints import unique_violations
 from keyrepair.operators.differences import deletion_mismatches
 from keyrepair.operators.survivors import deletion_plan
+from keyrepair.scaling.scratch import materialize
 from tests.support import frame, ids_of, mapping_of, players_named, rows_of
 
 # Each case: its rows as "name:uuid", with ids from 1 and "-" for null; then the ids that are
@@ -68,7 +69,7 @@ def test_laws_hold_on_every_table_of_up_to_four_rows():
             not_first_in_both.append(row_id)
         seen.update(keys)
 
-    mapping = mapping_of(*rows)
+    mapping = Mapping(materialize(mapping_of(*rows).table).rows)
     remainder = mapping.like(repair.repaired(mapping))
     assert ids_of(repair.repair_ids(mapping)) == not_first_in_both
     assert set(ids_of(repair.losers_by_rule(mapping))) == set(not_first_in_both)
