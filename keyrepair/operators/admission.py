@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyrepair.graph.claims import earlier_holders, losing_claimants
 from keyrepair.graph.components import TASK_ROWS
 from keyrepair.mapping import KIND_AND_KEY, UUID, Mapping, per_key
-from keyrepair.operators.constraints import keys_in_use, load_violations
+from keyrepair.operators.constraints import keys_in_use
 from keyrepair.scaling.joins import lookup_join
 from keyrepair.scaling.scratch import materialize
 
@@ -45,22 +45,18 @@ def judge_batches(mapping: Mapping, inserts: DataFrame, task_rows: int = TASK_RO
     ``in_batch`` (it repeats a key itself), ``earlier_batch`` (an accepted one has one of its
     keys) or ``accepted``.
     """
-    in_table = load_violations(mapping, inserts).where(F.col("reason") == "in_table")
-    flagged = inserts.join(in_table.select("write_id", "reason").distinct(), "write_id", "left")
     claims = per_key(inserts, F.col("batch_id").alias("claimant"), F.col("batch_id").alias("turn"))
-    self_repeating = (
-        claims.groupBy("claimant", *KIND_AND_KEY)
-        .count()
-        .where(F.col("count") > 1)
-        .select("claimant", F.lit("in_batch").alias("repeats"))
-        .distinct()
+    in_use = keys_in_use(mapping, claims.select(KIND_AND_KEY).distinct())
+    counted = claims.groupBy("claimant", *KIND_AND_KEY).count()
+    taken = in_use.withColumn("taken", F.lit(True))
+    fault = F.when(F.bool_or("taken"), "in_table").when(F.max("count") > 1, "in_batch")
+    faults = (
+        lookup_join(counted, taken, KIND_AND_KEY, "left", spread_by="claimant", sample_from=claims)
+        .groupBy("claimant")
+        .agg(fault.alias("fault"))
     )
-    batches = materialize(
-        flagged.groupBy(F.col("batch_id").alias("claimant"))
-        .agg(F.count("*").alias("inserts"), F.max("reason").alias("reason"))
-        .join(self_repeating, "claimant", "left")
-        .select("claimant", "inserts", F.coalesce("reason", "repeats").alias("fault"))
-    ).rows
+    sizes = inserts.groupBy(F.col("batch_id").alias("claimant")).agg(F.count("*").alias("inserts"))
+    batches = materialize(sizes.join(faults, "claimant", "left")).rows
 
     sound = batches.where(F.col("fault").isNull()).select("claimant")
     eligible = lookup_join(claims, sound, ["claimant"], "left_semi", spread_by="key_value")
