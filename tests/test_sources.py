@@ -7,6 +7,7 @@ import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from keyrepair.errors import DamagedTable, MissingTable, WrongSchema
 from keyrepair.sources.documents import read_saved_ids, read_saved_lookups
@@ -77,6 +78,21 @@ def test_a_database_table_is_read_over_ranges_of_its_ids():
     assert loads[-1].items() >= (ranges | {"format": "jdbc", "dbtable": "site_uuid"}).items()
 
 
+# The database's messages are made up for the test.
+@pytest.mark.parametrize(
+    ("message", "raised"),
+    [("Table 'SITE_UUID' does not exist", MissingTable), ("Access denied", PySparkException)],
+)
+def test_a_failed_login_is_not_a_missing_table(monkeypatch, message, raised):
+    def fail(_):
+        raise PySparkException(message)
+
+    monkeypatch.setattr(RecordingReader, "load", fail)
+    source = DatabaseSource(SimpleNamespace(read=RecordingReader([])), "jdbc:example")
+    with pytest.raises(raised):
+        source.read("site_uuid", DECLARED)
+
+
 def test_saved_lookups_keep_null_values_and_prefer_the_newer_file(spark, tmp_path):
     older = {"a": None, "": None, 'q"\n玩': {"name": "Q", "uuid": "u2", "extra": [1]}}
     newer = {"a": {"uuid": "u1", "name": "a"}, "A": None}
