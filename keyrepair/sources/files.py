@@ -27,6 +27,10 @@ class SharedPath:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    def qualified(self) -> str:
+        """The path with its file system spelled out, for tools that don't know the default one."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
