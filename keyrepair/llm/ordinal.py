@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 
 LEARNING_RATE = 1.0
-MIN_THRESHOLD_GAP = 1e-3
 
 
 @dataclass(frozen=True)
@@ -43,18 +42,20 @@ def fit_ordinal(
     shares = np.cumsum(np.bincount(grades, importance) + 1)
     thresholds = np.log(shares[:-1] / (shares[-1:] - shares[:-1]))
     weights = np.zeros(features.shape[1])
-    weight_squares, threshold_squares = np.ones_like(weights), np.ones_like(thresholds)
-    spacing = MIN_THRESHOLD_GAP * np.arange(len(thresholds))
+    # The thresholds are fitted as the first and the logarithms of the gaps, which keeps the order.
+    layout = np.append(thresholds[:1], np.log(np.diff(thresholds)))
+    weight_squares, layout_squares = np.ones_like(weights), np.ones_like(layout)
     for _ in range(epochs):
         by_score, by_threshold = gradients(features.times(weights), thresholds, grades, importance)
         by_weight = features.transposed_times(by_score)
-        weight_squares += by_weight**2
-        rates = LEARNING_RATE / np.sqrt(weight_squares)
+        rates = _rates(weight_squares, by_weight)
         moved = weights + rates * by_weight
         weights = np.sign(moved) * np.maximum(np.abs(moved) - rates * penalty, 0)
-        threshold_squares += by_threshold**2
-        thresholds += LEARNING_RATE * by_threshold / np.sqrt(threshold_squares)
-        thresholds = np.maximum.accumulate(thresholds - spacing) + spacing
+
+        by_layout = np.cumsum(by_threshold[::-1])[::-1]
+        by_layout[1:] = by_layout[1:] * np.diff(thresholds)
+        layout += _rates(layout_squares, by_layout) * by_layout
+        thresholds = np.cumsum(np.append(layout[:1], np.exp(layout[1:])))
     return weights, thresholds
 
 
@@ -64,7 +65,7 @@ def gradients(
     """The derivatives of the weighted log-likelihood by each score and by each threshold."""
     bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
     lower, upper = bounds[grades], bounds[grades + 1]
-    # The likelihood is logistic(score - lower) * logistic(upper - score) * (1 - exp(lower - upper)).
+    # Likelihood: logistic(score - lower) * logistic(upper - score) * (1 - exp(lower - upper)).
     squeeze = np.exp(lower - upper) / -np.expm1(lower - upper)
     by_lower = importance * (-_logistic(lower - scores) - squeeze)
     by_upper = importance * (_logistic(scores - upper) + squeeze)
@@ -73,5 +74,10 @@ def gradients(
     return -(by_lower + by_upper), by_bound[1:-1]
 
 
+def _rates(squares: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    squares += gradient**2
+    return LEARNING_RATE / np.sqrt(squares)
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2

@@ -1,14 +1,14 @@
 """Grading how toxic a text is, by ordinal regression on the words in it.
 
-Abuse is a few words in an otherwise ordinary text, so the features are word counts that aren't
-divided by its length. An L1 penalty gives most words no weight at all, which keeps long harmless
-texts from adding up to a high score.
+Abuse is a few words in an otherwise ordinary text, so the features are counts that aren't divided
+by its length: of words, and of their first letters, which carry over to unseen inflections. An L1
+penalty gives most of them no weight at all, so that long harmless texts don't add up to a score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +19,23 @@ from pyspark.sql import functions as F
 from keyrepair.llm.arrays import changes, cut_at, owners
 from keyrepair.llm.columns import draw
 from keyrepair.llm.ordinal import SparseRows, exceedance, fit_ordinal
-from keyrepair.llm.texts import folded_words, in_blocks, map_texts
+from keyrepair.llm.texts import BLOCK_BYTES, Words, folded_words, in_blocks, map_texts
 from keyrepair.scaling.scratch import materialize
 
 MAX_GRADES = 16
-# A word is a cue if it goes with higher grades by so many standard errors.
+STEM_BYTES = (4, 5, 6, 7)
+# A word or stem is a cue if toxic texts have it more often by so many standard errors.
 MIN_CUE_EVIDENCE = 3.0
 SEVERITY = "struct<severity double, p_toxic double, grade int>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """The sample has up to ``max_per_grade`` documents of each grade, and ``max_cues`` words."""
+    """The sample has up to ``max_per_grade`` documents of each grade, and ``max_cues`` features."""
 
     max_per_grade: int = 15_000
     max_cues: int = 8192
-    penalty: float = 1.0
+    penalty: float = 0.3
     epochs: int = 300
 
 
@@ -71,7 +72,7 @@ def fit_from_flags(
     A model of the flags alone ranks the toxic examples, and their upper half counts as severe.
     Only the line between harmless and toxic thus rests on a person's judgement.
     """
-    examples = _Examples.of(documents, flags.select("doc_id", F.col("toxic").alias("grade")), training)
+    examples = _Examples.of(documents, flags.selectExpr("doc_id", "toxic AS grade"), training)
     scores, toxic = examples.features.times(examples.fit(training).weights), examples.grades > 0
     severe = toxic & (scores > (np.median(scores[toxic]) if toxic.any() else 0))
     return examples.fit(training, grades=toxic.astype(np.int64) + severe)
@@ -102,7 +103,7 @@ class _Examples:
         texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
         once = texts.join(labels, "doc_id").groupBy(labels.columns).agg(F.max("text").alias("text"))
         sample = materialize(once).rows
-        cues = _cue_words(sample, training.max_cues)
+        cues = _cues(sample, training.max_cues)
 
         def entries(block: pa.Array) -> pa.Array:
             found = _features(block, cues)
@@ -127,7 +128,8 @@ class _Examples:
 
 def _sample(grades: DataFrame, max_per_grade: int) -> DataFrame:
     valid = grades.where(F.col("doc_id").isNotNull() & (F.col("grade") >= 0))
-    worst = materialize(valid.groupBy("doc_id").agg(F.max("grade").cast("long").alias("grade"))).rows
+    highest = F.max("grade").cast("long").alias("grade")
+    worst = materialize(valid.groupBy("doc_id").agg(highest)).rows
     if not worst.where(F.col("grade") >= MAX_GRADES).isEmpty():
         raise ValueError(f"grades must be below {MAX_GRADES}")
     importance = F.greatest(F.count("*") / max_per_grade, F.lit(1.0)).alias("importance")
@@ -136,44 +138,56 @@ def _sample(grades: DataFrame, max_per_grade: int) -> DataFrame:
     return weighted.where(place < 1).orderBy(place, "doc_id").limit(MAX_GRADES * max_per_grade)
 
 
-def _cue_words(sample: DataFrame, max_cues: int) -> pa.Array:
-    """The words that go most clearly with higher grades, by the Cochran-Armitage trend test."""
+def _cues(sample: DataFrame, max_cues: int) -> pa.Array:
+    """The words and stems that go most clearly with a grade above 0."""
 
     def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
+        for block in in_blocks(batches, block_bytes=4 * BLOCK_BYTES):
             words = folded_words(block["text"])
-            size = len(words.vocabulary)
-            text, word, _ = _count_pairs(owners(words.offsets), words.ids, size)
-            totals = np.bincount(word, block["grade"].to_numpy()[text], size).astype(float)
-            yield pa.record_batch(
-                [words.vocabulary, np.bincount(word, minlength=size), totals],
-                ["word", "texts", "grades"],
-            )
-
-    mean, spread = sample.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+            terms = pa.chunked_array(_forms(words.vocabulary)).drop_null().unique()
+            found = _term_counts(words, terms)
+            in_toxic = found.columns[block["grade"].to_numpy()[found.rows] > 0]
+            counts = (np.bincount(each, minlength=len(terms)) for each in (found.columns, in_toxic))
+            yield pa.record_batch([terms, *counts], ["term", "texts", "toxic"])
+
+    is_toxic = F.sign("grade")
+    mean, spread = sample.agg(F.avg(is_toxic), F.stddev_pop(is_toxic)).first()
     if not spread:
         return pa.array([], pa.binary())
-    evidence = (F.sum("grades") - mean * F.sum("texts")) / (spread * F.sqrt(F.sum("texts")))
+    evidence = (F.sum("toxic") - mean * F.sum("texts")) / (spread * F.sqrt(F.sum("texts")))
     cues = (
-        sample.mapInArrow(partial_counts, "word binary, texts long, grades double")
-        .groupBy("word")
+        sample.mapInArrow(partial_counts, "term binary, texts long, toxic long")
+        .groupBy("term")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= MIN_CUE_EVIDENCE)
-        .orderBy(F.desc("evidence"), "word")
+        .orderBy(F.desc("evidence"), "term")
         .limit(max_cues)
     )
-    return cues.toArrow()["word"].combine_chunks()
+    return cues.toArrow()["term"].combine_chunks()
 
 
 def _features(texts: pa.Array, cues: pa.Array) -> SparseRows:
     """One plus the logarithm of how often each text has each cue, if it has it at all."""
-    words = folded_words(texts)
-    cue = pc.index_in(words.vocabulary, cues).fill_null(-1).to_numpy()[words.ids]
-    text, cue, counts = _count_pairs(owners(words.offsets)[cue >= 0], cue[cue >= 0], len(cues))
-    return SparseRows(text, cue, 1 + np.log(counts), (len(texts), len(cues)))
+    counts = _term_counts(folded_words(texts), cues)
+    return replace(counts, values=1 + np.log(counts.values))
 
 
-def _count_pairs(text: np.ndarray, word: np.ndarray, words: int) -> tuple[np.ndarray, ...]:
-    pairs = np.sort(text * words + word)
-    cuts = cut_at(changes(pairs))
-    return *np.divmod(pairs[cuts[:-1]], max(words, 1)), np.diff(cuts)
+def _forms(vocabulary: pa.Array) -> list[pa.Array]:
+    """Each word with a space to mark its end, then its stems; null where it is too short."""
+    lengths = pc.binary_length(vocabulary)
+    stems = (
+        pc.if_else(pc.greater_equal(lengths, size), pc.binary_slice(vocabulary, 0, size), None)
+        for size in STEM_BYTES
+    )
+    return [pc.binary_join_element_wise(vocabulary, b" ", b""), *stems]
+
+
+def _term_counts(words: Words, terms: pa.Array) -> SparseRows:
+    text, size, cells = owners(words.offsets), len(terms), []
+    for form in _forms(words.vocabulary):
+        term = pc.index_in(form, terms).fill_null(-1).to_numpy()[words.ids]
+        cells.append(text[term >= 0] * size + term[term >= 0])
+    cells = np.sort(np.concatenate(cells))
+    cuts = cut_at(changes(cells))
+    shape = (len(words.offsets) - 1, size)
+    return SparseRows(*np.divmod(cells[cuts[:-1]], max(size, 1)), np.diff(cuts), shape)
