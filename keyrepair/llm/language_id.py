@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keyrepair.llm.arrays import changes, cut_at, owners, ranges
 from keyrepair.llm.columns import draw
 from keyrepair.llm.crf import forward_backward
-from keyrepair.llm.texts import LETTERS, Texts, Words, folded_words, map_texts
+from keyrepair.llm.texts import LETTERS, Words, folded_words, map_texts
 from keyrepair.llm.word_features import (
     FEATURE_BITS,
     Lexicon,
@@ -107,7 +107,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({name: found[name] for name in ("lang_pred", "score", "spans")})
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The documents in which one known language has at least ``min_score`` of the words."""
     found = language_of(F.col("text"), model)
     return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

@@ -92,7 +92,7 @@ def _mentions(phrases: Mapping[str, str]) -> Column:
         return F.array_compact(F.array(*found).cast("array<struct<word long, label string>>"))
 
     openers = [words[0] for words, _ in wanted]
-    places = F.transform("words", lambda word, place: F.when(word.isin(openers), place).otherwise(-1))
+    places = F.transform("words", lambda word, at: F.when(word.isin(openers), at).otherwise(-1))
     return F.flatten(F.transform(F.array_remove(places, -1), phrases_at))
 
 
