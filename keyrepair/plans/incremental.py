@@ -34,7 +34,7 @@ class SavedAudit:
         """
         differences = key_count_changes(before, deciding).withColumnRenamed("difference", "count")
         saved = self.table.append(differences, label).withColumnRenamed("count", "difference")
-        touched = self.table.read().join(broadcast_if_small(saved), KIND_AND_KEY)
+        touched = self.table.read_as_of(label).join(broadcast_if_small(saved), KIND_AND_KEY)
         rows_before, rows_after = F.col("rows_before"), F.col("rows_after")
         change = (
             F.when(rows_before <= 1, "opened")

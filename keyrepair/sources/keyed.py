@@ -24,7 +24,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str) -> DataFrame:
         """Save ``rows``, which have distinct keys, unless that was done under ``label`` before."""
-        return self.table.append(rows, label, compacted=self.read)
+        return self.table.append(rows, label, compact=self._latest)
 
     def read(self) -> DataFrame:
         """The current rows. Those that no upsert touched are passed through as they are."""
@@ -33,10 +33,13 @@ class KeyedTable:
             return base
         touched = broadcast_if_small(upserts.select(self.keys).distinct())
         versions = base.join(touched, self.keys, "left_semi").unionByName(upserts)
-        current = latest_per_key(versions, self.keys, self.order)
+        current = self._latest(versions)
         return base.join(touched, self.keys, "left_anti").unionByName(current).select(base.columns)
 
     def current_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match the distinct rows of ``wanted``, a subset of key columns."""
         versions = self.table.read().join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+        return self._latest(versions)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, self.order)

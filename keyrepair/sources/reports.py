@@ -1,4 +1,4 @@
-"""Reports for people: ordered JSON lines, in files whose names sort in the same order."""
+"""Reports for people: ordered JSON lines, in files that are numbered in the same order."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from keyrepair.scaling.ordering import number_slices
 from keyrepair.sources.files import SharedPath
 from keyrepair.sources.tables import Table, plain_name
 
+# Spark names a file after its task, and counts the files of each task.
+_FILE_NAME = r"^part-(\d+)-.*-c(\d+)\.json"
+
 
 class ReportFolder:
     """A folder of reports, made when the first one is saved."""
@@ -36,13 +39,17 @@ class ReportFolder:
         report = self._table(name)
         if not report.exists():
             return None
+        file_numbers = (
+            F.regexp_extract("_metadata.file_name", _FILE_NAME, group).cast("long").alias(column)
+            for group, column in enumerate(["_task", "_file"], start=1)
+        )
         lines = report.read_verified(schema).select(
             "*",
-            F.col("_metadata.file_name").alias("_file"),
+            *file_numbers,
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_line"),
         )
-        numbered = number_slices(lines, ["_file", "_block"], ["_line"], "position")
+        numbered = number_slices(lines, ["_task", "_file", "_block"], ["_line"], "position")
         return numbered.select("position", *schema.names)
 
     def _table(self, name: str) -> Table:

@@ -6,8 +6,9 @@ A table is a folder of numbered parts, each the output of one ``DataFrame.write`
     main_uuid/00000002-more-load7/
 
 A part counts once its marker file exists. The table's rows are those of the last ``full`` part
-and of the ``more`` parts after it. Nothing is overwritten or deleted, so a job that stops at any
-point leaves the earlier rows readable. A table has one writer at a time.
+and of the parts after it, where a ``merged`` part stands for the run of ``more`` parts before it.
+Nothing is overwritten or deleted, so a job that stops at any point leaves the earlier rows
+readable. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import Protocol, Self
 
 from py4j.protocol import Py4JJavaError
@@ -30,8 +32,8 @@ from keyrepair.sources.schemas import align
 Check = Callable[[DataFrame], None]
 
 MARKER = "_FINISHED"
-MAX_PARTS = 500
-_PART_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>full|more)(?:-(?P<label>.+))?")
+APPENDS_PER_MERGE = 100
+_PART_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>full|more|merged)(?:-(?P<label>.+))?")
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST", "ignoreNullFields": "false"},
@@ -96,7 +98,7 @@ class Table:
     def __init__(self, folder: SharedPath, file_format: str = "parquet"):
         self.folder = folder
         self.file_format = file_format
-        self.max_parts = MAX_PARTS
+        self.appends_per_merge = APPENDS_PER_MERGE
 
     def __str__(self) -> str:
         return str(self.folder)
@@ -109,6 +111,13 @@ class Table:
         parts = self._current_parts()
         return self._load([part.folder for part in parts], schema or parts[0].marker().schema)
 
+    def read_as_of(self, label: str) -> DataFrame:
+        """The rows as they were just after the write with this label."""
+        if (last := self._labelled(label)) is None:
+            raise MissingTable(f"{self} has no write {label}")
+        parts = self._current_parts(last)
+        return self._load([part.folder for part in parts], parts[0].marker().schema)
+
     def read_base_and_appended(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the last full write, and those appended since, if there are any."""
         base, *appended = self._current_parts()
@@ -148,27 +157,27 @@ class Table:
         self,
         rows: DataFrame,
         label: str | None = None,
-        compacted: Callable[[], DataFrame] | None = None,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
     ) -> DataFrame:
         """Like ``replace``, but add ``rows``, in the table's columns, to those already there.
 
-        Beyond ``max_parts`` the table is rewritten as one part, so that reading it stays cheap.
-        ``compacted`` then gives its rows, if fewer than all of them will do.
+        So that reading stays cheap, every ``appends_per_merge`` appends are merged into one part.
+        No row is merged twice, and those of the last full write never. ``compact`` gives the
+        merged part's rows, for a table in which fewer than all of them will do.
         """
         if not self.exists():
             return self.replace(rows, label)
-        earlier = self._current_parts()
-        written = self._write(align(rows, earlier[0].marker().schema), "more", label, None)
-        if len(earlier) >= self.max_parts:
-            self.replace((compacted or self.read)())
+        schema = self._current_parts()[0].marker().schema
+        written = self._write(align(rows, schema), "more", label, None)
+        latest = takewhile(lambda part: part.mode == "more", reversed(self._current_parts()))
+        if len(appends := [part.folder for part in latest]) >= self.appends_per_merge:
+            self._write(compact(self._load(appends, schema)), "merged", None, None)
         return written
 
     def written_as(self, label: str) -> DataFrame | None:
         """The rows of the write with this label, or None if it never finished."""
-        for part in self._parts():
-            if part.label == label and part.is_finished():
-                return self._load([part.folder], part.marker().schema)
-        return None
+        part = self._labelled(label)
+        return None if part is None else self._load([part.folder], part.marker().schema)
 
     def rename(self, target: Table) -> None:
         self.folder.rename(target.folder)
@@ -201,12 +210,21 @@ class Table:
             if (name := _PART_NAME.fullmatch(child.name))
         ]
 
-    def _current_parts(self) -> list[_Part]:
-        current = []
-        for part in filter(_Part.is_finished, reversed(self._parts())):
+    def _labelled(self, label: str) -> _Part | None:
+        finished = (part for part in self._parts() if part.label == label and part.is_finished())
+        return next(finished, None)
+
+    def _current_parts(self, last: _Part | None = None) -> list[_Part]:
+        current: list[_Part] = []
+        merged = False
+        for part in reversed(self._parts()):
+            superseded = merged and part.mode == "more"
+            if superseded or (last and part.number > last.number) or not part.is_finished():
+                continue
             current.insert(0, part)
             if part.mode == "full":
                 return current
+            merged = merged or part.mode == "merged"
         raise MissingTable(f"{self} doesn't exist")
 
 

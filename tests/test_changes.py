@@ -142,6 +142,16 @@ def test_an_audit_is_updated_once_per_label_and_notices_drift(warehouse):
         audit.verify(before)
 
 
+def test_repeating_an_earlier_update_reports_what_it_reported_then(warehouse):
+    rows, audit = [(1, "a", "u")], SavedAudit(warehouse.table("counts"))
+    audit.start(mapping_of(*rows))
+    monday, tuesday = (deciding_writes(log_of(write(n, "insert", n, "a"))) for n in (2, 3))
+    audit.update(mapping_of(*rows), monday, "monday")
+    audit.update(mapping_of(*rows, (2, "a")), tuesday, "tuesday")
+    again = audit.update(mapping_of(*rows), monday, "monday")
+    assert rows_of(again) == [("name", "a", 1, 2, "opened")]
+
+
 def test_responses_are_sorted_and_merged_into_the_snapshot(warehouse):
     # Made-up responses; the third is cut off on purpose.
     log = frame(

@@ -75,15 +75,28 @@ def test_a_name_cannot_leave_its_folder(warehouse, name):
 
 def test_a_keyed_table_keeps_the_newest_row_through_compaction(warehouse):
     keyed = KeyedTable(warehouse.table("t"), ["id"], ["name"])
-    keyed.table.max_parts = 3
+    keyed.table.appends_per_merge = 3
     batches = [[(1, "m"), (2, "m"), (3, "m")], [(1, "z")], [(2, "a"), (4, "a")], [], [(1, "n")]]
     for number, rows in enumerate(batches):
         keyed.upsert(frame(rows, LINE), f"batch{number}")
-    assert len(keyed.table.current_folders()) == 2
+    parts = [Path(folder).name[9:] for folder in keyed.table.current_folders()]
+    assert parts == ["full-batch0", "merged", "more-batch4"]
     assert rows_of(keyed.read()) == [(1, "z"), (2, "m"), (3, "m"), (4, "a")]
     assert rows_of(keyed.current_for(frame([(1,), (9,)], "id long"))) == [(1, "z")]
 
 
+def test_merging_appends_leaves_the_base_alone_and_copies_each_row_once(spark, warehouse):
+    table = warehouse.create("t", spark.range(1000))
+    (base,), table.appends_per_merge = table.current_folders(), 2
+    for n in range(5):
+        table.append(spark.range(1000 + n, 1001 + n), f"load{n}")
+    first, *later = table.current_folders()
+    assert first == base
+    assert [spark.read.parquet(folder).count() for folder in later] == [2, 2, 1]
+    assert ids_of(table.read()) == list(range(1005))
+    assert [table.read_as_of(f"load{n}").count() for n in range(5)] == list(range(1001, 1006))
+
+
 def test_an_empty_stage_is_reused_but_only_by_its_snapshot(spark, results):
     results.open("t", "monday").run("stage", lambda: spark.range(0))
     again, other = results.open("t", "monday"), results.open("t", "tuesday")
@@ -126,6 +139,16 @@ def test_positions_span_files_and_the_blocks_of_a_file(spark, tmp_path, like_a_c
     assert loaded == [(n, n) for n in range(1, 3001)]
 
 
+def test_positions_follow_the_numbers_in_file_names_of_any_length(spark, tmp_path):
+    reports = ReportFolder(spark, tmp_path)
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        folder = Path(reports.save("r", frame([(n, "x") for n in (1, 2, 3)], LINE), ["id"]))
+    names = ["part-10001-c0de-c999", "part-10001-c0de-c1000", "part-100000-c0de-c000"]
+    for file, name in zip(sorted(folder.glob("part-*")), names, strict=True):
+        file.rename(folder / f"{name}.json")
+    assert rows_of(reports.load("r", LINE), "position", "id") == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_missing_empty_and_corrupt_reports_differ(spark, tmp_path):
     reports = ReportFolder(spark, tmp_path)
     assert reports.load("r", LINE) is None
