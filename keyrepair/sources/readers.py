@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructType
 
-from keyrepair.errors import MissingTable
+from keyrepair.errors import MissingTable, WrongSchema
 from keyrepair.sources.catalog import CatalogWarehouse
 from keyrepair.sources.files import SharedPath
 from keyrepair.sources.schemas import align, conform
 from keyrepair.sources.tables import TableStore, plain_name
 
+# The SQLSTATE for an unknown table: X/Open and MySQL, PostgreSQL, Derby, Db2 and SQL Server.
+MISSING_TABLE_STATES = frozenset({"42S02", "42P01", "42X05", "42704", "S0002"})
+
 
 class Source(ABC):
     """Named tables that are only ever read."""
@@ -33,8 +37,13 @@ class FolderSource(Source):
 
     def read(self, table: str, declared: StructType) -> DataFrame:
         path = str(self._locate(table))
-        schema = conform(self.spark.read.parquet(path).schema, declared, table)
-        return self.spark.read.schema(schema).parquet(path)
+        stored = self.spark.read.parquet(path).schema
+        schema = conform(stored, declared, table)
+        # The scan widens columns by itself, but it can't narrow a decimal.
+        decimals = {each.name: each for each in stored if isinstance(each.dataType, DecimalType)}
+        scanned = StructType([decimals.get(field.name, field) for field in schema])
+        rows = self.spark.read.schema(scanned).parquet(path)
+        return rows if scanned == schema else align(rows, schema)
 
     def stream(
         self, table: str, declared: StructType, files_per_batch: int | None = None
@@ -108,8 +117,7 @@ class DatabaseSource(Source):
         try:
             whole = reader.load()
         except (Py4JJavaError, PySparkException) as error:
-            # Databases word this differently, but all name the table; a failed login doesn't.
-            if table.lower() not in str(error).lower():
+            if MISSING_TABLE_STATES.isdisjoint(_sql_states(error)):
                 raise
             raise MissingTable(f"the database doesn't serve a table {table}") from error
         # Databases differ in the case in which they report unquoted column names.
@@ -125,12 +133,27 @@ class DatabaseSource(Source):
         low, high = self._reader().option("query", bounds).load().first()
         if low is None:
             return {}
+        if low < -(2**63) or high >= 2**63:
+            raise WrongSchema(f"{table}.{column} has values that don't fit 64 bits")
         return {
             "partitionColumn": column,
-            "lowerBound": low,
-            "upperBound": high,
+            "lowerBound": int(low),
+            "upperBound": int(high),
             "numPartitions": self.connections,
         }
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options)
+
+
+def _sql_states(error: Py4JJavaError | PySparkException) -> Iterator[str | None]:
+    """The SQLSTATE that Spark gives the error, and that of each database error behind it."""
+    if isinstance(error, Py4JJavaError):
+        cause = error.java_exception
+    else:
+        yield error.getSqlState()
+        cause = getattr(error, "_origin", None)
+    while cause is not None:
+        if "getSQLState" in dir(cause):
+            yield cause.getSQLState()
+        cause = cause.getCause()

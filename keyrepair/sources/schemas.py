@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
+    DecimalType,
     IntegerType,
     LongType,
     ShortType,
@@ -49,6 +50,10 @@ RESPONSES = columns(
     latency_ms=INT,
 )
 REVIEWS = columns(review_id=BIGINT, id=BIGINT, verdict=TEXT, reviewed_at=INSTANT)
+API_CALLS = columns(
+    call_id=BIGINT, kind=TEXT, name=TEXT, uuid=TEXT, lookup_key=TEXT, called_at=INSTANT
+)
+NAME_REVIEWS = columns(review_id=BIGINT, name=TEXT, verdict=TEXT, reviewed_at=INSTANT)
 IDS = columns(id=BIGINT)
 
 # The stored types that convert to each declared type without loss.
@@ -67,7 +72,8 @@ def conform(stored: StructType, declared: StructType, table: str) -> StructType:
         if field.name not in types:
             raise WrongSchema(f"{table} has no column {field.name}")
         found, wanted = types[field.name], field.dataType
-        if found != wanted and not isinstance(found, _READABLE_AS.get(wanted, ())):
+        widens = found == wanted or isinstance(found, _READABLE_AS.get(wanted, ()))
+        if not widens and not _may_overflow(found, wanted):
             raise WrongSchema(
                 f"{table}.{field.name} is {found.simpleString()}, not {wanted.simpleString()}"
             )
@@ -76,13 +82,23 @@ def conform(stored: StructType, declared: StructType, table: str) -> StructType:
 
 
 def align(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` in exactly the columns of ``schema``; those it lacks become null."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (rows[field.name] if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    """``rows`` in exactly the columns of ``schema``; those it lacks become null.
+
+    A whole decimal that doesn't fit its 64-bit column fails the job, in any SQL mode.
+    """
+    types = {field.name: field.dataType for field in rows.schema}
+
+    def converted(field: StructField) -> Column:
+        value = rows[field.name] if field.name in types else F.lit(None)
+        if _may_overflow(types.get(field.name), field.dataType):
+            too_wide = value.isNotNull() & value.try_cast(BIGINT).isNull()
+            complaint = F.concat(F.lit(f"{field.name} doesn't fit 64 bits: "), value.cast(TEXT))
+            value = F.when(too_wide, F.raise_error(complaint)).otherwise(value)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select([converted(field) for field in schema])
+
+
+def _may_overflow(found: DataType | None, wanted: DataType) -> bool:
+    """True of whole decimals, which is how databases report unsigned 64-bit integers."""
+    return wanted == BIGINT and isinstance(found, DecimalType) and found.scale == 0

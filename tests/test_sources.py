@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 
 from keyrepair.errors import DamagedTable, MissingTable, WrongSchema
 from keyrepair.sources.documents import read_saved_ids, read_saved_lookups
 from keyrepair.sources.readers import CatalogSource, DatabaseSource, FolderSource
 from keyrepair.sources.schemas import BIGINT, TEXT, columns
-from tests.support import frame, ids_of, rows_of
+from tests.support import configured, frame, ids_of, rows_of
 
 DECLARED = columns(id=BIGINT, name=TEXT)
 
@@ -50,7 +51,10 @@ def test_a_folder_table_is_widened_and_keeps_its_other_columns(spark, tmp_path):
     assert rows_of(rows) == [("x", 1, "a")]
 
 
-@pytest.mark.parametrize("stored", ["id long", "id string, name string", "id double, name string"])
+@pytest.mark.parametrize(
+    "stored",
+    ["id long", *(f"id {kind}, name string" for kind in ("string", "double", "decimal(9, 1)"))],
+)
 def test_a_missing_column_or_wrong_type_is_refused(spark, tmp_path, stored):
     frame([], stored).write.parquet(f"{tmp_path}/t.parquet")
     with pytest.raises(WrongSchema):
@@ -78,14 +82,46 @@ def test_a_database_table_is_read_over_ranges_of_its_ids():
     assert loads[-1].items() >= (ranges | {"format": "jdbc", "dbtable": "site_uuid"}).items()
 
 
-# The database's messages are made up for the test.
+@pytest.mark.parametrize("highest", [90, 2**63])
+def test_unsigned_database_ids_are_read_if_they_fit(monkeypatch, highest):
+    def load(reader: RecordingReader):
+        reader.loads.append(dict(reader.settings))
+        if "query" in reader.settings:
+            return frame([(Decimal(3), Decimal(highest))], "low decimal(20), high decimal(20)")
+        return frame([(Decimal(3), "a"), (Decimal(highest), "b")], "id decimal(20), name string")
+
+    monkeypatch.setattr(RecordingReader, "load", load)
+    loads = []
+    source = DatabaseSource(SimpleNamespace(read=RecordingReader(loads)), "jdbc:example")
+    if highest >= 2**63:
+        with pytest.raises(WrongSchema, match="64 bits"):
+            source.read("site_uuid", DECLARED)
+    else:
+        rows = source.read("site_uuid", DECLARED)
+        assert (rows.dtypes[0], ids_of(rows)) == (("id", "bigint"), [3, 90])
+        assert repr(loads[-1]["upperBound"]) == "90"
+
+
+def test_a_decimal_id_that_overflows_never_wraps_around(spark, tmp_path):
+    for table, row_id in (("fits", 2**63 - 1), ("wide", 2**63)):
+        stored = frame([(Decimal(row_id), "a")], "id decimal(20), name string")
+        stored.write.parquet(f"{tmp_path}/{table}.parquet")
+    source = FolderSource(spark, tmp_path)
+    with configured(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert ids_of(source.read("fits", DECLARED)) == [2**63 - 1]
+        with pytest.raises(Exception, match="doesn't fit 64 bits"):
+            source.read("wide", DECLARED).collect()
+
+
+# The database's errors are made up for the test.
 @pytest.mark.parametrize(
-    ("message", "raised"),
-    [("Table 'SITE_UUID' does not exist", MissingTable), ("Access denied", PySparkException)],
+    ("state", "raised"),
+    [("42S02", MissingTable), ("42000", Py4JJavaError), (None, Py4JJavaError)],
 )
-def test_a_failed_login_is_not_a_missing_table(monkeypatch, message, raised):
+def test_only_the_sql_state_tells_that_a_table_is_missing(spark, monkeypatch, state, raised):
     def fail(_):
-        raise PySparkException(message)
+        cause = spark._jvm.java.sql.SQLException("Something about table 'site_uuid'", state)
+        raise Py4JJavaError("load failed", spark._jvm.java.lang.RuntimeException(cause))
 
     monkeypatch.setattr(RecordingReader, "load", fail)
     source = DatabaseSource(SimpleNamespace(read=RecordingReader([])), "jdbc:example")
