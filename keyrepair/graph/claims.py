@@ -1,14 +1,14 @@
 """First come, first served: what unique constraints do to a sequence of inserts.
 
 Claimants are served in order of ``turn``, then ``claimant``. One wins if no earlier *winner* has
-any of its keys, so a verdict can hang on a chain of earlier ones. Two steps alternate:
+any of its keys, so a verdict can hang on a chain of earlier ones. There are two steps:
 
 1. Whoever is first in line for all of their keys wins. Whoever waits in just one line gets that
    key unless someone earlier does. Either way, everyone behind them loses. These joins settle
    hot keys and all plain conflicts.
 2. What is left falls into components that don't affect each other, and tasks walk through
-   them in order. Of a component too large for a task, its earliest claimants are served, which
-   depend on no later one, and the rest waits for the next pass.
+   them in order. A component too large for a task is served slice by slice, and all that one
+   slice hands to the next is the keys that were won.
 
 A claim is a row ``claimant, turn, kind, key_value``. No claimant lists a key twice.
 """
@@ -20,35 +20,34 @@ from pyspark.sql import functions as F
 
 from keyrepair.functions.frames import union_all
 from keyrepair.graph import in_task
-from keyrepair.graph.components import TASK_ROWS, share_of, with_component
+from keyrepair.graph.components import TASK_ROWS, share_of
+from keyrepair.graph.slices import slices_in_turn
 from keyrepair.mapping import KIND_AND_KEY
 from keyrepair.scaling.groups import with_group_facts
-from keyrepair.scaling.joins import lookup_join
-from keyrepair.scaling.ordering import SlicedWindow
-from keyrepair.scaling.scratch import materialize
+from keyrepair.scaling.joins import broadcast_if_small, lookup_join
+from keyrepair.scaling.scratch import Accumulated, materialize
 
 CLAIM = ["claimant", "turn", *KIND_AND_KEY]
 
 
 def losing_claimants(claims: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Each ``claimant`` that finds one of its keys held by an earlier winner."""
-    verdicts = []
-    while True:
-        contested = materialize(_contested(claims.select(CLAIM))).rows
-        verdicts.append(materialize(_plain_verdicts(contested)).rows)
-        waiting = materialize(_undecided(contested, verdicts[-1]))
-        if waiting.size <= task_rows:
-            break
-        earliest = _earliest_of_components(waiting.rows, task_rows)
-        served = _serve(earliest, waiting.size, task_rows)
-        verdicts.append(materialize(_with_those_behind(served, waiting.rows)).rows)
-        claims = _undecided(waiting.rows, verdicts[-1])
-
-    if waiting.size:
-        # What is left fits one share, so its components needn't be told apart.
-        remainder = waiting.rows.withColumn("component", F.lit(0))
-        verdicts.append(_serve(remainder, waiting.size, task_rows))
-    return union_all(verdicts).where(~F.col("won")).select("claimant")
+    contested = materialize(_contested(claims.select(CLAIM))).rows
+    plain = materialize(_plain_verdicts(contested)).rows
+    waiting = materialize(_without(contested, plain).select("claimant", "turn", "key", "head"))
+
+    held = Accumulated(like=waiting.rows.select("claimant", "key"))
+    links = waiting.rows.select(F.col("claimant").alias("a"), F.col("head").alias("b"))
+    order = ["turn", "claimant", "key"]
+    for piece, alone in slices_in_turn(waiting, "claimant", order, links, task_rows):
+        taken = held.rows.join(broadcast_if_small(piece.rows), "key", "left_semi").select("key")
+        shut_out = lookup_join(piece.rows, taken, ["key"], "left_semi", "claimant")
+        hopeful = _without(piece.rows, shut_out.select("claimant").distinct())
+        held.add(hopeful if alone else _serve(hopeful, piece.size, task_rows))
+
+    served, winners = (rows.select("claimant").distinct() for rows in (waiting.rows, held.rows))
+    beaten = plain.where(~F.col("won")).select("claimant")
+    return beaten.union(served.join(winners, "claimant", "left_anti"))
 
 
 def earlier_holders(claims: DataFrame, held: DataFrame) -> DataFrame:
@@ -94,31 +93,11 @@ def _plain_verdicts(contested: DataFrame) -> DataFrame:
     return winners.withColumn("won", F.lit(True)).union(losers.withColumn("won", F.lit(False)))
 
 
-def _undecided(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return lookup_join(claims, verdicts.select("claimant"), ["claimant"], "left_anti", "key")
-
-
-def _earliest_of_components(claims: DataFrame, task_rows: int) -> DataFrame:
-    """Up to ``task_rows`` claims of each component, leaving no claimant cut in two."""
-    links = claims.select(F.col("claimant").alias("a"), F.col("head").alias("b"))
-    labelled = with_component(claims, "claimant", links, "key", task_rows)
-    in_turn = SlicedWindow(labelled, "component", ["turn", "claimant", "key"])
-    placed = materialize(in_turn.with_running_count(in_turn.rows, F.lit(True), "place")).rows
-    cut_off = placed.where(F.col("place") == task_rows + 1)
-    return _undecided(placed.where(F.col("place") <= task_rows), cut_off)
+def _without(claims: DataFrame, claimants: DataFrame) -> DataFrame:
+    return lookup_join(claims, claimants.select("claimant"), ["claimant"], "left_anti", "key")
 
 
 def _serve(claims: DataFrame, size: int, task_rows: int) -> DataFrame:
-    shares = claims.select("claimant", "turn", "key", "component").groupBy(
-        share_of(size, task_rows, "component")
-    )
-    verdicts = shares.applyInPandas(in_task.serve_in_turn, "claimant long, won boolean")
-    return materialize(verdicts).rows
-
-
-def _with_those_behind(served: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add to the ``served`` verdicts the later claimants that the winners among them shut out."""
-    winners = served.where("won").select("claimant")
-    held = lookup_join(claims, winners, ["claimant"], "left_semi", spread_by="key")
-    shut_out = earlier_holders(claims, held).select("claimant", F.lit(False).alias("won"))
-    return served.unionByName(shut_out).distinct()
+    """``claimant, key`` for each claim of those who win."""
+    shares = claims.groupBy(share_of(size, task_rows, "component"))
+    return shares.applyInPandas(in_task.serve_in_turn, "claimant long, key binary")

@@ -9,6 +9,7 @@ from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Ship these functions with the task, so that executors need no copy of the package.
@@ -31,18 +32,33 @@ def find_roots(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def serve_in_turn(claims: pd.DataFrame) -> pd.DataFrame:
-    """``claimant, won``: a claimant wins if no earlier winner holds any of its keys."""
+    """``claimant, key`` of the winners: those none of whose keys an earlier winner holds."""
     queue = claims.sort_values(["turn", "claimant"])
     entries = zip(queue["claimant"].tolist(), queue["key"].tolist())
-    held: set[bytes] = set()
-    verdicts = []
+    held: dict[bytes, int] = {}
     for claimant, own in groupby(entries, key=itemgetter(0)):
         keys = [key for _, key in own]
-        won = held.isdisjoint(keys)
-        if won:
-            held.update(keys)
-        verdicts.append((claimant, won))
-    return pd.DataFrame(verdicts, columns=["claimant", "won"])
+        if held.keys().isdisjoint(keys):
+            held.update(dict.fromkeys(keys, claimant))
+    return pd.DataFrame({"claimant": held.values(), "key": held.keys()})
+
+
+def replay_writes(entries: pa.Table) -> pa.Table:
+    """``write_id, accepted`` for each write. Entries without one are the rows at the start."""
+    order = [("turn", "ascending"), ("write_id", "ascending")]
+    queue = entries.sort_by(order, null_placement="at_start")
+    keys_of: dict[int, list[tuple]] = {}
+    holder: dict[tuple, int] = {}
+    accepted = []
+    for row, *pair in zip(*(queue[column].to_pylist() for column in ("id", "name", "uuid"))):
+        keys = [key for key in enumerate(pair) if key[1] is not None]
+        accepted.append(all(holder.get(key, row) == row for key in keys))
+        if accepted[-1]:
+            for key in keys_of.get(row, ()):
+                del holder[key]
+            keys_of[row] = keys
+            holder.update(dict.fromkeys(keys, row))
+    return pa.table({"write_id": queue["write_id"], "accepted": accepted}).drop_null()
 
 
 def match(edges: pd.DataFrame) -> pd.DataFrame:

@@ -2,8 +2,9 @@
 
 1. An edge at a node of degree one is in some maximum matching, so such edges are taken and
    their ends removed (Karp and Sipser). That removes most hubs and breaks the graph up.
-2. The remaining components are dealt out to tasks and solved there.
-3. A component too large for a task is first solved that way without its hubs, which leaves it
+2. Chains and cycles of any length are shortened to an edge or less; see ``runs``.
+3. The remaining components are dealt out to tasks and solved there.
+4. A component too large for a task is first solved that way without its hubs, which leaves it
    at most one edge short for each hub. Augmenting paths, searched for with joins, do the rest.
 """
 
@@ -15,29 +16,34 @@ from pyspark.sql import functions as F
 from keyrepair.functions.frames import union_all
 from keyrepair.graph import in_task
 from keyrepair.graph.components import TASK_ROWS, share_of, with_component
+from keyrepair.graph.runs import Runs
 from keyrepair.scaling.joins import lookup_join
-from keyrepair.scaling.scratch import Materialized, materialize
+from keyrepair.scaling.scratch import Accumulated, Materialized, materialize
 
 EDGE = ["id", "left", "right"]
 
-# Taking leaf edges is repeated while a pass leaves less than this share of the edges.
+# The first two steps are repeated while they leave less than this share of the edges.
 WORTHWHILE_REMAINDER = 0.8
 HUB_DEGREE = 32
 
 
 def largest_matching(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """The ``id`` of each edge of one maximum matching. No two edges may have the same ends."""
-    remaining = materialize(edges.select(EDGE))
-    chosen = []
-    while True:
-        before = remaining.size
-        chosen.append(materialize(_leaf_edges(remaining.rows)).rows)
-        remaining = materialize(_clear_of(remaining.rows, chosen[-1]))
-        if remaining.size <= task_rows or remaining.size > WORTHWHILE_REMAINDER * before:
-            break
-    if remaining.size:
-        chosen.append(_match_components(remaining, task_rows))
-    return materialize(union_all(chosen).select("id")).rows
+    return materialize(_reduce_and_match(materialize(edges.select(EDGE)), task_rows)).rows
+
+
+def _reduce_and_match(edges: Materialized, task_rows: int) -> DataFrame:
+    leaves = materialize(_leaf_edges(edges.rows)).rows
+    rest = materialize(_clear_of(edges.rows, leaves))
+    if rest.size <= task_rows:
+        matched = _match_components(rest, task_rows)
+    else:
+        runs = Runs(rest.rows, task_rows)
+        short = materialize(runs.shortened())
+        again = task_rows < short.size <= WORTHWHILE_REMAINDER * edges.size
+        solve = _reduce_and_match if again else _match_components
+        matched = runs.expanded(solve(short, task_rows))
+    return leaves.select("id").union(matched.select("id"))
 
 
 def _leaf_edges(edges: DataFrame) -> DataFrame:
@@ -114,33 +120,27 @@ def _augmenting_edges(edges: DataFrame, matching: DataFrame) -> DataFrame | None
     """The edges to match along disjoint augmenting paths, or None if there are no such paths.
 
     A breadth-first search starts from every free left node. A right node joins only one tree,
-    so one path from each tree can be flipped at once.
+    so one path from each tree can be flipped at once. Each level writes just the edges by which
+    it reached its nodes, and the paths are then traced back through the levels.
     """
     free = edges.select("left").distinct().join(matching, "left", "left_anti")
-    frontier = free.withColumns({"root": F.col("left"), "path": F.array().cast("array<long>")})
-    owners = matching.select("right", "left")
-    unexplored = edges
-    paths = []
-    while True:
-        extended = F.struct("root", F.array_append("path", F.col("id")).alias("path"))
-        reached = materialize(
-            lookup_join(unexplored, frontier, ["left"])
-            .groupBy("right")
-            .agg(F.min_by(extended, F.xxhash64("id")).alias("via"))
-            .join(owners, "right", "left")
-            .select("right", "left", "via.*")
-        )
-        if not reached.size:
-            break
-        ends = reached.rows.where(F.col("left").isNull())
-        found = materialize(ends.groupBy("root").agg(F.min_by("path", "right").alias("path")))
-        if found.size:
-            paths.append(found.rows)
-        onward = reached.rows.dropna().drop("right")
-        frontier = lookup_join(onward, found.rows.select("root"), ["root"], "left_anti", "left")
-        unexplored = materialize(
-            lookup_join(unexplored, reached.rows.select("right"), ["right"], "left_anti")
-        ).rows
-    if not paths:
+    frontier = free.withColumn("root", F.col("left"))
+    owners = matching.select("right", F.col("left").alias("owner"))
+    reached = Accumulated(like=edges.join(frontier, "left").join(owners, "right"))
+    levels = []
+    while not frontier.isEmpty():
+        steps = lookup_join(edges, frontier, ["left"]).groupBy("right")
+        found = steps.agg(F.min_by(F.struct("id", "left", "root"), F.xxhash64("id")).alias("via"))
+        new = found.select("right", "via.*").join(reached.rows, "right", "left_anti")
+        levels.append(reached.add(new.join(owners, "right", "left")))
+        finished = levels[-1].where(F.isnull("owner")).select("root").distinct()
+        onward = levels[-1].select(F.col("owner").alias("left"), "root").dropna()
+        frontier = lookup_join(onward, finished, ["root"], "left_anti", "left")
+
+    ends = reached.rows.where(F.isnull("owner")).groupBy("root")
+    path = Accumulated(like=edges.select(EDGE))
+    if path.add(ends.agg(F.min(F.struct(*EDGE)).alias("edge")).select("edge.*")).isEmpty():
         return None
-    return edges.join(union_all(paths).select(F.explode("path").alias("id")), "id", "left_semi")
+    for level in reversed(levels[:-1]):
+        path.add(level.join(path.rows.select(F.col("left").alias("owner")), "owner", "left_semi"))
+    return path.rows

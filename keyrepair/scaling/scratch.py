@@ -67,8 +67,45 @@ def materialize(rows: DataFrame) -> Materialized:
     Unlike a checkpoint, the written table tells the optimizer its true size and can be read by
     column. It is removed when the application, or the enclosing ``scratch_scope``, ends.
     """
-    spark, scope = rows.sparkSession, _scope.get()
-    own = scope.new_child("step") if scope else shared_folder(spark).new_child_until_exit("scratch")
-    path = str(own / "rows")
+    path = str(_new_scratch(rows.sparkSession))
     rows.write.parquet(path)
-    return Materialized(spark.read.schema(rows.schema).parquet(path))
+    return Materialized(rows.sparkSession.read.schema(rows.schema).parquet(path))
+
+
+def materialize_by(rows: DataFrame, column: str) -> Iterator[tuple[int, Materialized]]:
+    """Write ``rows`` once, and give those of each value of an integer ``column``, ascending."""
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    folder = _new_scratch(spark)
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(str(folder))
+    names = (child.name for child in folder.children() if child.name.startswith(f"{column}="))
+    for value in sorted(int(name.partition("=")[2]) for name in names):
+        path = str(folder / f"{column}={value}")
+        yield value, Materialized(spark.read.schema(schema).parquet(path))
+
+
+class Accumulated:
+    """Materialized rows that each pass of a loop adds to, without rewriting the earlier ones."""
+
+    def __init__(self, like: DataFrame):
+        self._none = like.limit(0)
+        self._paths: list[str] = []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write more rows, and return just those."""
+        path = str(_new_scratch(rows.sparkSession))
+        rows.select(self._none.columns).write.parquet(path)
+        self._paths.append(path)
+        return self._read(path)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._read(*self._paths) if self._paths else self._none
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self._none.sparkSession.read.schema(self._none.schema).parquet(*paths)
+
+
+def _new_scratch(spark: SparkSession) -> SharedPath:
+    scope = _scope.get()
+    own = scope.new_child("step") if scope else shared_folder(spark).new_child_until_exit("scratch")
+    return own / "rows"

@@ -118,6 +118,37 @@ def guarded_batches(rows: list[tuple], writes: list[tuple]) -> list[tuple]:
     return result
 
 
+def rejected_writes(rows: list[tuple], writes: list[tuple]) -> list[tuple]:
+    held, rejected = {row[0]: set(keys_of(*row[1:3])) for row in rows}, []
+    in_use = keys_in(rows)
+    for write in in_write_order(writes):
+        own = held.get(write[3], set())
+        wanted = set() if write[2] == "delete" else set(keys_of(*write[4:6]))
+        if in_use & (wanted - own):
+            rejected.append(write)
+        else:
+            in_use -= own
+            in_use |= wanted
+            held[write[3]] = wanted
+    return rejected
+
+
+def in_write_order(writes: list[tuple]) -> list[tuple]:
+    known = {write for write in writes if write[2] in ("insert", "update", "delete")}
+    return sorted(known, key=lambda write: (write[6], write[0]))
+
+
+def migrated_while_live(rows: list[tuple], writes: list[tuple]) -> list[tuple]:
+    kept = {row_id for row_id, stays, _ in replay(rows) if stays}
+    repaired = {row[0]: row for row in rows if row[0] in kept}
+    table, rejected = dict(repaired), rejected_writes(list(repaired.values()), writes)
+    for _, _, op, row_id, name, uuid, *_ in in_write_order(set(writes) - set(rejected)):
+        table[row_id] = (row_id, name, uuid, *repaired.get(row_id, [None] * 5)[3:])
+        if op == "delete":
+            del table[row_id]
+    return sorted(table.values())
+
+
 def collation_collisions(rows: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for row_id, name, *_ in rows:

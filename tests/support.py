@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,30 @@ def stopped_at_write(number: int):
             yield
 
 
+@contextmanager
+def recorded_writes():
+    """Collect the DataFrame and the path of every Parquet write that the block makes."""
+    writes = []
+
+    def recording(original):
+        def write_and_record(writer: DataFrameWriter, path=None, *arguments, **options):
+            original(writer, path, *arguments, **options)
+            if path:
+                writes.append((writer._df, path))
+
+        return write_and_record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "save"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+        yield writes
+
+
+def rows_written(writes: list[tuple]) -> int:
+    folders = (Path(path.removeprefix("file:")) for _, path in writes)
+    return sum(pq.read_metadata(file).num_rows for at in folders for file in at.rglob("part-*"))
+
+
 def arrow_table(rows: list[tuple], schema: StructType) -> pa.Table:
     """A row that is shorter than the schema gets nulls for the rest."""
     records = [dict(zip(schema.names, row)) for row in rows]

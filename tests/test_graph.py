@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from random import Random
 
 import pandas as pd
@@ -14,9 +16,19 @@ from keyrepair.graph.matching import largest_matching
 from keyrepair.graph.pointers import follow_to_end
 from keyrepair.operators import tangles
 from keyrepair.operators.admission import judge_batches
+from keyrepair.operators.constrained_writes import rejected_writes
 from keyrepair.operators.write_log import distinct_inserts
 from tests import brute_force
-from tests.support import frame, ids_of, log_of, mapping_of, rows_of, write
+from tests.support import (
+    frame,
+    ids_of,
+    log_of,
+    mapping_of,
+    recorded_writes,
+    rows_of,
+    rows_written,
+    write,
+)
 
 small_graphs = st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9)), min_size=1, unique=True)
 thoroughly = settings(max_examples=200, deadline=None, database=None)
@@ -87,6 +99,37 @@ def test_replay_of_components_larger_than_a_task():
     assert rows_of(tangles.rejected_on_replay(mapping_of(*rows), task_rows=51)) == rejections(rows)
 
 
+def test_replay_of_a_chain_and_a_cycle_twenty_times_a_task_writes_each_row_a_few_times():
+    cycle = [(2000 + n, f"c{n // 2}", f"d{(n + 1) // 2 % 500}") for n in range(1000)]
+    rows = chain(1000) + cycle
+    with recorded_writes() as writes:
+        found = rows_of(tangles.rejected_on_replay(mapping_of(*rows), task_rows=100))
+    assert found == rejections(rows)
+    # Each of the twenty slices takes one write, which holds only the keys won in it.
+    per_slice = [entry for entry in writes if entry[0].columns == ["claimant", "key"]]
+    assert len(per_slice) == 20 and rows_written(per_slice) <= len(rows)
+    assert rows_written(writes) <= 25 * len(rows)
+
+
+@pytest.mark.parametrize("task_rows", [70, 1000])
+def test_updates_and_deletes_free_keys_only_if_they_are_accepted(task_rows):
+    random = Random(4)
+    rows = [(n, f"n{n}", random.choice([f"u{n}", None])) for n in range(25)]
+    writes = [
+        write(
+            n,
+            random.choice(["insert", "update", "update", "delete"]),
+            random.randrange(5, 40),
+            random.choice([f"N{random.randrange(30)}", "n1", "n7", None]),
+            f"u{random.randrange(60)}",
+            second=random.randrange(100),
+        )
+        for n in range(300)
+    ]
+    found = rejected_writes(mapping_of(*rows).rows, log_of(*writes), task_rows=task_rows)
+    assert rows_of(found) == sorted(row[:1] for row in brute_force.rejected_writes(rows, writes))
+
+
 def test_a_transaction_larger_than_a_task():
     linked = [write(n, "insert", n, name, uuid) for n, name, uuid in chain(6)]
     large = [write(100 + n, "insert", n, f"big{n}", f"u{3 + n}", batch=50) for n in range(12)]
@@ -119,6 +162,33 @@ def test_maximum_matching_of_pieces_that_a_hub_ties_together():
     assert len(matched) == brute_force.matching_size(pairs) == 81
 
 
+def matched_pairs(pairs: list[tuple], task_rows: int) -> int:
+    edges = frame([(n, *pair) for n, pair in enumerate(pairs)], "id long, left long, right long")
+    matched = [pairs[n] for n in ids_of(largest_matching(edges, task_rows))]
+    assert all(len(set(nodes)) == len(matched) for nodes in zip(*matched))
+    return len(matched)
+
+
+def test_matching_a_chain_and_a_cycle_twenty_times_a_task_takes_logarithmically_many_passes():
+    path = [(n // 2, (n + 1) // 2) for n in range(20_001)]
+    cycle = [(-1 - n // 2, -1 - (n + 1) // 2 % 10_000) for n in range(20_000)]
+    with recorded_writes() as writes:
+        assert matched_pairs(path + cycle, task_rows=1000) == 10_001 + 10_000
+    assert len(writes) <= 15 + 6 * math.log2(40)
+
+
+def test_runs_of_every_length_between_the_nodes_of_a_tangle():
+    random, pairs, inner = Random(5), set(), itertools.count(1000, 2)
+    # Even nodes are on the left and odd ones on the right.
+    for tangle in range(0, 400, 10):
+        for _ in range(random.randrange(3, 9)):
+            start, end = (tangle + random.randrange(5) for _ in range(2))
+            steps = 2 * random.randrange(5) + 1 - (end - start) % 2
+            path = [start, *(next(inner) + (start + n + 1) % 2 for n in range(steps)), end]
+            pairs.update((a, b) if b % 2 else (b, a) for a, b in itertools.pairwise(path))
+    assert matched_pairs(sorted(pairs), task_rows=500) == brute_force.matching_size(list(pairs))
+
+
 def test_half_of_a_long_cycle_can_be_kept():
     cycle = chain(3999) + [(3999, "n1999", "u0")]
     saved = tangles.rows_saved_per_component(tangles.largest_consistent_sets(mapping_of(*cycle)))
