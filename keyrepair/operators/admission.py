@@ -13,17 +13,15 @@ from keyrepair.scaling.joins import lookup_join
 from keyrepair.scaling.scratch import materialize
 
 
-def judge_inserts(
-    mapping: Mapping, inserts: DataFrame, time: str = "received_at", task_rows: int = TASK_ROWS
-) -> DataFrame:
-    """Add ``outcome`` to distinct inserts, taken one by one in order of ``time`` and write id.
+def judge_inserts(inserts: DataFrame, in_use: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Add ``outcome`` to distinct inserts, taken one by one in order of arrival and write id.
 
-    It is ``uuid_taken`` if the mapping or an earlier accepted insert has the uuid, otherwise
+    ``in_use`` lists, once each, those of their keys that the table has. The outcome is
+    ``uuid_taken`` if the table or an earlier accepted insert has the uuid, otherwise
     ``name_taken`` if one has the name, otherwise ``accepted``.
     """
-    turn = F.unix_micros(time).alias("turn")
+    turn = F.unix_micros("received_at").alias("turn")
     claims = per_key(inserts, F.col("write_id").alias("claimant"), turn)
-    in_use = keys_in_use(mapping, claims.select(KIND_AND_KEY).distinct())
     in_table = lookup_join(claims, in_use, KIND_AND_KEY, "left_semi", spread_by="claimant")
     in_table = materialize(in_table.select("claimant", "kind")).rows
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.mapping import KIND_AND_KEY, PAIR, Mapping, per_key
 from keyrepair.operators.write_log import is_insert, with_folded_keys
-from keyrepair.scaling.joins import broadcast_if_small, lookup_join
+from keyrepair.scaling.joins import broadcast_if_small
 from keyrepair.scaling.scratch import materialize
+from keyrepair.scaling.threads import together
+from keyrepair.sources.key_index import KeyIndex
 from keyrepair.sources.keyed import KeyedTable
 from keyrepair.sources.tables import Warehouse
 from keyrepair.streaming.job import BATCH, Batch, Journal, StreamJob
@@ -19,28 +23,36 @@ COUNTS = ("partners_before", "partners_after", "inserts")
 class ConflictMonitor(StreamJob):
     """Counts each key's distinct partners in a fixed ``mapping`` plus all inserts since.
 
-    A key's partners in the mapping are counted when it is first inserted, and never again. From
-    then on, a batch adds one for each pair that was never seen before.
+    The first batch indexes the mapping's pairs and each key's number of partners, and no later
+    one reads the mapping. A batch adds one partner for each pair that was never seen before.
     """
 
     def __init__(self, workspace: Warehouse, mapping: Mapping):
         super().__init__(workspace)
         self.mapping = mapping
+        self.pairs = KeyIndex(workspace.folder / "pair_index", PAIR)
+        self.partners = KeyIndex(workspace.folder / "partner_index", KIND_AND_KEY)
         self.inserts = Journal(workspace.table("inserts"), "write_id")
         self.tallies = KeyedTable(workspace.table("tallies"), KIND_AND_KEY, [BATCH])
         self.conflicted = KeyedTable(workspace.table("conflicts"), KIND_AND_KEY, [BATCH])
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        if not (self.pairs.exists() and self.partners.exists()):
+            self._index_mapping()
         keyed = with_folded_keys(rows.where(is_insert()), self.mapping.spec.fold)
         fresh = self.inserts.record(keyed.select("write_id", *PAIR, "written_at"), batch)
 
         arrivals = per_key(
             fresh, F.lit(1).alias("inserts"), F.col("written_at").alias("last_written_at")
         )
-        gains = per_key(self._new_pairs(fresh, batch), F.lit(1).alias("partners_after"))
+        so_far, new_pairs = together(
+            self.spark,
+            partial(self._tallies_so_far, arrivals.select(KIND_AND_KEY).distinct()),
+            partial(self._new_pairs, fresh, batch),
+        )
+        gains = per_key(new_pairs, F.lit(1).alias("partners_after"))
         totals = (
-            self._tallies_so_far(arrivals.select(KIND_AND_KEY).distinct())
-            .unionByName(arrivals, allowMissingColumns=True)
+            so_far.unionByName(arrivals, allowMissingColumns=True)
             .unionByName(gains, allowMissingColumns=True)
             .groupBy(KIND_AND_KEY)
             .agg(
@@ -55,26 +67,27 @@ class ConflictMonitor(StreamJob):
         """The keys that were inserted and have several partners now."""
         return self.conflicted.read().drop(BATCH)
 
+    def _index_mapping(self) -> None:
+        pairs = materialize(self.mapping.complete().rows.select(*PAIR).distinct())
+        partners = per_key(pairs.rows).groupBy(KIND_AND_KEY).agg(F.count("*").alias("partners"))
+        contents = {self.pairs: pairs.rows, self.partners: partners}
+        missing = (index for index in contents if not index.exists())
+        together(self.spark, *(partial(each.build, contents[each], pairs.size) for each in missing))
+
     def _tallies_so_far(self, keys: DataFrame) -> DataFrame:
         if not self.tallies.table.exists():
             return self._starting_tallies(keys)
         saved = self.tallies.current_for(keys)
         unseen = keys.join(saved, KIND_AND_KEY, "left_anti")
-        return saved.unionByName(
-            self._starting_tallies(materialize(unseen).rows), allowMissingColumns=True
-        )
+        return saved.unionByName(self._starting_tallies(unseen), allowMissingColumns=True)
 
     def _starting_tallies(self, keys: DataFrame) -> DataFrame:
-        partners = F.count_distinct("partner")
-        return (
-            lookup_join(per_key(self.mapping.rows, "id"), keys, KIND_AND_KEY, "left_semi")
-            .groupBy(KIND_AND_KEY)
-            .agg(partners.alias("partners_before"), partners.alias("partners_after"))
-        )
+        counts = (F.col("partners").alias(name) for name in ("partners_before", "partners_after"))
+        return self.partners.find(keys).select(*KIND_AND_KEY, *counts)
 
     def _new_pairs(self, fresh: DataFrame, batch: Batch) -> DataFrame:
         pair = list(PAIR)
         offered = fresh.select(pair).dropna().distinct()
-        earlier = self.mapping.rows.select(pair).union(self.inserts.before(batch).select(pair))
-        known = earlier.distinct().join(broadcast_if_small(offered), pair, "left_semi")
+        earlier = self.inserts.before(batch).join(broadcast_if_small(offered), pair, "left_semi")
+        known = self.pairs.find(offered).unionByName(earlier.select(pair).distinct())
         return offered.join(known, pair, "left_anti")

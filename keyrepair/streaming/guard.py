@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyrepair.mapping import DEFAULT_SPEC, PAIR, Mapping, MappingSpec
+from keyrepair.mapping import DEFAULT_SPEC, KIND_AND_KEY, PAIR, Mapping, MappingSpec, per_key
 from keyrepair.operators.admission import judge_inserts
 from keyrepair.operators.write_log import as_stored_rows, is_insert, with_folded_keys
 from keyrepair.scaling.threads import together
+from keyrepair.sources.key_index import KeyIndex
 from keyrepair.sources.tables import Table, Warehouse
 from keyrepair.streaming.job import Batch, Journal, StreamJob
 
@@ -18,7 +19,9 @@ from keyrepair.streaming.job import Batch, Journal, StreamJob
 class InsertGuard(StreamJob):
     """Appends the first claim to a key to ``live``, and quarantines later ones with the reason.
 
-    The log must arrive in order of ``received_at``, and ``live`` must have no other writer.
+    The log must arrive in order of ``received_at``. The first batch builds an index of the keys
+    in ``live``, which no later one reads again. So from then on the table must have no other
+    writer; after one, start a guard in a new workspace.
     """
 
     def __init__(self, workspace: Warehouse, live: Table, spec: MappingSpec = DEFAULT_SPEC):
@@ -26,24 +29,32 @@ class InsertGuard(StreamJob):
         self.live = live
         self.spec = spec
         self.inserts = Journal(workspace.table("inserts"), "write_id")
+        self.index = KeyIndex(workspace.folder / "index", KIND_AND_KEY)
         self.verdicts = workspace.table("verdicts")
         self.quarantine = workspace.table("quarantine")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         mapping = Mapping(self.live.read(), self.spec)
+        if not self.index.exists():
+            self.index.build(self._keys(mapping.rows).distinct(), 2 * self.live.row_count())
         # After a stop the table may hold this batch's rows already, so saved verdicts stand.
         judged = self.verdicts.written_as(batch.label)
         if judged is None:
             fresh = self.inserts.record(rows.where(is_insert()), batch)
-            outcomes = judge_inserts(mapping, with_folded_keys(fresh, self.spec.fold))
+            in_use = self.index.find(self._keys(fresh)).distinct()
+            outcomes = judge_inserts(with_folded_keys(fresh, self.spec.fold), in_use)
             judged = self.verdicts.append(outcomes.drop(*PAIR), batch.label)
         accepted = F.col("outcome") == "accepted"
         together(
             self.spark,
             partial(self.live.append, as_stored_rows(mapping, judged.where(accepted)), batch.label),
+            partial(self.index.add, self._keys(judged.where(accepted)), batch.label),
             partial(self.quarantine.append, judged.where(~accepted), batch.label),
         )
 
     def outcomes(self) -> DataFrame:
         """``write_id, id, name, uuid, outcome`` for every insert so far."""
         return self.verdicts.read().select("write_id", "id", "name", "uuid", "outcome")
+
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        return per_key(with_folded_keys(rows, self.spec.fold)).select(KIND_AND_KEY)

@@ -5,36 +5,45 @@
 3. ``cut_over`` writes the result, checks it and swaps it in, keeping the old table as backup.
 4. The stream goes on, and ``publish`` brings later writes into the new live table.
 
-The new table is kept as the snapshot plus one change per row, so a batch writes only what it
-changes. Every step can be run again after a stop.
+The new table is kept as the repaired snapshot plus a verdict on each write. A batch reaches the
+snapshot only through an index of its ids and keys. Every step can be run again after a stop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.errors import BackupExists
 from keyrepair.graph.claims import losing_claimants
-from keyrepair.mapping import KIND_AND_KEY, SIDES, Mapping, MappingSpec, Side, per_key
-from keyrepair.operators.admission import judge_inserts
+from keyrepair.mapping import KIND_AND_KEY, Mapping, per_key
+from keyrepair.operators.constrained_writes import rejected_writes
 from keyrepair.operators.tangles import claims_in_id_order
-from keyrepair.operators.write_log import WRITE_ORDER, apply_writes, deciding_writes, is_delete
+from keyrepair.operators.write_log import (
+    apply_writes,
+    deciding_writes,
+    is_delete,
+    known_writes,
+    with_folded_keys,
+)
 from keyrepair.plans.installation import Installation
 from keyrepair.plans.repairs import publish_unique
 from keyrepair.scaling.scratch import materialize
+from keyrepair.sources.key_index import KeyIndex
 from keyrepair.sources.keyed import KeyedTable
-from keyrepair.sources.schemas import align
 from keyrepair.sources.tables import Warehouse
-from keyrepair.streaming.job import SEED, Batch, StreamJob
+from keyrepair.streaming.job import BATCH, SEED, Batch, StreamJob
 from keyrepair.streaming.replica import LAST_WRITE
 
+ROW = ["id", "name", "uuid"]
+
 
 class LiveMigration(StreamJob):
-    """Within a batch, each row's last write counts, and new keys go to the earliest claim.
+    """Applies the writes one at a time, in the order in which the site made them.
 
-    A write that wants a key in use is quarantined, and its row stays as it was. Only if another
-    write has taken a key that the row meant to give up does the row leave the table.
+    A write that wants a key in use is rejected, changes nothing and frees no key. When a write
+    arrives late, those made after it are judged again. The table therefore depends only on which
+    writes have arrived, and not on when or in what batches.
     """
 
     def __init__(self, workspace: Warehouse, warehouse: Warehouse, installation: Installation):
@@ -43,34 +52,43 @@ class LiveMigration(StreamJob):
         self.live = warehouse.table(installation.mapping_table)
         self.staging = warehouse.table(installation.staging_table)
         self.backup = warehouse.table(installation.backup_table)
-        self.snapshot = workspace.table("snapshot")
-        self.changes = KeyedTable(workspace.table("changes"), ["id"], WRITE_ORDER)
-        self.quarantine = workspace.table("quarantine")
+        self.repaired = workspace.table("repaired")
+        self.index = KeyIndex(workspace.folder / "index", KIND_AND_KEY)
+        # The time is part of the key so that a filter on it reaches the files.
+        self.verdicts = KeyedTable(workspace.table("verdicts"), ["write_id", "written_at"], [BATCH])
 
     def prepare(self) -> None:
-        if self.changes.table.exists():
+        if self.index.exists():
             return
         if self.backup.exists():
             raise BackupExists(f"{self.backup} is from another migration")
-        snapshot = Mapping(self.snapshot.replace(self.live.read(), SEED.label), self.spec)
+        snapshot = Mapping(self.live.read(), self.spec)
         losers = losing_claimants(claims_in_id_order(snapshot.rows)).toDF("id")
-        self.changes.upsert(align(losers.withColumn("op", F.lit("delete")), LAST_WRITE), SEED.label)
+        repaired = snapshot.like(self.repaired.replace(snapshot.without(losers), SEED.label))
+        self.index.build(self._entries(repaired.rows), 3 * self.repaired.row_count())
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        if self.changes.table.written_as(batch.label) is not None:
+        if self.verdicts.table.written_as(batch.label) is not None:
             return
-        current = self.current()
-        writes = materialize(self._news(deciding_writes(rows), current)).rows
-        judged = materialize(self._judge(writes, current)).rows
-        rejected = judged.where(F.col("outcome") != "accepted")
-        evidence = rejected.select(*LAST_WRITE.names, "old_name", "old_uuid", "outcome")
-        self.quarantine.append(evidence, batch.label)
-        self.changes.upsert(self._effects(judged), batch.label)
+        pending = materialize(known_writes(rows).select(LAST_WRITE.names).distinct()).rows
+        settled = pending.limit(0)
+        if self.verdicts.table.exists():
+            pending, settled = self._rewind(pending)
+        rejected = rejected_writes(self._rows_before(pending, settled), pending, self.spec.fold)
+        judged = pending.join(rejected.withColumn("accepted", F.lit(False)), "write_id", "left")
+        self.verdicts.upsert(batch.stamp(judged.fillna({"accepted": True})), batch.label)
 
     def current(self) -> Mapping:
         """The constrained table as of the last batch."""
-        snapshot = Mapping(self.snapshot.read(), self.spec)
-        return snapshot.like(apply_writes(snapshot, self.changes.read()))
+        repaired = Mapping(self.repaired.read(), self.spec)
+        if not self.verdicts.table.exists():
+            return repaired
+        accepted = self.verdicts.read().where("accepted")
+        return repaired.like(apply_writes(repaired, deciding_writes(accepted)))
+
+    def rejected(self) -> DataFrame:
+        """The writes that the constraints have turned away."""
+        return self.verdicts.read().where(~F.col("accepted")).select(LAST_WRITE.names)
 
     def cut_over(self) -> None:
         if not self.backup.exists():
@@ -86,52 +104,27 @@ class LiveMigration(StreamJob):
         current = self.current()
         publish_unique(current, current.table, self.live)
 
-    def _news(self, deciding: DataFrame, current: Mapping) -> DataFrame:
-        """The writes that are newer than their row, with its ``old_name`` and ``old_uuid``."""
-        ids = deciding.select("id")
-        version = F.struct(*WRITE_ORDER)
-        applied = self.changes.current_for(ids).select("id", version.alias("applied"))
-        old = current.like(current.only(ids)).rows.select(
-            "id",
-            F.lit(True).alias("existed"),
-            F.col("name").alias("old_name"),
-            F.col("uuid").alias("old_uuid"),
-        )
-        return (
-            deciding.join(applied, "id", "left")
-            .where(F.col("applied").isNull() | (version > F.col("applied")))
-            .drop("applied")
-            .withColumns({side.kind: F.when(~is_delete(), F.col(side.kind)) for side in SIDES})
-            .join(old, "id", "left")
-        )
-
-    def _judge(self, writes: DataFrame, current: Mapping) -> DataFrame:
-        """Add ``outcome``. A row holds on to the keys that it keeps, and claims only new ones."""
-        fold = self.spec.fold
-
-        def keeps(side: Side) -> Column:
-            return fold(F.col(side.kind)).eqNullSafe(fold(F.col(f"old_{side.kind}")))
-
-        untouched = current.like(current.without(writes)).rows.select("id", "name", "uuid")
-        kept = writes.select("id", *(F.when(keeps(side), F.col(side.kind)) for side in SIDES))
-        claims = writes.withColumns(
-            {side.key: F.when(~keeps(side), fold(F.col(side.kind))) for side in SIDES}
-        )
-        held = Mapping(untouched.union(kept), MappingSpec(fold=fold))
-        return judge_inserts(held, claims, time="written_at")
-
-    def _effects(self, judged: DataFrame) -> DataFrame:
-        """What each judged write makes of its row, as a ``LAST_WRITE``."""
-        accepted = F.col("outcome") == "accepted"
-        old_keys = {side.key: self.spec.fold(F.col(f"old_{side.kind}")) for side in SIDES}
-        displaced = (
-            per_key(judged.where(~accepted).withColumns(old_keys), "id")
-            .join(per_key(judged.where(accepted)), KIND_AND_KEY, "left_semi")
-            .select("id", F.lit(True).alias("displaced"))
-            .distinct()
-        )
-        stays = F.col("existed") & F.col("displaced").isNull()
-        effects = {"op": F.when(accepted, F.col("op")).when(stays, "update").otherwise("delete")}
-        for key in ("name", "uuid"):
-            effects[key] = F.when(accepted, F.col(key)).otherwise(F.col(f"old_{key}"))
-        return judged.join(displaced, "id", "left").withColumns(effects).select(LAST_WRITE.names)
+    def _rewind(self, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The writes from the earliest new one on, and the accepted writes before those."""
+        fresh = delivered.join(self.verdicts.table.read(), "write_id", "left_anti")
+        fresh = materialize(fresh).rows
+        since = F.lit(fresh.agg(F.unix_micros(F.min("written_at"))).first()[0])
+        reopened = F.col("written_at") >= F.timestamp_micros(since)
+        known = self.verdicts.read()
+        pending = materialize(fresh.unionByName(known.where(reopened).select(fresh.columns))).rows
+        return pending, known.where(~reopened & F.col("accepted"))
+
+    def _rows_before(self, pending: DataFrame, settled: DataFrame) -> DataFrame:
+        """The rows that share an id or key with a pending write, after the settled writes."""
+        wanted = self._entries(pending).select(KIND_AND_KEY).distinct()
+        indexed = self.index.find(wanted).select(ROW).distinct()
+        rewritten = self._entries(settled).join(wanted, KIND_AND_KEY, "left_semi")
+        ids = indexed.select("id").union(rewritten.select("id")).distinct()
+        latest = deciding_writes(settled.join(ids, "id", "left_semi"))
+        return indexed.join(latest, "id", "left_anti").union(latest.where(~is_delete()).select(ROW))
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        """Each row under its id, and under each of its folded keys."""
+        by_key = per_key(with_folded_keys(rows, self.spec.fold), *ROW).drop("partner")
+        own_id = F.col("id").cast(by_key.schema["key_value"].dataType)
+        return by_key.union(rows.select(F.lit("id"), own_id, *ROW))

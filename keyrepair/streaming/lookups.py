@@ -30,6 +30,10 @@ class LookupCache(StreamJob):
         """``kind, lookup_key, found, profile_uuid, profile_name, request_id``."""
         return self.cache.read().drop("requested_at")
 
+    def entries(self) -> DataFrame:
+        """The ``answers`` as a cache for a precheck's ``CachedAuthority``."""
+        return self.answers().withColumnRenamed("lookup_key", "key_value")
+
 
 class LookupHealth(StreamJob):
     """Keeps the service's failures and speed per UTC hour. A late row counts in its own hour."""

@@ -20,7 +20,15 @@ from keyrepair.queries import (
     streams_sql,
 )
 from tests import brute_force
-from tests.support import LIKE_A_CLUSTER, in_order, plan_of, run_sql, stored, tuples
+from tests.support import (
+    LIKE_A_CLUSTER,
+    in_order,
+    plan_of,
+    recorded_writes,
+    run_sql,
+    stored,
+    tuples,
+)
 
 QUERIES = named_queries()
 SQL = {
@@ -37,6 +45,7 @@ BRUTE_FORCE = {
     "orphan_match_suggestions": (brute_force.match_suggestions, "main_uuid", "main_players"),
     "guarded_append_batches": (brute_force.guarded_batches, "main_uuid", "uuid_writes"),
     "stream_guarded_append": (brute_force.guarded_inserts, "main_uuid", "uuid_writes"),
+    "migrate_while_live": (brute_force.migrated_while_live, "main_uuid", "uuid_writes"),
 }
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 SITES = {"sample_site": {}, "odd_site": LIKE_A_CLUSTER, "empty_site": {}}
@@ -44,18 +53,22 @@ SITES = {"sample_site": {}, "odd_site": LIKE_A_CLUSTER, "empty_site": {}}
 
 @pytest.fixture(scope="module")
 def runs(spark, request):
-    """The selected queries, several at a time, since one on small tables leaves most cores idle."""
+    """The selected queries, several at a time, since one on small tables leaves most cores idle.
+
+    Each gives its rows, and the plans of its result and of the tables that it wrote on the way.
+    """
 
     def run(name: str, data_dir: str, settings: dict[str, str]):
         session = spark.newSession()
         for key, value in settings.items():
             session.conf.set(key, value)
         result = QUERIES[name](session, data_dir)
-        return result.toArrow(), plan_of(result)
+        written = [rows for rows, _ in list(writes) if rows.sparkSession is session]
+        return result.toArrow(), "".join(map(plan_of, [*written, result]))
 
     tests = request.session.items
     selected = [test.callspec.params for test in tests if "runs" in test.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with recorded_writes() as writes, ThreadPoolExecutor(4) as pool:
         yield {
             (name, site): pool.submit(run, name, request.getfixturevalue(site), SITES[site])
             for name, site in ((params["name"], params["site"]) for params in selected)

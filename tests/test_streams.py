@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyrepair.errors import BackupExists
-from keyrepair.queries import streams, streams_sql
+from keyrepair.queries import streams_sql
 from keyrepair.queries.inputs import LOOKUP_LOG, MAIN, WRITE_LOG, SiteData
 from keyrepair.sources.readers import FolderSource
 from keyrepair.sources.tables import Warehouse
@@ -40,8 +40,6 @@ from tests.support import (
     write,
 )
 
-DELIVERIES = 3
-
 
 @pytest.fixture
 def deliver(spark, tmp_path) -> Callable:
@@ -59,10 +57,10 @@ def deliver(spark, tmp_path) -> Callable:
     return add
 
 
-def shuffled(site: str, log: str) -> list[list[tuple]]:
+def shuffled(site: str, log: str, deliveries: int = 3) -> list[list[tuple]]:
     rows = stored(site, log)
     Random(0).shuffle(rows)
-    return [rows[start::DELIVERIES] for start in range(DELIVERIES)]
+    return [rows[start::deliveries] for start in range(deliveries)]
 
 
 def finish_after_a_stop(start: Callable[[], StreamJob], stream, failing_write: int):
@@ -86,7 +84,7 @@ def test_replica(spark, odd_site, warehouse, deliver):
 def test_conflict_monitor(spark, odd_site, warehouse, deliver):
     mapping = SiteData(spark, odd_site).mapping()
     stream = deliver(WRITE_LOG, *shuffled(odd_site, WRITE_LOG))
-    job = finish_after_a_stop(lambda: ConflictMonitor(warehouse, mapping), stream, 7)
+    job = finish_after_a_stop(lambda: ConflictMonitor(warehouse, mapping), stream, 9)
     assert_equals_sql(job.conflicts(), odd_site, streams_sql.STREAM_CONFLICT_MONITOR)
 
 
@@ -135,7 +133,7 @@ def test_insert_guard(spark, odd_site, warehouse, deliver):
     half = len(writes) // 2
     stream = deliver(WRITE_LOG, writes[:half], writes[half:] + writes[:20])
     live = SiteData(spark, odd_site).live_copy(warehouse)
-    job = finish_after_a_stop(lambda: InsertGuard(warehouse, live), stream, 8)
+    job = finish_after_a_stop(lambda: InsertGuard(warehouse, live), stream, 10)
 
     before = stored(odd_site, MAIN.mapping_table)
     expected = brute_force.guarded_inserts(before, writes)
@@ -156,8 +154,8 @@ def test_live_migration(spark, tmp_path, warehouse, deliver):
         write(11, "update", 1, "a", "u2"),
         write(12, "delete", 3),
         write(13, "insert", 21, "b", "u"),  # Both keys were given up in this batch.
-        write(14, "update", 4, "a", "w"),  # Rejected, so the row stays as it was.
-        write(15, "update", 5, "a", "x"),  # Rejected, and the next write takes its old name.
+        write(14, "update", 21, "a", "u"),  # Rejected, which doesn't undo the insert.
+        write(15, "update", 5, "a", "x"),  # Rejected, so the row holds on to its old name.
         write(16, "insert", 22, "d", "q"),
     ]
     second = [first[4], write(5, "update", 3, "late", "y"), write(17, "update", 2, "e", "v")]
@@ -167,31 +165,29 @@ def test_live_migration(spark, tmp_path, warehouse, deliver):
         migration.prepare()
         return migration
 
-    job = finish_after_a_stop(start, deliver(WRITE_LOG, first), 4)
+    job = finish_after_a_stop(start, deliver(WRITE_LOG, first), 3)
     assert live.row_count() == len(rows)
     job.cut_over()
     start().cut_over()
     assert rows_of(job.backup.read()) == rows_of(mapping_of(*rows).table)
-    caught_up = [(1, "a", "u2", at(0), "login"), (4, "c", "w"), (21, "b", "u"), (22, "d", "q")]
+    caught_up = [(1, "a", "u2", at(0), "login"), (4, "c", "w"), (5, "d", "x"), (21, "b", "u")]
     assert rows_of(live.read()) == rows_of(mapping_of(*caught_up).table)
 
     job.catch_up(deliver(WRITE_LOG, second))
     job.publish()
     assert rows_of(live.read()) == rows_of(mapping_of(*caught_up, (2, "e", "v")).table)
-    assert rows_of(job.quarantine.read(), "write_id") == [(10,), (14,), (15,)]
+    assert rows_of(job.rejected(), "write_id") == [(10,), (14,), (15,), (16,)]
     with pytest.raises(BackupExists):
         LiveMigration(Warehouse(spark, tmp_path / "other"), warehouse, MAIN).prepare()
 
 
-def test_a_live_migration_keeps_untouched_rows_and_repeats_no_key(spark, odd_site):
-    before, writes = stored(odd_site, MAIN.mapping_table), stored(odd_site, WRITE_LOG)
-    after = rows_of(streams.migrate_while_live(spark, odd_site))
-    assert all(kept for _, kept, _ in brute_force.replay(after))
-
-    known = [row for row in writes if row[2] in ("insert", "update", "delete")]
-    last = {row[3]: row for row in sorted(known, key=lambda row: (row[6], row[0]))}
-    repaired = {row_id for row_id, kept, _ in brute_force.replay(before) if kept}
-    assert {row for row in before if row[0] in repaired - last.keys()} <= set(after)
-    for row in after:
-        assert row[0] not in last or last[row[0]][2] != "delete"
-        assert row in before or row[:3] == last[row[0]][3:6]
+@pytest.mark.parametrize("files", [2, 5])
+def test_a_live_migration_does_not_depend_on_how_the_log_is_cut(
+    spark, odd_site, tmp_path, warehouse, deliver, files
+):
+    SiteData(spark, odd_site).live_copy(warehouse)
+    job = LiveMigration(Warehouse(spark, tmp_path / "job"), warehouse, MAIN)
+    job.prepare()
+    job.catch_up(deliver(WRITE_LOG, *shuffled(odd_site, WRITE_LOG, files)))
+    tables = (stored(odd_site, name) for name in (MAIN.mapping_table, WRITE_LOG))
+    assert rows_of(job.current().table) == brute_force.migrated_while_live(*tables)
