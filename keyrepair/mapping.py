@@ -54,11 +54,18 @@ class Mapping:
 
     Operators work on ``rows``, a narrow view, and call the keys ``name`` and ``uuid`` whatever
     the table calls them. The other columns are only touched to keep or drop whole rows.
+    ``hot_groups`` has the figures of the largest groups, if ``with_hot_groups`` has saved them.
     """
 
-    def __init__(self, table: DataFrame, spec: MappingSpec = DEFAULT_SPEC):
+    def __init__(
+        self,
+        table: DataFrame,
+        spec: MappingSpec = DEFAULT_SPEC,
+        hot_groups: DataFrame | None = None,
+    ):
         self.table = table
         self.spec = spec
+        self.hot_groups = hot_groups
 
     @cached_property
     def rows(self) -> DataFrame:

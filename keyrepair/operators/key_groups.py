@@ -7,6 +7,8 @@ unless the key repeats. ``rows`` must be all of ``mapping.rows``, perhaps with m
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +26,16 @@ def key_facts(side: Side) -> Facts:
 
 def with_key_group(mapping: Mapping, rows: DataFrame, side: Side, **more: Column) -> DataFrame:
     """Add the figures of one key, and any ``more`` aggregates of the same group."""
-    return with_group_facts(rows, [side.key], key_facts(side) | more, table=mapping.rows)
+    facts = key_facts(side)
+    hot = None if more else _saved_hot_groups(mapping, side.kind, [side.key], facts)
+    return with_group_facts(rows, [side.key], facts | more, table=mapping.rows, hot_groups=hot)
 
 
 def with_pair_group(mapping: Mapping, rows: DataFrame) -> DataFrame:
     """Add ``pair_rows`` and ``pair_first``."""
     facts = {"pair_rows": F.count("*"), "pair_first": F.min("id")}
-    return with_group_facts(rows, PAIR, facts, table=mapping.rows)
+    hot = _saved_hot_groups(mapping, "pair", PAIR, facts)
+    return with_group_facts(rows, PAIR, facts, table=mapping.rows, hot_groups=hot)
 
 
 def rows_with_key_groups(mapping: Mapping) -> DataFrame:
@@ -50,3 +55,13 @@ def in_conflict(side: Side) -> Column:
 def is_first(side: Side) -> Column:
     """Whether no lower id has the row's key."""
     return F.coalesce(f"{side.kind}_first", "id") == F.col("id")
+
+
+def _saved_hot_groups(
+    mapping: Mapping, kind: str, keys: Sequence[str], facts: Facts
+) -> DataFrame | None:
+    if mapping.hot_groups is None:
+        return None
+    saved_as = ("count", "min_id", "unique_count")
+    figures = (F.col(column).alias(fact) for column, fact in zip(saved_as, facts))
+    return mapping.hot_groups.where(F.col("kind") == kind).select(*keys, *figures)

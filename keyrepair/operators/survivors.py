@@ -7,11 +7,16 @@ the table has only the plain kinds of damage; where they don't, the migration re
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.functions.frames import union_all
-from keyrepair.mapping import NAME, UUID, Side
+from keyrepair.mapping import NAME, SIDES, UUID, Mapping, Side
+from keyrepair.operators.conflicts import conflicts_by
+from keyrepair.scaling.scratch import materialize
+from keyrepair.scaling.threads import together
 
 
 def survivors(report: DataFrame, side: Side) -> DataFrame:
@@ -33,3 +38,13 @@ def deletion_plan(by_name: DataFrame, by_uuid: DataFrame) -> DataFrame:
     )
     tally = votes.groupBy("id").agg(F.bool_or("spared").alias("spared"))
     return tally.where(~F.col("spared")).select("id")
+
+
+def plan_deletions(mapping: Mapping) -> DataFrame:
+    """The ``deletion_plan`` of a mapping. It reads each report twice, so both are written first."""
+
+    def report(side: Side) -> DataFrame:
+        return materialize(conflicts_by(mapping, side).select("id", "name", "uuid")).rows
+
+    spark = mapping.table.sparkSession
+    return deletion_plan(*together(spark, *(partial(report, side) for side in SIDES)))

@@ -12,8 +12,8 @@ from keyrepair.authority.lookups import SnapshotAuthority
 from keyrepair.errors import AuthorityDisagrees, ConflictsOverlap, NotUnique, PlanMismatch, reported
 from keyrepair.functions.frames import tagged_union, union_all
 from keyrepair.mapping import Mapping
-from keyrepair.operators.conflicts import conflict_reports
-from keyrepair.operators.survivors import deletion_plan
+from keyrepair.operators.hot_groups import with_hot_groups
+from keyrepair.operators.survivors import plan_deletions
 from keyrepair.plans.fleet import migrate_installations
 from keyrepair.plans.installation import Installation, describe_snapshot, take_snapshot
 from keyrepair.plans.migration import Migration, roll_back
@@ -151,6 +151,6 @@ def _planned_migration(
     together(
         site.spark,
         partial(site.live_copy, warehouse, installation),
-        partial(save_plan, results, installation, deletion_plan(*conflict_reports(planned_from))),
+        lambda: save_plan(results, installation, plan_deletions(with_hot_groups(planned_from))),
     )
     return partial(Migration, warehouse, installation, results)

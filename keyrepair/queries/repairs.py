@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyrepair.mapping import NAME, UUID
 from keyrepair.operators import impact, repair, survivors
-from keyrepair.operators.conflicts import conflict_reports, conflicts_by
+from keyrepair.operators.conflicts import conflicts_by
 from keyrepair.operators.differences import deletion_mismatches
+from keyrepair.operators.hot_groups import with_hot_groups
 from keyrepair.plans import repairs
 from keyrepair.plans.migration import stage_repair
 from keyrepair.queries.inputs import MAIN, SiteData
@@ -27,7 +28,7 @@ def survivors_by_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deletion_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the precheck would plan to delete, whatever its gates say."""
-    return survivors.deletion_plan(*conflict_reports(SiteData(spark, data_dir).mapping()))
+    return survivors.plan_deletions(with_hot_groups(SiteData(spark, data_dir).mapping()))
 
 
 def duplicate_losers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +58,8 @@ def repair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids on which the plan and the repair disagree. Any such id stops a migration."""
-    mapping = SiteData(spark, data_dir).mapping()
-    planned = survivors.deletion_plan(*conflict_reports(mapping))
-    return deletion_mismatches(planned, repair.repair_ids(mapping))
+    mapping = with_hot_groups(SiteData(spark, data_dir).mapping())
+    return deletion_mismatches(survivors.plan_deletions(mapping), repair.repair_ids(mapping))
 
 
 def keys_lost_by_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ def with_group_facts(
     facts: Facts,
     spread_by: str = "id",
     table: DataFrame | None = None,
+    hot_groups: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``facts``, each a single aggregate function, of the rows that have the same ``keys``.
 
@@ -38,7 +39,8 @@ def with_group_facts(
 
     The groups of a small table are broadcast. Of a large one only the hot groups are, a bounded
     number, each summed up before any shuffle. Their rows then scatter over all tasks, while the
-    remaining groups, all small, are summed up by a window.
+    remaining groups, all small, are summed up by a window. ``hot_groups``, if given, has the keys
+    and facts of the hot groups already, which saves two scans.
     """
     keys = list(keys)
     table = rows if table is None else table
@@ -46,9 +48,11 @@ def with_group_facts(
         described = rows.join(F.broadcast(_groups(table, keys, facts)), keys, "left")
         return described.select(*rows.columns, *facts)
 
-    hot_rows = table.join(F.broadcast(hot_keys(table, keys, spread_by)), keys, "left_semi")
-    described = rows.join(F.broadcast(_groups(hot_rows, keys, facts)), keys, "left")
-    needs_no_window = F.col(_SIZE).isNotNull() | ~all_present(keys)
+    if hot_groups is None:
+        hot_rows = table.join(F.broadcast(hot_keys(table, keys, spread_by)), keys, "left_semi")
+        hot_groups = _groups(hot_rows, keys, facts)
+    described = rows.join(F.broadcast(hot_groups.withColumn("_hot", F.lit(True))), keys, "left")
+    needs_no_window = F.col("_hot").isNotNull() | ~all_present(keys)
     described = described.withColumn("_scatter", F.when(needs_no_window, F.col(spread_by)))
     group = Window.partitionBy(*keys, "_scatter")
     in_cold_group = ~needs_no_window & (F.count("*").over(group) > 1)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -78,16 +78,19 @@ def salted_join(
     return with_salt(rows, hot, keys, spread_by).join(copied, [*keys, SALT], how).drop(SALT)
 
 
+def is_sampled(spread_by: str) -> Column:
+    return F.xxhash64(spread_by) < -(2**63) + 2**64 // SAMPLE_ONE_IN
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """The most frequent keys, null included, each with the number of salts it needs.
 
     The sample is chosen by hash and ties are broken by key, so that both sides of a join, and
     any task that is run again, see the same list.
     """
-    sampled = F.xxhash64(spread_by) < -(2**63) + 2**64 // SAMPLE_ONE_IN
     salts = F.least("count", F.lit(MAX_SALTS))
     return (
-        rows.where(sampled)
+        rows.where(is_sampled(spread_by))
         .groupBy(*keys)
         .count()
         .where(F.col("count") >= MIN_SALTS)
