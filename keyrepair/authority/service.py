@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -19,7 +18,6 @@ from keyrepair.errors import LookupsIncomplete, refuse_if_any
 from keyrepair.mapping import Side
 from keyrepair.scaling.ordering import with_position
 from keyrepair.scaling.scratch import materialize
-from keyrepair.sources.schemas import align
 from keyrepair.sources.tables import Table
 
 # Ship the asking code with the task, so that executors need no copy of the package.
@@ -29,8 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # It must raise when a request fails: an empty result means that there is no such profile.
 LookupService = Callable[[str, str], Sequence[tuple[str, str | None]]]
 
-MAX_WAVES = 1000
-
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -38,8 +34,9 @@ class RetryPolicy:
 
     attempts: int = 5
     first_pause_seconds: float = 0.2
-    # After this many keys in a row went unanswered, the service is taken to be down.
-    unanswered_limit: int = 10
+    # So many unanswered keys in a row suggest an outage, so the connection rests before it goes on.
+    rest_after_keys: int = 10
+    rest_seconds: float = 5
 
 
 @dataclass(frozen=True)
@@ -55,7 +52,10 @@ class _Connection:
         for batch in batches:
             answers = []
             for key in batch["key_value"]:
-                profiles = self._ask(key) if unanswered < self.retry.unanswered_limit else None
+                if unanswered == self.retry.rest_after_keys:
+                    time.sleep(self.retry.rest_seconds)
+                    unanswered = 0
+                profiles = self._ask(key)
                 unanswered = unanswered + 1 if profiles is None else 0
                 if profiles is not None:
                     sole = profiles[0] if len(profiles) == 1 else (None, None)
@@ -81,47 +81,50 @@ class ServiceAuthority:
 
     Keys are asked about in waves, each saved before the next begins, so a stop costs one wave at
     most. A wave runs as ``connections`` tasks, which bounds the requests in flight as long as
-    speculative execution is off. A key whose requests all fail gets no answer and stays pending.
-
-    Nothing is asked about a key in ``known``, a cache of earlier lookups with one row per key:
-    ``kind, key_value, found, profile_uuid, profile_name``.
+    speculative execution is off. Every key is asked about. One whose requests all fail gets no
+    answer, is noted as a failure, and waits behind the keys with fewer failures on a restart.
     """
 
     service: LookupService
     connections: int = 8
     keys_per_wave: int = 100_000
     retry: RetryPolicy = RetryPolicy()
-    known: DataFrame | None = None
 
     def answer(self, side: Side, keys: DataFrame, saved: Table) -> DataFrame:
-        if self.known is not None:
-            cached = self.known.where(F.col("kind") == side.kind)
-            useful = cached.join(_pending(keys, saved), "key_value", "left_semi")
-            saved.append(align(useful.withColumnRenamed("found", "matches"), ANSWER))
         for wave in self.pending_waves(keys, saved):
             self.ask(side, wave, saved)
         refuse_if_any(_pending(keys, saved), LookupsIncomplete, f"{side.kind} lookups failed")
         return saved.read().join(keys, "key_value", "left_semi")
 
-    def pending_waves(self, keys: DataFrame, saved: Table) -> list[DataFrame]:
+    def pending_waves(self, keys: DataFrame, saved: Table) -> Iterator[DataFrame]:
         """The keys that have no saved answer, cut into at least one wave.
 
         Waves and connections get contiguous ranges of keys, so that the service reads each part
         of its index once.
         """
         unanswered = _pending(keys, saved).withColumn("folded", F.lower("key_value"))
-        numbered = with_position(unanswered, ["folded", "key_value"], "place")
-        queue = materialize(numbered.select("place", "key_value"))
-        step = max(self.keys_per_wave, math.ceil(queue.size / MAX_WAVES))
-        return [
-            queue.rows.where(F.col("place").between(before + 1, before + step))
-            for before in range(0, max(1, queue.size), step)
-        ]
+        order = ["folded", "key_value"]
+        if failures_of(saved).exists():
+            failures = failures_of(saved).read().groupBy("key_value").count()
+            unanswered = unanswered.join(failures, "key_value", "left").fillna({"count": 0})
+            order.insert(0, "count")
+        queue = materialize(with_position(unanswered, order, "place").select("place", "key_value"))
+        for before in range(0, max(1, queue.size), self.keys_per_wave):
+            yield queue.rows.where(F.col("place").between(before + 1, before + self.keys_per_wave))
 
     def ask(self, side: Side, wave: DataFrame, saved: Table) -> None:
-        """Ask about one wave of keys and save the answers."""
+        """Ask about one wave of keys, and save the answers and the failures."""
         queued = wave.repartitionByRange(self.connections, "place").sortWithinPartitions("place")
-        saved.append(queued.mapInPandas(_Connection(self.service, side.kind, self.retry), ANSWER))
+        connection = _Connection(self.service, side.kind, self.retry)
+        answers = saved.append(queued.mapInPandas(connection, ANSWER))
+        failed = wave.select("key_value").join(answers, "key_value", "left_anti")
+        if not failed.isEmpty():
+            failures_of(saved).append(failed)
+
+
+def failures_of(saved: Table) -> Table:
+    """A ``key_value`` for each time that a key of these saved answers was asked about in vain."""
+    return Table(saved.folder / "failures")
 
 
 def _pending(keys: DataFrame, saved: Table) -> DataFrame:

@@ -9,8 +9,9 @@ from uuid import uuid4
 
 import pytest
 
+from keyrepair.authority.cache import CachedAuthority
 from keyrepair.authority.responses import parse_responses
-from keyrepair.authority.service import RetryPolicy, ServiceAuthority
+from keyrepair.authority.service import RetryPolicy, ServiceAuthority, failures_of
 from keyrepair.authority.web import HttpProfileService
 from keyrepair.errors import LookupsIncomplete
 from keyrepair.mapping import NAME
@@ -18,7 +19,7 @@ from keyrepair.sources import schemas
 from tests.support import at, frame, rows_of
 
 KEYS = [f"key{n:02d}" for n in range(24)]
-AT_ONCE = RetryPolicy(attempts=3, first_pause_seconds=0)
+AT_ONCE = RetryPolicy(attempts=3, first_pause_seconds=0, rest_seconds=0)
 
 
 def logging_service(folder: Path, failures: dict[str, int]):
@@ -57,7 +58,7 @@ def test_failures_are_retried_and_requests_stay_within_the_limit(warehouse, tmp_
 def test_a_restart_asks_only_about_keys_without_an_answer(warehouse, tmp_path, keys):
     saved = warehouse.table("answers")
     authority = ServiceAuthority(logging_service(tmp_path, {}), connections=2, keys_per_wave=12)
-    authority.ask(NAME, authority.pending_waves(keys, saved)[0], saved)
+    authority.ask(NAME, next(authority.pending_waves(keys, saved)), saved)
     assert 0 < saved.row_count() < len(KEYS)
     assert authority.answer(NAME, keys, saved).count() == len(KEYS)
     assert requests_in(tmp_path) == KEYS
@@ -68,9 +69,14 @@ def test_keys_in_a_cache_are_not_asked_about(warehouse, tmp_path, keys):
         [("name", "key03", True, "u", "Old"), ("name", "key04", False), ("uuid", "key05", False)],
         "kind string, key_value string, found boolean, profile_uuid string, profile_name string",
     )
-    authority = ServiceAuthority(logging_service(tmp_path, {}), connections=2, known=cache)
-    answers = rows_of(authority.answer(NAME, keys, warehouse.table("answers")))
-    assert answers[3:5] == [("key03", 1, "u", "Old"), ("key04", 0, None, None)]
+    service = ServiceAuthority(logging_service(tmp_path, {}), connections=2)
+    authority = CachedAuthority(service, [cache], new_answers=warehouse)
+    for snapshot in ("monday", "tuesday"):
+        assert rows_of(authority.answer(NAME, keys, warehouse.table(snapshot)))[3:6] == [
+            ("key03", 1, "u", "Old", "cache"),
+            ("key04", 0, None, None, "cache"),
+            ("key05", 1, "name-id", "key05", "service"),
+        ]
     assert requests_in(tmp_path) == KEYS[:3] + KEYS[5:]
 
 
@@ -83,12 +89,35 @@ def test_a_key_that_keeps_failing_stays_pending_instead_of_absent(warehouse, tmp
     assert ("key05", 1, "name-id", "key05") in rows_of(authority.answer(NAME, keys, saved))
 
 
-def test_a_service_that_is_down_is_left_alone(warehouse, tmp_path, keys):
-    service = logging_service(tmp_path, dict.fromkeys(KEYS, 99))
-    retry = RetryPolicy(attempts=2, first_pause_seconds=0, unanswered_limit=3)
+def test_failing_keys_at_the_front_keep_no_other_key_from_its_answer(warehouse, tmp_path):
+    bad, good = [f"bad{n}" for n in range(10)], [f"good{n:03d}" for n in range(200)]
+    keys, saved = frame([(key,) for key in bad + good], "key_value string"), warehouse.table("a")
+    service = logging_service(tmp_path, dict.fromkeys(bad, 99))
+    authority = ServiceAuthority(service, connections=1, retry=AT_ONCE)
+    with pytest.raises(LookupsIncomplete) as refusal:
+        authority.answer(NAME, keys, saved)
+    assert rows_of(saved.read(), "key_value") == [(key,) for key in good]
+    reported = rows_of(refusal.value.evidence)
+    assert reported == rows_of(failures_of(saved).read()) == [(key,) for key in bad]
+
+    (wave,) = authority.pending_waves(keys.union(frame([("new",)], keys.schema)), saved)
+    assert [key for _, key in rows_of(wave)] == ["new", *bad]
+
+
+def test_an_outage_is_met_with_rests_and_records_nothing_as_absent(warehouse, tmp_path, keys):
+    service, saved = logging_service(tmp_path, dict.fromkeys(KEYS, 99)), warehouse.table("answers")
+    retry = RetryPolicy(attempts=1, rest_after_keys=12, rest_seconds=0.5)
     with pytest.raises(LookupsIncomplete):
-        ServiceAuthority(service, 1, retry=retry).answer(NAME, keys, warehouse.table("answers"))
-    assert len(requests_in(tmp_path)) == 6
+        ServiceAuthority(service, 1, retry=retry).answer(NAME, keys, saved)
+    assert (saved.row_count(), requests_in(tmp_path)) == (0, KEYS)
+    began = [float(file.read_text().split()[0]) for file in sorted(tmp_path.glob("key*"))]
+    assert began[12] - began[11] >= 0.5
+
+
+def test_the_size_of_a_wave_holds_however_many_waves_there_are(spark, warehouse):
+    keys = spark.range(50_000).selectExpr("string(id) AS key_value")
+    waves = ServiceAuthority(None, keys_per_wave=3).pending_waves(keys, warehouse.table("answers"))
+    assert [next(waves).count() for _ in range(2)] == [3, 3]
 
 
 def client_answering(status: int, body: bytes, sent: list) -> HttpProfileService:
