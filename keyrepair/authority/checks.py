@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.authority.lookups import has_profile, with_answers
-from keyrepair.functions.frames import tagged_union
+from keyrepair.functions.frames import tagged_union, union_all
 from keyrepair.mapping import NAME, UUID, Mapping, Side
 from keyrepair.operators.orphans import is_orphan, player_names, with_orphan_flag
 from keyrepair.operators.survivors import survivors
@@ -88,3 +88,13 @@ def all_violations(
         answered = with_answers(rows, side, answers[side])
         found[f"{side.kind}_survivor"] = survivor_violations(answered, side)
     return tagged_union("check", {check: align(rows, VIOLATION) for check, rows in found.items()})
+
+
+def violating_keys(violations: DataFrame, reports: dict[Side, DataFrame]) -> DataFrame:
+    """``kind, key_value`` of the exact keys whose answers caused any of ``all_violations``."""
+    keys = [violations.select(F.lit(NAME.kind).alias("kind"), F.col("name").alias("key_value"))]
+    for side, report in reports.items():
+        ids = violations.where(F.col("check") == f"{side.kind}_survivor").select("id")
+        rows = report.join(ids, "id", "left_semi")
+        keys.append(rows.select(F.lit(side.kind).alias("kind"), rows[side.kind].alias("key_value")))
+    return union_all(keys).dropna().distinct()

@@ -1,6 +1,7 @@
 """The command line: ``python -m keyrepair --help``.
 
-The exit status is 0 on success and 1 if a job refused to go on.
+The exit status is 0 on success and 1 if a job refused to go on. In the address of a service or a
+cache, ``{prefix}`` stands for the prefix of the installation.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyrepair.authority.cache import CachedAuthority, imported_cache
 from keyrepair.authority.lookups import Authority, SnapshotAuthority
 from keyrepair.authority.service import ServiceAuthority
 from keyrepair.authority.web import HttpProfileService
 from keyrepair.errors import PlanMismatch, Refusal, refuse_if_any, reported
-from keyrepair.mapping import MappingSpec
+from keyrepair.mapping import NAME, UUID, MappingSpec
 from keyrepair.plans.export import export_precheck
 from keyrepair.plans.fleet import migrate_installations
 from keyrepair.plans.installation import Installation, copy_installation
@@ -28,7 +30,7 @@ from keyrepair.queries import audit, changes, estimates, migrations, profiles, r
 from keyrepair.session import build_session
 from keyrepair.sources import schemas
 from keyrepair.sources.catalog import CatalogWarehouse
-from keyrepair.sources.documents import read_saved_ids
+from keyrepair.sources.documents import read_saved_ids, read_saved_lookups
 from keyrepair.sources.readers import (
     CatalogSource,
     DatabaseSource,
@@ -39,6 +41,7 @@ from keyrepair.sources.readers import (
 from keyrepair.sources.reports import ReportFolder
 from keyrepair.sources.results import Results
 from keyrepair.sources.tables import TableStore, Warehouse
+from keyrepair.streaming.lookups import LookupCache
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +85,7 @@ def _precheck(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("to resume this precheck, pass --snapshot-id %s", precheck.stages.snapshot_id)
     precheck.summary().show(truncate=False)
     try:
-        plan = precheck.run(_authority(args, source, installation))
+        plan = precheck.run(_authority(spark, args, source, installation))
         log.info("the plan deletes %d rows", plan.count())
         with reported(PlanMismatch):
             refuse_if_any(precheck.disagreements(), PlanMismatch, "a migration will refuse")
@@ -112,7 +115,7 @@ def _migrate_all(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes = migrate_installations(
         warehouse,
         [_installation(args, prefix) for prefix in args.prefixes],
-        lambda installation: _authority(args, source, installation),
+        lambda installation: _authority(spark, args, source, installation),
         Results(spark, args.results),
     )
     outcomes.show(len(args.prefixes), truncate=False)
@@ -159,10 +162,25 @@ def _source(spark: SparkSession, location: str) -> Source:
     return FolderSource(spark, location)
 
 
-def _authority(args: argparse.Namespace, source: Source, installation: Installation) -> Authority:
-    if args.service:
-        return ServiceAuthority(HttpProfileService(*args.service), args.connections)
-    return SnapshotAuthority(source.read(installation.profiles_table, schemas.PROFILES))
+def _authority(
+    spark: SparkSession, args: argparse.Namespace, source: Source, installation: Installation
+) -> Authority:
+    def own(address: str) -> str:
+        return address.replace("{prefix}", installation.prefix)
+
+    caches = []
+    if args.stream_cache:
+        caches.append(LookupCache(Warehouse(spark, own(args.stream_cache))).entries())
+    for side, documents in ((NAME, args.saved_names), (UUID, args.saved_uuids)):
+        if documents:
+            caches.append(imported_cache(read_saved_lookups(spark, own(documents)), side))
+
+    if not args.service:
+        snapshot = source.read(installation.profiles_table, schemas.PROFILES)
+        return CachedAuthority(SnapshotAuthority(snapshot), caches)
+    service = ServiceAuthority(HttpProfileService(*map(own, args.service)), args.connections)
+    kept = args.answers and Warehouse(spark, f"{args.answers}/{installation.mapping_table}")
+    return CachedAuthority(service, caches, kept)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -179,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
             "metavar": ("ID", "NAME", "UUID"),
             "help": "what the mapping calls its id and its two keys",
         },
-        "--player-id": {"default": "player_id", "help": "the id column of the player table"},
+        "--player-id": {"help": "the id column of the player table, if it should be checked"},
         "--snapshot-id": {"help": "a precheck's snapshot; by default a new one, or the latest"},
         "--profiles": {"help": "the source of <prefix>profiles, if not the warehouse"},
         "--service": {
@@ -188,6 +206,10 @@ def _parser() -> argparse.ArgumentParser:
             "help": "ask a live service instead of <prefix>profiles; UUID_URL holds {uuid}",
         },
         "--connections": {"type": int, "default": 8, "help": "requests in flight at once"},
+        "--stream-cache": {"help": "the workspace of a job that caches the service's responses"},
+        "--saved-names": {"help": "JSON documents of earlier lookups by name"},
+        "--saved-uuids": {"help": "JSON documents of earlier lookups by uuid"},
+        "--answers": {"help": "a folder that keeps the service's answers from run to run"},
         "--export": {"help": "a folder in which to write every saved stage as ordered JSON"},
         "--ids": {"required": True, "help": "a JSON file"},
         "--stop-after": {"choices": STEPS},
@@ -196,18 +218,22 @@ def _parser() -> argparse.ArgumentParser:
         "--out": {"help": "a new folder for the whole result; otherwise its first rows are shown"},
     }
     layout = "--columns --player-id"
+    lookups = "--service --connections --stream-cache --saved-names --saved-uuids --answers"
     commands = {
         "copy": (_copy, f"--source --warehouse --prefix {layout}"),
         "precheck": (
             _precheck,
-            f"--source --results --prefix --snapshot-id --service --connections --export {layout}",
+            f"--source --results --prefix --snapshot-id --export {lookups} {layout}",
         ),
         "import-plan": (_import_plan, "--ids --results --prefix"),
         "migrate": (
             _migrate,
             f"--warehouse --results --prefix --snapshot-id --stop-after {layout}",
         ),
-        "migrate-all": (_migrate_all, f"--warehouse --results --prefixes --profiles {layout}"),
+        "migrate-all": (
+            _migrate_all,
+            f"--warehouse --results --prefixes --profiles {lookups} {layout}",
+        ),
         "rollback": (_rollback, f"--warehouse --prefix {layout}"),
         "query": (_query, "name --data --out"),
     }
@@ -215,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True)
     for name, (command, flags) in commands.items():
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command, service=None)
+        subparser.set_defaults(command=command)
         for flag in flags.split():
             subparser.add_argument(flag, **options[flag])
     return parser

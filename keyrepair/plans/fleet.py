@@ -8,20 +8,25 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from keyrepair.authority.lookups import Authority
 from keyrepair.errors import Refusal
+from keyrepair.functions.frames import union_all
 from keyrepair.plans.installation import Installation
-from keyrepair.plans.migration import Migration
+from keyrepair.plans.migration import Migration, swap_begun
 from keyrepair.plans.precheck import Precheck
 from keyrepair.plans.saved_plan import PLAN_STAGE
 from keyrepair.scaling.threads import together
 from keyrepair.sources.readers import WarehouseSource
 from keyrepair.sources.results import Results
+from keyrepair.sources.schemas import TEXT, align, columns
 from keyrepair.sources.tables import SwappableTable, TableStore
 
 log = logging.getLogger(__name__)
 
+MIGRATED = "migrated"
 OUTCOME = pa.schema(
     {
         "prefix": pa.string(),
@@ -32,6 +37,15 @@ OUTCOME = pa.schema(
         "backup_rows": pa.int64(),
     }
 )
+EXPLANATION = columns(
+    prefix=TEXT,
+    kind=TEXT,
+    key_value=TEXT,
+    source=TEXT,
+    answer=TEXT,
+    violates=BooleanType(),
+    outcome=TEXT,
+)
 
 
 def migrate_installations(
@@ -43,27 +57,22 @@ def migrate_installations(
     """Precheck each installation, migrate those that pass, and return one ``OUTCOME`` for each.
 
     The outcome is ``migrated`` or that of the ``Refusal``. One installation's refusal doesn't
-    stop the others. A count is null where the plan or table doesn't exist.
+    stop the others. A count is null where the plan or table doesn't exist. A swap that an earlier
+    run began is finished by the plan of that run, without a new precheck.
     """
 
     def migrate(installation: Installation) -> dict[str, object]:
-        precheck = Precheck(WarehouseSource(warehouse), installation, results)
-        live = warehouse.table(installation.mapping_table)
-        rows_before = _rows_if_present(live)
-        try:
-            precheck.run(authority_of(installation))
-            Migration(warehouse, installation, results, precheck.stages.snapshot_id).run()
-            outcome = "migrated"
-        except Refusal as refusal:
-            log.warning("%s was not migrated: %s", installation.mapping_table, refusal)
-            outcome = refusal.outcome
+        precheck = _open_precheck(warehouse, installation, results)
+        outcome = _migrate(warehouse, precheck, authority_of, results)
+        rows_after = _rows_if_present(warehouse.table(installation.mapping_table))
+        backup_rows = _rows_if_present(warehouse.table(installation.backup_table))
         return {
             "prefix": installation.prefix,
             "outcome": outcome,
-            "rows_before": rows_before,
+            "rows_before": backup_rows if outcome == MIGRATED else rows_after,
             "planned": _rows_if_present(precheck.stages.table(PLAN_STAGE)),
-            "rows_after": _rows_if_present(live),
-            "backup_rows": _rows_if_present(warehouse.table(installation.backup_table)),
+            "rows_after": rows_after,
+            "backup_rows": backup_rows,
         }
 
     spark = results.folder.spark
@@ -71,5 +80,58 @@ def migrate_installations(
     return spark.createDataFrame(pa.Table.from_pylist(outcomes, OUTCOME))
 
 
+def migrate_and_explain(
+    warehouse: TableStore,
+    installations: Sequence[Installation],
+    authority_of: Callable[[Installation], Authority],
+    results: Results,
+) -> DataFrame:
+    """Like ``migrate_installations``, but return an ``EXPLANATION`` for each affected key.
+
+    The keys are looked up even where conflicts overlap, so that staff see at once all answers
+    that stand in the way. An installation that is refused before all its keys have an answer gets
+    one row without a key.
+    """
+
+    def explain(installation: Installation) -> DataFrame:
+        precheck = _open_precheck(warehouse, installation, results)
+        try:
+            keys = precheck.judged_keys(authority_of(installation))
+            ended = _migrate(warehouse, precheck, authority_of, results)
+        except Refusal as refusal:
+            keys, ended = spark.range(1), _refused(installation, refusal)
+        named = keys.withColumns({"prefix": F.lit(installation.prefix), "outcome": F.lit(ended)})
+        return align(named, EXPLANATION)
+
+    spark = results.folder.spark
+    return union_all(together(spark, *(partial(explain, each) for each in installations)))
+
+
+def _open_precheck(warehouse: TableStore, installation: Installation, results: Results) -> Precheck:
+    resumed = swap_begun(warehouse, installation, results)
+    return Precheck(WarehouseSource(warehouse), installation, results, resumed)
+
+
+def _migrate(
+    warehouse: TableStore,
+    precheck: Precheck,
+    authority_of: Callable[[Installation], Authority],
+    results: Results,
+) -> str:
+    installation = precheck.installation
+    try:
+        if not precheck.stages.table(PLAN_STAGE).exists():
+            precheck.run(authority_of(installation))
+        Migration(warehouse, installation, results, precheck.stages.snapshot_id).run()
+    except Refusal as refusal:
+        return _refused(installation, refusal)
+    return MIGRATED
+
+
+def _refused(installation: Installation, refusal: Refusal) -> str:
+    log.warning("%s was not migrated: %s", installation.mapping_table, refusal)
+    return refusal.outcome
+
+
 def _rows_if_present(table: SwappableTable) -> int | None:
     return table.row_count() if table.exists() else None

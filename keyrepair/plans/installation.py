@@ -21,11 +21,14 @@ from keyrepair.sources.tables import TableStore
 
 @dataclass(frozen=True)
 class Installation:
-    """The tables that share a prefix. No separator is added to it."""
+    """The tables that share a prefix. No separator is added to it.
+
+    Only the name of a player is ever used. If ``player_id`` names a column, that is checked too.
+    """
 
     prefix: str = ""
     spec: MappingSpec = DEFAULT_SPEC
-    player_id: str = "player_id"
+    player_id: str | None = None
 
     @property
     def mapping_table(self) -> str:
@@ -48,11 +51,11 @@ class Installation:
         return f"{self.prefix}uuid_old"
 
     def declared_tables(self) -> dict[str, StructType]:
-        """The columns that the mapping and the players must have, each with its id first."""
-        spec = self.spec
+        """The columns that the mapping and the players must have, with any id first."""
+        spec, player_id = self.spec, {self.player_id: BIGINT} if self.player_id else {}
         return {
             self.mapping_table: columns(**{spec.id: BIGINT, spec.name: TEXT, spec.uuid: TEXT}),
-            self.players_table: columns(**{self.player_id: BIGINT, "name": TEXT}),
+            self.players_table: columns(**player_id, name=TEXT),
         }
 
 
@@ -79,7 +82,8 @@ def take_snapshot(source: Source, installation: Installation, stages: Stages) ->
     """
 
     def freeze(table: str, declared: StructType) -> DataFrame:
-        sound_ids = partial(require_sound_ids, id_column=declared.names[0])
+        has_ids = declared[0].dataType == BIGINT
+        sound_ids = partial(require_sound_ids, id_column=declared[0].name) if has_ids else None
         return stages.run(table, partial(source.read, table, declared), sound_ids)
 
     copies = (partial(freeze, *table) for table in installation.declared_tables().items())
@@ -90,12 +94,13 @@ def take_snapshot(source: Source, installation: Installation, stages: Stages) ->
 def describe_snapshot(installation: Installation, snapshot: Snapshot) -> DataFrame:
     """For each of the two tables: its rows, the range of its ids and the state of its names."""
 
-    def describe(table: str, rows: DataFrame, id_column: str) -> DataFrame:
+    def describe(table: str, rows: DataFrame, id_column: str | None) -> DataFrame:
+        ids = F.col(id_column) if id_column else F.lit(None).cast(BIGINT)
         return rows.agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.min(id_column).alias("min_id"),
-            F.max(id_column).alias("max_id"),
+            F.min(ids).alias("min_id"),
+            F.max(ids).alias("max_id"),
             F.count_if(F.col("name").isNull()).alias("null_names"),
             F.max(F.length("name")).alias("longest_name"),
         )

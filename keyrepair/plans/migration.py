@@ -37,10 +37,17 @@ def stage_repair(
     return staging.replace(repaired(Mapping(live, spec)))
 
 
+def swap_begun(warehouse: TableStore, installation: Installation, results: Results) -> str | None:
+    """The snapshot whose migration made the installation's backup, if it has one."""
+    has_backup = warehouse.table(installation.backup_table).exists()
+    return results.last_swap(installation.mapping_table) if has_backup else None
+
+
 class Migration:
     """The migration of one installation, by the plan that its precheck saved.
 
-    A plan that is missing or corrupt is refused at once, before any table is touched.
+    Without a ``snapshot_id``, that is the plan of a swap that was begun, or else the latest. A
+    plan that is missing or corrupt is refused at once, before any table is touched.
     """
 
     def __init__(
@@ -51,7 +58,10 @@ class Migration:
         snapshot_id: str | None = None,
     ):
         self.installation = installation
+        self.results = results
+        snapshot_id = snapshot_id or swap_begun(warehouse, installation, results)
         self.plan = load_plan(results, installation, snapshot_id)
+        self.snapshot_id = results.find(installation.mapping_table, snapshot_id).snapshot_id
         self.live = warehouse.table(installation.mapping_table)
         self.staging = warehouse.table(installation.staging_table)
         self.backup = warehouse.table(installation.backup_table)
@@ -88,6 +98,7 @@ class Migration:
             yield "staged"
             self._verify()
             yield "verified"
+            self.results.note_swap(self.installation.mapping_table, self.snapshot_id)
             self.live.rename(self.backup)
             yield "live_retired"
         self.staging.rename(self.live)
@@ -117,21 +128,23 @@ def roll_back(warehouse: TableStore, installation: Installation) -> DataFrame:
     """Make the backup live again, and return the live rows that it has no identical row for.
 
     These rows are saved as ``<table>_displaced_<n>`` before anything moves, and the table that
-    was live is kept as ``<table>_undone_<n>``. After a finished rollback, this changes nothing.
+    was live is kept as ``<table>_undone_<n>``. In the middle of a swap, the staging table counts
+    as the live one. After a finished rollback, this changes nothing.
     """
     name = installation.mapping_table
     live, backup = warehouse.table(name), warehouse.table(installation.backup_table)
+    outgoing = live if live.exists() else warehouse.table(installation.staging_table)
     done = next(n for n in count() if not warehouse.table(f"{name}_undone_{n + 1}").exists())
 
-    if backup.exists() and live.exists():
-        current, restored = live.read(), backup.read()
+    if backup.exists() and outgoing.exists():
+        current, restored = outgoing.read(), backup.read()
         if sorted(current.dtypes) != sorted(restored.dtypes):
-            raise WrongSchema(f"{backup} has other columns than {live}")
+            raise WrongSchema(f"{backup} has other columns than {outgoing}")
         done += 1
         warehouse.table(f"{name}_displaced_{done}").replace(rows_missing_from(current, restored))
-        live.rename(warehouse.table(f"{name}_undone_{done}"))
-    if not done:
-        raise MissingTable(f"a rollback needs both {live} and {backup}")
-    if not live.exists():
+        outgoing.rename(warehouse.table(f"{name}_undone_{done}"))
+    if backup.exists():
         backup.rename(live)
-    return warehouse.table(f"{name}_displaced_{done}").read()
+    elif not (done and live.exists()):
+        raise MissingTable(f"there is no {backup} to go back to")
+    return warehouse.table(f"{name}_displaced_{done}").read() if done else live.read().limit(0)

@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.authority import checks
-from keyrepair.authority.lookups import Authority
+from keyrepair.authority.lookups import Authority, outcome
 from keyrepair.errors import AuthorityDisagrees, ConflictsOverlap, refuse_if_any
-from keyrepair.functions.frames import row_counts
-from keyrepair.mapping import NAME, UUID, Side
+from keyrepair.functions.frames import row_counts, tagged_union
+from keyrepair.mapping import KIND_AND_KEY, NAME, SIDES, UUID, Side
 from keyrepair.operators import conflicts, orphans
 from keyrepair.operators.differences import deletion_mismatches
+from keyrepair.operators.hot_groups import with_hot_groups
 from keyrepair.operators.repair import repair_ids
 from keyrepair.operators.survivors import deletion_plan
 from keyrepair.plans.installation import Installation, Snapshot, take_snapshot
-from keyrepair.plans.lookup_tables import save_answers
+from keyrepair.plans.lookup_tables import answers_table, save_answers
 from keyrepair.plans.saved_plan import PLAN_STAGE
 from keyrepair.scaling.threads import together
 from keyrepair.sources.readers import Source
@@ -109,6 +110,16 @@ class Precheck:
 
         return self.stages.run("violations", check)
 
+    def judged_keys(self, authority: Authority) -> DataFrame:
+        """Each affected key with its saved ``answer``, and whether that ``violates`` a check."""
+        faulty = checks.violating_keys(self.violations(authority), self._conflicts())
+        answers = {side.kind: answers_table(self.stages, side).read() for side in SIDES}
+        return (
+            tagged_union("kind", answers)
+            .join(faulty.withColumn("violates", F.lit(True)), KIND_AND_KEY, "left")
+            .withColumns({"answer": outcome(), "violates": F.col("violates").isNotNull()})
+        )
+
     def planned_ids(self) -> DataFrame:
         """The ids that the plan holds, or would hold if the gates let it be saved."""
         return deletion_plan(*self._conflicts().values())
@@ -134,6 +145,8 @@ class Precheck:
     @cached_property
     def _builders(self) -> dict[str, Callable[[], DataFrame]]:
         mapping, players = self.snapshot.mapping, self.snapshot.players
+        if not all(self.stages.table(name).exists() for name in REPEAT_REPORTS):
+            mapping = with_hot_groups(mapping)
         return {
             "duplicates": lambda: conflicts.duplicate_rows(mapping),
             "by_name": lambda: conflicts.conflicts_by(mapping, NAME),

@@ -10,11 +10,12 @@ from keyrepair.sources import schemas
 from keyrepair.sources.readers import FolderSource
 from keyrepair.sources.tables import Table, Warehouse
 
-MAIN = Installation("main_")
-ANNEX = Installation("annex_")
+MAIN = Installation("main_", player_id="player_id")
+ANNEX = Installation("annex_", player_id="player_id")
 BACKUP_TABLE = "uuid_backup"
 WRITE_LOG = "uuid_writes"
 LOOKUP_LOG = "lookup_responses"
+API_LOG = "api_calls"
 
 
 class SiteData(FolderSource):
@@ -38,6 +39,9 @@ class SiteData(FolderSource):
     def responses(self) -> DataFrame:
         return self.read(LOOKUP_LOG, schemas.RESPONSES)
 
+    def api_calls(self) -> DataFrame:
+        return self.read(API_LOG, schemas.API_CALLS)
+
     def write_stream(self) -> DataFrame:
         return self.stream(WRITE_LOG, schemas.WRITES)
 

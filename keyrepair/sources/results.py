@@ -1,6 +1,7 @@
 """The results folder, through which a precheck resumes its work and hands over to a migration.
 
     <results>/<mapping table>/<sequence number>-<snapshot id>/<stage>/
+    <results>/<mapping table>/swaps/<sequence number>
 
 A stage belongs to one snapshot of one installation and is never reused for another.
 """
@@ -77,3 +78,13 @@ class Results:
             if number.isdigit() and snapshot_id in (None, found_id):
                 return Stages(folder)
         return None
+
+    def note_swap(self, table: str, snapshot_id: str) -> None:
+        """Record that ``table`` is about to be swapped by the plan of this snapshot."""
+        swaps = self.folder / plain_name(table) / "swaps"
+        (swaps / f"{len(swaps.children()) + 1:06d}").create_text(snapshot_id)
+
+    def last_swap(self, table: str) -> str | None:
+        """The snapshot of the swap that was begun last, whether or not it was finished."""
+        notes = (self.folder / plain_name(table) / "swaps").children()
+        return next((note.read_text() for note in reversed(notes) if note.name.isdigit()), None)

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import json
+from uuid import uuid4
 
+import pytest
+
+from keyrepair import cli
 from keyrepair.cli import main
 from keyrepair.plans.installation import Installation
 from keyrepair.plans.saved_plan import load_plan
-from tests.support import ids_of, rows_of, stored
+from keyrepair.queries.inputs import LOOKUP_LOG, SiteData
+from keyrepair.sources.tables import Warehouse
+from keyrepair.streaming.lookups import LookupCache
+from tests.odd_site import write_site
+from tests.support import at, ids_of, mapping_of, players_named, rows_of, stored
 
 
 def test_copy_precheck_migrate_and_roll_back(odd_site, warehouse, results):
@@ -55,3 +63,34 @@ def test_a_query_writes_its_whole_result(spark, odd_site, tmp_path):
     out = str(tmp_path / "out")
     assert main(["query", "removed_ids", "--data", odd_site, "--out", out]) == 0
     assert rows_of(spark.read.parquet(out)) == [(-77,)]
+
+
+@pytest.mark.parametrize("command", ["precheck", "migrate-all"])
+def test_no_request_is_sent_for_a_cached_key(
+    spark, warehouse, results, tmp_path, monkeypatch, command
+):
+    pairs = [("a", "u"), ("b", "v"), ("c", "w")]
+    warehouse.create("x_uuid", mapping_of(*((n, *pairs[n % 3]) for n in range(6))).table)
+    warehouse.create("x_players", players_named("a", "b", "c").select("name"))
+    # The response, the saved lookups and the service are made up for the test.
+    response = (1, "name", "a", 200, '[{"id": "u", "name": "a"}]', at(0))
+    log = SiteData(spark, write_site(tmp_path / "logs", {LOOKUP_LOG: [response]}))
+    LookupCache(Warehouse(spark, tmp_path / "x_cache")).catch_up(log.response_stream())
+    (tmp_path / "x_names.json").write_text('{"a": null, "b": {"uuid": "v", "name": "b"}}')
+    (tmp_path / "x_uuids.json").write_text('{"w": {"uuid": "w", "name": "c"}}')
+
+    def service(kind: str, key: str) -> list[tuple[str, str]]:
+        (tmp_path / f"{key}.{uuid4().hex}.request").touch()
+        return [(uuid, name) for name, uuid in pairs if key in (name, uuid)]
+
+    monkeypatch.setattr(cli, "HttpProfileService", lambda *urls: service)
+    arguments = {
+        "precheck": f"--source warehouse:{warehouse.folder} --prefix x_",
+        "migrate-all": f"--warehouse {warehouse.folder} --prefixes x_",
+    }[command].split()
+    arguments += ["--results", str(results.folder), "--service", "uuids", "names"]
+    caches = {"stream-cache": "cache", "saved-names": "names.json", "saved-uuids": "uuids.json"}
+    arguments += [f"--{flag}={tmp_path}/{{prefix}}{name}" for flag, name in caches.items()]
+    for _ in range(2):
+        assert main([command, *arguments, f"--answers={tmp_path}/answers"]) == 0
+        assert sorted(file.name[0] for file in tmp_path.glob("*.request")) == ["c", "u", "v"]

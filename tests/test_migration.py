@@ -6,6 +6,7 @@ from uuid import uuid4
 
 import pytest
 
+from keyrepair.authority.lookups import SnapshotAuthority
 from keyrepair.errors import (
     BackupExists,
     BadIds,
@@ -15,12 +16,22 @@ from keyrepair.errors import (
     PlanMismatch,
     WrongSchema,
 )
+from keyrepair.plans.fleet import migrate_installations
 from keyrepair.plans.installation import Installation
 from keyrepair.plans.migration import STEPS, Migration, roll_back
 from keyrepair.plans.saved_plan import PLAN_STAGE, save_plan
 from keyrepair.sources.catalog import CatalogWarehouse
 from keyrepair.sources.tables import Table
-from tests.support import at, data_files, frame, ids_of, mapping_of, rows_of
+from tests.support import (
+    at,
+    data_files,
+    frame,
+    ids_of,
+    mapping_of,
+    players_named,
+    profiles_of,
+    rows_of,
+)
 
 SITE = Installation("site_")
 ROWS = [(1, "a", "u", at(0), "login"), (2, "a", "u", None, None), (3, "b", "v", at(9), "import")]
@@ -72,6 +83,46 @@ def test_a_stopped_migration_is_finished_by_a_restart(warehouse, results, step):
     assert_migrated(restarted)
 
 
+@pytest.mark.parametrize("step", STEPS)
+def test_a_stopped_fleet_job_is_finished_by_running_it_again(warehouse, results, monkeypatch, step):
+    warehouse.create(SITE.mapping_table, mapping_of(*ROWS).table)
+    warehouse.create(SITE.players_table, players_named("a", "b").select("name"))
+    authority, run = SnapshotAuthority(profiles_of(("u", "a"))), Migration.run
+
+    def stop(migration: Migration) -> None:
+        run(migration, stop_after=step)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Migration, "run", stop)
+        migrate_installations(warehouse, [SITE], lambda _: authority, results)
+    outcomes = migrate_installations(warehouse, [SITE], lambda _: authority, results)
+    assert rows_of(outcomes) == [("site_", "migrated", 3, 1, 2, 3)]
+    assert_migrated(Migration(warehouse, SITE, results))
+
+
+def test_a_half_done_swap_keeps_its_plan_when_another_precheck_is_begun(store, results):
+    planned(store, results).run(stop_after="live_retired")
+    results.open(SITE.mapping_table)
+    restarted = Migration(store, SITE, results)
+    restarted.run()
+    assert_migrated(restarted)
+
+
+def test_a_rollback_from_the_middle_of_a_swap(store, results):
+    migration = planned(store, results)
+    migration.run(stop_after="live_retired")
+    for _ in range(2):
+        assert ids_of(roll_back(store, SITE)) == []
+        assert rows_of(migration.live.read()) == ROWS
+
+
+def test_a_lone_backup_is_restored(warehouse):
+    warehouse.create(SITE.backup_table, mapping_of(*ROWS).table)
+    assert ids_of(roll_back(warehouse, SITE)) == []
+    assert rows_of(warehouse.table(SITE.mapping_table).read()) == ROWS
+
+
 def test_an_empty_plan_migrates_a_clean_table(warehouse, results):
     migration = planned(warehouse, results, REPAIRED, plan=())
     migration.run()

@@ -9,14 +9,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keyrepair.queries import audit, repairs
+from keyrepair.plans.precheck import Precheck
+from keyrepair.queries import audit, audit_sql, repairs
+from keyrepair.queries.inputs import MAIN, SiteData
 from keyrepair.scaling.groups import Distinct, with_group_facts
 from keyrepair.scaling.joins import fits_broadcast, lookup_join
 from keyrepair.scaling.ordering import SLICE, SlicedWindow, with_position
 from keyrepair.scaling.scratch import materialize, scratch_scope, shared_folder
 from keyrepair.scaling.threads import together
 from keyrepair.sources.files import SharedPath
-from tests.support import configured, plan_of, rows_of
+from keyrepair.sources.key_index import ENTRIES_PER_BUCKET, KeyIndex
+from tests.support import assert_equals_sql, configured, plan_of, recorded_writes, rows_of
 
 ROWS = 60_000
 
@@ -64,6 +67,56 @@ def test_the_repair_shuffles_a_large_table_twice(spark, sample_site, like_a_clus
     assert "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffles", "scans"),
+    [(repairs.deletion_plan, 2, 4), (repairs.verify_deletions, 4, 7)],
+)
+def test_each_report_is_computed_once(spark, sample_site, like_a_cluster, query, shuffles, scans):
+    with recorded_writes() as writes:
+        result = query(spark, sample_site)
+    plans = "".join(plan_of(rows) for rows, _ in [*writes, (result, None)])
+    assert len(re.findall(r"Exchange hashpartitioning\(.*_scatter", plans)) == shuffles
+    assert len(re.findall(r"FileScan.*main_uuid", plans)) == scans
+
+
+def test_a_precheck_samples_its_hot_keys_once(spark, large_sample_site, results, like_a_cluster):
+    precheck = Precheck(SiteData(spark, large_sample_site), MAIN, results)
+    with recorded_writes() as writes:
+        reports = precheck.repeat_reports()
+    frozen = set(precheck.snapshot.mapping.table.inputFiles())
+    readers = [plan_of(rows) for rows, _ in writes if frozen & set(rows.inputFiles())]
+    _sample, _hot_groups, *report_plans = readers
+    # A report scans the snapshot and the list of hot groups, and takes no sample of its own.
+    assert [plan.count("FileScan") for plan in report_plans] == [2, 2, 2]
+    assert "xxhash64" not in "".join(report_plans)
+    expected = (audit_sql.DUPLICATE_ROWS, audit_sql.CONFLICTS_BY_NAME, audit_sql.CONFLICTS_BY_UUID)
+    for report, sql in zip(reports.values(), expected, strict=True):
+        assert_equals_sql(report, large_sample_site, sql)
+
+
+def test_an_index_is_never_shuffled_and_skips_buckets(spark, warehouse, like_a_cluster):
+    def keys(start: int, stop: int):
+        return spark.range(start, stop).selectExpr("string(id) AS key", "id")
+
+    index = KeyIndex(warehouse.folder / "index", ["key"], additions_per_merge=2)
+    index.build(keys(0, ROWS), expected_entries=16 * ENTRIES_PER_BUCKET)
+    for n in (0, 1, 1, 2):
+        index.add(keys(ROWS + n, ROWS + n + 1), f"batch{n}")
+    for table in spark.catalog.listTables(pattern="key_index_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+
+    reopened, plans = KeyIndex(warehouse.folder / "index", ["key"]), []
+    for start in (ROWS - 5000, ROWS - 1):
+        with recorded_writes() as writes:
+            found = reopened.find(keys(start, ROWS + 4))
+        assert rows_of(found.distinct(), "id") == [(n,) for n in range(start, ROWS + 3)]
+        plans += [plan for rows, _ in writes if "key_index" in (plan := plan_of(rows))]
+    joined, filtered = plans
+    assert "Bucketed: true" in joined and "Exchange" not in joined.partition("key_index")[0]
+    assert "Exchange" not in filtered
+    assert re.search(r"SelectedBucketsCount: [1-5] out of|PushedFilters: \[In\(key_hash", filtered)
+
+
 def test_only_inputs_of_known_small_size_are_broadcast(spark):
     assert fits_broadcast(spark.range(10).join(spark.range(20), "id"))
     assert not fits_broadcast(spark.range(10**9).where("id < 5"))
