@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyrepair.authority import checks, lookups, reconcile, responses
+from keyrepair.authority import as_of, checks, lookups, reconcile, responses
 from keyrepair.mapping import NAME, UUID, Mapping, Side
 from keyrepair.operators.conflicts import affected_keys, conflict_reports, conflicts_by
 from keyrepair.plans import lookup_tables
@@ -82,6 +82,12 @@ def pending_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.pending_lookups(_affected(site.mapping()), site.responses())
 
 
+def check_answers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each answer of the service agreed with the mapping as it stood at that moment."""
+    site = SiteData(spark, data_dir)
+    return as_of.check_answers_as_of(site.mapping(), site.writes(), site.responses())
+
+
 def _affected(mapping: Mapping) -> DataFrame:
     return affected_keys(*conflict_reports(mapping))
 

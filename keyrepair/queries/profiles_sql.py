@@ -107,3 +107,33 @@ LEFT JOIN {PARSED_RESPONSES} r ON r.kind = k.kind AND r.lookup_key = k.key_value
 WHERE key_value IS NOT NULL
 GROUP BY k.kind, key_value HAVING count(*) FILTER (outcome IN ('found', 'absent')) = 0
 """
+
+CHECK_ANSWERS_AS_OF = f"""
+WITH states AS (
+    SELECT *, lead(written_at) OVER (
+        PARTITION BY id ORDER BY written_at NULLS FIRST, write_id
+    ) AS replaced_at
+    FROM (
+        SELECT id, name, uuid, 'insert' AS op, NULL AS written_at, NULL AS write_id FROM main_uuid
+        UNION
+        SELECT id, name, uuid, op, written_at, write_id FROM uuid_writes
+        WHERE op IN ('insert', 'update', 'delete')
+    )
+), held AS (
+    SELECT 'name' AS kind, lower(name) AS key_value, * FROM states WHERE op <> 'delete'
+    UNION ALL
+    SELECT 'uuid', uuid, * FROM states WHERE op <> 'delete'
+)
+SELECT request_id, count(id) AS holders, min(id) AS holder_id,
+       CASE WHEN outcome = 'absent' THEN if(holders = 0, 'unused', 'no_profile')
+            WHEN holders = 0 THEN 'no_row'
+            WHEN first(if(r.kind = 'name', uuid = profile_uuid, lower(name) = lower(profile_name))
+                       ORDER BY id) THEN 'agrees'
+            ELSE 'differs' END AS verdict
+FROM {PARSED_RESPONSES} r
+LEFT JOIN held h
+  ON h.kind = r.kind AND key_value = if(r.kind = 'name', lower(lookup_key), lookup_key)
+ AND coalesce(written_at <= requested_at, true) AND coalesce(replaced_at > requested_at, true)
+WHERE outcome IN ('found', 'absent')
+GROUP BY request_id, outcome
+"""
