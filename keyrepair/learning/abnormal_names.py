@@ -1,116 +1,161 @@
 """Names whose traffic looks like a bot's or like an attempt to take the name over.
 
-There are no labels, so each name is compared with all others that the logs mention. On every
-signal, its *rarity* is the share of names that reach at least its value, and its score is the sum
-of the negative logarithms of these shares (outlier detection by empirical distribution, after Li
-and others, 2022). That needs no thresholds in units of traffic, and hot names can't distort it.
+No labels are used. Each name is held against what a person can do and against its own usual rate,
+never against a rank, so a fleet of bots is flagged however large it is. There are three signs:
+
+* ``flood``: far more calls within a few minutes than a person makes or the name usually gets;
+* ``steady``: many calls that follow each other at an even pace;
+* ``rival_claims``: writes that again and again put another uuid on a mapped name.
+
+A call is a row ``call_id, kind, name, uuid, lookup_key, called_at``, where the kind is ``write``
+or that of the key that is looked up.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyrepair.authority.responses import THROTTLED
-from keyrepair.functions.times import bucket_start
-from keyrepair.mapping import NAME, PAIR, UUID, Mapping
-from keyrepair.operators.write_log import is_delete, known_writes, with_folded_keys
+from keyrepair.functions.times import bucket_start, micros, micros_between
+from keyrepair.mapping import NAME, PAIR, UUID, Fold, Mapping
+from keyrepair.operators.write_log import is_delete, known_writes
 from keyrepair.scaling.joins import lookup_join
+from keyrepair.scaling.ordering import SlicedWindow, latest_per_key
 from keyrepair.scaling.scratch import materialize
+from keyrepair.sources.schemas import API_CALLS, align
 
-# Each signal, and the pattern that it points to.
-SIGNALS = {
-    "writes": "bot",
-    "peak_writes_per_minute": "bot",
-    "lookups": "bot",
-    "peak_lookups_per_minute": "bot",
-    "throttled_lookups": "bot",
-    # Uuids that writes put on a name that the mapping has under other uuids.
-    "rival_uuids": "takeover",
-}
+WRITE = "write"
+PATTERNS = {"flood": "bot", "steady": "bot", "rival_claims": "takeover"}
+FLOOD_WINDOW = timedelta(minutes=4)
+# Traffic must have gone on for this long before its rate counts as usual.
+MIN_HISTORY = timedelta(days=1)
+# Two gaps between calls are even if they differ by less than this share. One pair in twenty of
+# those between independent calls is.
+PACE_TOLERANCE = 0.1
 
 
-def detect_abnormal_names(
-    mapping: Mapping,
-    writes: DataFrame,
-    responses: DataFrame,
-    max_rarity: float = 0.01,
-    min_evidence: int = 3,
-) -> DataFrame:
-    """``name_key, score, pattern, reasons`` and the ``SIGNALS`` of each flagged name.
+@dataclass(frozen=True)
+class Limits:
+    """Where the signs begin.
 
-    A signal is a reason if it reaches ``min_evidence`` and at most a share ``max_rarity`` of the
-    names match it. The pattern is ``bot``, ``takeover`` or ``bot,takeover``.
+    A flood is ``flood_calls`` in a window beyond three times the name's usual number, or
+    ``max_window_calls`` in any case. A name that the mapping has under ``shared_uuids`` or more is
+    a default that many people use: only a flood beyond its usual rate counts against it.
     """
-    names = materialize(name_signals(mapping, writes, responses))
-    readings = names.rows.unpivot(NAME.key, list(SIGNALS), "signal", "value").where("value > 0")
-    # Counts that add up to n have at most sqrt(2n) distinct values, so these windows are small.
-    at_least = F.sum("count").over(Window.partitionBy("signal").orderBy(F.desc("value")))
-    rarities = (
-        readings.groupBy("signal", "value")
-        .count()
-        .select("signal", "value", F.try_divide(at_least, F.lit(names.size)).alias("rarity"))
-    )
-    stands_out = (F.col("rarity") <= max_rarity) & (F.col("value") >= min_evidence)
-    patterns = F.map_from_arrays(F.lit(list(SIGNALS)), F.lit(list(SIGNALS.values())))
 
-    def listed(value: Column) -> Column:
-        return F.array_join(F.array_sort(F.collect_set(F.when(stands_out, value))), ",")
+    flood_calls: int = 15
+    max_window_calls: int = 200
+    even_gaps: int = 10
+    even_share: float = 0.4
+    rival_claims: int = 5
+    shared_uuids: int = 10
 
-    return (
-        lookup_join(readings, rarities, ["signal", "value"], spread_by=NAME.key)
-        .groupBy(NAME.key)
-        .agg(
-            F.sum((-F.log("rarity")).cast("decimal(18, 6)")).cast("double").alias("score"),
-            listed(patterns[F.col("signal")]).alias("pattern"),
-            listed(F.col("signal")).alias("reasons"),
-        )
-        .where(F.col("reasons") != "")
-        .join(names.rows, NAME.key)
-    )
 
+def calls_of(writes: DataFrame, responses: DataFrame) -> DataFrame:
+    """The site's own write log and lookup log as calls."""
+    written = known_writes(writes).where(~is_delete()).withColumn("kind", F.lit(WRITE))
+    written = written.withColumnsRenamed({"write_id": "call_id", "written_at": "called_at"})
+    asked = responses.withColumnsRenamed({"request_id": "call_id", "requested_at": "called_at"})
+    return align(written, API_CALLS).union(align(asked, API_CALLS))
 
-def name_signals(mapping: Mapping, writes: DataFrame, responses: DataFrame) -> DataFrame:
-    """The ``SIGNALS`` of every name that was written or looked up. Copies count once."""
-    fold = mapping.spec.fold
-    naming = known_writes(writes).where(~is_delete() & F.col("name").isNotNull())
-    written = with_folded_keys(naming, fold).select("write_id", *PAIR, "written_at").distinct()
-    asked = (
-        responses.where((F.col("kind") == NAME.kind) & F.col("lookup_key").isNotNull())
-        .select("request_id", fold(F.col("lookup_key")).alias(NAME.key), "status", "requested_at")
-        .distinct()
+
+def detect_abnormal_names(
+    mapping: Mapping, calls: DataFrame, limits: Limits = Limits()
+) -> DataFrame:
+    """``name_key, score, pattern, reasons`` and the ``name_signals`` of each flagged name.
+
+    The score is how many times its limit the strongest sign is. The pattern is ``bot``,
+    ``takeover`` or ``bot,takeover``.
+    """
+    personal = F.col("mapped_uuids") < limits.shared_uuids
+    beyond_usual = limits.flood_calls + 3 * F.col("usual_calls")
+    flood_limit = F.least(beyond_usual, F.when(personal, limits.max_window_calls))
+    even_limit = F.greatest(F.lit(limits.even_gaps), limits.even_share * F.col("calls"))
+    strengths = {
+        "flood": F.col("peak_calls") / flood_limit,
+        "steady": F.when(personal, F.col("even_gaps") / even_limit),
+        "rival_claims": F.when(personal, F.col("rival_claims") / limits.rival_claims),
+    }
+    reasons = [F.when(strength >= 1, sign) for sign, strength in strengths.items()]
+    patterns = F.array(*(F.when(strengths[sign] >= 1, name) for sign, name in PATTERNS.items()))
+    signals = name_signals(mapping, calls)
+    return signals.select(
+        NAME.key,
+        F.greatest(*strengths.values()).alias("score"),
+        F.array_join(F.array_distinct(patterns), ",").alias("pattern"),
+        F.concat_ws(",", *reasons).alias("reasons"),
+        *signals.columns[1:],
+    ).where(F.col("score") >= 1)
+
+
+def name_signals(mapping: Mapping, calls: DataFrame) -> DataFrame:
+    """The figures of each name's traffic. Copies of a call count once.
+
+    A lookup by uuid counts for the name that the mapping has with that uuid, if there is just one.
+    ``rival_claims`` counts minutes rather than writes, so that a client's retries are one claim.
+    """
+    pairs = materialize(mapping.complete().rows.select(*PAIR).distinct()).rows
+    named = _named_calls(pairs, calls, mapping.spec.fold)
+    in_time = SlicedWindow(named, NAME.key, ["called_at", "call"])
+    spaced = in_time.with_previous(in_time.rows, "called_at", "previous")
+    spaced = spaced.withColumn("gap", micros_between("previous.called_at", "called_at"))
+    is_even = F.abs(F.col("gap") - F.col("before.gap")) < PACE_TOLERANCE * F.col("gap")
+    span = micros_between(F.min("called_at"), F.max("called_at"))
+    usual = F.when(span >= micros(MIN_HISTORY), F.count("*") / span * micros(FLOOD_WINDOW))
+    rival_minute = F.when(F.col("unmapped"), bucket_start("called_at", timedelta(minutes=1)))
+    paced = in_time.with_previous(spaced, "gap", "before")
+    totals = paced.groupBy(NAME.key).agg(
+        F.count("*").alias("calls"),
+        F.zeroifnull(usual).alias("usual_calls"),
+        F.count_if(is_even).alias("even_gaps"),
+        F.count_distinct(rival_minute).alias("rival_claims"),
     )
-    throttled = F.count_if(F.col("status") == THROTTLED)
-    lookups = _traffic(asked, "requested_at", "lookups", throttled_lookups=throttled)
+
+    width, slide = (f"{FLOOD_WINDOW.total_seconds() / parts} seconds" for parts in (1, 2))
+    windows = in_time.rows.groupBy(NAME.key, F.window("called_at", width, slide)).count()
+    peaks = windows.groupBy(NAME.key).agg(F.max("count").alias("peak_calls"))
+    mapped = pairs.groupBy(NAME.key).agg(F.count("*").alias("mapped_uuids"))
     return (
-        _traffic(written, "written_at", "writes")
-        .join(lookups, NAME.key, "full")
-        .join(_rival_uuids(mapping, written), NAME.key, "left")
-        .fillna(0)
-        .select(NAME.key, *SIGNALS)
+        totals.join(peaks, NAME.key)
+        .join(mapped, NAME.key, "left")
+        .fillna({"mapped_uuids": 0})
+        .withColumn("rival_claims", F.expr("if(mapped_uuids > 0, rival_claims, 0)"))
     )
 
 
-def _traffic(events: DataFrame, time: str, noun: str, **counts: Column) -> DataFrame:
-    """Per name, its events, their peak per minute, and the totals of further ``counts``."""
-    counts = {noun: F.count("*")} | counts
-    minutes = events.groupBy(NAME.key, bucket_start(time, timedelta(minutes=1))).agg(
-        *(count.alias(name) for name, count in counts.items())
-    )
-    return minutes.groupBy(NAME.key).agg(
-        F.max(noun).alias(f"peak_{noun}_per_minute"), *(F.sum(name).alias(name) for name in counts)
+def detection_quality(flagged: DataFrame, reviews: DataFrame, fold: Fold = F.lower) -> DataFrame:
+    """Per staff ``verdict``: the ``names`` that got it last, and how many were ``flagged``.
+
+    ``same_pattern`` counts those that were flagged as what the verdict says.
+    """
+    named = reviews.withColumn(NAME.key, fold(F.col("name"))).dropna(subset=[NAME.key, "verdict"])
+    verdicts = latest_per_key(named, [NAME.key], ["reviewed_at", "review_id"])
+    return (
+        verdicts.join(flagged, NAME.key, "left")
+        .groupBy("verdict")
+        .agg(
+            F.count("*").alias("names"),
+            F.count("pattern").alias("flagged"),
+            F.count_if(F.col("pattern").contains(F.col("verdict"))).alias("same_pattern"),
+        )
     )
 
 
-def _rival_uuids(mapping: Mapping, written: DataFrame) -> DataFrame:
-    mapped = mapping.complete().rows.select(*PAIR, F.lit(True).alias("mapped"))
-    claimed = written.where(F.col(UUID.key).isNotNull()).select(*PAIR, F.lit(False))
-    return (
-        mapped.union(claimed)
-        .groupBy(*PAIR)
-        .agg(F.bool_or("mapped").alias("mapped"))
-        .groupBy(NAME.key)
-        .agg(F.when(F.bool_or("mapped"), F.count_if(~F.col("mapped"))).alias("rival_uuids"))
+def _named_calls(pairs: DataFrame, calls: DataFrame, fold: Fold) -> DataFrame:
+    """``name_key, call, called_at``, and whether the call writes a pair that is ``unmapped``."""
+    kind, key = F.col("kind"), F.col("lookup_key")
+    keys = (
+        fold(F.when(kind == WRITE, F.col(side.kind)).when(kind == side.kind, key)).alias(side.key)
+        for side in (NAME, UUID)
     )
+    keyed = calls.select(F.struct("call_id", "kind").alias("call"), "called_at", *keys)
+    keyed = materialize(keyed.distinct()).rows
+    sole_name = F.when(F.count("*") == 1, F.min(NAME.key)).alias("owner")
+    owned = lookup_join(keyed, pairs.groupBy(UUID.key).agg(sole_name), [UUID.key], "left", "call")
+    known = lookup_join(owned, pairs.withColumn("known", F.lit(True)), PAIR, "left", "call", keyed)
+    unmapped = (F.col("call.kind") == WRITE) & F.isnotnull(UUID.key) & F.isnull("known")
+    name = F.coalesce(NAME.key, "owner").alias(NAME.key)
+    return known.select(name, "call", "called_at", unmapped.alias("unmapped")).dropna()

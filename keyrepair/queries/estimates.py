@@ -66,4 +66,17 @@ def learn_authority_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_abnormal_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names whose writes and lookups look like a bot or a takeover, with the reasons."""
     site = SiteData(spark, data_dir)
-    return abnormal_names.detect_abnormal_names(site.mapping(), site.writes(), site.responses())
+    calls = abnormal_names.calls_of(site.writes(), site.responses())
+    return abnormal_names.detect_abnormal_names(site.mapping(), calls)
+
+
+def detect_api_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that outside clients flood, poll or try to take over through the public API."""
+    site = SiteData(spark, data_dir)
+    return abnormal_names.detect_abnormal_names(site.mapping(), site.api_calls())
+
+
+def measure_abuse_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the names that staff gave each verdict ``detect_api_abuse`` flags."""
+    reviews = SiteData(spark, data_dir).read("name_reviews", schemas.NAME_REVIEWS)
+    return abnormal_names.detection_quality(detect_api_abuse(spark, data_dir), reviews)

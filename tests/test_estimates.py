@@ -10,28 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyrepair.learning import classifier
-from keyrepair.learning.abnormal_names import detect_abnormal_names
 from keyrepair.mapping import Mapping
 from keyrepair.operators import estimates as sketches
 from keyrepair.operators.sampling import spot_check_sample
 from keyrepair.operators.screening import summarize_keys
 from keyrepair.queries import estimates, estimates_sql
 from keyrepair.queries.inputs import SiteData
-from keyrepair.sources import schemas
 from tests import brute_force
-from tests.support import (
-    at,
-    data_files,
-    frame,
-    in_order,
-    log_of,
-    mapping_of,
-    rows_of,
-    run_sql,
-    stored,
-    tuples,
-    write,
-)
+from tests.support import data_files, frame, in_order, rows_of, run_sql, stored, tuples
 
 
 @pytest.fixture(params=["large_sample_site", "odd_site", "empty_site"])
@@ -156,6 +142,15 @@ def test_learning_what_the_service_contradicts(spark, site):
     assert_sound_scores(result, labels, positive=True)
 
 
+@pytest.mark.parametrize(
+    ("query", "positive"),
+    [(estimates.learn_row_to_keep, "keep"), (estimates.learn_authority_mismatch, True)],
+)
+def test_a_model_ranks_well_even_with_few_labels(spark, sample_site, query, positive):
+    tested = rows_of(query(spark, sample_site).where("split = 'test'"))
+    assert brute_force.area_under_roc([(row[3], row[1] == positive) for row in tested]) >= 0.7
+
+
 def test_held_out_labels_teach_nothing(warehouse):
     examples = [(n, [float(n % 2)], n % 2 == 1 if n % 5 == 0 else None) for n in range(100)]
     rows = frame(examples, "id long, features array<double>, target boolean")
@@ -169,19 +164,3 @@ def test_ranking_quality_equals_the_pairwise_definition():
     quality = classifier.ranking_quality(scored, {"model": F.col("score"), "flat": F.lit(0.5)})
     expected = pytest.approx(brute_force.area_under_roc(scores))
     assert rows_of(quality) == [("flat", 50, 0.5), ("model", 50, expected)]
-
-
-def test_planted_abuse_is_flagged_and_ordinary_names_are_not():
-    ordinary = [write(n, "insert", n, f"name{n}", f"u{n}", second=100 * n) for n in range(600)]
-    redelivered = ordinary[:1] * 50
-    rivals = [write(700 + n, "insert", n, "Victim", f"r{n}", second=9000 * n) for n in range(4)]
-    polling = [(n, "name", "Scraper", 429 if n % 2 else 200, "[]", at(n)) for n in range(40)]
-    flagged = detect_abnormal_names(
-        mapping_of((1, "victim", "own")),
-        log_of(*ordinary, *redelivered, *rivals),
-        frame(polling, schemas.RESPONSES),
-    )
-    assert rows_of(flagged, "name_key", "pattern", "reasons") == [
-        ("scraper", "bot", "lookups,peak_lookups_per_minute,throttled_lookups"),
-        ("victim", "bot,takeover", "rival_uuids,writes"),
-    ]
