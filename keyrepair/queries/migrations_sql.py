@@ -40,7 +40,7 @@ def _precheck_refusal(prefix: str) -> str:
 )"""
 
 
-def _migration_refusal(table: str) -> str:
+def migration_refusal(table: str) -> str:
     """The first check of the migration that fails, or null."""
     return f"""(
     SELECT CASE WHEN bool_or(planned <> deleted) THEN 'plan_mismatch'
@@ -60,7 +60,7 @@ SELECT '{prefix}' AS prefix, coalesce(stopped, refused, 'migrated') AS outcome,
        if(outcome = 'migrated', rows_before, NULL) AS backup_rows
 FROM (
     SELECT count(*) AS rows_before, count(*) FILTER (planned) AS ids,
-           {_precheck_refusal(prefix)} AS stopped, {_migration_refusal(f"{prefix}uuid")} AS refused
+           {_precheck_refusal(prefix)} AS stopped, {migration_refusal(f"{prefix}uuid")} AS refused
     FROM {judged_rows(f"{prefix}uuid")}
 )
 """
@@ -110,7 +110,7 @@ UNION ALL SELECT 3, stage, row_count, false FROM {_report_sizes("uuid_backup")}
 
 MIGRATE_TABLE = f"""
 SELECT id, name, uuid, created_at, origin FROM {judged_rows("annex_uuid")}
-WHERE NOT deleted OR {_migration_refusal("annex_uuid")} IS NOT NULL
+WHERE NOT deleted OR {migration_refusal("annex_uuid")} IS NOT NULL
 """
 
 MIGRATE_STALE_PLAN = f"""
@@ -123,7 +123,7 @@ WHERE planned IS NULL OR deleted IS NULL
 MIGRATE_RESTART = f"""
 SELECT 'live' AS table_role, id, name, uuid FROM ({MIGRATE_TABLE})
 UNION ALL
-SELECT 'backup', id, name, uuid FROM annex_uuid WHERE {_migration_refusal("annex_uuid")} IS NULL
+SELECT 'backup', id, name, uuid FROM annex_uuid WHERE {migration_refusal("annex_uuid")} IS NULL
 """
 
 MIGRATE_ROLLBACK = """
