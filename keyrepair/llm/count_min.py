@@ -3,6 +3,10 @@
 Each bundle sketches its own keys and sends the counters that aren't zero to the shards that own
 them. A shard adds up what it receives, and tells each sender which of its counters reached two.
 Counters only overestimate, so a key that occurs twice is never reported as occurring once.
+
+With very many shards, a message would hold hardly more than one counter. The sketches are then
+merged in a tree: a relay collects a wide range of counters from some of the bundles, and itself
+acts as a bundle towards the narrower ranges.
 """
 
 from __future__ import annotations
@@ -14,84 +18,131 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyrepair.llm.arrays import changes, cut_at, rehash
-from keyrepair.llm.bundles import (
-    Bundles,
-    pack_flags,
-    pack_numbers,
-    sender,
-    unpack_flags,
-    unpack_numbers,
-)
+from keyrepair.llm.bundles import Bundles, pack_flags, pack_numbers, unpack_flags, unpack_numbers
 from keyrepair.llm.texts import block_slices
 
 # With these two, about one key in a hundred is wrongly estimated to repeat.
 DEPTH = 2
 COUNTERS_PER_KEY = 8.0
 MAX_SHARD_COUNTERS = 1 << 24
+MIN_MESSAGE_COUNTERS = 16
+MIN_FAN_OUT = 1024
+
+MESSAGE = "shard long, bundle long, increments binary"
+ANSWER = "shard long, bundle long, reached_two binary"
 
 
 @dataclass(frozen=True)
 class CountMin:
-    """``DEPTH`` rows of ``width`` counters, numbered through and cut into shards."""
+    """``DEPTH`` rows of ``width`` counters, numbered through and cut into shards.
+
+    No bundle or relay sends more than ``fan_out`` messages.
+    """
 
     width: int
     shard_counters: int
+    fan_out: int
 
     @classmethod
     def sized_for(
         cls, bundles: Bundles, bytes_per_key: float, counters_per_key: float = COUNTERS_PER_KEY
     ) -> CountMin:
-        width = max(1, math.ceil(counters_per_key * bundles.text_bytes / bytes_per_key))
+        keys = bundles.text_bytes / bytes_per_key
+        width = max(1, math.ceil(counters_per_key * keys))
         tasks = int(bundles.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(width, min(MAX_SHARD_COUNTERS, math.ceil(DEPTH * width / tasks)))
+        fan_out = max(MIN_FAN_OUT, int(DEPTH * keys / bundles.count / MIN_MESSAGE_COUNTERS))
+        return cls(width, min(MAX_SHARD_COUNTERS, math.ceil(DEPTH * width / tasks)), fan_out)
 
     def merged(self, bundles: Bundles, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Sketch the 64-bit keys of all bundles; return the answers that ``repeats`` reads."""
 
         def sketch(bundle: pa.Table) -> pa.Table:
-            counters = np.sort(self._counters(keys_of(bundle)))
-            counters = counters[_first_two(counters)]
-            shards, places = np.divmod(counters, self.shard_counters)
-            offsets = cut_at(changes(shards))
-            return pa.table(
-                {
-                    "shard": shards[offsets[:-1]],
-                    "bundle": sender(bundle, len(offsets) - 1),
-                    "increments": pack_numbers(places, offsets),
-                }
-            )
-
-        def merge(sketches: pa.Table) -> pa.Table:
-            increments = sketches["increments"]
-            blocks = [increments[rows] for rows in block_slices(increments)]
-            totals = np.zeros(self.shard_counters, np.uint32)
-            for places, _ in map(unpack_numbers, blocks):
-                np.add.at(totals, places, np.uint32(1))
-            flags = [pack_flags(totals[at] > 1, cuts) for at, cuts in map(unpack_numbers, blocks)]
-            answers = pa.chunked_array(flags, pa.binary())
-            return sketches.drop_columns("increments").append_column("reached_two", answers)
+            return _messages(self._counters(keys_of(bundle)), span, bundle["bundle"][0])
 
-        sketches = bundles.map(sketch, "shard long, bundle long, increments binary")
-        answer = "shard long, bundle long, reached_two binary"
-        return sketches.groupBy("shard").applyInArrow(merge, answer)
+        span = self._widest_span()
+        return self._answers(bundles.map(sketch, MESSAGE), span, -(-DEPTH * self.width // span))
 
     def repeats(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """Which of the ``keys`` that a bundle sketched have an estimate of two or more."""
-        counters = self._counters(keys)
-        order = np.argsort(counters)
-        counters = counters[order]
-        sent = _first_two(counters)
-        offsets = cut_at(changes(counters[sent] // self.shard_counters))
-        reached_two = np.ones(len(counters), bool)
-        reached_two[order[sent]] = unpack_flags(answers.sort_by("shard")["reached_two"], offsets)
+        reached_two = _reached_two(self._counters(keys), self._widest_span(), answers)
         return reached_two.reshape(DEPTH, len(keys)).all(axis=0)
 
     def _counters(self, keys: np.ndarray) -> np.ndarray:
         rows = [rehash(keys, row) % self.width + row * self.width for row in range(DEPTH)]
         return np.concatenate(rows).view(np.int64)
 
+    def _widest_span(self) -> int:
+        span = self.shard_counters
+        while span * self.fan_out < DEPTH * self.width:
+            span *= self.fan_out
+        return span
+
+    def _answers(self, messages: DataFrame, span: int, shards: int) -> DataFrame:
+        """Answer messages to ``shards`` ranges of ``span`` counters each."""
+        narrower = span // self.fan_out
+
+        def merge(received: pa.Table) -> pa.Table:
+            increments = received["increments"]
+            blocks = [increments[rows] for rows in block_slices(increments)]
+            totals = np.zeros(span, np.uint32)
+            for places, _ in map(unpack_numbers, blocks):
+                np.add.at(totals, places, np.uint32(1))
+            flags = [pack_flags(totals[at] > 1, cuts) for at, cuts in map(unpack_numbers, blocks)]
+            return _reply(received, pa.chunked_array(flags, pa.binary()))
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            counters, _ = _counters_in(received, span)
+            return _messages(counters, narrower, received["relay"][0])
+
+        def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+            counters, offsets = _counters_in(received, span)
+            return _reply(received, pack_flags(_reached_two(counters, narrower, answers), offsets))
+
+        if span == self.shard_counters:
+            return messages.groupBy("shard").applyInArrow(merge, ANSWER)
+        # A relay takes one of the ranges from as many senders as there are ranges.
+        relay = F.col("bundle") - F.col("bundle") % shards + F.col("shard")
+        relays = messages.withColumn("relay", relay).groupBy("relay")
+        onward = relays.applyInArrow(pass_on, MESSAGE)
+        answers = self._answers(onward, narrower, shards * self.fan_out)
+        return relays.cogroup(answers.groupBy("bundle")).applyInArrow(pass_back, ANSWER)
+
+
+def _messages(counters: np.ndarray, span: int, sender: pa.Scalar) -> pa.Table:
+    counters = np.sort(counters)
+    shards, places = np.divmod(counters[_first_two(counters)], span)
+    offsets = cut_at(changes(shards))
+    return pa.table(
+        {
+            "shard": shards[offsets[:-1]],
+            "bundle": pa.repeat(sender, len(offsets) - 1),
+            "increments": pack_numbers(places, offsets),
+        }
+    )
+
+
+def _counters_in(messages: pa.Table, span: int) -> tuple[np.ndarray, np.ndarray]:
+    places, offsets = unpack_numbers(messages["increments"])
+    return places + span * messages["shard"][0].as_py(), offsets
+
+
+def _reply(messages: pa.Table, flags: pa.Array | pa.ChunkedArray) -> pa.Table:
+    return messages.select(["shard", "bundle"]).append_column("reached_two", flags)
+
+
+def _reached_two(counters: np.ndarray, span: int, answers: pa.Table) -> np.ndarray:
+    """Reads the ``answers`` to the ``_messages`` about these counters."""
+    order = np.argsort(counters)
+    counters = counters[order]
+    sent = _first_two(counters)
+    offsets = cut_at(changes(counters[sent] // span))
+    reached_two = np.ones(len(counters), bool)
+    reached_two[order[sent]] = unpack_flags(answers.sort_by("shard")["reached_two"], offsets)
+    return reached_two
+
 
 def _first_two(ascending: np.ndarray) -> np.ndarray:
     """Counting further than two tells nothing, and would let a hot key swell its shard."""

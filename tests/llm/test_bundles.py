@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -60,11 +61,12 @@ def test_equal_stretches_have_equal_hashes_at_any_offset():
     assert len(set(zip(stretches, hashes))) == len(set(stretches)) == len(set(hashes))
 
 
-def test_the_sketch_misses_no_repeat_and_clears_nearly_all_else(spark, like_a_cluster):
+@pytest.mark.parametrize("fan_out", [1024, 4], ids=["direct", "two relays"])
+def test_the_sketch_misses_no_repeat_and_clears_nearly_all_else(spark, like_a_cluster, fan_out):
     ids = spark.range(20_000).union(spark.range(500)).union(spark.range(3000).select(F.lit(7)))
     rows = ids.selectExpr("id AS doc_id", "hex(monotonically_increasing_id()) AS text")
     bundles = Bundles.of(rows, bundle_bytes=500_000)
-    sketch = CountMin.sized_for(bundles, bytes_per_key=bundles.text_bytes / 20_000)
+    sketch = CountMin(width=160_000, shard_counters=7000, fan_out=fan_out)
 
     def keys_of(bundle):
         return mix(bundle["doc_id"].to_numpy().view(np.uint64))
