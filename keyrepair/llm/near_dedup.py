@@ -194,7 +194,9 @@ def _verified(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
         firsts = nodes[shingles.classes(likeness.threshold)]
         return pa.table({"a": nodes, "b": firsts}).filter(nodes != firsts)
 
-    filled = tiles.join(texts, "key").withColumn("text", F.make_valid_utf8("text")).drop("key")
+    # The tiles grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
+    joined = tiles.hint("shuffle_hash").join(texts, "key")
+    filled = joined.select("tile", "node", F.make_valid_utf8("text").alias("text"))
     return filled.groupBy("tile").applyInArrow(link, "a long, b long")
 
 
