@@ -74,11 +74,13 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 def _classified(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
     """``key, class`` for every row, and ``class, first, class_size`` for every class."""
     texts = documents.select(row_key().alias("key"), text_or_empty().alias("text"))
+    # However long two texts are, they must meet in a tile, and more tiles wouldn't help that.
+    size = F.least(F.octet_length("text"), F.lit(likeness.tile_bytes // 2))
     rows = materialize(
         texts.select(
             "key",
             F.unhex(F.sha2("text", 256)).alias("digest"),
-            F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES)).alias("bytes"),
+            F.greatest(size, F.lit(MIN_TEXT_BYTES)).alias("bytes"),
             _buckets(likeness, seed=0).alias("buckets"),
         )
     ).rows
