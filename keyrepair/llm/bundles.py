@@ -40,8 +40,8 @@ class Bundles:
         rows, text_bytes = documents.agg(
             F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))
         ).first()
-        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        count = max(tasks, math.ceil((text_bytes + rows * ROW_BYTES) / bundle_bytes))
+        needed = math.ceil((text_bytes + rows * ROW_BYTES) / bundle_bytes)
+        count = max(needed, _shuffle_partitions(documents))
         dealt = documents.select(
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("bundle"),
             F.col("doc_id").cast("long"),
@@ -50,6 +50,10 @@ class Bundles:
         )
         return cls(dealt, count, text_bytes)
 
+    @property
+    def tasks(self) -> int:
+        return _shuffle_partitions(self.rows)
+
     def map(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         def in_order(bundle: pa.Table) -> pa.Table:
             return function(_in_order(bundle))
@@ -88,6 +92,10 @@ class Bundles:
         return self.map_with(answers, with_rest, both).select(row.alias("row")).select("row.*")
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _in_order(bundle: pa.Table) -> pa.Table:
     return bundle.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 

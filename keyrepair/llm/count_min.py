@@ -52,9 +52,9 @@ class CountMin:
     ) -> CountMin:
         keys = bundles.text_bytes / bytes_per_key
         width = max(1, math.ceil(counters_per_key * keys))
-        tasks = int(bundles.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        per_task = math.ceil(DEPTH * width / bundles.tasks)
         fan_out = max(MIN_FAN_OUT, int(DEPTH * keys / bundles.count / MIN_MESSAGE_COUNTERS))
-        return cls(width, min(MAX_SHARD_COUNTERS, math.ceil(DEPTH * width / tasks)), fan_out)
+        return cls(width, min(MAX_SHARD_COUNTERS, per_task), fan_out)
 
     def merged(self, bundles: Bundles, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Sketch the 64-bit keys of all bundles; return the answers that ``repeats`` reads."""

@@ -30,6 +30,8 @@ from keyrepair.llm.texts import NOT_SPACE, flatten, keep_bytes, split_words, unf
 
 # Only sizes the sketch; a corpus of shorter words just passes more windows to the second step.
 TYPICAL_WORD_BYTES = 6
+# A task groups at most the windows of about so many bundles, if every one of them is a suspect.
+BUNDLES_PER_SHARD = 4
 DIGEST_BYTES = 16
 LAST_ID = np.iinfo(np.int64).max
 
@@ -51,7 +53,7 @@ def remove_repeated_windows(
     """
     bundles = Bundles.of(documents, bundle_bytes)
     sketch = CountMin.sized_for(bundles, TYPICAL_WORD_BYTES, counters_per_window)
-    shards = bundles.count
+    shards = max(bundles.tasks, bundles.count // BUNDLES_PER_SHARD)
 
     def suspects(bundle: pa.Table, estimates: pa.Table) -> pa.Table:
         windows = _Windows(bundle, window_words)
