@@ -7,17 +7,20 @@ the columns that they were given, and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrepair.llm.decontamination import drop_contaminated
 from keyrepair.llm.language_id import fit_language_model, keep_identified
 from keyrepair.llm.near_dedup import drop_near_duplicates
-from keyrepair.llm.packing import pack
+from keyrepair.llm.packing import assemble_sequences, pack
 from keyrepair.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, corpus_table
 from keyrepair.llm.suffix_dedup import remove_repeated_bytes
 from keyrepair.llm.tokens import default_tokenizer_file, tokenize_into_pieces
 from keyrepair.scaling.scratch import materialize
+from keyrepair.session import build_session
 
 # Fifty words of prose take about 300 bytes, and hardly ever fewer than this.
 MIN_PASSAGE_BYTES = 250
@@ -83,3 +86,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir)).rows
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.corpus)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
