@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from keyrepair.mapping import KIND_AND_KEY, PAIR, Mapping, per_key
 from keyrepair.operators.write_log import is_insert, with_folded_keys
-from keyrepair.scaling.joins import broadcast_if_small
 from keyrepair.scaling.scratch import materialize
 from keyrepair.scaling.threads import together
 from keyrepair.sources.key_index import KeyIndex
@@ -48,7 +47,7 @@ class ConflictMonitor(StreamJob):
         so_far, new_pairs = together(
             self.spark,
             partial(self._tallies_so_far, arrivals.select(KIND_AND_KEY).distinct()),
-            partial(self._new_pairs, fresh, batch),
+            partial(self._new_pairs, fresh),
         )
         gains = per_key(new_pairs, F.lit(1).alias("partners_after"))
         totals = (
@@ -62,6 +61,8 @@ class ConflictMonitor(StreamJob):
         )
         updated = self.tallies.upsert(batch.stamp(totals), batch.label)
         self.conflicted.upsert(updated.where(F.col("partners_after") > 1), batch.label)
+        # Last, so that a batch that is run again still finds these pairs new until it is counted.
+        self.pairs.add(new_pairs, batch.label)
 
     def conflicts(self) -> DataFrame:
         """The keys that were inserted and have several partners now."""
@@ -85,9 +86,6 @@ class ConflictMonitor(StreamJob):
         counts = (F.col("partners").alias(name) for name in ("partners_before", "partners_after"))
         return self.partners.find(keys).select(*KIND_AND_KEY, *counts)
 
-    def _new_pairs(self, fresh: DataFrame, batch: Batch) -> DataFrame:
-        pair = list(PAIR)
-        offered = fresh.select(pair).dropna().distinct()
-        earlier = self.inserts.before(batch).join(broadcast_if_small(offered), pair, "left_semi")
-        known = self.pairs.find(offered).unionByName(earlier.select(pair).distinct())
-        return offered.join(known, pair, "left_anti")
+    def _new_pairs(self, fresh: DataFrame) -> DataFrame:
+        offered = fresh.select(*PAIR).dropna().distinct()
+        return offered.join(self.pairs.find(offered), list(PAIR), "left_anti")

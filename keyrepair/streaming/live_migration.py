@@ -11,7 +11,7 @@ snapshot only through an index of its ids and keys. Every step can be run again
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.errors import BackupExists
@@ -28,6 +28,7 @@ from keyrepair.operators.write_log import (
 )
 from keyrepair.plans.installation import Installation
 from keyrepair.plans.repairs import publish_unique
+from keyrepair.scaling.joins import lookup_join
 from keyrepair.scaling.scratch import materialize
 from keyrepair.sources.key_index import KeyIndex
 from keyrepair.sources.keyed import KeyedTable
@@ -106,11 +107,9 @@ class LiveMigration(StreamJob):
 
     def _rewind(self, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The writes from the earliest new one on, and the accepted writes before those."""
-        fresh = delivered.join(self.verdicts.table.read(), "write_id", "left_anti")
-        fresh = materialize(fresh).rows
-        since = F.lit(fresh.agg(F.unix_micros(F.min("written_at"))).first()[0])
-        reopened = F.col("written_at") >= F.timestamp_micros(since)
-        known = self.verdicts.read()
+        recent = self.verdicts.table.read().where(_not_before(delivered))
+        fresh = materialize(delivered.join(recent, "write_id", "left_anti")).rows
+        known, reopened = self.verdicts.read(), _not_before(fresh)
         pending = materialize(fresh.unionByName(known.where(reopened).select(fresh.columns))).rows
         return pending, known.where(~reopened & F.col("accepted"))
 
@@ -118,9 +117,9 @@ class LiveMigration(StreamJob):
         """The rows that share an id or key with a pending write, after the settled writes."""
         wanted = self._entries(pending).select(KIND_AND_KEY).distinct()
         indexed = self.index.find(wanted).select(ROW).distinct()
-        rewritten = self._entries(settled).join(wanted, KIND_AND_KEY, "left_semi")
+        rewritten = lookup_join(self._entries(settled), wanted, KIND_AND_KEY, "left_semi")
         ids = indexed.select("id").union(rewritten.select("id")).distinct()
-        latest = deciding_writes(settled.join(ids, "id", "left_semi"))
+        latest = deciding_writes(settled).join(ids, "id", "left_semi")
         return indexed.join(latest, "id", "left_anti").union(latest.where(~is_delete()).select(ROW))
 
     def _entries(self, rows: DataFrame) -> DataFrame:
@@ -128,3 +127,9 @@ class LiveMigration(StreamJob):
         by_key = per_key(with_folded_keys(rows, self.spec.fold), *ROW).drop("partner")
         own_id = F.col("id").cast(by_key.schema["key_value"].dataType)
         return by_key.union(rows.select(F.lit("id"), own_id, *ROW))
+
+
+def _not_before(writes: DataFrame) -> Column:
+    """Whether a write is as late as the earliest of ``writes``; null if there are none."""
+    (earliest,) = writes.agg(F.unix_micros(F.min("written_at"))).first()
+    return F.col("written_at") >= F.timestamp_micros(F.lit(earliest))

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyrepair.errors import BackupExists
+from keyrepair.mapping import Mapping
 from keyrepair.queries import streams_sql
 from keyrepair.queries.inputs import LOOKUP_LOG, MAIN, WRITE_LOG, SiteData
 from keyrepair.sources.readers import FolderSource
@@ -34,6 +35,7 @@ from tests.support import (
     at,
     in_order,
     mapping_of,
+    recorded_writes,
     rows_of,
     stopped_at_write,
     stored,
@@ -191,3 +193,23 @@ def test_a_live_migration_does_not_depend_on_how_the_log_is_cut(
     job.catch_up(deliver(WRITE_LOG, *shuffled(odd_site, WRITE_LOG, files)))
     tables = (stored(odd_site, name) for name in (MAIN.mapping_table, WRITE_LOG))
     assert rows_of(job.current().table) == brute_force.migrated_while_live(*tables)
+
+
+@pytest.mark.parametrize("job_name", ["guard", "monitor", "migration"])
+def test_later_batches_do_not_read_the_mapping(spark, tmp_path, warehouse, deliver, job_name):
+    live = warehouse.create(MAIN.mapping_table, mapping_of((1, "a", "u")).table)
+    workspace = Warehouse(spark, tmp_path / "job")
+    job = {
+        "guard": InsertGuard(workspace, live),
+        "monitor": ConflictMonitor(workspace, Mapping(live.read())),
+        "migration": LiveMigration(workspace, warehouse, MAIN),
+    }[job_name]
+    if job_name == "migration":
+        job.prepare()
+    first = write(1, "insert", 2, "b", "v")
+    job.catch_up(deliver(WRITE_LOG, [first]))
+    with recorded_writes() as writes:
+        job.catch_up(deliver(WRITE_LOG, [first], [write(2, "insert", 3, "A", "w")]))
+    files = " ".join(file for rows, _ in writes for file in rows.inputFiles())
+    assert "index/buckets" in files
+    assert f"/{MAIN.mapping_table}/" not in files and "/repaired/" not in files
