@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from keyrepair.llm.arrays import changes, cut_at, owners
 from keyrepair.llm.columns import draw
 from keyrepair.llm.ordinal import SparseRows, exceedance, fit_ordinal
-from keyrepair.llm.texts import BLOCK_BYTES, Words, folded_words, in_blocks, map_texts
+from keyrepair.llm.texts import Words, folded_words, in_blocks, map_texts
 from keyrepair.scaling.scratch import materialize
 
 MAX_GRADES = 16
 STEM_BYTES = (4, 5, 6, 7)
-# A word or stem is a cue if toxic texts have it more often by so many standard errors.
+# A word or stem is a cue if toxic texts have it so many times as often as harmless ones, which
+# rules out common words, and more often by so many standard errors, which rules out chance.
+MIN_CUE_LIFT = 3.0
 MIN_CUE_EVIDENCE = 3.0
 SEVERITY = "struct<severity double, p_toxic double, grade int>"
 
@@ -142,7 +144,7 @@ def _cues(sample: DataFrame, max_cues: int) -> pa.Array:
     """The words and stems that go most clearly with a grade above 0."""
 
     def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, block_bytes=4 * BLOCK_BYTES):
+        for block in in_blocks(batches):
             words = folded_words(block["text"])
             terms = pa.chunked_array(_forms(words.vocabulary)).drop_null().unique()
             found = _term_counts(words, terms)
@@ -154,12 +156,14 @@ def _cues(sample: DataFrame, max_cues: int) -> pa.Array:
     mean, spread = sample.agg(F.avg(is_toxic), F.stddev_pop(is_toxic)).first()
     if not spread:
         return pa.array([], pa.binary())
-    evidence = (F.sum("toxic") - mean * F.sum("texts")) / (spread * F.sqrt(F.sum("texts")))
+    texts, toxic = F.sum("texts"), F.sum("toxic")
+    evidence = (toxic - mean * texts) / (spread * F.sqrt(texts))
+    is_typical = toxic / mean >= MIN_CUE_LIFT * (texts - toxic) / (1 - mean)
     cues = (
         sample.mapInArrow(partial_counts, "term binary, texts long, toxic long")
         .groupBy("term")
-        .agg(evidence.alias("evidence"))
-        .where(F.col("evidence") >= MIN_CUE_EVIDENCE)
+        .agg(evidence.alias("evidence"), is_typical.alias("is_typical"))
+        .where(F.col("is_typical") & (F.col("evidence") >= MIN_CUE_EVIDENCE))
         .orderBy(F.desc("evidence"), "term")
         .limit(max_cues)
     )
