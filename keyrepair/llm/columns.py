@@ -15,10 +15,6 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def lower_case_words(text: Column, word_pattern: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(word_pattern), 0)
-
-
 def draw(*columns: str) -> Column:
     """A number in [0, 1) that looks random, but is the same when a task is run again."""
     return F.pmod(F.xxhash64(F.lit("draw"), *columns), F.lit(2**52)) / 2**52

@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyrepair.llm.columns import lower_case_words, row_key, text_or_empty
+from keyrepair.llm.columns import row_key, text_or_empty
 from keyrepair.scaling.joins import salted_join
 from keyrepair.scaling.scratch import materialize
 
@@ -143,7 +143,7 @@ def _shuffled_hits(texts: DataFrame, index: DataFrame, overlap: Overlap) -> Data
 
 
 def _words() -> Column:
-    return lower_case_words(text_or_empty(), WORD)
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), 0)
 
 
 def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:

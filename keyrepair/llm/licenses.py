@@ -8,12 +8,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyrepair.llm.columns import lower_case_words, row_key, text_or_empty
+from keyrepair.llm.columns import row_key, text_or_empty
 from keyrepair.llm.containment import containment_join
 from keyrepair.llm.license_catalog import PHRASES, TEMPLATES
 
-# In lower-case text: ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What separates words in lower-case text: all of ASCII but its letters and digits.
+WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A block ends at a blank line or at a line that ends a sentence, so a wrapped notice stays whole.
 BLOCK_END = r"\n(?:(?<=[.!?]\r?\n)|\s*\n)"
 
@@ -43,9 +43,7 @@ def scan_licenses(
     ``score`` is the best containment, a phrase counting as 1. A text without a license, such as a
     null or empty one, has empty arrays and a score of 0.
     """
-    words = documents.select(
-        row_key().alias("key"), lower_case_words(text_or_empty(), WORD).alias("words")
-    )
+    words = documents.select(row_key().alias("key"), _text_words())
     named = words.select(
         "key", F.size("words").cast("long").alias("n_words"), _mentions(phrases).alias("mentions")
     )
@@ -68,10 +66,7 @@ def scan_licenses(
 def _notices(documents: DataFrame, templates: Mapping[str, str], threshold: float) -> DataFrame:
     texts = F.posexplode(F.split(text_or_empty(), BLOCK_END)).alias("block", "text")
     blocks = documents.select(row_key().alias("key"), "text").select("key", texts)
-    worded = blocks.select(
-        F.struct("key", "block").alias("block"),
-        lower_case_words(F.col("text"), WORD).alias("words"),
-    )
+    worded = blocks.select(F.struct("key", "block").alias("block"), _text_words())
     matches = containment_join(worded, [frozenset(_words(text)) for text in templates], threshold)
     label = F.lit(list(templates.values())).cast("array<string>")[F.col("template")]
     return matches.select("block.*", label.alias("label"), "containment")
@@ -93,8 +88,14 @@ def _mentions(phrases: Mapping[str, str]) -> Column:
 
     openers = [words[0] for words, _ in wanted]
     places = F.transform("words", lambda word, at: F.when(word.isin(openers), at).otherwise(-1))
-    return F.flatten(F.transform(F.array_remove(places, -1), phrases_at))
+    has_opener = F.exists("words", lambda word: word.isin(openers))
+    starts = F.when(has_opener, F.array_remove(places, -1)).otherwise(F.array())
+    return F.flatten(F.transform(starts, phrases_at))
+
+
+def _text_words() -> Column:
+    return F.array_remove(F.split(F.lower(text_or_empty()), WORD_GAP), "").alias("words")
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(WORD, text.lower())
+    return [word for word in re.split(WORD_GAP, text.lower()) if word]
