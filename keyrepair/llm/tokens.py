@@ -5,23 +5,29 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keyrepair.llm.arrays import cut_at, offsets_of, ranges
-from keyrepair.llm.texts import flatten, in_blocks, unflatten
+from keyrepair.llm.texts import BLOCK_BYTES, flatten, in_blocks, unflatten
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Bounds a worker's cache at about 150 MB.
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_WORD_BYTES = 32
-WORDS_PER_CALL = 4096
+# The pattern by which byte-level pre-tokenization splits a text.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Stands between words that are encoded in one call. It holds a word boundary, so no word holds it.
+SEPARATOR, SEPARATOR_ID = "<\0a >", 2**31
+# The fast encoder can take quadratic time or overflow its stack on longer words.
+MAX_FAST_WORD_BYTES = 256
 
 
 def default_tokenizer_file() -> Path:
@@ -38,13 +44,14 @@ def tokenize_into_pieces(
     one of the ``tokenizers`` library, and is read only where the job is submitted.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _encodes_words_apart(json.loads(definition))
-    # A worker keeps a broadcast value from task to task, and so the words that it adds to this.
-    shared = documents.sparkSession.sparkContext.broadcast((definition, {}))
+    parsed = json.loads(definition)
+    added = {token["content"]: token["id"] for token in parsed.get("added_tokens", [])}
+    context = documents.sparkSession.sparkContext
+    shared = context.broadcast((definition, _byte_level_ranks(parsed), added))
 
     def to_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(*shared.value, by_word)
-        for block in in_blocks(batches):
+        encoder = _Encoder(*shared.value)
+        for block in in_blocks(batches, block_bytes=4 * BLOCK_BYTES):
             ids, offsets = encoder.encode(block["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // max_tokens)
@@ -67,60 +74,79 @@ def tokenize_into_pieces(
 
 
 class _Encoder:
-    """Gives the tokenizer each distinct word once, where that yields the ids of the whole text."""
+    """Gives the ids that the tokenizer gives a whole text.
 
-    def __init__(self, definition: str, cache: dict[bytes, bytes], by_word: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = cache
-        self._by_word = by_word
+    Given the ``ranks`` of a plain byte-level BPE, it gets them several times as fast: each
+    distinct word of a block is encoded once, and by ``tiktoken`` with the same vocabulary.
+    """
+
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None, added: dict[str, int]):
+        # The tokenizer takes much memory, and many tasks never need it.
+        self._tokenizer = cache(lambda: _load(definition))
+        special = added | {SEPARATOR: SEPARATOR_ID}
+        self._fast = ranks and tiktoken.Encoding(
+            "corpus", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets."""
         data, offsets = flatten(texts)
-        begins = _word_boundaries(data) if self._by_word else np.zeros(len(data), bool)
+        begins = _word_boundaries(data) if self._fast else np.zeros(len(data), bool)
         begins[offsets[offsets < len(data)]] = True
         cuts = cut_at(begins)
         words = unflatten(data, cuts).dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, places = flatten(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, places = flatten(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), places[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._cache.get, words))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            numbers = missing[first : first + WORDS_PER_CALL]
-            new = [words[number] for number in numbers]
-            for number, word, ids in zip(numbers, new, self._tokenize(new)):
-                found[number] = ids
-                if len(self._cache) < MAX_CACHED_WORDS and len(word) <= MAX_CACHED_WORD_BYTES:
-                    self._cache[word] = ids
-        return found
-
-    def _tokenize(self, words: list[bytes]) -> np.ndarray:
-        strings = [word.decode() for word in words]
-        tokens = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1))
-        ids = unflatten(np.array(tokens.ids, ID_TYPE), ID_TYPE.itemsize * offsets)
-        return ids.to_numpy(zero_copy_only=False)
-
-
-def _encodes_words_apart(definition: dict) -> bool:
-    """Whether no token can span one of the ``_word_boundaries``."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(
-            set(token["content"]) & set(" \n.,")
-            or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
-            for token in definition.get("added_tokens", [])
-        )
-    )
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if not self._fast:
+            return self._one_by_one(words)
+        is_long = pc.greater(pc.binary_length(words), MAX_FAST_WORD_BYTES)
+        short = pc.if_else(is_long, b"", words)
+        joined, _ = flatten(pc.binary_join_element_wise(short, b"", SEPARATOR.encode()))
+        ids = self._fast.encode_to_numpy(joined.tobytes().decode(), allowed_special="all")
+        ends = np.flatnonzero(ids == SEPARATOR_ID)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        encoded = unflatten(np.delete(ids, ends).astype(ID_TYPE), ID_TYPE.itemsize * offsets)
+        return pc.replace_with_mask(encoded, is_long, self._one_by_one(words.filter(is_long)))
+
+    def _one_by_one(self, texts: pa.Array) -> pa.Array:
+        strings = texts.cast(pa.string()).to_pylist()
+        encoded = (self._tokenizer().encode(text, add_special_tokens=False) for text in strings)
+        return pa.array([np.array(each.ids, ID_TYPE).tobytes() for each in encoded], pa.binary())
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if words can be encoded apart and ids follow the merges."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    added = definition.get("added_tokens", [])
+    options = [
+        definition.get("normalizer"),
+        splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(token[option] for token in added for option in ("lstrip", "rstrip", "single_word")),
+        *(set(token["content"]) & set(" \n.,") for token in added),
+    ]
+    if splitter.get("type") != "ByteLevel" or "merges" not in model or any(options):
+        return None
+
+    # Visible bytes stand for themselves, and the others for the code points from 256 on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = dict(zip(visible, visible))
+    byte_of |= enumerate((byte for byte in range(256) if byte not in visible), start=256)
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = {token: model["vocab"].get(token) for token in [*map(chr, byte_of), *merged]}
+    if None in ids.values() or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): number for token, number in ids.items()}
 
 
 def _word_boundaries(data: np.ndarray) -> np.ndarray:
