@@ -85,3 +85,9 @@ def test_odd_rows_have_equal_fingerprints_just_if_their_texts_are_equal():
 
 def test_no_documents():
     assert rows_of(with_fingerprint(documents_of([]))) == rows_of(phrases(documents_of([]))) == []
+
+
+def test_a_batch_of_nothing_but_blank_texts():
+    blank = documents_of([(1, None), (2, "")])
+    assert len(set(rows_of(with_fingerprint(blank), "fingerprint"))) == 1
+    assert rows_of(phrases(blank)) == []
