@@ -2,54 +2,60 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
-from keyrepair.llm.arrays import offsets_of, owners, ranges
+from keyrepair.llm.arrays import offsets_of, ranges
 
 
-@dataclass(frozen=True)
 class Posterior:
-    """``labels[i, l]`` is the probability that item ``i`` has label ``l``.
+    """Forward-backward over sequences of ``ids``, in the precision of the ``scores``.
 
-    ``transitions[k, l]`` is the expected number of steps from label ``k`` to label ``l``.
+    ``scores[id, label]`` and ``transitions[label, next label]`` are logarithms. Items are laid out
+    by position, longest sequence first. One step then advances all sequences that have not ended,
+    and these are always the first rows of the step before.
     """
 
-    labels: np.ndarray
-    transitions: np.ndarray
-
-
-def forward_backward(scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> Posterior:
-    """The posterior, given the log scores of each item's labels and of each transition.
-
-    Items are laid out by position, longest sequence first. One step then advances all sequences
-    that have not ended, and these are always the first rows of the step before.
-    """
-    lengths = np.diff(offsets)
-    rank = np.argsort(np.argsort(-lengths, kind="stable"))
-    position = ranges(np.zeros_like(lengths), lengths)
-    cuts = offsets_of(np.bincount(position))
-    place = cuts[position] + rank[owners(offsets)]
-    steps = [
-        (slice(before, before + stop - start), slice(start, stop))
-        for (before, start), (_, stop) in pairwise(pairwise(cuts.tolist()))
-    ]
-
-    moves, total = np.exp(transitions - transitions.max()), np.ones((len(transitions), 1))
-    emitted = np.empty(scores.shape)
-    emitted[place] = np.exp(scores - scores.max(axis=1, keepdims=True))
-    forward, backward = emitted / (emitted @ total), np.ones(scores.shape)
-    for before, here in steps:
-        reached = (forward[before] @ moves) * emitted[here]
-        forward[here] = reached / (reached @ total)
-    for before, here in reversed(steps):
-        ahead = (backward[here] * emitted[here]) @ moves.T
-        backward[before] = ahead / (ahead @ total)
-
-    later = np.flatnonzero(position)
-    leaving, entering = forward[place[later - 1]], (backward * emitted)[place[later]]
-    entering /= ((leaving @ moves) * entering) @ total
-    forward *= backward
-    return Posterior((forward / (forward @ total))[place], moves * (leaving.T @ entering))
+    def __init__(
+        self, scores: np.ndarray, transitions: np.ndarray, ids: np.ndarray, offsets: np.ndarray
+    ):
+        lengths = np.diff(offsets)
+        rank = np.argsort(np.argsort(-lengths, kind="stable"))
+        self._position = ranges(np.zeros_like(lengths), lengths)
+        cuts = offsets_of(np.bincount(self._position))
+        self._place = cuts[self._position] + np.repeat(rank, lengths)
+        laid_out = np.empty_like(ids)
+        laid_out[self._place] = ids
+        steps = [
+            (slice(before, before + stop - start), slice(start, stop))
+            for (before, start), (_, stop) in pairwise(pairwise(cuts.tolist()))
+        ]
+
+        moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
+        emitted = np.exp(scores - scores.max(axis=1, keepdims=True)).take(laid_out, axis=0)
+        forward, backward = emitted.copy(), np.ones_like(emitted)
+        # Rows are only known up to a factor, and are scaled to sum to one so as not to underflow.
+        total = np.ones((len(moves), 1), scores.dtype)
+        for before, here in steps:
+            reached = forward[before].dot(moves) * emitted[here]
+            np.divide(reached, reached.dot(total), out=forward[here])
+        for before, here in reversed(steps):
+            ahead = (backward[here] * emitted[here]).dot(moves.T)
+            np.divide(ahead, ahead.dot(total), out=backward[before])
+        self._moves, self._total = moves, total
+        self._emitted, self._forward, self._backward = emitted, forward, backward
+
+    def labels(self) -> np.ndarray:
+        """At ``[item, label]``, the probability that the item has the label."""
+        odds = self._forward * self._backward
+        odds /= odds.dot(self._total)
+        return odds.take(self._place, axis=0)
+
+    def transitions(self) -> np.ndarray:
+        """At ``[label, next label]``, the expected number of such steps in all sequences."""
+        later = np.flatnonzero(self._position)
+        leaving = self._forward.take(self._place[later - 1], axis=0)
+        entering = (self._backward * self._emitted).take(self._place[later], axis=0)
+        entering /= (leaving.dot(self._moves) * entering).dot(self._total)
+        return self._moves * leaving.T.dot(entering)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keyrepair.llm.arrays import changes, cut_at, owners, ranges
 from keyrepair.llm.columns import draw
-from keyrepair.llm.crf import forward_backward
+from keyrepair.llm.crf import Posterior
 from keyrepair.llm.texts import LETTERS, Words, folded_words, map_texts
 from keyrepair.llm.word_features import (
     FEATURE_BITS,
@@ -38,7 +38,7 @@ SEQUENCE_WORDS = 48
 LEARNING_RATE = 0.2
 WEIGHT_PENALTY = 2.0
 # Bounds a task's matrices of words by languages. Larger blocks need fewer steps of the chain.
-BLOCK_BYTES_TIMES_LANGUAGES = 8 << 20
+BLOCK_BYTES_TIMES_LANGUAGES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,8 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         words = folded_words(texts, LETTERS)
         scores = word_scores(features_of(words, self.lexicon), self.weights, len(words.vocabulary))
-        posterior = forward_backward(scores[words.ids], self.transitions, words.offsets).labels
-        text = owners(words.offsets)
+        chain = Posterior(scores.astype(np.float32), self.transitions, words.ids, words.offsets)
+        posterior, text = chain.labels(), owners(words.offsets)
         shares = np.array([np.bincount(text, column, len(texts)) for column in posterior.T])
         shares = shares / np.maximum(np.diff(words.offsets), 1)
 
@@ -81,7 +81,7 @@ def fit_language_model(
 
     The sample has at most ``max_documents``, in equal parts for each language, and of each one
     an excerpt of at most ``max_characters`` from a random place. With nothing to learn from, the
-    model calls every text undetermined.
+    model calls every text undetermined. More than ``MAX_LANGUAGES`` are refused.
     """
     sample = _sample(labelled, max_documents, max_characters)
     languages = tuple(sorted(set(sample["lang"].to_pylist()))) or (UNDETERMINED,)
@@ -119,24 +119,25 @@ def _sample(labelled: DataFrame, max_documents: int, max_characters: int) -> pa.
     usable = labelled.select("lang", F.make_valid_utf8("text").alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
+    usable = usable.withColumn("draw", draw("text"))
+    per_language = usable.groupBy("lang").agg(F.count("*"), F.min("draw"))
+    languages = per_language.limit(MAX_LANGUAGES + 1).collect()
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    if not counts:
+    if not languages:
         return usable.limit(0).toArrow()
 
-    # About a document's rank in its language. The first of each is taken whatever its rank, lest
-    # a language that consists of copies be missed.
-    sizes = F.create_map(*(F.lit(value) for entry in counts.items() for value in entry))
+    names, counts, first_draws = map(list, zip(*languages))
+    rank = F.col("draw") * F.map_from_arrays(F.lit(names), F.lit(counts))[F.col("lang")]
+    # A language's first document is taken whatever its rank, in case all others are copies of it.
+    is_first = F.col("draw").isin(first_draws)
     slack = F.greatest(F.length("text") - max_characters, F.lit(0))
     start = (1 + F.pmod(F.xxhash64("text"), slack + 1)).cast("int")
-    excerpt = F.substring("text", start, max_characters)
-    ranked = usable.select(
-        (draw("text") * sizes[F.col("lang")]).alias("rank"), "lang", excerpt.alias("text")
+    chosen = (
+        usable.where(is_first | (rank < max_documents / len(languages)))
+        .withColumns({"rank": rank, "text": F.substring("text", start, max_characters)})
+        .distinct()
     )
-    firsts = [rank for _, rank in ranked.groupBy("lang").agg(F.min("rank")).collect()]
-    is_first = F.col("rank").isin(firsts)
-    chosen = ranked.where(is_first | (F.col("rank") < max_documents / len(counts))).distinct()
     return chosen.orderBy(~is_first, "rank", "lang").limit(max_documents).toArrow()
 
 
@@ -158,15 +159,14 @@ def _train(
     transitions = np.log((observed + 1) / (observed + 1).sum(axis=1, keepdims=True))
     squares = [np.ones_like(weights), np.ones_like(transitions)]
     for _ in range(epochs):
-        scores = word_scores(features, weights, vocabulary)
-        expected = forward_backward(scores[ids], transitions, offsets)
+        expected = Posterior(word_scores(features, weights, vocabulary), transitions, ids, offsets)
         surplus = [
-            np.bincount(ids, (labels == label) - expected.labels[:, label], vocabulary)
-            for label in range(count)
+            np.bincount(ids, (labels == label) - probabilities, vocabulary)
+            for label, probabilities in enumerate(expected.labels().T)
         ]
         gradients = [
             feature_totals(features, np.array(surplus)) - WEIGHT_PENALTY * weights,
-            observed - expected.transitions,
+            observed - expected.transitions(),
         ]
         for values, gradient, square in zip((weights, transitions), gradients, squares):
             square += gradient**2

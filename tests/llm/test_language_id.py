@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from keyrepair.llm import queries
-from keyrepair.llm.crf import forward_backward
+from keyrepair.llm.crf import Posterior
 from keyrepair.llm.language_id import fit_language_model, identify_languages, keep_identified
 from tests.llm.corpus import documents_of, numbered, odd_rows, with_clashing_columns
 from tests.support import rows_of, stored
@@ -44,9 +44,9 @@ def test_forward_backward_equals_enumerating_all_labellings():
         for path, probability in zip(paths, odds / odds.sum()):
             labels[items, path] += probability
             np.add.at(steps, (path[:-1], path[1:]), probability)
-    posterior = forward_backward(scores, transitions, offsets)
-    assert posterior.labels == pytest.approx(labels)
-    assert posterior.transitions == pytest.approx(steps)
+    posterior = Posterior(scores, transitions, np.arange(11), offsets)
+    assert posterior.labels() == pytest.approx(labels)
+    assert posterior.transitions() == pytest.approx(steps)
 
 
 def test_each_word_of_code_switched_text_gets_its_language(model):
