@@ -8,16 +8,19 @@ windows apart at the price of more segments.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from keyrepair.llm.arrays import PrefixHashes, changes, cut_at, ranges, window_starts
-from keyrepair.llm.texts import Texts, flatten
+from keyrepair.llm.arrays import PrefixHashes, changes, cut_at, offsets_of, ranges, window_starts
+from keyrepair.llm.texts import Texts, block_slices, flatten
 
 # Text with a short period has one anchor throughout; this keeps its segments small.
 MAX_SEGMENT_WINDOWS = 4096
+# The hashes of so much text stay in the processor's cache.
+HASHED_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -66,23 +69,34 @@ class Anchoring:
         return self._reach(len(self.crowded)) > 1
 
     def narrowed_at(self, keys: np.ndarray) -> Anchoring:
-        return replace(self, crowded=(*self.crowded, keys.view(np.uint64)))
+        return replace(self, crowded=(*self.crowded, np.sort(keys.view(np.uint64))))
 
     def segments(self, texts: Texts) -> Segments:
+        """The segments of one or more texts."""
         data, offsets = flatten(texts)
+        parts = []
+        for rows in block_slices(texts, HASHED_BYTES):
+            own = offsets[rows.start : rows.stop + 1]
+            for keys, starts, sizes, recurs in self._levels(data[own[0] : own[-1]], own - own[0]):
+                parts.append((keys, starts + own[0], sizes, recurs))
+        return Segments(data, self.window, *map(np.concatenate, zip(*parts)))
+
+    def _levels(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For each reach, the ``_runs`` that aren't crowded."""
         hashes = PrefixHashes(data)
         places, _ = window_starts(offsets, self.window)
-        parts = []
+        candidates, at = hashes.sliding(self.window - self._reach(0) + 1), places
         for level, crowded in enumerate((*self.crowded, np.zeros(0, np.uint64))):
-            reach = self._reach(level)
-            found = _runs(hashes.sliding(self.window - reach + 1), places, reach)
-            keys, starts, sizes, _ = found
-            again = np.isin(keys, crowded)
-            parts.append([column[~again] for column in found])
-            places = ranges(starts[again], sizes[again])
-            if not len(places):
-                break
-        return Segments(data, self.window, *map(np.concatenate, zip(*parts)))
+            found = _runs(candidates, at, places, self._reach(level))
+            again = _among(found[0], crowded)
+            yield [column[~again] for column in found]
+            _, starts, sizes, _ = (column[again] for column in found)
+            if not len(starts):
+                return
+            # From here on, only the substrings of the crowded segments are hashed.
+            reach = self._reach(level + 1)
+            candidates = hashes.of(ranges(starts, sizes + reach - 1), self.window - reach + 1)
+            at, places = ranges(offsets_of(sizes + reach - 1)[:-1], sizes), ranges(starts, sizes)
 
     def _reach(self, level: int) -> int:
         """A power of two, at first of up to two thirds of the window."""
@@ -90,12 +104,17 @@ class Anchoring:
         return 1 << max(0, widest - 2 * level)
 
 
-def _runs(candidates: np.ndarray, places: np.ndarray, reach: int) -> tuple[np.ndarray, ...]:
-    """Key, start, size and recurrence of each run of ``places`` with the same least candidate."""
+def _runs(
+    candidates: np.ndarray, at: np.ndarray, places: np.ndarray, reach: int
+) -> tuple[np.ndarray, ...]:
+    """Key, start, size and recurrence of each run of ``places`` with the same least candidate.
+
+    ``at`` tells where the ``reach`` candidates of each place begin.
+    """
     least = candidates
     for step in (1 << bit for bit in range(reach.bit_length() - 1)):
         least = np.minimum(least[:-step], least[step:])
-    keys = least[places]
+    keys = least[at]
     begins = changes(keys)
     begins[1:] |= np.diff(places) > 1
 
@@ -106,5 +125,9 @@ def _runs(candidates: np.ndarray, places: np.ndarray, reach: int) -> tuple[np.nd
     keys = keys[firsts]
 
     low = np.sort(candidates[candidates <= keys.max(initial=0)])
-    recurs = np.isin(keys, low[~changes(low)])
+    recurs = _among(keys, low[~changes(low)])
     return keys, places[firsts], np.diff(firsts, append=len(places)), recurs
+
+
+def _among(keys: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ascending, keys) < np.searchsorted(ascending, keys, "right")

@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.llm.anchors import Anchoring
-from keyrepair.llm.arrays import changes, covered, cut_at, mix, window_starts
+from keyrepair.llm.arrays import changes, covered, cut_at, mix, offsets_of, window_starts
 from keyrepair.llm.bundles import BUNDLE_BYTES, Bundles, sender
 from keyrepair.llm.columns import draw
 from keyrepair.llm.count_min import CountMin
 from keyrepair.llm.suffix_sort import sort_suffixes
 from keyrepair.llm.texts import Texts, flatten, in_blocks, keep_bytes
+from keyrepair.scaling.scratch import materialize
 
 # Crowded anchors are looked for in a sample in which one that just qualifies has so many segments.
 SAMPLED_CROWD = 32
@@ -88,7 +89,8 @@ def remove_repeated_bytes(
 def plan_anchors(documents: DataFrame, min_bytes: int, crowd: int) -> Anchoring:
     """Narrow the anchors until a sample shows none with ``crowd`` different segments."""
     sampled = min(crowd, SAMPLED_CROWD)
-    sample = documents.where(draw("doc_id", "text") < sampled / crowd).select("text")
+    drawn = documents.where(draw("doc_id", "text") < sampled / crowd)
+    sample = materialize(drawn.select("text")).rows
     anchoring = Anchoring(min_bytes)
     while anchoring.can_narrow and len(keys := _crowded_keys(sample, anchoring, sampled)):
         anchoring = anchoring.narrowed_at(keys)
@@ -122,7 +124,11 @@ def _collapse(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
 
 
 def _without_bytes(copies: pa.Table) -> pa.Table:
-    """Copies need no sorting, so they travel empty and to any task."""
+    """Copies need no sorting, so they travel empty and to any task, neighbours as one row."""
+    copies = copies.sort_by("start")
+    before = offsets_of(copies["windows"].to_numpy())
+    runs = cut_at(changes(copies["start"].to_numpy() - before[:-1]))
+    copies = _with_column(copies.take(runs[:-1]), "windows", pa.array(np.diff(before[runs])))
     places = copies["bundle"].to_numpy() << 32 | copies["start"].to_numpy()
     scattered = _with_column(copies, "key", pa.array(mix(places.view(np.uint64)).view(np.int64)))
     return _with_column(scattered, "bytes", pa.nulls(len(copies), pa.binary()))
