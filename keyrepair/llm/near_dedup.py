@@ -67,8 +67,9 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     """Exactly one row of each class, with all its columns: one with the smallest id."""
     _, classes = _classified(documents, likeness)
     keyed = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(classes.select(F.col("first").alias("key")), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    firsts = classes.select(F.col("first").alias("key")).hint("shuffle_hash")
+    # With the keys on the left, the rows stay partitioned by key for dropping the repeated ones.
+    return firsts.join(keyed, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def _classified(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:

@@ -24,7 +24,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 thoroughly = settings(max_examples=100, deadline=None, database=None)
 short_texts = st.lists(st.sampled_from("abcd"), min_size=1, max_size=25).map(" ".join)
@@ -113,6 +113,7 @@ def test_one_whole_row_of_each_class_stays():
     documents = with_clashing_columns(documents_of(rows))
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
+    assert "Exchange" not in plan_of(kept).partition("ShuffledHashJoin")[0]
     ids = [None, -(2**63), 1, 3, 4, 5, 6, 7, 8, 8]
     assert rows_of(kept, "doc_id", "key") == [(doc_id, "own key") for doc_id in ids]
 
