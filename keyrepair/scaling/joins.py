@@ -21,6 +21,8 @@ MIN_SALTS = 8
 MAX_SALTS = 1_000_000
 # Bounds the broadcast list of hot keys. A key outside it has under 1/10,000 of the sample.
 MAX_HOT_KEYS = 10_000
+# Bounds the broadcast Bloom filter, which has a row for each 64-bit word that is in use.
+FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(facts: DataFrame) -> bool:
@@ -78,6 +80,21 @@ def salted_join(
     return with_salt(rows, hot, keys, spread_by).join(copied, [*keys, SALT], how).drop(SALT)
 
 
+def split_by_filter(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be in ``wanted``, and those whose key surely isn't.
+
+    This keeps wide rows out of the shuffle of a join that few of them take part in. The filter
+    errs for about one row in twenty at eight million keys, and for more beyond, but loses none.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {key}))" for seed in range(3)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    all_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    maybe, surely_not = (probed.where(test).drop(*words.columns) for test in (all_set, ~all_set))
+    return maybe, surely_not
+
+
 def is_sampled(spread_by: str) -> Column:
     return F.xxhash64(spread_by) < -(2**63) + 2**64 // SAMPLE_ONE_IN
 

@@ -61,14 +61,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> Materialized:
+def materialize(rows: DataFrame, options: dict[str, object] | None = None) -> Materialized:
     """Compute ``rows`` once and cut their lineage, by writing them to shared storage.
 
     Unlike a checkpoint, the written table tells the optimizer its true size and can be read by
     column. It is removed when the application, or the enclosing ``scratch_scope``, ends.
+    ``options`` go to the Parquet writer.
     """
     path = str(_new_scratch(rows.sparkSession))
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return Materialized(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
