@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,8 @@ from keyrepair.llm.columns import text_or_empty
 from keyrepair.llm.texts import ROW_BYTES, Texts, flatten, unflatten
 
 BUNDLE_BYTES = 2 << 20
+# A corpus gets at least one task for so much text, whatever the session's number of partitions.
+TASK_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -52,13 +54,21 @@ class Bundles:
 
     @property
     def tasks(self) -> int:
-        return _shuffle_partitions(self.rows)
+        return max(_shuffle_partitions(self.rows), math.ceil(self.text_bytes / TASK_BYTES))
+
+    def dealt(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Partition by ``keys`` over enough ``tasks``. Those of a small corpus may be merged."""
+        is_large = self.tasks > _shuffle_partitions(rows)
+        return rows.repartition(self.tasks, *keys) if is_large else rows.repartition(*keys)
+
+    def grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
+        return self.dealt(rows, *keys).groupBy(*keys)
 
     def map(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         def in_order(bundle: pa.Table) -> pa.Table:
             return function(_in_order(bundle))
 
-        return self.rows.groupBy("bundle").applyInArrow(in_order, schema)
+        return self.grouped(self.rows, "bundle").applyInArrow(in_order, schema)
 
     def map_with(
         self,
@@ -71,7 +81,7 @@ class Bundles:
         def in_order(bundle: pa.Table, own_answers: pa.Table) -> pa.Table:
             return function(_in_order(bundle), own_answers)
 
-        together = self.rows.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+        together = self.grouped(self.rows, "bundle").cogroup(self.grouped(answers, "bundle"))
         return together.applyInArrow(in_order, schema)
 
     def to_documents(

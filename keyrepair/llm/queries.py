@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keyrepair.llm.decontamination import contamination
 from keyrepair.llm.language_id import fit_language_model, identify_languages
 from keyrepair.llm.licenses import scan_licenses
+from keyrepair.llm.lm_scoring import score_documents
 from keyrepair.llm.near_dedup import near_duplicate_classes
 from keyrepair.llm.packing import pack
 from keyrepair.llm.substring_dedup import remove_repeated_windows
@@ -109,3 +110,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under trigrams of all but the seventh that is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    documents = corpus_table(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
+    scored = score_documents(documents, training=~F.col("held_out"))
+    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

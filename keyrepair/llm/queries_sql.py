@@ -1,4 +1,4 @@
-"""What two of the corpus reports return, stated in SQL for DuckDB."""
+"""What some of the corpus reports return, stated in SQL for DuckDB."""
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
@@ -41,3 +41,22 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM texts LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+# DuckDB has no CRC-32, so ``held_out_ids`` stands for the list of the ids that are held out.
+ADD_ONE_SCORES = r"""
+WITH tokens AS (
+    SELECT doc_id, list_contains({held_out_ids}, doc_id) AS held_out,
+           unnest(list_append(regexp_extract_all(translate(
+               coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+           ), '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
+       (SELECT sum(seen)::BIGINT FROM counts) AS train_tokens,
+       sum(log10((coalesce(seen, 0) + 1) / (SELECT sum(seen) + count(*) + 1 FROM counts)))
+           AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""
