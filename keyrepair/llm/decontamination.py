@@ -62,18 +62,32 @@ def benchmark_overlaps(
     Texts and items shorter than a window, null ones too, overlap nothing. Repeated rows are listed
     once.
     """
-    windows = _windows(documents, benchmark, overlap, max_broadcast_bytes)
-    return windows.select("key.doc_id", "start", "item_id", "substitutions")
+    closest = F.min(F.struct("substitutions", F.isnull("item_id"), "item_id")).alias("closest")
+    return (
+        _matches(documents, benchmark, overlap, max_broadcast_bytes)
+        .groupBy("key", "start")
+        .agg(closest)
+        .select("key.doc_id", "start", "closest.item_id", "closest.substitutions")
+    )
 
 
 def contamination(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """``doc_id, contaminated, n_windows, item_ids`` for every row, from ``benchmark_overlaps``."""
+    """``doc_id, contaminated, n_windows, item_ids`` for every row.
+
+    The windows are the ``benchmark_overlaps``. ``item_ids`` has every item with an id that any of
+    them overlaps, not only the closest.
+    """
+    matches = _matches(documents, benchmark, overlap, MAX_BROADCAST_BYTES)
+    matches = materialize(matches.select("key", "start", "wording").distinct()).rows
     found = (
-        _windows(documents, benchmark, overlap, MAX_BROADCAST_BYTES)
+        salted_join(matches, _items_by_wording(benchmark, overlap), ["wording"], spread_by="key")
         .groupBy("key")
-        .agg(F.count("*").alias("n_windows"), F.collect_set("item_id").alias("item_ids"))
+        .agg(
+            F.size(F.collect_set("start")).cast("long").alias("n_windows"),
+            F.collect_set("item_id").alias("item_ids"),
+        )
     )
     return (
         documents.select(row_key().alias("key"))
@@ -91,15 +105,16 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows, with all their columns, that have none of the ``benchmark_overlaps``."""
-    found = _windows(documents, benchmark, overlap, MAX_BROADCAST_BYTES).select("key").distinct()
+    found = _matches(documents, benchmark, overlap, MAX_BROADCAST_BYTES).select("key").distinct()
     keyed = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
     # Once written, the keys have a known size, and few enough of them spare the texts a shuffle.
     return keyed.join(materialize(found).rows, "key", "left_anti").select("row.*")
 
 
-def _windows(
+def _matches(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap, max_broadcast_bytes: int
 ) -> DataFrame:
+    """Each window, once for each seed that finds it, with a ``wording`` and one item that has it."""
     index = materialize(_index(benchmark, overlap)).rows
     texts = documents.select(row_key().alias("key"), _words().alias("words"))
     if _size_in_memory(index) <= max_broadcast_bytes:
@@ -107,14 +122,16 @@ def _windows(
         hits = hits.withColumn("ours", _context(overlap))
     else:
         hits = _shuffled_hits(texts, index, overlap)
-    closest = F.min(F.struct("substitutions", F.isnull("item_id"), "item_id")).alias("closest")
-    return (
-        hits.select("key", "item_id", "position", "ours", "item_position", "theirs")
-        .select("key", "item_id", F.inline(_verified(overlap)))
-        .groupBy("key", "start")
-        .agg(closest)
-        .select("key", "start", "closest.item_id", "closest.substitutions")
-    )
+    narrow = hits.select("key", "item_id", "position", "ours", "item_position", "theirs")
+    return narrow.select("key", "item_id", F.inline(_verified(overlap)))
+
+
+def _items_by_wording(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    last = F.size("words") - overlap.words + 1
+    starts = F.explode(F.when(last >= 1, F.sequence(F.lit(1), last)))
+    wording = F.xxhash64(F.slice("words", F.col("start"), overlap.words))
+    items = benchmark.select("item_id", _words().alias("words")).withColumn("start", starts)
+    return items.select(wording.alias("wording"), "item_id").distinct()
 
 
 def _index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
@@ -174,7 +191,7 @@ def _context(overlap: Overlap) -> Column:
 
 
 def _verified(overlap: Overlap) -> Column:
-    """``start, substitutions`` of the windows in which ``ours`` and ``theirs`` overlap."""
+    """``start, substitutions, wording`` of the windows in which ``ours`` overlaps ``theirs``."""
     our_seed, their_seed = F.least("position", F.lit(_lead(overlap))), F.col("item_position")
 
     def window(back: Column) -> Column:
@@ -182,7 +199,9 @@ def _verified(overlap: Overlap) -> Column:
         theirs = F.slice("theirs", their_seed - back + 1, overlap.words)
         differing = F.array_remove(F.zip_with(ours, theirs, lambda x, y: x == y), True)
         return F.struct(
-            (F.col("position") - back).alias("start"), F.size(differing).alias("substitutions")
+            (F.col("position") - back).alias("start"),
+            F.size(differing).alias("substitutions"),
+            F.xxhash64(theirs).alias("wording"),
         )
 
     ahead = F.least(F.size("ours") - our_seed, F.size("theirs") - their_seed)

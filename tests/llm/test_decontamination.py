@@ -71,6 +71,13 @@ def test_each_row_is_judged_on_its_own_text():
     assert rows_of(kept, "doc_id", "text") == [(None, None), (1, "clean"), (3, "")]
 
 
+def test_every_item_that_a_document_overlaps_is_named():
+    shared = prose("shared", 20)
+    items = [(1, shared), (2, shared), (3, with_changes(shared, [10])), (4, prose(4, 20))]
+    found = contamination(documents_of([(7, f"so {shared}")]), benchmark_of(items))
+    assert rows_of(found) == [(7, True, 8, [1, 2, 3])]
+
+
 def test_no_documents_or_no_benchmark():
     assert rows_of(contamination(documents_of([]), benchmark_of(ITEMS))) == []
     found = contamination(documents_of([ITEMS[0]]), benchmark_of([]))
