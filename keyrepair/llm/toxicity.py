@@ -33,10 +33,9 @@ SEVERITY = "struct<severity double, p_toxic double, grade int>"
 
 @dataclass(frozen=True)
 class Training:
-    """The sample has up to ``max_per_grade`` documents of each grade, and ``max_cues`` features."""
+    """The sample has up to ``max_per_grade`` documents of each grade. All its cues are used."""
 
     max_per_grade: int = 15_000
-    max_cues: int = 8192
     penalty: float = 0.3
     epochs: int = 300
 
@@ -105,7 +104,7 @@ class _Examples:
         texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
         once = texts.join(labels, "doc_id").groupBy(labels.columns).agg(F.max("text").alias("text"))
         sample = materialize(once).rows
-        cues = _cues(sample, training.max_cues)
+        cues = _cues(sample)
 
         def entries(block: pa.Array) -> pa.Array:
             found = _features(block, cues)
@@ -140,8 +139,8 @@ def _sample(grades: DataFrame, max_per_grade: int) -> DataFrame:
     return weighted.where(place < 1).orderBy(place, "doc_id").limit(MAX_GRADES * max_per_grade)
 
 
-def _cues(sample: DataFrame, max_cues: int) -> pa.Array:
-    """The words and stems that go most clearly with a grade above 0."""
+def _cues(sample: DataFrame) -> pa.Array:
+    """All words and stems of the sample that clearly go with a grade above 0."""
 
     def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
@@ -164,10 +163,8 @@ def _cues(sample: DataFrame, max_cues: int) -> pa.Array:
         .groupBy("term")
         .agg(evidence.alias("evidence"), is_typical.alias("is_typical"))
         .where(F.col("is_typical") & (F.col("evidence") >= MIN_CUE_EVIDENCE))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_cues)
     )
-    return cues.toArrow()["term"].combine_chunks()
+    return cues.select("term").toArrow()["term"].combine_chunks().sort()
 
 
 def _features(texts: pa.Array, cues: pa.Array) -> SparseRows:

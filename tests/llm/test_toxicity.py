@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from keyrepair.llm import queries
 from keyrepair.llm.ordinal import SparseRows, exceedance, fit_ordinal, gradients
 from keyrepair.llm.toxicity import Training, fit_from_flags, fit_severity_model, with_severity
+from tests.llm.brute_force import plain_words
 from tests.llm.corpus import documents_of, odd_rows, prose, with_clashing_columns
 from tests.support import frame, rows_of, stored
 
@@ -64,6 +66,29 @@ def test_unseen_remarks_get_their_grade(model):
         assert row["grade"] == n % 4 == round(row["severity"])
 
 
+def test_no_cue_is_dropped_however_many_there_are():
+    insults = [f"{n}grub" for n in range(10_000)]
+    texts = [" ".join(insults) if n % 2 else remark(n, 0) for n in range(40)]
+    grades = frame([(n, n % 2) for n in range(40)], GRADES)
+    fitted = fit_severity_model(documents_of(list(enumerate(texts))), grades, Training(epochs=1))
+    assert {f"{insult} ".encode() for insult in insults} <= set(fitted.cues.to_pylist())
+
+
+def test_severities_equal_a_plain_sum_over_the_cues(model):
+    weights = dict(zip(model.cues.to_pylist(), model.weights))
+
+    def severity(text: str | None) -> float:
+        words = [word.encode() for word in plain_words(text)]
+        forms = Counter(word + b" " for word in words)
+        forms.update(word[:size] for word in words for size in range(4, min(7, len(word)) + 1))
+        score = sum(weights.get(form, 0) * (1 + np.log(count)) for form, count in forms.items())
+        return sum(1 / (1 + np.exp(threshold - score)) for threshold in model.thresholds)
+
+    rows = odd_rows() + [(n, f"{remark(-n, n % 4)} {remark(n, n % 3)}") for n in range(40)]
+    for text, found in rows_of(with_severity(documents_of(rows), model), "text", "severity"):
+        assert found == pytest.approx(severity(text))
+
+
 def test_one_insult_at_the_end_of_a_long_text_counts(model):
     long = prose("long", 50_000)
     assert model.predict(pa.array([long, f"{long} rotgrub"])).field("grade").to_pylist() == [0, 3]
