@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,34 +25,40 @@ INDEX = "array<struct<template int, wanted array<int>, needed int, rank int, pla
 
 
 def containment_join(
-    blocks: DataFrame, templates: Sequence[frozenset[str]], threshold: float
+    blocks: DataFrame,
+    templates: Sequence[frozenset[str]],
+    threshold: float,
+    spans: Sequence[int] | None = None,
+    usage: DataFrame | None = None,
 ) -> DataFrame:
     """``block, template, containment`` for every pair at or above ``threshold``.
 
     ``blocks`` has an identifying ``block`` and an array of ``words``. Templates are named by
-    their place in the list, and an empty one matches nothing.
+    their place in the list, and an empty one matches nothing. With ``spans``, one for each
+    template, only words that stand within so many places of a block count together. ``usage`` is
+    a cheaper table of ``words`` by which to tell the rare ones; it doesn't affect the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    by_rarity = _by_rarity(blocks, frozenset().union(*templates))
+    by_rarity = _by_rarity(blocks if usage is None else usage, frozenset().union(*templates))
     entries = _prefix_entries(templates, by_rarity, threshold)
     prefix_words = sorted({by_rarity[entry["rank"]] for entry in entries})
     least_needed = min((entry["needed"] for entry in entries), default=1)
 
     # Searching from the common end finds most words after a few steps.
     common_first = F.lit(by_rarity[::-1]).cast("array<string>")
-    known = F.array_distinct(F.filter("words", lambda word: word.isin(by_rarity)))
+    known = known_words(by_rarity)
     ranks = F.transform(known, lambda word: len(by_rarity) - F.array_position(common_first, word))
     probes = (
         blocks.where(F.exists("words", lambda word: word.isin(prefix_words)))
-        .select("block", F.sort_array(ranks).cast("array<int>").alias("ranks"))
+        .select("block", "words", F.sort_array(ranks).cast("array<int>").alias("ranks"))
         .select("*", F.posexplode_outer("ranks").alias("position", "rank"))
         .where(F.col("position") <= F.size("ranks") - least_needed)
     )
     candidates = (
         probes.join(F.broadcast(_index(blocks.sparkSession, entries)), "rank")
         .where(F.size("ranks") >= F.col("needed"))
-        .groupBy("block", "ranks", "template", "wanted", "needed")
+        .groupBy("block", "words", "ranks", "template", "wanted", "needed")
         .agg(
             F.count("*").alias("shared"),
             F.min(F.size("ranks") - F.col("position") - 1).alias("left_in_block"),
@@ -61,13 +67,36 @@ def containment_join(
         .where("shared + least(left_in_block, left_in_template) >= needed")
     )
     overlap = F.size(F.array_intersect("ranks", "wanted"))
+    if spans is not None:
+        wanted = F.transform("wanted", lambda rank: F.element_at(common_first, -1 - rank))
+        span = F.lit(list(spans)).cast("array<int>")[F.col("template")]
+        overlap = F.when(overlap >= F.col("needed"), _most_within(span, wanted))
     return candidates.where(overlap >= F.col("needed")).select(
         "block", "template", (overlap / F.size("wanted")).alias("containment")
     )
 
 
+def known_words(vocabulary: Iterable[str]) -> Column:
+    """The distinct ``words`` that are in the vocabulary."""
+    return F.array_distinct(F.filter("words", lambda word: word.isin(sorted(vocabulary))))
+
+
+def _most_within(span: Column, wanted: Column) -> Column:
+    """The most ``wanted`` words in any ``span`` of the ``words``. The best starts with one."""
+
+    def best(wanted: Column) -> Column:
+        def starting_at(word: Column, place: Column) -> Column:
+            found = F.array_intersect(wanted, F.slice("words", place + 1, span))
+            return F.when(F.array_contains(wanted, word), F.size(found))
+
+        return F.array_max(F.transform("words", starting_at))
+
+    # As the argument of a function, the wanted words are worked out once and not for each place.
+    return F.transform(F.array(wanted), best)[0]
+
+
 def _by_rarity(blocks: DataFrame, vocabulary: frozenset[str]) -> list[str]:
-    known = F.array_distinct(F.filter("words", lambda word: word.isin(sorted(vocabulary))))
+    known = known_words(vocabulary)
     counts = dict(blocks.select(F.explode(known).alias("word")).groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 

@@ -41,6 +41,9 @@ TEMPLATES = {
     "This is free and unencumbered software released into the public domain": "unlicense",
     "Licensed under CC BY": "cc-by",
     "Licensed under Creative Commons Attribution": "cc-by",
+    "Creative Commons Attribution 4.0 International License": "cc-by",
+    "Creative Commons Attribution 3.0 Unported License": "cc-by",
+    "Creative Commons Attribution License": "cc-by",
     "Licensed under CC BY-SA": "cc-by-sa",
     "Creative Commons Attribution-ShareAlike": "cc-by-sa",
     "Licensed under CC BY-NC": "cc-by-nc",

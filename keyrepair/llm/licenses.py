@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping
 
@@ -9,13 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.llm.columns import row_key, text_or_empty
-from keyrepair.llm.containment import containment_join
+from keyrepair.llm.containment import containment_join, known_words
 from keyrepair.llm.license_catalog import PHRASES, TEMPLATES
+from keyrepair.scaling.scratch import materialize
 
 # What separates words in lower-case text: all of ASCII but its letters and digits.
 WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A block ends at a blank line or at a line that ends a sentence, so a wrapped notice stays whole.
 BLOCK_END = r"\n(?:(?<=[.!?]\r?\n)|\s*\n)"
+# A notice may be so many times as long as its template. Words further apart are a coincidence.
+MAX_STRETCH = 1.25
 
 
 def license_notices(
@@ -24,7 +28,8 @@ def license_notices(
     """``doc_id, block, label, containment`` for each template that a block of text contains.
 
     ``templates`` maps wordings to labels. Blocks count from 0, and one contains a template if it
-    has at least ``threshold`` of its distinct words, in any order. Repeated rows are listed once.
+    has at least ``threshold`` of its distinct words, in any order but within a stretch of about
+    the template's length. Repeated rows are listed once.
     """
     notices = _notices(documents, templates, threshold)
     return notices.select("key.doc_id", "block", "label", "containment")
@@ -44,11 +49,18 @@ def scan_licenses(
     null or empty one, has empty arrays and a score of 0.
     """
     words = documents.select(row_key().alias("key"), _text_words())
-    named = words.select(
-        "key", F.size("words").cast("long").alias("n_words"), _mentions(phrases).alias("mentions")
-    )
+    # The pass that finds the mentions also tells the join which of its words are rare.
+    used = known_words({word for template in templates for word in _words(template)})
+    named = materialize(
+        words.select(
+            "key",
+            F.size("words").cast("long").alias("n_words"),
+            _mentions(phrases).alias("mentions"),
+            used.alias("words"),
+        )
+    ).rows
     quoted = (
-        _notices(documents, templates, threshold)
+        _notices(documents, templates, threshold, usage=named)
         .groupBy("key")
         .agg(F.collect_set("label").alias("quoted"), F.max("containment").alias("containment"))
     )
@@ -63,11 +75,18 @@ def scan_licenses(
     )
 
 
-def _notices(documents: DataFrame, templates: Mapping[str, str], threshold: float) -> DataFrame:
+def _notices(
+    documents: DataFrame,
+    templates: Mapping[str, str],
+    threshold: float,
+    usage: DataFrame | None = None,
+) -> DataFrame:
     texts = F.posexplode(F.split(text_or_empty(), BLOCK_END)).alias("block", "text")
     blocks = documents.select(row_key().alias("key"), "text").select("key", texts)
     worded = blocks.select(F.struct("key", "block").alias("block"), _text_words())
-    matches = containment_join(worded, [frozenset(_words(text)) for text in templates], threshold)
+    wordings = list(map(_words, templates))
+    spans = [math.ceil(MAX_STRETCH * len(words)) for words in wordings]
+    matches = containment_join(worded, list(map(frozenset, wordings)), threshold, spans, usage)
     label = F.lit(list(templates.values())).cast("array<string>")[F.col("template")]
     return matches.select("block.*", label.alias("label"), "containment")
 

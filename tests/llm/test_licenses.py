@@ -54,6 +54,34 @@ def test_the_join_equals_comparing_all_pairs(threshold):
     ]
 
 
+def test_the_join_within_spans_equals_comparing_all_stretches():
+    random = Random(1)
+    blocks = [random.choices("abcdefghijkl", k=n % 30) for n in range(200)]
+    templates = [frozenset(random.sample("abcdefghijkl", size)) for size in range(1, 9)]
+    spans = [len(template) + 1 for template in templates]
+    rows = frame(list(enumerate(blocks)), "block int, words array<string>")
+
+    def best_share(words: list[str], template: frozenset, span: int) -> float:
+        found = (len(template.intersection(words[at : at + span])) for at in range(len(words)))
+        return max(found, default=0) / len(template)
+
+    assert rows_of(containment_join(rows, templates, 0.7, spans)) == [
+        (block, number, pytest.approx(share))
+        for block, words in enumerate(blocks)
+        for number, template in enumerate(templates)
+        if (share := best_share(words, template, spans[number])) >= 0.7
+    ]
+
+
+def test_common_words_far_apart_are_no_notice():
+    texts = [
+        "We reserved a table for all the guests, who argued about voting rights.",
+        "Creative Commons Attribution 4.0 International License",
+    ]
+    found = scan_licenses(documents_of(numbered(texts)))
+    assert rows_of(found, "doc_id", "labels", "score") == [(0, [], 0), (1, ["cc-by"], 1)]
+
+
 def test_a_wrapped_and_slightly_altered_notice_is_found_but_scattered_words_are_not():
     wrapped = (
         "Some code.\n * REDISTRIBUTION and use in source and object forms, with or without\r\n"
