@@ -15,10 +15,18 @@ class Posterior:
     ``scores[id, label]`` and ``transitions[label, next label]`` are logarithms. Items are laid out
     by position, longest sequence first. One step then advances all sequences that have not ended,
     and these are always the first rows of the step before.
+
+    A sequence that is a piece of a longer one is given the messages from ``before`` and ``after``.
     """
 
     def __init__(
-        self, scores: np.ndarray, transitions: np.ndarray, ids: np.ndarray, offsets: np.ndarray
+        self,
+        scores: np.ndarray,
+        transitions: np.ndarray,
+        ids: np.ndarray,
+        offsets: np.ndarray,
+        before: np.ndarray | float = 1.0,
+        after: np.ndarray | float = 1.0,
     ):
         lengths = np.diff(offsets)
         rank = np.argsort(np.argsort(-lengths, kind="stable"))
@@ -34,7 +42,7 @@ class Posterior:
 
         moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
         emitted = np.exp(scores - scores.max(axis=1, keepdims=True)).take(laid_out, axis=0)
-        forward, backward = emitted.copy(), np.ones_like(emitted)
+        forward, backward = emitted * before, np.ones_like(emitted) * after
         # Rows are only known up to a factor, and are scaled to sum to one so as not to underflow.
         total = np.ones((len(moves), 1), scores.dtype)
         for before, here in steps:
@@ -52,6 +60,15 @@ class Posterior:
         odds /= odds.dot(self._total)
         return odds.take(self._place, axis=0)
 
+    def message_to_next(self) -> np.ndarray:
+        """What a single sequence, and all before it, says about the label that follows it."""
+        odds = self._forward[-1].dot(self._moves)
+        return odds / odds.sum()
+
+    def message_to_previous(self) -> np.ndarray:
+        odds = self._moves.dot(self._backward[0] * self._emitted[0])
+        return odds / odds.sum()
+
     def transitions(self) -> np.ndarray:
         """At ``[label, next label]``, the expected number of such steps in all sequences."""
         later = np.flatnonzero(self._position)

@@ -6,7 +6,10 @@ that is made by splicing stretches of labelled documents, where every word's lan
 
 from __future__ import annotations
 
+import logging
+import math
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,19 @@ from pyspark.sql import functions as F
 from keyrepair.llm.arrays import changes, cut_at, owners, ranges
 from keyrepair.llm.columns import draw
 from keyrepair.llm.crf import Posterior
-from keyrepair.llm.texts import LETTERS, Words, folded_words, map_texts
+from keyrepair.llm.texts import (
+    LETTERS,
+    Words,
+    cut_between_words,
+    folded,
+    folded_words,
+    map_texts,
+    split_words,
+)
 from keyrepair.llm.word_features import (
     FEATURE_BITS,
     Lexicon,
+    Spelling,
     feature_totals,
     features_of,
     word_scores,
@@ -28,94 +40,162 @@ from keyrepair.llm.word_features import (
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-PREDICTION = (
-    "struct<lang_pred string, score double, spans array<struct<lang string, start int, stop int>>>"
-)
+PREDICTION = {
+    "lang_pred": "string",
+    "score": "double",
+    "familiarity": "double",
+    "spans": "array<struct<lang string, start int, stop int>>",
+}
 
 # The spliced text changes source about every so many words, and is cut into such sequences.
 SPLICE_WORDS = 16
 SEQUENCE_WORDS = 48
+BATCH_WORDS = 1 << 17
 LEARNING_RATE = 0.2
 WEIGHT_PENALTY = 2.0
 # Bounds a task's matrices of words by languages. Larger blocks need fewer steps of the chain.
 BLOCK_BYTES_TIMES_LANGUAGES = 4 << 20
 
 
+@dataclass(frozen=True)
+class _Reading:
+    """The likeliest of the ``labels`` of each word, and sums with a column for each text.
+
+    These are the expected ``words`` of each language, and the usual and all ``trigrams``.
+    """
+
+    labels: np.ndarray
+    offsets: np.ndarray
+    words: np.ndarray
+    trigrams: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
     lexicon: Lexicon
+    spelling: Spelling
     weights: np.ndarray
     transitions: np.ndarray
 
+    @property
+    def block_bytes(self) -> int:
+        return BLOCK_BYTES_TIMES_LANGUAGES // max(4, len(self.languages))
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        words = folded_words(texts, LETTERS)
-        scores = word_scores(features_of(words, self.lexicon), self.weights, len(words.vocabulary))
-        chain = Posterior(scores.astype(np.float32), self.transitions, words.ids, words.offsets)
-        posterior, text = chain.labels(), owners(words.offsets)
-        shares = np.array([np.bincount(text, column, len(texts)) for column in posterior.T])
-        shares = shares / np.maximum(np.diff(words.offsets), 1)
-
-        names, labels = pa.array(self.languages, pa.string()), posterior.argmax(axis=1)
-        cuts = cut_at(changes(labels) | changes(text))
-        origins = words.offsets[text[cuts[:-1]]]
-        starts, stops = ((at - origins).astype(np.int32) for at in (cuts[:-1], cuts[1:]))
-        spans = pa.StructArray.from_arrays(
-            [names.take(labels[cuts[:-1]]), starts, stops], ["lang", "start", "stop"]
-        )
-        per_text = np.searchsorted(cuts[:-1], words.offsets).astype(np.int32)
+        if len(texts) == 1 and texts.nbytes > self.block_bytes:
+            reading = self._read_in_pieces(texts)
+        else:
+            words = folded_words(texts, LETTERS)
+            reading = self._read(words, self._chain(words))
+        shares = reading.words / np.maximum(np.diff(reading.offsets), 1)
+        usual, trigrams = reading.trigrams
 
+        names = pa.array(self.languages, pa.string())
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         best = pc.if_else(has_letter, names.take(shares.argmax(axis=0)), UNDETERMINED)
         score = pc.if_else(pc.equal(best, UNDETERMINED), 0.0, shares.max(axis=0).clip(0, 1))
-        return pa.StructArray.from_arrays(
-            [best, score, pa.ListArray.from_arrays(per_text, spans)],
-            ["lang_pred", "score", "spans"],
+        fields = [best, score, usual / np.maximum(trigrams, 1), _spans(reading, names)]
+        return pa.StructArray.from_arrays(fields, list(PREDICTION))
+
+    def _chain(self, words: Words, **messages: np.ndarray | float) -> Posterior:
+        scores = word_scores(features_of(words, self.lexicon), self.weights, len(words.vocabulary))
+        single = scores.astype(np.float32)
+        return Posterior(single, self.transitions, words.ids, words.offsets, **messages)
+
+    def _read(self, words: Words, chain: Posterior) -> _Reading:
+        posterior, text, texts = chain.labels(), owners(words.offsets), len(words.offsets) - 1
+        sums = (
+            np.array([np.bincount(text, row, texts) for row in per_word])
+            for per_word in (posterior.T, self.spelling.usual_and_all(words)[:, words.ids])
+        )
+        return _Reading(posterior.argmax(axis=1).astype(np.uint8), words.offsets, *sums)
+
+    def _read_in_pieces(self, text: pa.Array) -> _Reading:
+        """The same result in bounded memory: messages go back through the pieces, then forward."""
+        cut = cut_between_words(folded(text, LETTERS), LETTERS, self.block_bytes)
+        pieces = [cut[place : place + 1] for place in range(len(cut))]
+        before, after, readings = 1.0, [1.0], []
+        for piece in pieces[:0:-1]:
+            chain = self._chain(split_words(piece, LETTERS), after=after[-1])
+            after.append(chain.message_to_previous())
+        for words in (split_words(piece, LETTERS) for piece in pieces):
+            chain = self._chain(words, before=before, after=after.pop())
+            readings.append(self._read(words, chain))
+            if after:
+                before = chain.message_to_next()
+        labels = np.concatenate([each.labels for each in readings])
+        return _Reading(
+            labels,
+            np.array([0, len(labels)]),
+            sum(each.words for each in readings),
+            sum(each.trigrams for each in readings),
         )
 
 
+def _spans(reading: _Reading, names: pa.Array) -> pa.Array:
+    text = owners(reading.offsets)
+    cuts = cut_at(changes(reading.labels) | changes(text))
+    origins = reading.offsets[text[cuts[:-1]]]
+    starts, stops = ((at - origins).astype(np.int32) for at in (cuts[:-1], cuts[1:]))
+    spans = pa.StructArray.from_arrays(
+        [names.take(reading.labels[cuts[:-1]]), starts, stops], ["lang", "start", "stop"]
+    )
+    per_text = np.searchsorted(cuts[:-1], reading.offsets).astype(np.int32)
+    return pa.ListArray.from_arrays(per_text, spans)
+
+
 def fit_language_model(
-    labelled: DataFrame, max_documents: int = 2000, max_characters: int = 800, epochs: int = 25
+    labelled: DataFrame, max_documents: int = 2000, min_steps: int = 25
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows without a label or without a letter.
 
-    The sample has at most ``max_documents``, in equal parts for each language, and of each one
-    an excerpt of at most ``max_characters`` from a random place. With nothing to learn from, the
-    model calls every text undetermined. More than ``MAX_LANGUAGES`` are refused.
+    The sample has at most ``max_documents``, in equal parts for each language, and every word of
+    them is learned from. With nothing to learn from, the model calls every text undetermined.
+    More than ``MAX_LANGUAGES`` are refused.
     """
-    sample = _sample(labelled, max_documents, max_characters)
+    sample = _sample(labelled, max_documents)
     languages = tuple(sorted(set(sample["lang"].to_pylist()))) or (UNDETERMINED,)
     words = folded_words(sample["text"], LETTERS)
     per_text = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-    return _train(words, np.repeat(per_text, np.diff(words.offsets)), languages, epochs)
+    return _train(words, np.repeat(per_text, np.diff(words.offsets)), languages, min_steps)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred``, its ``score``, and the ``spans`` of words in one language.
+    """A struct of the ``PREDICTION``, in which ``spans`` are the runs of words in one language.
 
     The score is the expected share of the words that are in the predicted language; of equal
-    shares the first language in the alphabet wins. A text that is null or has no letter is
-    ``UNDETERMINED`` with a score of 0.
+    shares the first language in the alphabet wins. The familiarity is the share of the text that
+    is spelt like any learned language. A text that is null or has no letter is ``UNDETERMINED``
+    with a score of 0.
     """
-    block_bytes = BLOCK_BYTES_TIMES_LANGUAGES // max(4, len(model.languages))
-    return map_texts(model.predict, F.make_valid_utf8(text), PREDICTION, block_bytes)
+    fields = ", ".join(map(" ".join, PREDICTION.items()))
+    return map_texts(model.predict, F.make_valid_utf8(text), f"struct<{fields}>", model.block_bytes)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``spans``, as ``language_of`` defines them."""
+    """Add the columns of the ``PREDICTION``, as ``language_of`` defines them."""
     found = language_of(F.col("text"), model)
-    return documents.withColumns({name: found[name] for name in ("lang_pred", "score", "spans")})
+    return documents.withColumns({name: found[name] for name in PREDICTION})
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiarity: float = 0.6
 ) -> DataFrame:
-    """The documents in which one known language has at least ``min_score`` of the words."""
+    """The documents that are mostly in one learned language.
+
+    Other scripts, gibberish and encoded data fall short of ``min_familiarity``. A model that had
+    nothing to learn from can't judge, so with a warning it keeps every text that has a letter.
+    """
+    if model.languages == (UNDETERMINED,):
+        logging.getLogger(__name__).warning("no language was learned, so none is filtered out")
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     found = language_of(F.col("text"), model)
-    return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    is_clear = (found["score"] >= min_score) & (found["familiarity"] >= min_familiarity)
+    return documents.where((found["lang_pred"] != UNDETERMINED) & is_clear)
 
 
-def _sample(labelled: DataFrame, max_documents: int, max_characters: int) -> pa.Table:
+def _sample(labelled: DataFrame, max_documents: int) -> pa.Table:
     usable = labelled.select("lang", F.make_valid_utf8("text").alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
@@ -131,47 +211,58 @@ def _sample(labelled: DataFrame, max_documents: int, max_characters: int) -> pa.
     rank = F.col("draw") * F.map_from_arrays(F.lit(names), F.lit(counts))[F.col("lang")]
     # A language's first document is taken whatever its rank, in case all others are copies of it.
     is_first = F.col("draw").isin(first_draws)
-    slack = F.greatest(F.length("text") - max_characters, F.lit(0))
-    start = (1 + F.pmod(F.xxhash64("text"), slack + 1)).cast("int")
-    chosen = (
-        usable.where(is_first | (rank < max_documents / len(languages)))
-        .withColumns({"rank": rank, "text": F.substring("text", start, max_characters)})
-        .distinct()
-    )
-    return chosen.orderBy(~is_first, "rank", "lang").limit(max_documents).toArrow()
+    chosen = usable.where(is_first | (rank < max_documents / len(languages)))
+    ranked = chosen.withColumn("rank", rank).distinct().orderBy(~is_first, "rank", "lang")
+    return ranked.limit(max_documents).toArrow()
 
 
 def _train(
-    words: Words, labels: np.ndarray, languages: tuple[str, ...], epochs: int
+    words: Words, labels: np.ndarray, languages: tuple[str, ...], min_steps: int
 ) -> LanguageModel:
-    """Maximise the penalised conditional likelihood with AdaGrad."""
-    count, vocabulary = len(languages), len(words.vocabulary)
-    lexicon = Lexicon.of(words, labels, count)
-    features = list(features_of(words, lexicon))
-    order = _spliced(len(labels))
-    ids, labels = words.ids[order], labels[order]
-    offsets = np.append(np.arange(0, len(ids), SEQUENCE_WORDS), len(ids))
-    later = np.flatnonzero(np.arange(len(ids)) % SEQUENCE_WORDS)
-    observed = np.zeros((count, count))
-    np.add.at(observed, (labels[later - 1], labels[later]), 1)
-
-    weights = np.zeros((count, 1 << FEATURE_BITS))
-    transitions = np.log((observed + 1) / (observed + 1).sum(axis=1, keepdims=True))
-    squares = [np.ones_like(weights), np.ones_like(transitions)]
-    for _ in range(epochs):
-        expected = Posterior(word_scores(features, weights, vocabulary), transitions, ids, offsets)
-        surplus = [
-            np.bincount(ids, (labels == label) - probabilities, vocabulary)
-            for label, probabilities in enumerate(expected.labels().T)
-        ]
-        gradients = [
-            feature_totals(features, np.array(surplus)) - WEIGHT_PENALTY * weights,
-            observed - expected.transitions(),
-        ]
-        for values, gradient, square in zip((weights, transitions), gradients, squares):
+    """Maximise the penalised conditional likelihood with AdaGrad, one batch of words a step."""
+    count, order = len(languages), _spliced(len(labels))
+    changes_seen = _observed_transitions(labels[order], count) + 1
+    model = LanguageModel(
+        languages,
+        Lexicon.of(words, labels, count),
+        Spelling.of(words, labels, count),
+        np.zeros((count, 1 << FEATURE_BITS)),
+        np.log(changes_seen / changes_seen.sum(axis=1, keepdims=True)),
+    )
+    parameters = (model.weights, model.transitions)
+    squares = list(map(np.ones_like, parameters))
+    batches = np.array_split(order, max(1, math.ceil(len(order) / BATCH_WORDS)))
+    for batch in islice(cycle(batches), max(min_steps, len(batches))):
+        used, ids = np.unique(words.ids[batch], return_inverse=True)
+        offsets = np.append(np.arange(0, len(ids), SEQUENCE_WORDS), len(ids))
+        spliced = Words(words.vocabulary.take(used), ids, offsets, words.starts[batch])
+        gradients = _gradients(model, spliced, labels[batch])
+        for values, gradient, square in zip(parameters, gradients, squares):
             square += gradient**2
             values += LEARNING_RATE * gradient / np.sqrt(square)
-    return LanguageModel(languages, lexicon, weights, transitions)
+    return model
+
+
+def _gradients(model: LanguageModel, words: Words, labels: np.ndarray) -> list[np.ndarray]:
+    """By the weights and by the transitions: what was observed, less what the model expects."""
+    vocabulary, features = len(words.vocabulary), list(features_of(words, model.lexicon))
+    scores = word_scores(features, model.weights, vocabulary)
+    expected = Posterior(scores, model.transitions, words.ids, words.offsets)
+    surplus = [
+        np.bincount(words.ids, (labels == label) - probabilities, vocabulary)
+        for label, probabilities in enumerate(expected.labels().T)
+    ]
+    return [
+        feature_totals(features, np.array(surplus)) - WEIGHT_PENALTY * model.weights,
+        _observed_transitions(labels, len(model.languages)) - expected.transitions(),
+    ]
+
+
+def _observed_transitions(labels: np.ndarray, languages: int) -> np.ndarray:
+    later = np.flatnonzero(np.arange(len(labels)) % SEQUENCE_WORDS)
+    observed = np.zeros((languages, languages))
+    np.add.at(observed, (labels[later - 1], labels[later]), 1)
+    return observed
 
 
 def _spliced(size: int) -> np.ndarray:

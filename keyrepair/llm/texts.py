@@ -51,9 +51,9 @@ def keep_bytes(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray) -> pa.Ar
 
 
 def block_slices(texts: Texts, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut between texts about every ``block_bytes``."""
+    """Cut between texts about every ``block_bytes``. A text that is longer stands alone."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES
-    cuts = cut_at(changes(offsets_of(sizes)[:-1] // block_bytes))
+    cuts = cut_at(changes(offsets_of(sizes)[:-1] // block_bytes) | (sizes > block_bytes))
     return (slice(start, stop) for start, stop in pairwise(cuts.tolist()))
 
 
@@ -109,9 +109,21 @@ def split_words(texts: Texts, word_bytes: np.ndarray) -> Words:
     return Words(encoded.dictionary, ids, np.searchsorted(starts, offsets), starts)
 
 
+def folded(texts: Texts, word_bytes: np.ndarray) -> Texts:
+    """Valid UTF-8 texts in lower case, with a space for what separates words beyond ASCII."""
+    beyond_ascii = r"\pL\pM\pN" if word_bytes[ord("0")] else r"\pL\pM"
+    return pc.replace_substring_regex(pc.utf8_lower(texts), rf"[^\x00-\x7f{beyond_ascii}]", " ")
+
+
 def folded_words(texts: Texts, word_bytes: np.ndarray = LETTERS_AND_DIGITS) -> Words:
     """The words of valid UTF-8 texts in lower case, without the punctuation of any script."""
-    lower = pc.utf8_lower(texts)
-    beyond_ascii = r"\pL\pM\pN" if word_bytes[ord("0")] else r"\pL\pM"
-    spaced = pc.replace_substring_regex(lower, rf"[^\x00-\x7f{beyond_ascii}]", " ")
-    return split_words(spaced, word_bytes)
+    return split_words(folded(texts, word_bytes), word_bytes)
+
+
+def cut_between_words(text: pa.Array, word_bytes: np.ndarray, piece_bytes: int) -> pa.Array:
+    """One text as pieces of about ``piece_bytes``. If it has any word, so has each piece."""
+    data, _ = flatten(text)
+    inside = word_bytes[data]
+    starts = np.flatnonzero(changes(inside) & inside)
+    cuts = starts[changes(starts // piece_bytes)][1:]
+    return unflatten(data, np.concatenate([[0], cuts, [len(data)]]))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from keyrepair.llm.arrays import PrefixHashes, rehash, window_starts
+from keyrepair.llm.arrays import PrefixHashes, count_per_sequence, owners, rehash, window_starts
 from keyrepair.llm.texts import Words, flatten
 
 FEATURE_BITS = 16
@@ -15,6 +15,8 @@ FEATURE_BITS = 16
 AFFIX_BYTES = (1, 2, 3, 4)
 NGRAM_BYTES = (1, 2, 3)
 MIN_LEXICON_COUNT = 3
+# A language's rarest trigrams, up to this share of all, are taken for noise in its sample.
+NOISE_SHARE = 0.01
 
 # Word numbers, and the number of one feature of each.
 Features = tuple[np.ndarray, np.ndarray]
@@ -39,6 +41,43 @@ class Lexicon:
         return cls(hashes[order], usage.argmax(axis=1)[order].astype(np.uint64))
 
 
+@dataclass(frozen=True)
+class Spelling:
+    """The byte trigrams that are usual in any of the languages, in ascending order.
+
+    The CRF only compares the languages with each other. This tells whether a text is like any.
+    """
+
+    trigrams: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, labels: np.ndarray, languages: int) -> Spelling:
+        trigrams, offsets = _trigrams(words)
+        distinct, entry = np.unique(trigrams, return_inverse=True)
+        usual, word = np.zeros(len(distinct), bool), owners(offsets)
+        for language in range(languages):
+            uses = np.bincount(words.ids[labels == language], minlength=len(words.vocabulary))
+            counts = np.bincount(entry, uses[word])
+            ascending = np.sort(counts)
+            above_noise = ascending[np.cumsum(ascending) > NOISE_SHARE * counts.sum()]
+            usual |= np.isin(counts, above_noise)
+        return cls(distinct[usual])
+
+    def usual_and_all(self, words: Words) -> np.ndarray:
+        """For each entry of the vocabulary, how many usual trigrams it has, and how many in all."""
+        trigrams, offsets = _trigrams(words)
+        usual = np.isin(trigrams, self.trigrams, kind="table")
+        return np.array([count_per_sequence(usual, offsets), np.diff(offsets)])
+
+
+def _trigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the vocabulary with its neighbours, which are zero beyond a word's ends."""
+    data, offsets = flatten(words.vocabulary)
+    before, after = (np.roll(data, shift).astype(np.int32) for shift in (1, -1))
+    before[offsets[:-1]] = after[offsets[1:] - 1] = 0
+    return (before << 8 | data) << 8 | after, offsets
+
+
 def features_of(words: Words, lexicon: Lexicon) -> Iterator[Features]:
     """The hashed features of the vocabulary, one family after another."""
     for family, (word, values) in enumerate(_families(words, lexicon)):

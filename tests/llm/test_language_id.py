@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import base64
+import string
 import zlib
+from dataclasses import replace
 from itertools import pairwise, product
 from random import Random
 
@@ -10,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from keyrepair.llm import queries
+from keyrepair.llm import language_id, queries
 from keyrepair.llm.crf import Posterior
 from keyrepair.llm.language_id import fit_language_model, identify_languages, keep_identified
 from tests.llm.corpus import documents_of, numbered, odd_rows, with_clashing_columns
@@ -81,6 +84,50 @@ def test_letterless_and_thoroughly_mixed_documents_are_rejected(model):
     assert rows_of(keep_identified(documents, model), "doc_id") == [(0,)]
 
 
+def test_other_scripts_gibberish_and_encoded_data_go_while_prose_stays(spark, sample_site):
+    random, corpus = Random(0), queries.corpus_table(spark, sample_site)
+    # These texts are made up for the test.
+    unwanted = [
+        "Вчера мы долго гуляли по старому городу и говорили о книгах.",
+        "今天天气很好，我们一起去公园散步。",
+        " ".join("".join(random.choices(string.ascii_lowercase, k=7)) for _ in range(60)),
+        base64.b64encode(random.randbytes(600)).decode(),
+    ]
+    fitted = fit_language_model(corpus)
+    assert keep_identified(documents_of(numbered(unwanted)), fitted).isEmpty()
+    good = queries.corpus_table(spark, sample_site, "labels").where("quality = 1")
+    prose = corpus.join(good, "doc_id", "left_semi")
+    assert keep_identified(prose, fitted).count() >= 0.99 * prose.count()
+
+
+def test_a_text_read_in_pieces_gets_the_result_of_the_whole(model, monkeypatch):
+    mixed = " — ".join(speech(name, 3 + n, n) for n, name in enumerate(list(SYLLABLES) * 8))
+    for text in (mixed, "1 " * 200, "ka" * 200):
+        (whole,) = model.predict(pa.array([text])).to_pylist()
+        with monkeypatch.context() as patch:
+            patch.setattr(language_id, "BLOCK_BYTES_TIMES_LANGUAGES", 4 * 16)
+            (in_pieces,) = model.predict(pa.array([text])).to_pylist()
+        assert in_pieces == whole | {"score": pytest.approx(whole["score"], abs=1e-5)}
+
+
+def test_the_end_of_a_long_training_text_is_learned_too():
+    rows = [(n, f"{'ma ' * 5000}{speech(lang, 99)}", lang) for n, lang in enumerate(SYLLABLES)]
+    unseen = pa.array([speech(lang, 20, seed=5).replace(" ma ", " ") for lang in SYLLABLES])
+    found = fit_language_model(documents_of(rows)).predict(unseen)
+    assert found.field("lang_pred").to_pylist() == list(SYLLABLES)
+
+
+def test_a_tie_goes_to_the_first_language_in_the_alphabet(model):
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    (found,) = undecided.predict(pa.array([speech("xc", 9)])).to_pylist()
+    assert (found["lang_pred"], found["score"]) == ("xa", pytest.approx(1 / 3))
+
+
+def test_an_unlabelled_corpus_is_not_emptied():
+    documents = documents_of(numbered([speech("xa", 9), "42", None]))
+    assert rows_of(keep_identified(documents, fit_language_model(documents)), "doc_id") == [(0,)]
+
+
 def test_nothing_to_learn_from_and_nothing_to_identify(model):
     untaught = fit_language_model(documents_of([]))
     found = identify_languages(documents_of([(1, "kata")]), untaught)
