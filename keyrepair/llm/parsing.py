@@ -10,7 +10,7 @@ of a substring are therefore parsed alike on every level, except for a few phras
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,9 @@ from keyrepair.llm.arrays import PrefixHashes, changes, cut_at, mix
 
 # Tosses that bring 64-bit names down to six colours: to 128, 14, 8 and 6.
 TOSSES = 4
+# A long text is parsed so many symbols at a time. At each cut, so many phrases may come out wrong.
+PIECE_SYMBOLS = 1 << 18
+EDGE_PHRASES = 4
 
 
 @dataclass(frozen=True)
@@ -29,17 +32,53 @@ class Level:
     cuts: np.ndarray
     first: np.ndarray
 
+    def piece(self, start: int, size: int) -> Level:
+        """So many phrases from the byte ``start`` on, as if they were a text of their own."""
+        at = np.searchsorted(self.cuts, start)
+        names = self.names[at : at + size]
+        return Level(names, self.cuts[at : at + size + 1], np.arange(len(names)) == 0)
+
 
 def parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[Level]:
     """The levels above the bytes, up to one where each text that isn't empty is one phrase."""
+
+    def piece_of_bytes(start: int, size: int) -> Level:
+        return _of_bytes(data[start : start + size], offsets[:1], start)
+
+    is_long = len(offsets) == 2 and len(data) > PIECE_SYMBOLS
+    level = _in_pieces(piece_of_bytes, len(data)) if is_long else _above(_of_bytes(data, offsets))
+    yield level
+    while not level.first.all():
+        level = _in_pieces(level.piece, len(data)) if is_long else _above(level)
+        yield level
+
+
+def _of_bytes(data: np.ndarray, offsets: np.ndarray, origin: int = 0) -> Level:
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
-    level = Level(data.astype(np.uint64) + 1, np.arange(len(data) + 1), first[:-1])
-    while True:
-        level = _grouped(_without_runs(level))
-        yield level
-        if level.first.all():
-            return
+    return Level(data.astype(np.uint64) + 1, np.arange(origin, origin + len(first)), first[:-1])
+
+
+def _above(level: Level) -> Level:
+    return _grouped(_without_runs(level))
+
+
+def _in_pieces(piece_of: Callable[[int, int], Level], text_bytes: int) -> Level:
+    """The next level of one long text, from the interiors of overlapping pieces."""
+    names, cuts, start, done, size = [], [], 0, 0, PIECE_SYMBOLS
+    while done < text_bytes:
+        above = _above(piece_of(start, size))
+        first = np.searchsorted(above.cuts, done)
+        stop = len(above.names) - EDGE_PHRASES * (above.cuts[-1] < text_bytes)
+        if stop <= first:
+            # Long runs have left the piece without an interior.
+            size *= 2
+            continue
+        names.append(above.names[first:stop])
+        cuts.append(above.cuts[first:stop])
+        start, done, size = above.cuts[max(0, stop - EDGE_PHRASES)], above.cuts[stop], PIECE_SYMBOLS
+    cuts = np.concatenate([*cuts, [text_bytes]])
+    return Level(np.concatenate(names), cuts, cuts[:-1] == 0)
 
 
 def _without_runs(level: Level) -> Level:

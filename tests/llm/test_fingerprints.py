@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from itertools import groupby, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from keyrepair.llm import parsing
+from keyrepair.llm.arrays import BASE, mix
 from keyrepair.llm.fingerprints import fingerprints_of, likeness, phrases, with_fingerprint
 from keyrepair.llm.parsing import TOSSES, _toss, parse
 from keyrepair.llm.texts import flatten
@@ -43,6 +46,38 @@ def test_a_text_at_least_halves_on_each_level_whatever_stands_beside_it(text, be
         assert {(a + len(before), b + len(before), name) for a, b, name in ours} <= among_others
 
 
+def plain_parse(text: str) -> list[set[tuple]]:
+    """The same levels for one text, symbol by symbol in Python's integers."""
+
+    def scrambled(value: int) -> int:
+        return mix(np.array([value % 2**64], np.uint64)).item()
+
+    level, levels = [(at, at + 1, byte + 1) for at, byte in enumerate(text.encode())], []
+    while len(level) > 1 or not levels:
+        runs = [(name, list(run)) for name, run in groupby(level, lambda phrase: phrase[2])]
+        colours = names = [x if len(run) == 1 else scrambled(scrambled(x) + len(run)) for x, run in runs]
+        for _ in range(TOSSES):
+            bits = [0] + [((a ^ b) & -(a ^ b)).bit_length() - 1 for a, b in pairwise(colours)]
+            colours = [2 * bit + (colour >> bit & 1) for bit, colour in zip(bits, colours)]
+        peaks = [at for at in range(2, len(runs) - 1) if colours[at - 1] < colours[at] > colours[at + 1]]
+        level = []
+        for first, stop in pairwise([0, *peaks, len(runs)]):
+            total = sum(name * BASE**power for power, name in enumerate(names[first:stop], 1))
+            name = scrambled(total) if stop - first > 1 else names[first]
+            level.append((runs[first][1][0][0], runs[stop - 1][1][-1][1], name))
+        levels.append(set(level))
+    return levels
+
+
+@thoroughly
+@given(st.lists(st.sampled_from(["a", "b", "é ", "ab" * 9, "z" * 90]), min_size=1, max_size=200))
+def test_the_parse_equals_a_plain_one_whole_and_in_pieces(parts):
+    text = "".join(parts) + prose(len(parts), len(parts))
+    assert levels_of(text) == plain_parse(text)
+    with patch.object(parsing, "PIECE_SYMBOLS", 30):
+        assert levels_of(text) == plain_parse(text)
+
+
 def test_a_substring_has_the_same_interior_phrases_at_every_offset():
     passage = prose("passage", 1500) + "z" * 500 + "xy" * 200 + prose("more", 1500)
     alone = levels_of(passage)
