@@ -23,6 +23,7 @@ REPORTS = [
     queries.repeated_passages,
     queries.benchmark_contamination,
     queries.packed_sequences,
+    queries.language_model_scores,
 ]
 
 

@@ -72,5 +72,12 @@ def test_a_filtering_stage_takes_odd_rows_and_clashing_columns(spark, corpus, nu
     assert set(rows_of(result.drop("text"))) <= set(rows_of(docs.drop("text")))
 
 
+def test_the_packing_stage_takes_odd_rows_and_clashing_columns(spark, corpus):
+    docs = with_clashing_columns(documents_of(odd_rows()))
+    pieces = corpus_pipeline.pack_into_sequences(spark, docs, corpus)
+    assert rows_of(pieces.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
+    assert pieces.where("offset + length > 2048").isEmpty()
+
+
 def test_no_documents(spark, corpus):
     assert all(result.isEmpty() for result in stage_results(spark, documents_of([]), corpus))
