@@ -29,21 +29,27 @@ MIN_PASSAGE_BYTES = 250
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are at least half in one of the languages named in ``lang``.
 
-    A document needs no label of its own. One whose text is null or has no letter goes, and so do
-    all if there is not a single label to learn from.
+    A document needs no label of its own, and a long one is judged whole. One in another script,
+    of gibberish or of encoded data goes, as does one whose text is null or has no letter. If
+    there is not a single label to learn from, all the others stay and a warning is logged.
     """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of exact copies and near copies."""
+    """Keep one row, with the smallest id, of each group of exact copies and near copies.
+
+    Texts of any length are compared whole. Null and empty ones are copies of each other, as are
+    repeated rows, and a null id is kept only if its group has no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that still occur twice, and correct ``n_chars`` where one was cut.
 
-    A document that consisted of such passages goes. One without any stays exactly as it is.
+    A document that consisted of such passages goes. One without any stays exactly as it is, also
+    if its text is null or empty. Long texts are searched whole, and repeated rows cut each other.
     """
     others = F.struct("*").dropFields("text").alias("others")
     wrapped = docs.select("doc_id", "text", F.isnull("text").alias("was_null"), others)
@@ -58,7 +64,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the folder's ``benchmark``; keep all others."""
+    """Drop the documents that overlap an item of the folder's ``benchmark``; keep all others.
+
+    Each row is judged on its own whole text, whatever its id. A null or empty text stays.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
