@@ -146,6 +146,10 @@ def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
     ids = {token: model["vocab"].get(token) for token in [*map(chr, byte_of), *merged]}
     if None in ids.values() or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
         return None
+    # tiktoken joins any neighbours that make a token, which the merges must then do as well.
+    split = _load(json.dumps(definition)).model.tokenize
+    if any(len(split(token)) > 1 for token in merged):
+        return None
     return {token.translate(byte_of).encode("latin-1"): number for token, number in ids.items()}
 
 
