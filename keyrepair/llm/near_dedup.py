@@ -5,14 +5,15 @@ share a pivot form a neighbourhood, so every candidate pair lies in one. Pairs a
 a task gets a tile of texts, compares them exactly, and returns a spanning forest of their links.
 
 A neighbourhood that is too large for a tile is cut into several, each with the pivot. That
-settles a group of true near copies at linear cost. If it leaves more than one class, the texts
-outside the main class are tiled against all the others. Where that would be costly, the crowd is
-first banded again with new hashes, which scatters texts that only share some boilerplate.
+settles a group of true near copies at linear cost. If it leaves more than one class, the crowd is
+regrouped by an exact prefix filter, which frees the texts that only share some boilerplate. In
+what is still unsettled then, the texts outside the main class are tiled against all the others.
+
+The corpus is scanned twice. Only the texts of candidates are shuffled and written, once.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from dataclasses import dataclass
 
@@ -23,18 +24,17 @@ from pyspark.sql import functions as F
 
 from keyrepair.functions.frames import union_all
 from keyrepair.graph.components import connected_components
-from keyrepair.llm.arrays import BASE, offsets_of, rehash
+from keyrepair.llm.arrays import BASE, offsets_of
 from keyrepair.llm.columns import row_key, text_or_empty
+from keyrepair.llm.prefix_filter import prefix_buckets
 from keyrepair.llm.shingles import Shingles
 from keyrepair.llm.texts import map_texts
 from keyrepair.scaling.groups import with_group_facts
-from keyrepair.scaling.joins import lookup_join
+from keyrepair.scaling.joins import lookup_join, split_by_filter
 from keyrepair.scaling.scratch import materialize
 
 # What a text counts for at least, which bounds the texts in a tile and so its matrices.
 MIN_TEXT_BYTES = 2048
-# Crowds are banded again if settling them would take more tiles than so many for each block.
-MAX_TILES_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -65,11 +65,14 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of each class, with all its columns: one with the smallest id."""
-    _, classes = _classified(documents, likeness)
+    rows, classes = _classified(documents, likeness)
+    classes = materialize(classes).rows
+    copies = lookup_join(rows, classes.where("class_size > 1"), ["class"], "left_semi", "key")
     keyed = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
+    # A row that is surely alone in its class goes straight through, without a shuffle.
+    doubtful, alone = split_by_filter(keyed, materialize(copies).rows, "key")
     firsts = classes.select(F.col("first").alias("key")).hint("shuffle_hash")
-    # With the keys on the left, the rows stay partitioned by key for dropping the repeated ones.
-    return firsts.join(keyed, "key").dropDuplicates(["key"]).select("row.*")
+    return alone.union(doubtful.dropDuplicates(["key"]).join(firsts, "key")).select("row.*")
 
 
 def _classified(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +85,7 @@ def _classified(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, Da
             "key",
             F.unhex(F.sha2("text", 256)).alias("digest"),
             F.greatest(size, F.lit(MIN_TEXT_BYTES)).alias("bytes"),
-            _buckets(likeness, seed=0).alias("buckets"),
+            _buckets(likeness).alias("buckets"),
         )
     ).rows
     one_copy = F.min_by(F.struct("key", "bytes", "buckets"), "key").alias("copy")
@@ -98,38 +101,76 @@ def _classified(documents: DataFrame, likeness: Likeness) -> tuple[DataFrame, Da
 
 def _link(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``node, component`` for each node that is linked to another."""
-    links, crowd_before = [], math.inf
-    for seed in itertools.count(1):
-        members = materialize(_neighbourhoods(nodes, likeness)).rows
-        links.append(materialize(_verified(_own_tiles(members), texts, likeness)).rows)
-        components = connected_components(union_all(links))
+    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
+    unlinked = nodes.select("node", "bytes", F.col("node").alias("class"))
+    members = _neighbourhoods(unlinked, banded, F.min("node"), likeness)
+    links = _Links(_texts_of(nodes.join(members, "node", "left_semi"), texts), likeness)
+    crowds = links.settle(members)
+    if not crowds.isEmpty():
+        crowded = materialize(crowds.select(unlinked.columns).distinct()).rows
+        known = materialize(links.with_texts(crowded)).rows
+        buckets = prefix_buckets(known, likeness.shingle_words, likeness.threshold)
+        # The text with the least wording of its own is like the most others.
+        most_typical = F.min_by("node", F.struct("least_slack", "node"))
+        crowds = links.settle(_neighbourhoods(crowded, buckets, most_typical, likeness))
+    if not crowds.isEmpty():
+        links.verify(_outsider_tiles(crowds))
+    return links.components
+
+
+class _Links:
+    """The links that have been verified so far among ``candidates``, which has ``node, text``."""
+
+    def __init__(self, candidates: DataFrame, likeness: Likeness):
+        self._candidates = candidates
+        self._likeness = likeness
+        self._found: list[DataFrame] = []
+        self.components: DataFrame | None = None
+
+    def settle(self, members: DataFrame) -> DataFrame:
+        """Verify each neighbourhood block by block; return those that may hold further links."""
+        self.verify(_own_tiles(members))
         split = members.where(F.col("blocks") > 1)
         if split.isEmpty():
-            return components
+            return split
+        return materialize(_unsettled(_with_class(split, self.components), self._likeness)).rows
+
+    def verify(self, tiles: DataFrame) -> None:
+        """Connect the classes that are alike within each tile."""
+        width, threshold = self._likeness.shingle_words, self._likeness.threshold
+
+        def link(tile: pa.Table) -> pa.Table:
+            _, rows = np.unique(tile["node"].to_numpy(), return_index=True)
+            known = tile["class"].to_numpy()[rows]
+            joined = Shingles.of(tile["text"].take(rows), width).classes(threshold, known)
+            return pa.table({"a": known, "b": joined}).filter(known != joined)
+
+        links = self.with_texts(tiles).groupBy("tile").applyInArrow(link, "a long, b long")
+        self._found.append(materialize(links).rows)
+        self.components = connected_components(union_all(self._found))
 
-        crowds = materialize(_unsettled(_with_class(split, components), likeness))
-        if not crowds.size:
-            return components
-        (tiles_per_block,) = crowds.rows.agg(F.avg("outsider_blocks")).first()
-        if tiles_per_block <= MAX_TILES_PER_BLOCK or crowds.size > crowd_before / 2:
-            links.append(_verified(_outsider_tiles(crowds.rows), texts, likeness))
-            return connected_components(union_all(links))
+    def with_texts(self, rows: DataFrame) -> DataFrame:
+        needed, _ = split_by_filter(self._candidates, rows, "node")
+        # The rows grow with the corpus, so they are never broadcast. Hashing spares a sort.
+        return rows.hint("shuffle_hash").join(needed, "node")
 
-        crowd_before = crowds.size
-        again = crowds.rows.select("node", "key", "bytes").distinct().join(texts, "key")
-        nodes = materialize(again.withColumn("buckets", _buckets(likeness, seed)).drop("text")).rows
 
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    keys = materialize(nodes.select("key", "node")).rows
+    likely, _ = split_by_filter(texts, keys, "key")
+    found = likely.dropDuplicates(["key"]).join(keys.hint("shuffle_hash"), "key")
+    return materialize(found.select("node", F.make_valid_utf8("text").alias("text"))).rows
 
-def _buckets(likeness: Likeness, seed: int) -> Column:
+
+def _buckets(likeness: Likeness) -> Column:
     """One bucket for each band of the signature of ``text``; none if it has no words."""
     shape = (likeness.bands, likeness.band_rows)
     factors = np.cumprod(np.full(math.prod(shape), BASE, np.uint64))
 
     def band(texts: pa.Array) -> pa.Array:
         found = Shingles.of(texts, likeness.shingle_words)
-        seeded = Shingles(rehash(found.hashes, seed), found.weights, found.offsets)
         has_words = np.diff(found.offsets) > 0
-        signatures = seeded.signatures(len(factors))[has_words]
+        signatures = found.signatures(len(factors))[has_words]
         buckets = (signatures * factors).reshape(-1, *shape).sum(axis=2)
         offsets = offsets_of(has_words * likeness.bands).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
@@ -137,26 +178,27 @@ def _buckets(likeness: Likeness, seed: int) -> Column:
     return map_texts(band, F.make_valid_utf8("text"), "array<long>")
 
 
-def _neighbourhoods(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """``pivot, node, key, bytes``, and the number of ``blocks`` that the neighbourhood needs."""
-    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
+def _neighbourhoods(
+    nodes: DataFrame, buckets: DataFrame, pivot: Column, likeness: Likeness
+) -> DataFrame:
+    """Each node with each ``pivot`` of its buckets, and the ``blocks`` that this pivot needs."""
     pivots = (
-        with_group_facts(banded, ["bucket"], {"pivot": F.min("node")}, spread_by="node")
+        with_group_facts(buckets, ["bucket"], {"pivot": pivot}, spread_by="node")
         .where(F.col("pivot").isNotNull())
         .groupBy("node")
         .agg(F.collect_set("pivot").alias("pivots"))
     )
     members = nodes.join(pivots, "node").withColumn("pivot", F.explode("pivots"))
-    members = materialize(members.select("pivot", "node", "key", "bytes")).rows
+    members = materialize(members.drop("pivots")).rows
     sizes = members.groupBy("pivot").agg(_blocks(F.sum("bytes"), likeness).alias("blocks"))
-    return lookup_join(members, sizes, ["pivot"], spread_by="node")
+    return materialize(lookup_join(members, sizes, ["pivot"], spread_by="node")).rows
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
     is_pivot = F.col("node") == F.col("pivot")
     blocks = F.when(is_pivot, _every("blocks")).otherwise(F.array(_one_of("blocks")))
     placed = members.withColumn("block", F.explode(blocks))
-    return placed.select("key", "node", F.struct("pivot", "block").alias("tile"))
+    return placed.select("node", "class", F.struct("pivot", "block").alias("tile"))
 
 
 def _unsettled(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -185,22 +227,7 @@ def _outsider_tiles(crowds: DataFrame) -> DataFrame:
     as_member = F.transform(_every("outsider_blocks"), lambda at: tile(_one_of("blocks"), at))
     as_outsider = F.transform(_every("blocks"), lambda at: tile(at, _one_of("outsider_blocks")))
     tiles = F.when(F.col("outsider"), F.concat(as_member, as_outsider)).otherwise(as_member)
-    return crowds.select("key", "node", F.explode(tiles).alias("tile"))
-
-
-def _verified(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links ``a, b`` that connect whatever is alike within each tile."""
-
-    def link(tile: pa.Table) -> pa.Table:
-        nodes, rows = np.unique(tile["node"].to_numpy(), return_index=True)
-        shingles = Shingles.of(tile["text"].take(rows), likeness.shingle_words)
-        firsts = nodes[shingles.classes(likeness.threshold)]
-        return pa.table({"a": nodes, "b": firsts}).filter(nodes != firsts)
-
-    # The tiles grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
-    joined = tiles.hint("shuffle_hash").join(texts, "key")
-    filled = joined.select("tile", "node", F.make_valid_utf8("text").alias("text"))
-    return filled.groupBy("tile").applyInArrow(link, "a long, b long")
+    return crowds.select("node", "class", F.explode(tiles).alias("tile"))
 
 
 def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -88,10 +88,13 @@ class Shingles:
         x, y = x[order], y[order]
         return float(np.sum(1 / ((1 - x.sum() + x.cumsum()) / x + (1 - y.cumsum()) / y)))
 
-    def classes(self, threshold: float) -> np.ndarray:
-        """For each text, the first that a chain of similarities of ``threshold`` links it to."""
+    def classes(self, threshold: float, known: np.ndarray | None = None) -> np.ndarray:
+        """For each text, the least class that a chain of similarities of ``threshold`` reaches.
+
+        The texts start out in their ``known`` classes, or else each in that of its own number.
+        """
         shared = self._shared_weights()
-        classes = np.arange(len(self))
+        classes = np.arange(len(self)) if known is None else known.copy()
         for text in range(1, len(self)):
             ours, theirs = shared[text, :text], shared[:text, text]
             # The similarity is at most 1 / (1 / ours + 1 / theirs - 1). The margin is for float32.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from keyrepair.llm import near_dedup, queries
 from keyrepair.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
+from keyrepair.llm.prefix_filter import max_slack, prefixes
 from keyrepair.llm.shingles import Shingles
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -24,7 +26,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import in_order, plan_of, rows_of
+from tests.support import in_order, plan_of, recorded_writes, rows_of, rows_written
 
 thoroughly = settings(max_examples=100, deadline=None, database=None)
 short_texts = st.lists(st.sampled_from("abcd"), min_size=1, max_size=25).map(" ".join)
@@ -95,17 +97,50 @@ def test_a_group_that_is_larger_than_a_tile_loses_no_link():
     assert_equals_brute_force(rows, Likeness(tile_bytes=20 * near_dedup.MIN_TEXT_BYTES))
 
 
-def test_a_crowd_that_only_shares_boilerplate_is_banded_again(monkeypatch):
-    boilerplate = prose("boilerplate", 70)
-    texts = [f"{boilerplate} {prose(n, 50)}" for n in range(150)]
-    rows = numbered(texts + [f"{text} more" for text in texts[::10]])
-    seeds, buckets = [], near_dedup._buckets
-    monkeypatch.setattr(near_dedup, "MAX_TILES_PER_BLOCK", 1)
-    monkeypatch.setattr(
-        near_dedup, "_buckets", lambda likeness, seed: seeds.append(seed) or buckets(likeness, seed)
-    )
-    assert_equals_brute_force(rows, Likeness(tile_bytes=25 * near_dedup.MIN_TEXT_BYTES))
-    assert seeds[:2] == [0, 1]
+def boilerplate_crowd(size: int) -> list[tuple]:
+    """Texts that share 85 of their 100 words, which is too little, and a near copy of a few."""
+    texts = [f"{prose('boilerplate', 85)} {prose(n, 15)}" for n in range(size)]
+    return numbered(texts + [f"{text} more" for text in texts[::10]])
+
+
+def test_a_crowd_that_only_shares_boilerplate_costs_linear_work(monkeypatch):
+    copies, verify = [], near_dedup._Links.verify
+
+    def count_and_verify(links, tiles) -> None:
+        copies[-1] += tiles.count()
+        verify(links, tiles)
+
+    monkeypatch.setattr(near_dedup._Links, "verify", count_and_verify)
+    for size in (100, 400):
+        copies.append(0)
+        small_tiles = Likeness(tile_bytes=20 * near_dedup.MIN_TEXT_BYTES)
+        assert_equals_brute_force(boilerplate_crowd(size), small_tiles)
+    assert copies[1] < 5 * copies[0]
+
+
+@thoroughly
+@given(st.lists(short_texts, min_size=2, max_size=12), st.sampled_from([0.3, 0.5, 0.8]))
+def test_texts_that_are_alike_share_a_prefix_shingle_within_their_slack(texts, threshold):
+    shingles = Shingles.of(pa.array(texts), 2)
+    _, entry, holders = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
+    slacks = [{} for _ in texts]
+    for text, shingle, slack in zip(*prefixes(shingles, holders[entry], threshold)):
+        slacks[text][shingle] = slack
+    for (one, ours), (other, theirs) in combinations(zip(texts, slacks), 2):
+        if exact_similarity(one, other, 2) >= threshold:
+            assert min(ours[at] + theirs[at] for at in ours.keys() & theirs) <= max_slack(threshold)
+
+
+def test_only_the_texts_of_candidates_are_fetched_and_only_once(spark, tmp_path):
+    crowd = boilerplate_crowd(60)
+    unrelated = [(1000 + n, prose(-n, 50)) for n in range(1, 500)]
+    documents_of(crowd + unrelated).write.parquet(f"{tmp_path}/corpus")
+    corpus = spark.read.parquet(f"{tmp_path}/corpus")
+    with recorded_writes() as writes:
+        near_duplicate_classes(corpus, Likeness(tile_bytes=10 * near_dedup.MIN_TEXT_BYTES))
+    scans = [write for write in writes if set(corpus.inputFiles()) <= set(write[0].inputFiles())]
+    (signatures, _), candidates = scans
+    assert "text" not in signatures.columns and rows_written([candidates]) <= len(crowd)
 
 
 def test_one_whole_row_of_each_class_stays():
@@ -113,7 +148,7 @@ def test_one_whole_row_of_each_class_stays():
     documents = with_clashing_columns(documents_of(rows))
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
-    assert "Exchange" not in plan_of(kept).partition("ShuffledHashJoin")[0]
+    assert "Exchange" not in plan_of(kept).partition("Scan")[0]
     ids = [None, -(2**63), 1, 3, 4, 5, 6, 7, 8, 8]
     assert rows_of(kept, "doc_id", "key") == [(doc_id, "own key") for doc_id in ids]
 
