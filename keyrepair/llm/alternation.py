@@ -125,10 +125,11 @@ class BlockTables:
     def trace(
         self, data: np.ndarray, offsets: np.ndarray, states: np.ndarray, behind: np.ndarray
     ) -> Trace:
-        """The best edits of sequences that are entered in ``states`` and have vectors ``behind``."""
+        """The best edits of sequences, given their first ``states`` and the vectors ``behind``."""
         blocks, codes, block_offsets = _in_blocks(data, offsets)
         behind_block, before = _run_backward(self._before_block, codes, block_offsets, behind)
-        rise = np.bincount(owners(block_offsets), self._block_rise[behind_block, codes], len(before))
+        rises = self._block_rise[behind_block, codes]
+        rise = np.bincount(owners(block_offsets), rises, len(before))
 
         situations, vectors = np.empty(blocks.shape, np.int64), behind_block
         for place in reversed(range(BLOCK)):
@@ -143,7 +144,8 @@ class BlockTables:
         edit_offsets = np.searchsorted(symbol, symbol_offsets)
         turn = symbol - symbol_offsets[owners(edit_offsets)]
         assistant_due = (entered[symbol] == AFTER_USER) ^ (inserted_before % 2 == 1)
-        return Trace(costs, left, edit_offsets, letters[symbol, inserted_before], turn, assistant_due)
+        letter = letters[symbol, inserted_before]
+        return Trace(costs, left, edit_offsets, letter, turn, assistant_due)
 
 
 def _in_blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

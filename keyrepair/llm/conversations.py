@@ -176,7 +176,7 @@ def _gathered(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _chained(pieces: DataFrame, tables: BlockTables) -> DataFrame:
-    """Tell each piece the row ``previous`` to it, the vector ``behind`` it and its first ``state``."""
+    """Tell each piece the ``previous`` row, the vector ``behind`` it and its first ``state``."""
 
     def vectors_before(symbols: pa.Array) -> pa.Array:
         return _as_lists(tables.vectors_before(*flatten(symbols)))
@@ -195,7 +195,7 @@ def _chained(pieces: DataFrame, tables: BlockTables) -> DataFrame:
     outlines = pieces.select(
         *_PIECE,
         F.array_join("rows.symbol", "").alias("symbols"),
-        F.struct(last_row["turn"].alias("turn"), last_row["initial"].alias("initial")).alias("last"),
+        F.struct(*(last_row[name].alias(name) for name in ("turn", "initial"))).alias("last"),
     ).select(
         *_PIECE,
         F.concat("symbols", closing).alias("symbols"),
@@ -204,7 +204,8 @@ def _chained(pieces: DataFrame, tables: BlockTables) -> DataFrame:
     outlines = materialize(outlines.repartition(*_PIECE)).rows
     step_back = map_texts(vectors_before, F.col("symbols"), "array<int>")
     outlines = _threaded(outlines, step_back, F.desc("piece"), FINISHED, "behind")
-    outlines = _threaded(outlines, states_after("symbols", "behind"), F.asc("piece"), START, "state")
+    step_forward = states_after("symbols", "behind")
+    outlines = _threaded(outlines, step_forward, F.asc("piece"), START, "state")
     return pieces.join(outlines, _PIECE).withColumn("whole", F.lit(False))
 
 
@@ -267,7 +268,7 @@ def _repaired(pieces: DataFrame, tables: BlockTables) -> DataFrame:
 
 
 def _gaps() -> Column:
-    """The numbers that are missing from the previous row's on, or ``MAX_LONG`` if there are more."""
+    """The numbers that are missing from the previous row's on, up to ``MAX_LONG``."""
     turns = F.array_compact(F.array_distinct(F.array_prepend("rows.turn", F.col("previous.turn"))))
     span = F.array_max(turns).cast("decimal(20)") - F.array_min(turns) + 1
     return F.least(F.zeroifnull(span - F.size(turns)), F.lit(MAX_LONG)).cast("long")

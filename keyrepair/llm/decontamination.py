@@ -114,7 +114,7 @@ def drop_contaminated(
 def _matches(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap, max_broadcast_bytes: int
 ) -> DataFrame:
-    """Each window, once for each seed that finds it, with a ``wording`` and one item that has it."""
+    """Each window, once for each seed that finds it, with a ``wording`` and one of its items."""
     index = materialize(_index(benchmark, overlap)).rows
     texts = documents.select(row_key().alias("key"), _words().alias("words"))
     if _size_in_memory(index) <= max_broadcast_bytes:

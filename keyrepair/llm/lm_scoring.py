@@ -91,7 +91,7 @@ class _Corpus:
 
 @dataclass(frozen=True)
 class _Counted:
-    """For each order and token of some texts, the n-gram's count ``in_training`` and ``in_text``."""
+    """For each order and token, the n-gram's count ``in_training`` and ``in_text``."""
 
     in_training: np.ndarray
     in_text: np.ndarray

@@ -158,7 +158,8 @@ def compress_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
         width = (int(own.max(initial=1)).bit_length() + 7) // 8
         stream, parts = compressor.compressobj(width * len(own)), [bytes([width])]
         for plane in own.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         packed.append(b"".join(parts) + stream.flush())
     return pa.array(packed, pa.binary())
 

@@ -90,7 +90,8 @@ class VectorIndex:
             for task in (task for batch in batches for task in batch["id"].to_pylist()):
                 block_file, probe_file = divmod(task, len(probe_files))
                 with _open(probe_files[probe_file]) as file:
-                    search = Search(file.read(use_threads=False), self.dimensions, count, same_label)
+                    own_probes = file.read(use_threads=False)
+                search = Search(own_probes, self.dimensions, count, same_label)
                 with _open(block_files[block_file]) as file:
                     search.scan(file)
                 yield search.found().cast(declared)

@@ -55,11 +55,13 @@ def plain_parse(text: str) -> list[set[tuple]]:
     level, levels = [(at, at + 1, byte + 1) for at, byte in enumerate(text.encode())], []
     while len(level) > 1 or not levels:
         runs = [(name, list(run)) for name, run in groupby(level, lambda phrase: phrase[2])]
-        colours = names = [x if len(run) == 1 else scrambled(scrambled(x) + len(run)) for x, run in runs]
+        names = [x if len(run) == 1 else scrambled(scrambled(x) + len(run)) for x, run in runs]
+        colours = names
         for _ in range(TOSSES):
             bits = [0] + [((a ^ b) & -(a ^ b)).bit_length() - 1 for a, b in pairwise(colours)]
             colours = [2 * bit + (colour >> bit & 1) for bit, colour in zip(bits, colours)]
-        peaks = [at for at in range(2, len(runs) - 1) if colours[at - 1] < colours[at] > colours[at + 1]]
+        inner = range(2, len(runs) - 1)
+        peaks = [at for at in inner if colours[at - 1] < colours[at] > colours[at + 1]]
         level = []
         for first, stop in pairwise([0, *peaks, len(runs)]):
             total = sum(name * BASE**power for power, name in enumerate(names[first:stop], 1))

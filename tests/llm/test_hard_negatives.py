@@ -35,7 +35,7 @@ def scoring_every_pair(rows: list[tuple], mining: Mining) -> list[tuple]:
         positives = [each for each in scored if each[2] == own_label and each[1] != anchor_id]
         for top, positive_id, _ in positives[: mining.positives]:
             low, high = mining.min_percent * top, mining.max_percent * top
-            hard = [each for each in scored if each[2] != own_label and low <= 100 * each[0] <= high]
+            hard = [row for row in scored if row[2] != own_label and low <= 100 * row[0] <= high]
             for rank, (score, negative_id, _) in enumerate(hard[: mining.negatives], start=1):
                 result.append((anchor_id, positive_id, rank, negative_id, top, score))
     return sorted(result)

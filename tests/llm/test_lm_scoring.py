@@ -79,7 +79,7 @@ class PlainModel:
     def _estimates(self, history: tuple, token: object, deleted: Counter) -> tuple[tuple, list]:
         bucket, estimates = [], [1 / (len(self.vocabulary) + 1)]
         for context in self._contexts(history):
-            total, hits = (self.counts[key] - deleted[key] for key in ((context,), (context, token)))
+            total, hits = (self.counts[at] - deleted[at] for at in ((context,), (context, token)))
             bucket.append(total.bit_length() if context else min(total, 1))
             estimates.append(total and hits / total)
         return tuple(bucket), estimates
