@@ -1,28 +1,34 @@
-"""Results that other tools saved as whole JSON documents, one to a file.
+"""Reading results that were saved as whole JSON documents, one to a file, however large.
 
-Files are read in parallel, but a document can't be split, so each must fit in one task.
+A document is cut into parts, and each part is closed with brackets to a small document of the
+same shape. The whole is valid exactly if all of these are and none is empty where it was cut.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from keyrepair.errors import DamagedTable
 from keyrepair.functions.strict_json import is_whole_json
+from keyrepair.scaling.joins import broadcast_if_small
 from keyrepair.scaling.ordering import latest_per_key
+from keyrepair.scaling.scratch import materialize
+from keyrepair.sources.json_parts import CHUNK_BYTES, read_parts
+from keyrepair.sources.schemas import BIGINT, PROFILES, TEXT
 
-LOOKUP_DOCUMENT = "map<string, struct<uuid: string, name: string>>"
-ID_DOCUMENT = "array<bigint>"
 
-
-def read_saved_lookups(spark: SparkSession, path: object) -> DataFrame:
+def read_saved_lookups(
+    spark: SparkSession, path: object, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """``key_value, found, profile_uuid, profile_name`` from objects of key to profile or null.
 
-    If several files have a key, the most recently written one counts.
+    If a key is given several times, its last entry in the most recently written file counts.
     """
-    entries = _documents(spark, path, LOOKUP_DOCUMENT).select(
-        "saved_at", "file", F.explode("document").alias("key_value", "profile")
+    order = ["saved_at", "file", "part", "place"]
+    members = F.posexplode(_parsed("{", "}", MapType(TEXT, PROFILES)))
+    entries = read_parts(spark, path, 1, chunk_bytes).select(
+        *order[:-1], members.alias("place", "key_value", "profile")
     )
     profile = F.col("profile")
     identified = _or_fail(profile["uuid"], profile.isNull() | profile["uuid"].isNotNull())
@@ -31,29 +37,63 @@ def read_saved_lookups(spark: SparkSession, path: object) -> DataFrame:
         profile.isNotNull().alias("found"),
         identified.alias("profile_uuid"),
         profile["name"].alias("profile_name"),
-        "saved_at",
-        "file",
+        *order,
     )
-    return latest_per_key(lookups, ["key_value"], ["saved_at", "file"]).drop("saved_at", "file")
+    return latest_per_key(lookups, ["key_value"], order).drop(*order)
 
 
-def read_saved_ids(spark: SparkSession, path: object) -> DataFrame:
+def read_saved_ids(spark: SparkSession, path: object, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The ``id`` of each entry of arrays of numbers, such as a deletion plan."""
-    return _documents(spark, path, ID_DOCUMENT).select(F.explode("document").alias("id"))
-
-
-def _documents(spark: SparkSession, path: object, shape: str) -> DataFrame:
-    """``file, saved_at, document``. Reading fails on a file that isn't one value of that shape."""
-    files = spark.read.text(str(path), wholetext=True)
-    if files.count() != len(files.inputFiles()):
-        raise DamagedTable(f"{path} holds an empty file")
-    text = F.col("value")
-    document = F.from_json(_or_fail(text, is_whole_json(text)), shape, {"mode": "FAILFAST"})
-    return files.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_modification_time").alias("saved_at"),
-        text,
-    ).select("file", "saved_at", document.alias("document"))
+    return _elements(read_parts(spark, path, 1, chunk_bytes), BIGINT).toDF("id")
+
+
+def read_saved_rows(
+    spark: SparkSession, path: object, schema: StructType, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """A row for each entry of arrays of objects. A field that an entry lacks is null."""
+    return _elements(read_parts(spark, path, 1, chunk_bytes), schema).select("element.*")
+
+
+def read_saved_lists(
+    spark: SparkSession, path: object, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """``list, key_value`` from objects whose members are arrays of strings and nulls."""
+    lists = _parsed('{"":[', "]}", MapType(TEXT, ArrayType(TEXT)))
+    parts = materialize(
+        read_parts(spark, path, 2, chunk_bytes).select(
+            "file", "part", F.posexplode(lists).alias("place", "name", "elements")
+        )
+    ).rows
+    # A part that begins within a list takes its name from the last list that was opened.
+    continues = (F.col("part") > 1) & (F.col("place") == 0)
+    so_far = Window.partitionBy("file").orderBy("part", "place")
+    opened = F.last(F.when(~continues, F.col("name")), ignorenulls=True).over(so_far)
+    names = materialize(parts.select("file", "part", "place", opened.alias("list"))).rows
+    named = parts.join(broadcast_if_small(names), ["file", "part", "place"])
+    return named.select("list", F.explode("elements").alias("key_value"))
+
+
+def _elements(parts: DataFrame, element_type: DataType) -> DataFrame:
+    listed = F.explode(_parsed("[", "]", ArrayType(element_type))).alias("element")
+    present = _or_fail(F.col("element"), F.isnotnull("element"))
+    return parts.select("file", listed).select(present.alias("element"))
+
+
+def _parsed(opening: str, closing: str, shape: DataType) -> Column:
+    """A part as a value of that ``shape``. Evaluating it fails if the part is corrupt."""
+    text = F.col("text")
+    cut_before, cut_after = F.col("part") > 1, F.col("part") < F.col("parts")
+    closed = F.concat_ws("", F.when(cut_before, opening), text, F.when(cut_after, closing))
+    has_stray_comma = (cut_before & text.rlike(r"\A\s*([\]}]|\z)")) | (
+        cut_after & text.rlike(r"[\[{]\s*\z")
+    )
+    is_sound = (
+        closed.rlike(rf"\A\s*\{opening[0]}")
+        & ~has_stray_comma
+        & F.is_valid_utf8(text)
+        & is_whole_json(closed)
+    )
+    return F.from_json(_or_fail(closed, is_sound), shape, {"mode": "FAILFAST"})
 
 
 def _or_fail(value: Column, sound: Column) -> Column:

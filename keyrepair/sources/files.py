@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import cached_property
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from functools import cached_property, reduce
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,6 +27,20 @@ class SharedPath:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self._text.rpartition("/")[0])
+
+    def follow(self, relative: str) -> SharedPath:
+        """The path that ``relative`` leads to from here, where ``..`` is a step up."""
+        steps = relative.split("/")
+        return reduce(lambda at, step: at.parent if step == ".." else at / step, steps, self)
+
+    def mounted_at(self) -> str | None:
+        """The path for the operating system, if it lies on a file system that is mounted."""
+        scheme, _, path = self.qualified().partition(":")
+        return path if scheme == "file" else None
+
     def qualified(self) -> str:
         """The path with its file system spelled out, for tools that don't know the default one."""
         return self._file_system.makeQualified(self._path).toString()
@@ -97,6 +111,14 @@ class SharedPath:
             stream.close()
         draft.rename(self)
 
+    def create_from(self, sources: Iterable[tuple[SharedPath, int]]) -> None:
+        """Create a file by streaming others into it, each from the given byte on."""
+        with closing(self._file_system.create(self._path, False)) as target:
+            for source, start in sources:
+                with closing(source._file_system.open(source._path)) as stream:
+                    stream.seek(start)
+                    stream.transferTo(target)
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
