@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructType
 
-from keyrepair.errors import MissingTable, WrongSchema
+from keyrepair.errors import MissingTable
 from keyrepair.sources.catalog import CatalogWarehouse
 from keyrepair.sources.files import SharedPath
+from keyrepair.sources.id_ranges import IdRange, balanced_ranges
 from keyrepair.sources.schemas import align, conform
 from keyrepair.sources.tables import TableStore, plain_name
 
 # The SQLSTATE for an unknown table: X/Open and MySQL, PostgreSQL, Derby, Db2 and SQL Server.
 MISSING_TABLE_STATES = frozenset({"42S02", "42P01", "42X05", "42704", "S0002"})
+RANGE_NO = "range_no"
 
 
 class Source(ABC):
@@ -27,6 +30,22 @@ class Source(ABC):
     def read(self, table: str, declared: StructType) -> DataFrame:
         """All columns of ``table``; refuses a missing table, column or a wrong type."""
 
+    def id_ranges(self, table: str, declared: StructType, count: int) -> list[IdRange]:
+        """At most ``count`` ranges of the first declared column, with about equally many rows."""
+        ids = self.read(table, declared).select(declared[0].name).toDF("id")
+        run_sql = ids.sparkSession.sql
+        return balanced_ranges(lambda sql: run_sql(sql, ids=ids).collect(), "{ids}", "id", count)
+
+    def read_ranges(self, table: str, declared: StructType, ranges: Sequence[IdRange]) -> DataFrame:
+        """The rows of each of the ``ranges``, followed by its ``RANGE_NO``, which counts from 1.
+
+        Files are split by their bytes anyway, so one scan serves all the ranges.
+        """
+        column = f"`{declared[0].name}`"
+        tests = (f"IF({each.predicate(column)}, {n}, 0)" for n, each in enumerate(ranges, start=1))
+        numbers = F.explode(F.expr(f"array({', '.join(tests)})"))
+        return self.read(table, declared).withColumn(RANGE_NO, numbers).where(F.col(RANGE_NO) > 0)
+
 
 class FolderSource(Source):
     """A folder with one Parquet file or dataset, ``<table>.parquet``, for each table."""
@@ -97,8 +116,9 @@ class CatalogSource(WarehouseSource):
 class DatabaseSource(Source):
     """The tables of a JDBC database.
 
-    A table whose first declared column is an integer is read over ``connections`` ranges of that
-    column at once. ``options`` go to Spark's JDBC reader, for example ``user`` and ``password``.
+    A table whose first declared column is an integer is read over up to ``connections`` ranges of
+    that column at once, each with about as many rows. The database itself counts the rows for
+    that. ``options`` go to Spark's JDBC reader, for example ``user`` and ``password``.
     """
 
     def __init__(
@@ -110,40 +130,54 @@ class DatabaseSource(Source):
     ):
         self.spark = spark
         self.connections = connections
-        self._options = {"url": url, "fetchsize": "10000"} | (options or {})
+        self._url = url
+        self._options = {"fetchsize": "10000"} | (options or {})
 
     def read(self, table: str, declared: StructType) -> DataFrame:
-        reader = self._reader().option("dbtable", plain_name(table))
+        whole = self._conformed(self._whole(table), declared, table)
+        if not isinstance(declared[0].dataType, IntegralType):
+            return whole
+        return self._through(table, declared, self._balanced(table, declared, self.connections))
+
+    def id_ranges(self, table: str, declared: StructType, count: int) -> list[IdRange]:
+        self._conformed(self._whole(table), declared, table)
+        return self._balanced(table, declared, count)
+
+    def read_ranges(self, table: str, declared: StructType, ranges: Sequence[IdRange]) -> DataFrame:
+        """Each range is one query on a connection of its own."""
+        rows = self._through(table, declared, ranges)
+        return rows.withColumn(RANGE_NO, F.spark_partition_id() + 1)
+
+    def _whole(self, table: str) -> DataFrame:
         try:
-            whole = reader.load()
+            return self._reader().option("dbtable", plain_name(table)).load()
         except (Py4JJavaError, PySparkException) as error:
             if MISSING_TABLE_STATES.isdisjoint(_sql_states(error)):
                 raise
             raise MissingTable(f"the database doesn't serve a table {table}") from error
+
+    def _balanced(self, table: str, declared: StructType, count: int) -> list[IdRange]:
+        def run_sql(sql: str) -> list:
+            return self._reader().option("query", sql).load().collect()
+
+        return balanced_ranges(run_sql, table, plain_name(declared[0].name), count)
+
+    def _through(self, table: str, declared: StructType, ranges: Sequence[IdRange]) -> DataFrame:
+        predicates = [each.predicate(plain_name(declared[0].name)) for each in ranges]
+        rows = self.spark.read.jdbc(
+            self._url, plain_name(table), predicates=predicates, properties=self._options
+        )
+        return self._conformed(rows, declared, table)
+
+    @staticmethod
+    def _conformed(rows: DataFrame, declared: StructType, table: str) -> DataFrame:
         # Databases differ in the case in which they report unquoted column names.
         spelling = {name.lower(): name for name in declared.names}
-        names = [spelling.get(name.lower(), name) for name in whole.columns]
-        schema = conform(whole.toDF(*names).schema, declared, table)
-        if isinstance(declared[0].dataType, IntegralType):
-            reader = reader.options(**self._ranges(table, declared[0].name))
-        return align(reader.load().toDF(*names), schema)
-
-    def _ranges(self, table: str, column: str) -> dict[str, object]:
-        bounds = f"SELECT MIN({column}) AS low_id, MAX({column}) AS high_id FROM {table}"
-        low, high = self._reader().option("query", bounds).load().first()
-        if low is None:
-            return {}
-        if low < -(2**63) or high >= 2**63:
-            raise WrongSchema(f"{table}.{column} has values that don't fit 64 bits")
-        return {
-            "partitionColumn": column,
-            "lowerBound": int(low),
-            "upperBound": int(high),
-            "numPartitions": self.connections,
-        }
+        named = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
+        return align(named, conform(named.schema, declared, table))
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options)
+        return self.spark.read.format("jdbc").options(url=self._url, **self._options)
 
 
 def _sql_states(error: Py4JJavaError | PySparkException) -> Iterator[str | None]:

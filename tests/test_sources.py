@@ -1,48 +1,19 @@
-"""Reading input tables and saved documents."""
+"""Reading input tables from folders and catalogs."""
 
 from __future__ import annotations
 
-import json
-import os
 from decimal import Decimal
-from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
-from keyrepair.errors import DamagedTable, MissingTable, WrongSchema
-from keyrepair.sources.documents import read_saved_ids, read_saved_lookups
-from keyrepair.sources.readers import CatalogSource, DatabaseSource, FolderSource
+from keyrepair.errors import MissingTable, WrongSchema
+from keyrepair.sources.readers import CatalogSource, FolderSource
 from keyrepair.sources.schemas import BIGINT, TEXT, columns
 from tests.support import configured, frame, ids_of, rows_of
 
 DECLARED = columns(id=BIGINT, name=TEXT)
 
 
-class RecordingReader:
-    """Stands in for Spark's JDBC reader, so that no database is needed."""
-
-    def __init__(self, loads: list[dict]):
-        self.loads = loads
-        self.settings = {}
-
-    def format(self, name):
-        return RecordingReader(self.loads).options(format=name)
-
-    def option(self, key, value):
-        return self.options(**{key: value})
-
-    def options(self, **settings):
-        self.settings |= settings
-        return self
-
-    def load(self):
-        self.loads.append(dict(self.settings))
-        if "query" in self.settings:
-            return frame([(3, 90)], "low_id int, high_id int")
-        return frame([(3, "a", "x"), (90, None, "y")], "ID int, NAME string, NOTE string")
-
-
 def test_a_folder_table_is_widened_and_keeps_its_other_columns(spark, tmp_path):
     stored = frame([("x", 1, "a")], "note string, id int, name string")
     stored.write.parquet(f"{tmp_path}/t.parquet")
@@ -73,35 +44,6 @@ def test_a_catalog_table_is_read(spark):
     assert rows_of(CatalogSource(spark, "default").read("listed", DECLARED)) == [(1, "a")]
 
 
-def test_a_database_table_is_read_over_ranges_of_its_ids():
-    loads = []
-    session = SimpleNamespace(read=RecordingReader(loads))
-    rows = DatabaseSource(session, "jdbc:example", connections=4).read("site_uuid", DECLARED)
-    assert rows.dtypes == [("id", "bigint"), ("name", "string"), ("NOTE", "string")]
-    ranges = {"partitionColumn": "id", "lowerBound": 3, "upperBound": 90, "numPartitions": 4}
-    assert loads[-1].items() >= (ranges | {"format": "jdbc", "dbtable": "site_uuid"}).items()
-
-
-@pytest.mark.parametrize("highest", [90, 2**63])
-def test_unsigned_database_ids_are_read_if_they_fit(monkeypatch, highest):
-    def load(reader: RecordingReader):
-        reader.loads.append(dict(reader.settings))
-        if "query" in reader.settings:
-            return frame([(Decimal(3), Decimal(highest))], "low decimal(20), high decimal(20)")
-        return frame([(Decimal(3), "a"), (Decimal(highest), "b")], "id decimal(20), name string")
-
-    monkeypatch.setattr(RecordingReader, "load", load)
-    loads = []
-    source = DatabaseSource(SimpleNamespace(read=RecordingReader(loads)), "jdbc:example")
-    if highest >= 2**63:
-        with pytest.raises(WrongSchema, match="64 bits"):
-            source.read("site_uuid", DECLARED)
-    else:
-        rows = source.read("site_uuid", DECLARED)
-        assert (rows.dtypes[0], ids_of(rows)) == (("id", "bigint"), [3, 90])
-        assert repr(loads[-1]["upperBound"]) == "90"
-
-
 def test_a_decimal_id_that_overflows_never_wraps_around(spark, tmp_path):
     for table, row_id in (("fits", 2**63 - 1), ("wide", 2**63)):
         stored = frame([(Decimal(row_id), "a")], "id decimal(20), name string")
@@ -111,55 +53,3 @@ def test_a_decimal_id_that_overflows_never_wraps_around(spark, tmp_path):
         assert ids_of(source.read("fits", DECLARED)) == [2**63 - 1]
         with pytest.raises(Exception, match="doesn't fit 64 bits"):
             source.read("wide", DECLARED).collect()
-
-
-# The database's errors are made up for the test.
-@pytest.mark.parametrize(
-    ("state", "raised"),
-    [("42S02", MissingTable), ("42000", Py4JJavaError), (None, Py4JJavaError)],
-)
-def test_only_the_sql_state_tells_that_a_table_is_missing(spark, monkeypatch, state, raised):
-    def fail(_):
-        cause = spark._jvm.java.sql.SQLException("Something about table 'site_uuid'", state)
-        raise Py4JJavaError("load failed", spark._jvm.java.lang.RuntimeException(cause))
-
-    monkeypatch.setattr(RecordingReader, "load", fail)
-    source = DatabaseSource(SimpleNamespace(read=RecordingReader([])), "jdbc:example")
-    with pytest.raises(raised):
-        source.read("site_uuid", DECLARED)
-
-
-def test_saved_lookups_keep_null_values_and_prefer_the_newer_file(spark, tmp_path):
-    older = {"a": None, "": None, 'q"\n玩': {"name": "Q", "uuid": "u2", "extra": [1]}}
-    newer = {"a": {"uuid": "u1", "name": "a"}, "A": None}
-    documents = {"b.json": older, "a.json": newer, "c.json": {}}
-    for age, (name, document) in enumerate(documents.items()):
-        (tmp_path / name).write_text(json.dumps(document, indent=1, ensure_ascii=False), "utf-8")
-        os.utime(tmp_path / name, (1000 + age, 1000 + age))
-    assert rows_of(read_saved_lookups(spark, tmp_path)) == [
-        ("", False, None, None),
-        ("A", False, None, None),
-        ("a", True, "u1", "a"),
-        ('q"\n玩', True, "u2", "Q"),
-    ]
-
-
-# These documents are made up and corrupt on purpose.
-@pytest.mark.parametrize(
-    "text", ['{"a": null', '{"a": null} x', "[]", '{"a": 5}', '{"a": {}}', "null"]
-)
-def test_a_corrupt_lookup_document_fails(spark, tmp_path, text):
-    (tmp_path / "cache.json").write_text(text)
-    with pytest.raises(Exception, match="corrupt document|MALFORMED_RECORD"):
-        read_saved_lookups(spark, tmp_path).collect()
-
-
-def test_an_empty_file_is_a_corrupt_document(spark, tmp_path):
-    (tmp_path / "cache.json").touch()
-    with pytest.raises(DamagedTable):
-        read_saved_lookups(spark, tmp_path)
-
-
-def test_saved_ids_are_read_in_full_width(spark, tmp_path):
-    (tmp_path / "ids.json").write_text(f"[10, 2, {2**63 - 1}]")
-    assert ids_of(read_saved_ids(spark, tmp_path)) == [2, 10, 2**63 - 1]
