@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.authority.lookups import ANSWER
+from keyrepair.authority.pacing import Throttled, TokenBucket
 from keyrepair.errors import LookupsIncomplete, refuse_if_any
 from keyrepair.mapping import Side
 from keyrepair.scaling.ordering import with_position
@@ -25,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Takes a kind ("name" or "uuid") and a key, and returns the matching (uuid, name) profiles.
 # It must raise when a request fails: an empty result means that there is no such profile.
+# It raises ``Throttled`` to have the requests come more slowly.
 LookupService = Callable[[str, str], Sequence[tuple[str, str | None]]]
 
 
@@ -34,6 +37,8 @@ class RetryPolicy:
 
     attempts: int = 5
     first_pause_seconds: float = 0.2
+    # A throttled request is no failed attempt, unless one key has had so many of them.
+    throttled_attempts: int = 20
     # So many unanswered keys in a row suggest an outage, so the connection rests before it goes on.
     rest_after_keys: int = 10
     rest_seconds: float = 5
@@ -46,16 +51,17 @@ class _Connection:
     service: LookupService
     kind: str
     retry: RetryPolicy
+    per_second: float
 
     def __call__(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unanswered = 0
+        unanswered, bucket = 0, TokenBucket(self.per_second)
         for batch in batches:
             answers = []
             for key in batch["key_value"]:
                 if unanswered == self.retry.rest_after_keys:
                     time.sleep(self.retry.rest_seconds)
                     unanswered = 0
-                profiles = self._ask(key)
+                profiles = self._ask(key, bucket)
                 unanswered = unanswered + 1 if profiles is None else 0
                 if profiles is not None:
                     sole = profiles[0] if len(profiles) == 1 else (None, None)
@@ -63,14 +69,22 @@ class _Connection:
             if answers:
                 yield pd.DataFrame(answers, columns=ANSWER.names)
 
-    def _ask(self, key: str) -> Sequence[tuple[str, str | None]] | None:
-        for attempt in range(self.retry.attempts):
-            if attempt:
-                time.sleep(self.retry.first_pause_seconds * 2 ** (attempt - 1))
+    def _ask(self, key: str, bucket: TokenBucket) -> Sequence[tuple[str, str | None]] | None:
+        failed = throttled = 0
+        while failed < self.retry.attempts and throttled < self.retry.throttled_attempts:
+            if failed:
+                time.sleep(self.retry.first_pause_seconds * 2 ** (failed - 1))
+            bucket.take()
             try:
-                return self.service(self.kind, key)
+                profiles = self.service(self.kind, key)
+            except Throttled as error:
+                failure, throttled = error, throttled + 1
+                bucket.slow_down(error.retry_after_seconds or self.retry.first_pause_seconds)
             except Exception as error:
-                failure = error
+                failure, failed = error, failed + 1
+            else:
+                bucket.speed_up()
+                return profiles
         logging.getLogger(__name__).warning("no answer for %s %r: %r", self.kind, key, failure)
         return None
 
@@ -80,15 +94,28 @@ class ServiceAuthority:
     """Answers from a service that the caller supplies.
 
     Keys are asked about in waves, each saved before the next begins, so a stop costs one wave at
-    most. A wave runs as ``connections`` tasks, which bounds the requests in flight as long as
-    speculative execution is off. Every key is asked about. One whose requests all fail gets no
-    answer, is noted as a failure, and waits behind the keys with fewer failures on a restart.
+    most. A wave runs as ``connections`` tasks, each with an equal part of ``requests_per_second``,
+    retries included. No stretch of time then has more requests than that rate allows, plus one for
+    each connection, as long as speculative execution is off.
+
+    Every key is asked about. One whose requests all fail gets no answer, is noted as a failure,
+    and waits behind the keys with fewer failures on a restart.
     """
 
     service: LookupService
     connections: int = 8
     keys_per_wave: int = 100_000
     retry: RetryPolicy = RetryPolicy()
+    requests_per_second: float = math.inf
+
+    is_live = True
+
+    def __post_init__(self) -> None:
+        if not self.requests_per_second > 0:
+            raise ValueError("the rate must be above zero")
+
+    def version(self) -> str:
+        return "live"
 
     def answer(self, side: Side, keys: DataFrame, saved: Table) -> DataFrame:
         for wave in self.pending_waves(keys, saved):
@@ -115,7 +142,8 @@ class ServiceAuthority:
     def ask(self, side: Side, wave: DataFrame, saved: Table) -> None:
         """Ask about one wave of keys, and save the answers and the failures."""
         queued = wave.repartitionByRange(self.connections, "place").sortWithinPartitions("place")
-        connection = _Connection(self.service, side.kind, self.retry)
+        own_rate = self.requests_per_second / self.connections
+        connection = _Connection(self.service, side.kind, self.retry, own_rate)
         answers = saved.append(queued.mapInPandas(connection, ANSWER))
         failed = wave.select("key_value").join(answers, "key_value", "left_anti")
         if not failed.isEmpty():

@@ -6,15 +6,21 @@ import json
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
+from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 from pyspark import cloudpickle
 
+from keyrepair.authority.pacing import Throttled
+
 # Ship the client with the task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NO_SUCH_PROFILE = 204
+TOO_MANY_REQUESTS = 429
 
 
 @dataclass(frozen=True)
@@ -32,15 +38,30 @@ class HttpProfileService:
         else:
             headers = {"Content-Type": "application/json"}
             request = Request(self.name_url, json.dumps([key]).encode(), headers)
-        with self.send(request, timeout=self.timeout_seconds) as response:
-            if response.status == NO_SUCH_PROFILE:
-                return []
-            body = json.load(response)
+        try:
+            with self.send(request, timeout=self.timeout_seconds) as response:
+                if response.status == NO_SUCH_PROFILE:
+                    return []
+                body = json.load(response)
+        except HTTPError as error:
+            if error.code == TOO_MANY_REQUESTS or "Retry-After" in error.headers:
+                raise Throttled(_seconds_until(error.headers.get("Retry-After", ""))) from error
+            raise
         listed = [body] if kind == "uuid" else body
         if not isinstance(listed, list) or not all(map(_is_profile, listed)):
             raise ValueError(f"the answer about {kind} {key!r} holds something other than profiles")
         return [(profile["id"], profile["name"]) for profile in listed]
 
 
+def _seconds_until(retry_after: str) -> float:
+    """The header holds seconds or a date. Anything else asks for no particular pause."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    try:
+        return max(0, (parsedate_to_datetime(retry_after) - datetime.now(UTC)).total_seconds())
+    except (TypeError, ValueError):
+        return 0
+
+
 def _is_profile(value: object) -> bool:
     return isinstance(value, dict) and all(isinstance(value.get(f), str) for f in ("id", "name"))

@@ -5,11 +5,15 @@ from __future__ import annotations
 import io
 import time
 from pathlib import Path
+from urllib.error import HTTPError
 from uuid import uuid4
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from keyrepair.authority.cache import CachedAuthority
+from keyrepair.authority.pacing import Throttled, TokenBucket
 from keyrepair.authority.responses import parse_responses
 from keyrepair.authority.service import RetryPolicy, ServiceAuthority, failures_of
 from keyrepair.authority.web import HttpProfileService
@@ -120,6 +124,99 @@ def test_the_size_of_a_wave_holds_however_many_waves_there_are(spark, warehouse)
     assert [next(waves).count() for _ in range(2)] == [3, 3]
 
 
+class Stopwatch:
+    """A clock on which time passes only by sleeping."""
+
+    now = 0.0
+
+    def bucket(self, per_second: float, burst: int = 1) -> TokenBucket:
+        return TokenBucket(per_second, burst, lambda: self.now, self.sleep)
+
+    def sleep(self, seconds: float) -> None:
+        self.now += seconds
+
+
+def greatest_excess(times: list[float], per_second: float) -> float:
+    """By how many requests any stretch of time goes beyond the rate."""
+    debts = [number - per_second * moment for number, moment in enumerate(sorted(times))]
+    return 1 + max(debt - min(debts[: place + 1]) for place, debt in enumerate(debts))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.floats(0, 3), min_size=1), st.floats(0.5, 50), st.integers(1, 5))
+def test_a_bucket_never_lets_more_through_than_its_rate_and_burst(pauses, per_second, burst):
+    watch, times = Stopwatch(), []
+    bucket = watch.bucket(per_second, burst)
+    for pause in pauses:
+        bucket.take()
+        times.append(watch.now)
+        watch.sleep(pause)
+    assert greatest_excess(times, per_second) <= burst + 1e-6
+    assert times[-1] <= sum(pauses) + len(times) / per_second + 1e-6
+
+
+def test_a_bucket_settles_near_what_the_service_bears_and_recovers_afterwards():
+    watch = Stopwatch()
+    bucket = watch.bucket(100)
+
+    def served_and_throttled(bearable: float, seconds: float = 100) -> tuple[float, float]:
+        served, throttled, until = [-1.0], 0, watch.now + seconds
+        while watch.now < until:
+            bucket.take()
+            if watch.now - served[-1] >= 1 / bearable:
+                served.append(watch.now)
+                bucket.speed_up()
+            else:
+                throttled += 1
+                bucket.slow_down(0)
+        return len(served) / seconds, throttled / seconds
+
+    served, throttled = served_and_throttled(20)
+    assert 12 < served <= 20 and throttled < served / 10
+    assert served_and_throttled(500) == (pytest.approx(100, rel=0.02), 0)
+
+
+def test_all_connections_and_waves_together_keep_to_the_rate(warehouse, tmp_path, keys):
+    service = logging_service(tmp_path, {"key02": 2})
+    authority = ServiceAuthority(service, 3, 12, AT_ONCE, requests_per_second=12)
+    assert authority.answer(NAME, keys, warehouse.table("answers")).count() == len(KEYS)
+    times = [float(file.read_text().split()[0]) for file in tmp_path.glob("key*")]
+    assert len(times) == len(KEYS) + 2 and greatest_excess(times, 12) < 3.5
+
+
+def test_a_throttled_request_waits_as_told_and_is_no_failure(warehouse, tmp_path):
+    def service(kind: str, key: str) -> list[tuple[str, str]]:
+        (tmp_path / f"{time.time()}.request").touch()
+        if len(list(tmp_path.glob("*.request"))) <= 2:
+            raise Throttled(0.3)
+        return []
+
+    authority = ServiceAuthority(service, 1, retry=RetryPolicy(attempts=1))
+    answers = authority.answer(NAME, frame([("a",)], "key_value string"), warehouse.table("saved"))
+    assert rows_of(answers) == [("a", 0, None, None)]
+    first, second, third = sorted(float(file.stem) for file in tmp_path.glob("*.request"))
+    assert min(second - first, third - second) >= 0.3
+
+
+@pytest.mark.parametrize(
+    ("status", "headers", "pause"),
+    [
+        (429, {}, 0),
+        (429, {"Retry-After": "7"}, 7),
+        (503, {"Retry-After": "Wed, 01 Jan 2020 00:00:00 GMT"}, 0),
+        (500, {}, None),
+    ],
+)
+def test_the_http_client_tells_throttling_from_failure(status, headers, pause):
+    def refuse(request, timeout):
+        raise HTTPError(request.full_url, status, "refused", headers, None)
+
+    client = HttpProfileService("https://x.example/{uuid}", "https://x.example", send=refuse)
+    with pytest.raises(HTTPError if pause is None else Throttled) as raised:
+        client("uuid", "u")
+    assert getattr(raised.value, "retry_after_seconds", None) == pause
+
+
 def client_answering(status: int, body: bytes, sent: list) -> HttpProfileService:
     def send(request, timeout):
         sent.append((request.get_method(), request.full_url, request.data))
