@@ -1,30 +1,70 @@
-"""Comparing two states of a table, or what was done with what was expected."""
+"""Comparing two states of a table, or what was done with what was expected.
+
+Lists of ids are compared as bitmaps of 64 neighbouring ids each, which every task fills before
+the shuffle. Dense ids then take a fraction of their rows, and sparse ones never more than theirs.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.mapping import Mapping
+from keyrepair.scaling.joins import lookup_join
+from keyrepair.scaling.scratch import materialize
+
+WORD_BITS = 6
 
 
 def removed_ids(before: Mapping, after: Mapping) -> DataFrame:
     """The ``id`` of each row of ``before`` that ``after`` lacks."""
-    return before.rows.select("id").join(after.rows.select("id"), "id", "left_anti")
+    bitmaps = _bitmaps(_weighted(before.rows, after.rows))
+    return _ids_in(bitmaps, F.expr("ours & ~theirs")).select("id")
 
 
 def deletion_mismatches(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """``id, side`` where two id lists differ: ``expected_only`` or ``actual_only``.
 
-    The lists compare as multisets, so an id that one of them repeats is a difference too.
+    The lists compare as multisets, so an id that one of them repeats is a difference too. Repeats
+    show as more entries than bits, and only the ids of such words are counted one by one.
     """
-    entries = expected.select("id", F.lit(1).alias("weight")).union(actual.select("id", F.lit(-1)))
-    surplus = F.col("surplus")
+    entries = _weighted(expected, actual)
+    has_repeats = F.col("entries") > F.bit_count("ours") + F.bit_count("theirs")
+    suspects = materialize(_bitmaps(entries).where(has_repeats | F.expr("ours <> theirs")))
+
+    sign = F.when(F.bit_get("ours", "bit") == 1, 1).otherwise(-1).alias("surplus")
+    unmatched = _ids_in(suspects.rows.where(~has_repeats), F.expr("ours ^ theirs"))
+    surpluses = unmatched.select("id", sign)
+    if suspects.size and not (repeats := suspects.rows.where(has_repeats)).isEmpty():
+        counted = lookup_join(entries, repeats, ["word"], "left_semi").groupBy("id").sum("weight")
+        surpluses = surpluses.union(counted).where("surplus <> 0")
+    side = F.when(F.col("surplus") > 0, "expected_only").otherwise("actual_only")
+    return surpluses.select("id", side.alias("side"))
+
+
+def _weighted(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Both lists, with the ``weight`` 1 and -1. A null id falls in word 0, but sets no bit."""
+    entries = ours.select("id", F.lit(1).alias("weight")).union(theirs.select("id", F.lit(-1)))
+    return entries.withColumn("word", F.zeroifnull(F.shiftright("id", WORD_BITS)))
+
+
+def _bitmaps(entries: DataFrame) -> DataFrame:
+    """For each ``word``, the bits of ``ours`` and ``theirs``, and the ``entries`` of both."""
+    bit = F.zeroifnull(F.expr(f"shiftleft(1L, int(id & {2**WORD_BITS - 1}))"))
+    return entries.groupBy("word").agg(
+        F.bit_or(F.when(F.col("weight") > 0, bit).otherwise(0)).alias("ours"),
+        F.bit_or(F.when(F.col("weight") < 0, bit).otherwise(0)).alias("theirs"),
+        F.count("*").alias("entries"),
+    )
+
+
+def _ids_in(bitmaps: DataFrame, bits: Column) -> DataFrame:
+    """A row with the ``bit`` and the ``id`` for each of the ``bits`` that is set."""
     return (
-        entries.groupBy("id")
-        .agg(F.sum("weight").alias("surplus"))
-        .where(surplus != 0)
-        .select("id", F.when(surplus > 0, "expected_only").otherwise("actual_only").alias("side"))
+        bitmaps.where(bits != 0)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(2**WORD_BITS - 1))))
+        .where(F.bit_get(bits, "bit") == 1)
+        .withColumn("id", F.shiftleft("word", WORD_BITS) + F.col("bit"))
     )
 
 
