@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +26,18 @@ def hash_fraction(hashed: Column) -> Column:
     return hashed / 2.0**64 + 0.5
 
 
+def collation_key(column: str) -> Column:
+    """Bytes that are equal for exactly those spellings that the column's collation equates.
+
+    Spark joins collated text by this key, but has no function for it. The keys of the Unicode
+    collations can change with Spark's version, so don't keep them across an upgrade.
+    """
+    sql = SparkContext._jvm.org.apache.spark.sql
+    converter = sql.classic.ExpressionUtils
+    key = sql.catalyst.expressions.CollationKey(converter.expression(F.col(column)._jc))
+    return Column(converter.column(key))
+
+
 def uuid_form(uuid: Column) -> Column:
     """One of ``missing``, ``well_formed``, ``upper_case``, ``dashed`` and ``invalid``."""
     return (

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from keyrepair.functions.keys import collation_key
 from keyrepair.scaling.joins import broadcast_if_small
 from keyrepair.scaling.scratch import materialize
 from keyrepair.sources.files import SharedPath
@@ -101,10 +102,12 @@ class KeyIndex:
         in_order.repartition(buckets, HASH).write.insertInto(name)
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
-        # Under a collation, equal keys can differ in their bytes, so those can't be hashed.
-        types = {key: rows.schema[key].dataType for key in self.keys}
-        plain = (key for key, kind in types.items() if not _is_collated(kind))
-        return rows.withColumn(HASH, F.xxhash64(F.lit(0), *plain))
+        # Under a collation, equal keys can differ in their bytes, but not in their sort keys.
+        hashable = (
+            collation_key(key) if _is_collated(rows.schema[key].dataType) else F.col(key)
+            for key in self.keys
+        )
+        return rows.withColumn(HASH, F.xxhash64(F.lit(0), *hashable))
 
 
 def _is_collated(kind: object) -> bool:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from types import SimpleNamespace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -117,6 +119,23 @@ def test_an_index_is_never_shuffled_and_skips_buckets(spark, warehouse, like_a_c
     assert re.search(r"SelectedBucketsCount: [1-5] out of|PushedFilters: \[In\(key_hash", filtered)
 
 
+@pytest.mark.parametrize(
+    ("collation", "other_spelling"), [("UTF8_LCASE", "ZOË"), ("UNICODE_CI_AI_RTRIM", "ZOE ")]
+)
+def test_collated_keys_spread_over_the_index(spark, warehouse, collation, other_spelling):
+    def keys(name: str, count: int):
+        spelling = F.collate(F.concat(F.col("id").cast("string"), F.lit(name)), collation)
+        return spark.range(count).select(spelling.alias("key"), "id")
+
+    index = KeyIndex(warehouse.folder / "index", ["key"])
+    index.build(keys("Zoë", 8000), expected_entries=16 * ENTRIES_PER_BUCKET)
+    files = Path(str(warehouse.folder)).glob("index/buckets-*/part-*")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert len(sizes) >= 16 and max(sizes) < 1.5 * min(sizes)
+    wanted = keys(other_spelling, 3).union(keys("Chloë", 9))
+    assert rows_of(index.find(wanted), "id") == [(0,), (1,), (2,)]
+
+
 def test_only_inputs_of_known_small_size_are_broadcast(spark):
     assert fits_broadcast(spark.range(10).join(spark.range(20), "id"))
     assert not fits_broadcast(spark.range(10**9).where("id < 5"))
