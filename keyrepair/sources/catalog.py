@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
+import json
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from keyrepair.errors import MissingTable
 from keyrepair.sources.tables import plain_name
 
+# The formats in which a table is nothing but the files at its location.
+PLAIN_FORMATS = frozenset({"parquet", "orc", "json", "csv", "avro", "hive"})
+# What two tables must agree on for one to read the other's files.
+FILE_LAYOUT = (
+    "columns",
+    "provider",
+    "serde_library",
+    "storage_properties",
+    "num_buckets",
+    "bucket_columns",
+    "sort_columns",
+)
+
 
 class CatalogTable:
-    """A managed table of the session's catalog."""
+    """A table of the session's catalog.
+
+    Those that are written here are external, each in a new folder of its namespace. Renaming or
+    dropping one therefore changes the catalog only, and never moves or deletes a file.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, name: str):
         self.spark = spark
@@ -32,23 +51,81 @@ class CatalogTable:
     def row_count(self) -> int:
         return self.read().count()
 
+    def current_folders(self) -> list[str]:
+        """The table's location or, if the catalog doesn't tell that, its name."""
+        return [self._description().get("location", str(self))]
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` under a draft name, then rename. An earlier table is kept, set aside."""
         draft = self._sibling("draft")
-        rows.write.saveAsTable(str(draft))
+        rows.write.saveAsTable(str(draft), path=self._new_folder())
+        return self._publish(draft)
+
+    def replace_like(self, model: CatalogTable, rows: DataFrame) -> DataFrame:
+        """``replace``, in the format, partitions and buckets of ``model``."""
+        draft = self._sibling("draft")
+        draft._create_like(model, self._new_folder())
+        rows.write.insertInto(str(draft))
+        return self._publish(draft)
+
+    def rename(self, target: CatalogTable) -> None:
+        """The catalog refuses if ``target`` exists."""
+        self.spark.sql(f"ALTER TABLE {self} RENAME TO {target}")
+        moved = target._description()
+        if moved.get("type") == "MANAGED" and moved.get("partition_columns"):
+            # Not every catalog notes that the partitions have moved along with the table.
+            self.spark.sql(f"REPAIR TABLE {target} SYNC PARTITIONS")
+
+    def point_at(self, other: CatalogTable) -> None:
+        """Become a second name for the files of ``other``."""
+        self._create_like(other, *other.current_folders())
+
+    def can_switch_to(self, incoming: CatalogTable) -> bool:
+        """Partitions have locations of their own, and a managed table can't give up its files."""
+        ours, theirs = self._description(), incoming._description()
+        return (
+            theirs.get("type") == "EXTERNAL"
+            and ours.get("provider", "").lower() in PLAIN_FORMATS
+            and not (ours.get("partition_columns") or theirs.get("partition_columns"))
+            and all(ours.get(aspect) == theirs.get(aspect) for aspect in FILE_LAYOUT)
+        )
+
+    def take_over(self, incoming: CatalogTable) -> None:
+        """Switch to the files of ``incoming`` in one statement, and then give up its name."""
+        if not self.can_switch_to(incoming):
+            raise ValueError(f"{self} can't take over the files of {incoming}")
+        self.spark.sql(f"ALTER TABLE {self} SET LOCATION {_literal(*incoming.current_folders())}")
+        self.spark.sql(f"DROP TABLE {incoming}")
+
+    def _publish(self, draft: CatalogTable) -> DataFrame:
         if self.exists():
             self.rename(self._sibling("replaced"))
         draft.rename(self)
         return self.read()
 
-    def rename(self, target: CatalogTable) -> None:
-        """The catalog refuses if ``target`` exists."""
-        self.spark.sql(f"ALTER TABLE {self} RENAME TO {target}")
+    def _create_like(self, model: CatalogTable, folder: str) -> None:
+        self.spark.sql(f"CREATE TABLE {self} LIKE {model} LOCATION {_literal(folder)}")
+
+    def _description(self) -> dict:
+        try:
+            return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self} AS JSON").first()[0])
+        except AnalysisException as error:
+            if error.getCondition() != "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE":
+                raise
+            return {}
+
+    def _new_folder(self) -> str:
+        described = dict(self.spark.sql(f"DESCRIBE NAMESPACE {self.namespace}").collect())
+        return f"{described['Location']}/rows_{uuid4().hex}"
 
     def _sibling(self, role: str) -> CatalogTable:
         return CatalogTable(self.spark, self.namespace, f"{self.name}_{role}_{uuid4().hex[:12]}")
 
 
+def _literal(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+
+
 class CatalogWarehouse:
     """One namespace of the session's catalog."""
 

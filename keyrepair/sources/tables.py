@@ -9,11 +9,15 @@ A part counts once its marker file exists. The table's rows are those of the las
 and of the parts after it, where a ``merged`` part stands for the run of ``more`` parts before it.
 Nothing is overwritten or deleted, so a job that stops at any point leaves the earlier rows
 readable. A table has one writer at a time.
+
+Two kinds of part stand for a ``full`` one without a copy of any row: a ``link`` names the parts of
+another table, and a ``table`` is another table that was moved in.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -33,7 +37,9 @@ Check = Callable[[DataFrame], None]
 
 MARKER = "_FINISHED"
 APPENDS_PER_MERGE = 100
-_PART_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>full|more|merged)(?:-(?P<label>.+))?")
+_PART_NAME = re.compile(
+    r"(?P<number>\d{8})-(?P<mode>full|more|merged|link|table)(?:-(?P<label>.+))?"
+)
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST", "ignoreNullFields": "false"},
@@ -49,10 +55,20 @@ class SwappableTable(Protocol):
 
     def row_count(self) -> int: ...
 
+    def current_folders(self) -> list[str]: ...
+
     def replace(self, rows: DataFrame) -> DataFrame: ...
 
+    def replace_like(self, model: Self, rows: DataFrame) -> DataFrame: ...
+
     def rename(self, target: Self) -> None: ...
 
+    def point_at(self, other: Self) -> None: ...
+
+    def can_switch_to(self, incoming: Self) -> bool: ...
+
+    def take_over(self, incoming: Self) -> None: ...
+
 
 class TableStore(Protocol):
     def table(self, name: str) -> SwappableTable: ...
@@ -79,7 +95,17 @@ class _Part:
     label: str | None
 
     def is_finished(self) -> bool:
-        return (self.folder / MARKER).exists()
+        return self.mode == "table" or (self.folder / MARKER).exists()
+
+    def resolved(self, home: SharedPath) -> list[_Part]:
+        """The written parts that this one stands for. Links are relative to ``home``."""
+        if self.mode == "full":
+            return [self]
+        if self.mode == "table":
+            folders = [part.folder for part in Table(self.folder)._current_parts(home=home)]
+        else:
+            folders = map(home.follow, json.loads((self.folder / MARKER).read_text()))
+        return [_Part(folder, self.number, "full", None) for folder in folders]
 
     def marker(self) -> _Marker:
         try:
@@ -140,7 +166,7 @@ class Table:
         return self.read().count()
 
     def current_folders(self) -> list[str]:
-        """The folders that hold the table's rows. Older parts are history and may be expired."""
+        """The folders that hold the table's rows. Parts that no table lists may be expired."""
         return [str(part.folder) for part in self._current_parts()]
 
     def replace(
@@ -153,6 +179,10 @@ class Table:
         """
         return self._write(rows, "full", label, check)
 
+    def replace_like(self, model: Table, rows: DataFrame) -> DataFrame:
+        """All tables of a warehouse are laid out alike, so this is ``replace``."""
+        return self.replace(rows)
+
     def append(
         self,
         rows: DataFrame,
@@ -179,17 +209,36 @@ class Table:
         part = self._labelled(label)
         return None if part is None else self._load([part.folder], part.marker().schema)
 
+    def has_label(self, label: str) -> bool:
+        return self._labelled(label) is not None
+
     def rename(self, target: Table) -> None:
         self.folder.rename(target.folder)
 
+    def point_at(self, other: Table, label: str | None = None) -> None:
+        """Make the rows that ``other`` has now this table's content too, without copying them."""
+        home = str(self.folder.parent)
+        paths = [posixpath.relpath(folder, home) for folder in other.current_folders()]
+        (self._next_part("link", label) / MARKER).create_text(json.dumps(paths))
+
+    def can_switch_to(self, incoming: Table) -> bool:
+        return self.file_format == incoming.file_format
+
+    def take_over(self, incoming: Table) -> None:
+        """Get the rows of ``incoming``, which ceases to exist, by a single rename."""
+        incoming.folder.rename(self._next_part("table", None))
+
+    def _next_part(self, mode: str, label: str | None) -> SharedPath:
+        number = 1 + max((part.number for part in self._parts()), default=0)
+        suffix = f"-{plain_name(label)}" if label else ""
+        return self.folder / f"{number:08d}-{mode}{suffix}"
+
     def _write(
         self, rows: DataFrame, mode: str, label: str | None, check: Check | None
     ) -> DataFrame:
         if label and (earlier := self.written_as(label)) is not None:
             return earlier
-        number = 1 + max((part.number for part in self._parts()), default=0)
-        suffix = f"-{plain_name(label)}" if label else ""
-        folder = self.folder / f"{number:08d}-{mode}{suffix}"
+        folder = self._next_part(mode, label)
         rows.write.options(**_FORMAT_OPTIONS[self.file_format]).save(str(folder), self.file_format)
         written = self._load([folder], rows.schema)
         if check:
@@ -211,19 +260,22 @@ class Table:
         ]
 
     def _labelled(self, label: str) -> _Part | None:
-        finished = (part for part in self._parts() if part.label == label and part.is_finished())
-        return next(finished, None)
+        # The writes from before a table was moved in are no part of its history.
+        own = takewhile(lambda part: part.mode != "table", reversed(self._parts()))
+        return next((part for part in own if part.label == label and part.is_finished()), None)
 
-    def _current_parts(self, last: _Part | None = None) -> list[_Part]:
+    def _current_parts(
+        self, last: _Part | None = None, home: SharedPath | None = None
+    ) -> list[_Part]:
         current: list[_Part] = []
         merged = False
         for part in reversed(self._parts()):
             superseded = merged and part.mode == "more"
             if superseded or (last and part.number > last.number) or not part.is_finished():
                 continue
+            if part.mode not in ("more", "merged"):
+                return part.resolved(home or self.folder.parent) + current
             current.insert(0, part)
-            if part.mode == "full":
-                return current
             merged = merged or part.mode == "merged"
         raise MissingTable(f"{self} doesn't exist")
 

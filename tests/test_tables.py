@@ -12,6 +12,7 @@ from keyrepair.errors import DamagedTable, MissingTable, NotUnique
 from keyrepair.sources.keyed import KeyedTable
 from keyrepair.sources.reports import ReportFolder
 from keyrepair.sources.schemas import BIGINT, TEXT, columns
+from keyrepair.sources.tables import Warehouse
 from tests.support import configured, data_files, frame, ids_of, rows_of
 
 LINE = columns(id=BIGINT, name=TEXT)
@@ -67,6 +68,23 @@ def test_rename_never_overwrites(spark, warehouse):
     assert (first.row_count(), second.row_count()) == (1, 2)
 
 
+def test_linked_and_moved_in_rows_take_appends_and_move_with_the_warehouse(spark, warehouse):
+    live = warehouse.create("live", spark.range(1))
+    incoming = warehouse.create("new", spark.range(5, 6))
+    live.append(spark.range(1, 2), "load")
+    kept = warehouse.table("kept")
+    kept.point_at(live)
+    live.take_over(incoming)
+    kept.appends_per_merge = 2
+    for table in (live, kept):
+        table.append(spark.range(9, 10), "load")
+    moved = Warehouse(spark, warehouse.folder.parent / "moved")
+    warehouse.folder.rename(moved.folder)
+    assert ids_of(moved.table("live").read_verified()) == [5, 9]
+    assert ids_of(moved.table("kept").read_verified()) == [0, 1, 9]
+    assert not moved.table("new").exists()
+
+
 @pytest.mark.parametrize("name", ["", "..", "../other", "a/b", "a*"])
 def test_a_name_cannot_leave_its_folder(warehouse, name):
     with pytest.raises(ValueError):
