@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keyrepair.authority.lookups import ANSWER, Authority
 from keyrepair.functions.frames import union_all
 from keyrepair.mapping import Side
+from keyrepair.operators.digests import short_hash, table_digest
 from keyrepair.scaling.scratch import materialize
 from keyrepair.sources.schemas import align
 from keyrepair.sources.tables import Table, Warehouse
@@ -33,6 +34,13 @@ class CachedAuthority:
     caches: Sequence[DataFrame] = ()
     new_answers: Warehouse | None = None
 
+    @property
+    def is_live(self) -> bool:
+        return self.fallback.is_live
+
+    def version(self) -> str:
+        return short_hash(self.fallback.version(), *map(table_digest, self.caches))
+
     def answer(self, side: Side, keys: DataFrame, saved: Table) -> DataFrame:
         if saved.exists():
             return saved.read_verified()

@@ -90,11 +90,33 @@ def all_violations(
     return tagged_union("check", {check: align(rows, VIOLATION) for check, rows in found.items()})
 
 
-def violating_keys(violations: DataFrame, reports: dict[Side, DataFrame]) -> DataFrame:
-    """``kind, key_value`` of the exact keys whose answers caused any of ``all_violations``."""
-    keys = [violations.select(F.lit(NAME.kind).alias("kind"), F.col("name").alias("key_value"))]
+def by_key(violations: DataFrame, reports: dict[Side, DataFrame]) -> DataFrame:
+    """``check_name, kind, key_value, reason``: ``all_violations`` by the key that was looked up."""
+
+    def keyed(rows: DataFrame, side: Side) -> DataFrame:
+        kind, key = F.lit(side.kind).alias("kind"), F.col(side.kind).alias("key_value")
+        return rows.select(F.col("check").alias("check_name"), kind, key, "reason")
+
+    found = [keyed(violations.where(F.isnull("id")), NAME)]
     for side, report in reports.items():
-        ids = violations.where(F.col("check") == f"{side.kind}_survivor").select("id")
-        rows = report.join(ids, "id", "left_semi")
-        keys.append(rows.select(F.lit(side.kind).alias("kind"), rows[side.kind].alias("key_value")))
-    return union_all(keys).dropna().distinct()
+        own = violations.where(F.col("check") == f"{side.kind}_survivor").drop("name")
+        found.append(keyed(own.join(report, "id"), side))
+    return union_all(found)
+
+
+def violation_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``check_name, key_value, reason_before, reason_after, change`` between two ``by_key`` lists.
+
+    The change is ``opened``, ``closed``, ``changed`` or ``same``. A null name is a key like any.
+    """
+    runs = {"reason_before": before, "reason_after": after}
+    reasons = (F.max(F.when(F.col("run") == run, F.col("reason"))).alias(run) for run in runs)
+    earlier, later = map(F.col, runs)
+    change = (
+        F.when(earlier.isNull(), "opened")
+        .when(later.isNull(), "closed")
+        .when(earlier != later, "changed")
+        .otherwise("same")
+    )
+    compared = tagged_union("run", runs).groupBy("check_name", "key_value").agg(*reasons)
+    return compared.withColumn("change", change)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.mapping import NAME, Side
+from keyrepair.operators.digests import table_digest
 from keyrepair.sources.schemas import BIGINT, TEXT, columns
 from keyrepair.sources.tables import Table
 
@@ -20,7 +21,12 @@ ANSWER = columns(key_value=TEXT, matches=BIGINT, profile_uuid=TEXT, profile_name
 
 
 class Authority(Protocol):
-    """Where a precheck gets profiles from."""
+    """Where a precheck gets profiles from. If it ``is_live``, answers can change unnoticed."""
+
+    is_live: bool
+
+    def version(self) -> str:
+        """A digest of all tables that the answers are taken from."""
 
     def answer(self, side: Side, keys: DataFrame, saved: Table) -> DataFrame:
         """An answer for each distinct ``key_value``, kept in ``saved`` and reused from there."""
@@ -29,9 +35,14 @@ class Authority(Protocol):
 class SnapshotAuthority:
     """Answers from a table of profiles, ``uuid, name``, in which no uuid repeats."""
 
+    is_live = False
+
     def __init__(self, profiles: DataFrame):
         self.profiles = profiles
 
+    def version(self) -> str:
+        return table_digest(self.profiles.select("uuid", "name"))
+
     def answer(self, side: Side, keys: DataFrame, saved: Table) -> DataFrame:
         if saved.exists():
             return saved.read_verified()

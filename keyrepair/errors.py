@@ -80,6 +80,12 @@ class PlanMismatch(Refusal):
     outcome = "plan_mismatch"
 
 
+class RowsChanged(Refusal):
+    """Rows that would go live were added or edited after the precheck, so nothing checked them."""
+
+    outcome = "rows_changed"
+
+
 class NotUnique(Refusal):
     """A table repeats a key, or would after a load."""
 

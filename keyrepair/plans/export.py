@@ -12,6 +12,7 @@ from keyrepair.functions.frames import tagged_union
 from keyrepair.mapping import KIND_AND_KEY, NAME, UUID, Fold, Mapping
 from keyrepair.operators.conflicts import conflicts_by, duplicate_rows
 from keyrepair.plans.precheck import REPEAT_REPORTS, Precheck
+from keyrepair.plans.recheck import CHANGES_STAGE
 from keyrepair.plans.saved_plan import PLAN_STAGE
 from keyrepair.scaling.threads import together
 from keyrepair.sources.reports import ReportFolder
@@ -29,7 +30,7 @@ def export_repeat_reports(mapping: Mapping, reports: ReportFolder) -> list[str]:
 def export_precheck(precheck: Precheck, reports: ReportFolder) -> list[str]:
     """Write every stage that a precheck has saved so far. Returns the folders written."""
     fold = precheck.installation.spec.fold
-    stages = {name: precheck.stages.table(name) for name in _orders(fold)}
+    stages = {name: precheck.stages.table(name) for name in report_orders(fold)}
     saved = {name: table.read() for name, table in stages.items() if table.exists()}
     return _export(saved, fold, reports)
 
@@ -43,7 +44,7 @@ def load_repeat_reports(reports: ReportFolder) -> DataFrame:
     return tagged_union("report", loaded)
 
 
-def _orders(fold: Fold) -> dict[str, list[Column | str]]:
+def report_orders(fold: Fold) -> dict[str, list[Column | str]]:
     """How each report is sorted, so that the rows of one key stand together."""
     name, uuid = fold(F.col("name")), fold(F.col("uuid"))
     return {
@@ -59,10 +60,11 @@ def _orders(fold: Fold) -> dict[str, list[Column | str]]:
         "violations": ["check", "name", "id"],
         PLAN_STAGE: ["id"],
         "disagreements": ["id"],
+        CHANGES_STAGE: ["check_name", "key_value"],
     }
 
 
 def _export(contents: dict[str, DataFrame], fold: Fold, reports: ReportFolder) -> list[str]:
-    orders = _orders(fold)
+    orders = report_orders(fold)
     saves = (partial(reports.save, name, rows, orders[name]) for name, rows in contents.items())
     return together(reports.folder.spark, *saves)

@@ -57,8 +57,8 @@ def migrate_installations(
     """Precheck each installation, migrate those that pass, and return one ``OUTCOME`` for each.
 
     The outcome is ``migrated`` or that of the ``Refusal``. One installation's refusal doesn't
-    stop the others. A count is null where the plan or table doesn't exist. A swap that an earlier
-    run began is finished by the plan of that run, without a new precheck.
+    stop the others. A count is null where the plan or table doesn't exist. A precheck that an
+    earlier run began is taken up where it stopped, and a swap is finished by the plan of that run.
     """
 
     def migrate(installation: Installation) -> dict[str, object]:
@@ -96,8 +96,11 @@ def migrate_and_explain(
     def explain(installation: Installation) -> DataFrame:
         precheck = _open_precheck(warehouse, installation, results)
         try:
-            keys = precheck.judged_keys(authority_of(installation))
-            ended = _migrate(warehouse, precheck, authority_of, results)
+            authority = authority_of(installation)
+            if not swap_begun(warehouse, installation, results):
+                precheck.violations(authority)
+            keys = precheck.judged_keys()
+            ended = _migrate(warehouse, precheck, lambda _: authority, results)
         except Refusal as refusal:
             keys, ended = spark.range(1), _refused(installation, refusal)
         named = keys.withColumns({"prefix": F.lit(installation.prefix), "outcome": F.lit(ended)})
@@ -120,7 +123,7 @@ def _migrate(
 ) -> str:
     installation = precheck.installation
     try:
-        if not precheck.stages.table(PLAN_STAGE).exists():
+        if not swap_begun(warehouse, installation, results):
             precheck.run(authority_of(installation))
         Migration(warehouse, installation, results, precheck.stages.snapshot_id).run()
     except Refusal as refusal:

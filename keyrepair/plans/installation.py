@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from pyspark.sql.types import StructType
 from keyrepair.errors import Refusal
 from keyrepair.mapping import DEFAULT_SPEC, Mapping, MappingSpec
 from keyrepair.operators.constraints import require_sound_ids
+from keyrepair.operators.digests import short_hash, table_digest
 from keyrepair.scaling.threads import together
 from keyrepair.sources.readers import Source
-from keyrepair.sources.results import Stages
+from keyrepair.sources.results import Results, Stages
 from keyrepair.sources.schemas import BIGINT, TEXT, columns
 from keyrepair.sources.tables import TableStore
 
@@ -61,8 +64,12 @@ class Installation:
 
 @dataclass(frozen=True)
 class Snapshot:
+    """A digest stands for the table's rows and for the rules by which they are compared."""
+
     mapping: Mapping
     players: DataFrame
+    mapping_digest: str
+    players_digest: str
 
 
 def copy_installation(source: Source, installation: Installation, warehouse: TableStore) -> None:
@@ -74,6 +81,34 @@ def copy_installation(source: Source, installation: Installation, warehouse: Tab
         warehouse.table(table).replace(source.read(table, declared))
 
 
+def open_snapshot(source: Source, installation: Installation, results: Results) -> Stages:
+    """The latest snapshot if the source still has the same rows, and otherwise a new one.
+
+    A new snapshot shares the copies of unchanged tables with the latest, and may use its stages.
+    """
+    latest = results.find(installation.mapping_table)
+    if latest is None:
+        return results.open(installation.mapping_table)
+
+    def is_unchanged(table: str, declared: StructType) -> bool:
+        noted = latest.folder / f"{table}.digest"
+        # A table that can't be read is refused by the new snapshot, which voids the old plan.
+        with suppress(Refusal):
+            if noted.exists():
+                return noted.read_text() == _digest(source.read(table, declared), installation)
+        return False
+
+    tables = installation.declared_tables()
+    comparisons = (partial(is_unchanged, *table) for table in tables.items())
+    unchanged = together(latest.folder.spark, *comparisons)
+    if all(unchanged):
+        return latest
+    stages = Stages(results.open(installation.mapping_table).folder, earlier=latest)
+    for table in compress(tables, unchanged):
+        stages.table(table).point_at(latest.table(table))
+    return stages
+
+
 def take_snapshot(source: Source, installation: Installation, stages: Stages) -> Snapshot:
     """Copy the mapping and the players, with all columns, unless the snapshot has them already.
 
@@ -81,14 +116,20 @@ def take_snapshot(source: Source, installation: Installation, stages: Stages) ->
     table whose ids are null or repeated is refused, and its copy is never published.
     """
 
-    def freeze(table: str, declared: StructType) -> DataFrame:
+    def freeze(table: str, declared: StructType) -> tuple[DataFrame, str]:
         has_ids = declared[0].dataType == BIGINT
         sound_ids = partial(require_sound_ids, id_column=declared[0].name) if has_ids else None
-        return stages.run(table, partial(source.read, table, declared), sound_ids)
+        rows = stages.run(table, partial(source.read, table, declared), sound_ids)
+        return rows, stages.note(f"{table}.digest", partial(_digest, rows, installation))
 
     copies = (partial(freeze, *table) for table in installation.declared_tables().items())
-    table, players = together(stages.folder.spark, *copies)
-    return Snapshot(Mapping(table, installation.spec), players)
+    (table, players), digests = zip(*together(stages.folder.spark, *copies))
+    return Snapshot(Mapping(table, installation.spec), players, *digests)
+
+
+def _digest(rows: DataFrame, installation: Installation) -> str:
+    spec = installation.spec
+    return short_hash(table_digest(rows), spec.id, spec.name, spec.uuid, spec.fold(F.col("key")))
 
 
 def describe_snapshot(installation: Installation, snapshot: Snapshot) -> DataFrame:

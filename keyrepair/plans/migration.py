@@ -1,8 +1,7 @@
 """The migration: stage a repaired table, verify it and swap it in; and the way back.
 
-Writes to the live table must be stopped meanwhile. A swap is two renames, so readers can briefly
-find no table. A job that stops at any point is finished by starting it again: which tables exist
-tells it where it was.
+Writes to the live table must be stopped meanwhile, while reads can go on. A job that stops at any
+point is finished by starting it again: the state of the tables tells it where it was.
 """
 
 from __future__ import annotations
@@ -14,20 +13,28 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from keyrepair.errors import BackupExists, MissingTable, PlanMismatch, WrongSchema, refuse_if_any
+from keyrepair.errors import (
+    BackupExists,
+    MissingTable,
+    PlanMismatch,
+    RowsChanged,
+    WrongSchema,
+    refuse_if_any,
+)
 from keyrepair.mapping import DEFAULT_SPEC, Mapping, MappingSpec
 from keyrepair.operators.constraints import require_sound_ids, require_unique_keys
 from keyrepair.operators.differences import deletion_mismatches, removed_ids, rows_missing_from
 from keyrepair.operators.repair import repaired
 from keyrepair.plans.installation import Installation
-from keyrepair.plans.saved_plan import load_plan
+from keyrepair.plans.saved_plan import load_plan, rows_unseen_by
+from keyrepair.plans.swap import Swap
 from keyrepair.scaling.threads import together
 from keyrepair.sources.results import Results
 from keyrepair.sources.tables import SwappableTable, TableStore
 
 log = logging.getLogger(__name__)
 
-STEPS = ("staged", "verified", "live_retired", "swapped")
+STEPS = ("staged", "verified", "backed_up", "swapped")
 
 
 def stage_repair(
@@ -47,7 +54,8 @@ class Migration:
     """The migration of one installation, by the plan that its precheck saved.
 
     Without a ``snapshot_id``, that is the plan of a swap that was begun, or else the latest. A
-    plan that is missing or corrupt is refused at once, before any table is touched.
+    plan that is missing or corrupt is refused at once, before any table is touched. Rows that the
+    precheck never saw are listed in the table ``changed_rows``.
     """
 
     def __init__(
@@ -61,10 +69,12 @@ class Migration:
         self.results = results
         snapshot_id = snapshot_id or swap_begun(warehouse, installation, results)
         self.plan = load_plan(results, installation, snapshot_id)
-        self.snapshot_id = results.find(installation.mapping_table, snapshot_id).snapshot_id
+        self.stages = results.find(installation.mapping_table, snapshot_id)
+        self.changed_rows = self.stages.table("changed_rows")
         self.live = warehouse.table(installation.mapping_table)
         self.staging = warehouse.table(installation.staging_table)
         self.backup = warehouse.table(installation.backup_table)
+        self._swap = Swap(self.live, self.staging, self.backup)
 
     def run(self, stop_after: str | None = None) -> None:
         """Migrate, or finish doing so. Any ``Refusal`` leaves the live table as it was.
@@ -86,39 +96,48 @@ class Migration:
 
     def _remaining_steps(self) -> Iterator[str]:
         """Take each step that is still to do, and yield its name once it is done."""
-        if self.backup.exists() and self.live.exists():
+        if self._swap.is_half_done():
+            self._verify()
+        elif self.backup.exists():
             complaint = f"{self.backup} is from another migration"
             refuse_if_any(self.mismatches(), BackupExists, complaint)
             return
-        if self.backup.exists():
-            self._verify()
         else:
             # The plan plays no part in staging, so that it can serve as a check.
-            stage_repair(self.live.read(), self.staging, self.installation.spec)
+            self.staging.replace_like(self.live, repaired(self._mapping(self.live)))
             yield "staged"
             self._verify()
             yield "verified"
-            self.results.note_swap(self.installation.mapping_table, self.snapshot_id)
-            self.live.rename(self.backup)
-            yield "live_retired"
-        self.staging.rename(self.live)
+            self.results.note_swap(self.installation.mapping_table, self.stages.snapshot_id)
+            self._swap.keep_outgoing()
+            yield "backed_up"
+        self._swap.switch()
         yield "swapped"
 
     def _verify(self) -> None:
-        """Refuse unless the written repair lacks just the planned ids and repeats no key."""
+        """Refuse unless the written repair is what the precheck expected, and repeats no key."""
         original, repair = self._original_and_repair()
         together(
             original.table.sparkSession,
             partial(require_sound_ids, original.table, original.spec.id),
-            partial(refuse_if_any, self.mismatches(), PlanMismatch, "the plan doesn't hold"),
+            lambda: refuse_if_any(self.mismatches(), PlanMismatch, "the plan doesn't hold"),
             partial(require_unique_keys, repair),
+            partial(self._require_seen, repair),
         )
 
+    def _require_seen(self, repair: Mapping) -> None:
+        unseen = rows_unseen_by(self.stages, self.installation, repair)
+        if unseen is None:
+            log.info("the plan has no record of rows, so only the deletions can be verified")
+        else:
+            listed = self.changed_rows.replace(unseen)
+            refuse_if_any(listed, RowsChanged, f"the precheck never saw {self.changed_rows}")
+
     def _original_and_repair(self) -> tuple[Mapping, Mapping]:
-        retired = self.backup.exists()
-        original = self.backup if retired else self.live
-        repair = self.live if retired and self.live.exists() else self.staging
-        return self._mapping(original), self._mapping(repair)
+        if not self.backup.exists():
+            return self._mapping(self.live), self._mapping(self.staging)
+        repair = self.staging if self._swap.is_half_done() else self.live
+        return self._mapping(self.backup), self._mapping(repair)
 
     def _mapping(self, table: SwappableTable) -> Mapping:
         return Mapping(table.read(), self.installation.spec)
@@ -127,24 +146,31 @@ class Migration:
 def roll_back(warehouse: TableStore, installation: Installation) -> DataFrame:
     """Make the backup live again, and return the live rows that it has no identical row for.
 
-    These rows are saved as ``<table>_displaced_<n>`` before anything moves, and the table that
-    was live is kept as ``<table>_undone_<n>``. In the middle of a swap, the staging table counts
-    as the live one. After a finished rollback, this changes nothing.
+    These rows are saved as ``<table>_displaced_<n>`` before anything changes, and the table that
+    was live is kept as ``<table>_undone_<n>``. A swap that is half done is called off. After a
+    finished rollback, this changes nothing.
     """
     name = installation.mapping_table
     live, backup = warehouse.table(name), warehouse.table(installation.backup_table)
-    outgoing = live if live.exists() else warehouse.table(installation.staging_table)
-    done = next(n for n in count() if not warehouse.table(f"{name}_undone_{n + 1}").exists())
+    staging = warehouse.table(installation.staging_table)
+
+    def way_back(number: int) -> Swap:
+        return Swap(live, backup, warehouse.table(f"{name}_undone_{number}"))
 
-    if backup.exists() and outgoing.exists():
+    done = next(n for n in count() if not way_back(n + 1).kept.exists())
+    outgoing = live if live.exists() else staging
+    is_resumed = way_back(done).is_half_done() and not staging.exists()
+    if backup.exists() and outgoing.exists() and not is_resumed:
         current, restored = outgoing.read(), backup.read()
         if sorted(current.dtypes) != sorted(restored.dtypes):
             raise WrongSchema(f"{backup} has other columns than {outgoing}")
         done += 1
         warehouse.table(f"{name}_displaced_{done}").replace(rows_missing_from(current, restored))
-        outgoing.rename(warehouse.table(f"{name}_undone_{done}"))
+        if outgoing is staging:
+            staging.rename(way_back(done).kept)
+        way_back(done).keep_outgoing()
     if backup.exists():
-        backup.rename(live)
+        way_back(done).switch()
     elif not (done and live.exists()):
         raise MissingTable(f"there is no {backup} to go back to")
     return warehouse.table(f"{name}_displaced_{done}").read() if done else live.read().limit(0)

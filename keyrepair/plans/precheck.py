@@ -1,7 +1,8 @@
 """The precheck: report the damage, make sure that a repair is safe, and save the deletion plan.
 
-It changes no source table. Every stage is saved as it finishes, so a run that is started again
-under the same snapshot id goes on where the last one stopped.
+It changes no source table. Every stage is saved as it finishes, under a key made from digests of
+the inputs that it depends on. Another run therefore goes on where the last one stopped, and builds
+again only what a changed input has made stale.
 """
 
 from __future__ import annotations
@@ -13,28 +14,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.authority import checks
-from keyrepair.authority.lookups import Authority, outcome
-from keyrepair.errors import AuthorityDisagrees, ConflictsOverlap, refuse_if_any
+from keyrepair.authority.lookups import Authority, keys_to_ask, outcome
+from keyrepair.errors import AuthorityDisagrees, ConflictsOverlap, Refusal, refuse_if_any
 from keyrepair.functions.frames import row_counts, tagged_union
 from keyrepair.mapping import KIND_AND_KEY, NAME, SIDES, UUID, Side
 from keyrepair.operators import conflicts, orphans
 from keyrepair.operators.differences import deletion_mismatches
+from keyrepair.operators.digests import range_digests, short_hash
 from keyrepair.operators.hot_groups import with_hot_groups
 from keyrepair.operators.repair import repair_ids
 from keyrepair.operators.survivors import deletion_plan
-from keyrepair.plans.installation import Installation, Snapshot, take_snapshot
-from keyrepair.plans.lookup_tables import answers_table, save_answers
-from keyrepair.plans.saved_plan import PLAN_STAGE
+from keyrepair.plans.installation import Installation, Snapshot, open_snapshot, take_snapshot
+from keyrepair.plans.saved_plan import DIGESTS_STAGE, PLAN_STAGE
 from keyrepair.scaling.threads import together
 from keyrepair.sources.readers import Source
-from keyrepair.sources.results import Results
+from keyrepair.sources.results import Results, Stages
 
 REPEAT_REPORTS = ("duplicates", "by_name", "by_uuid")
 FURTHER_REPORTS = ("affected", "orphans", "case_drift")
 
+MAPPING, PLAYERS, PROFILES = "mapping", "players", "profiles"
+# The inputs from which each stage is computed, directly or through other stages.
+DEPENDS_ON = {
+    **dict.fromkeys([*REPEAT_REPORTS, "affected", "overlap"], (MAPPING,)),
+    **dict.fromkeys(["disagreements", DIGESTS_STAGE], (MAPPING,)),
+    **dict.fromkeys(["orphans", "case_drift"], (MAPPING, PLAYERS)),
+    **dict.fromkeys(["name_answers", "uuid_answers"], (MAPPING, PROFILES)),
+    **dict.fromkeys(["violations", PLAN_STAGE], (MAPPING, PLAYERS, PROFILES)),
+}
+
 
 class Precheck:
-    """One precheck of one snapshot of an installation."""
+    """One precheck of one snapshot of an installation.
+
+    By default it goes on with the latest snapshot if the source tables are unchanged. Otherwise
+    it takes a new one, which inherits the stages that the change doesn't touch. A snapshot that is
+    named by ``snapshot_id`` stays as it was frozen, and inherits nothing.
+    """
 
     def __init__(
         self,
@@ -45,13 +61,36 @@ class Precheck:
     ):
         self.source = source
         self.installation = installation
-        self.stages = results.open(installation.mapping_table, snapshot_id)
+        self._results = results
+        self._snapshot_id = snapshot_id
+        self._authority: Authority | None = None
+        self._profiles_version: object = None
 
     def run(self, authority: Authority) -> DataFrame:
-        """Pass every gate, then save and return the plan. A failed gate raises a ``Refusal``."""
+        """Pass every gate, then save and return the plan.
+
+        A failed gate raises a ``Refusal`` and leaves no plan in place, not even an earlier one.
+        """
         self.require_no_overlap()
-        refuse_if_any(self.violations(authority), AuthorityDisagrees, "the profiles disagree")
-        return self.stages.run(PLAN_STAGE, self.planned_ids)
+        violations, _ = together(
+            self.stages.folder.spark,
+            partial(self.violations, authority),
+            partial(self._stage, DIGESTS_STAGE),
+        )
+        self._gate(violations, AuthorityDisagrees, "the profiles disagree")
+        return self.save_plan()
+
+    def save_plan(self) -> DataFrame:
+        """Save the plan whatever the gates would say, after digests of the rows that it keeps."""
+        self.repeat_reports()
+        self._stage(DIGESTS_STAGE)
+        return self._stage(PLAN_STAGE)
+
+    @cached_property
+    def stages(self) -> Stages:
+        if self._snapshot_id:
+            return self._results.open(self.installation.mapping_table, self._snapshot_id)
+        return open_snapshot(self.source, self.installation, self._results)
 
     @cached_property
     def snapshot(self) -> Snapshot:
@@ -75,7 +114,7 @@ class Precheck:
 
     def require_no_overlap(self) -> None:
         """The first gate, which comes before any lookup."""
-        refuse_if_any(self.overlap(), ConflictsOverlap, "name and uuid conflicts overlap")
+        self._gate(self.overlap(), ConflictsOverlap, "name and uuid conflicts overlap")
 
     def summary(self) -> DataFrame:
         """``metric, value``: the size of each report, zeros included."""
@@ -98,9 +137,18 @@ class Precheck:
         """Look up the affected keys, then save and return all that the answers contradict."""
         mapping, players = self.snapshot.mapping, self.snapshot.players
         affected = self.fault_reports()["affected"]
+        if authority is not self._authority:
+            self._turn_to(authority)
+
+        def answers_about(side: Side) -> DataFrame:
+            name = f"{side.kind}_answers"
+            ask = partial(authority.answer, side, keys_to_ask(affected, side))
+            return self.stages.run_keyed(name, self._key(name), ask)
+
+        # One side after the other, so that a service sees no more requests at once than it allows.
+        answers = {side: answers_about(side) for side in SIDES}
 
         def check() -> DataFrame:
-            answers = save_answers(affected, authority, self.stages)
             kept = {
                 side: checks.flagged_survivors(report, side, mapping, players)
                 for side, report in self._conflicts().items()
@@ -108,15 +156,16 @@ class Precheck:
             names = checks.flagged_names(affected, mapping, players)
             return checks.all_violations(names, kept, answers)
 
-        return self.stages.run("violations", check)
+        return self._stage("violations", check)
 
-    def judged_keys(self, authority: Authority) -> DataFrame:
+    def judged_keys(self) -> DataFrame:
         """Each affected key with its saved ``answer``, and whether that ``violates`` a check."""
-        faulty = checks.violating_keys(self.violations(authority), self._conflicts())
-        answers = {side.kind: answers_table(self.stages, side).read() for side in SIDES}
+        violations = checks.by_key(self.stages.table("violations").read(), self._conflicts())
+        faulty = violations.select(*KIND_AND_KEY, F.lit(True).alias("violates")).distinct()
+        answers = {side.kind: self.stages.table(f"{side.kind}_answers").read() for side in SIDES}
         return (
             tagged_union("kind", answers)
-            .join(faulty.withColumn("violates", F.lit(True)), KIND_AND_KEY, "left")
+            .join(faulty, KIND_AND_KEY, "left")
             .withColumns({"answer": outcome(), "violates": F.col("violates").isNotNull()})
         )
 
@@ -126,26 +175,53 @@ class Precheck:
 
     def disagreements(self) -> DataFrame:
         """Save and return the ids over which a migration of this snapshot would refuse."""
-        return self.stages.run(
-            "disagreements",
-            lambda: deletion_mismatches(self.planned_ids(), repair_ids(self.snapshot.mapping)),
-        )
+        return self._stage("disagreements")
+
+    def _gate(self, offenders: DataFrame, refusal: type[Refusal], message: str) -> None:
+        try:
+            refuse_if_any(offenders, refusal, message)
+        except Refusal:
+            self.stages.withdraw(PLAN_STAGE)
+            raise
+
+    def _turn_to(self, authority: Authority) -> None:
+        """Withdraw, the plan first, whatever rests on other profiles than these."""
+        version: object = authority.version()
+        if authority.is_live:
+            # A live service has no digest. Unfinished lookups go on; finished ones are made anew.
+            if self.stages.table("violations").exists():
+                self.stages.withdraw(PLAN_STAGE)
+                self.stages.withdraw("violations")
+            version = (version, self.stages.snapshot_id, self.stages.withdrawals("violations"))
+        self._authority, self._profiles_version = authority, version
+        for name in reversed(DEPENDS_ON):
+            if PROFILES in DEPENDS_ON[name]:
+                self.stages.withdraw(name, unless_key=self._key(name))
+
+    def _key(self, name: str) -> str:
+        versions = {
+            MAPPING: self.snapshot.mapping_digest,
+            PLAYERS: self.snapshot.players_digest,
+            PROFILES: self._profiles_version,
+        }
+        return short_hash(*(versions[each] for each in DEPENDS_ON[name]))
 
     def _conflicts(self) -> dict[Side, DataFrame]:
-        return {NAME: self._report("by_name"), UUID: self._report("by_uuid")}
+        return {NAME: self._stage("by_name"), UUID: self._stage("by_uuid")}
 
-    def _report(self, name: str) -> DataFrame:
-        return self.stages.run(name, self._builders[name])
+    def _stage(self, name: str, build: Callable[[], DataFrame] | None = None) -> DataFrame:
+        build = build or self._builders[name]
+        return self.stages.run_keyed(name, self._key(name), lambda table: table.replace(build()))
 
     def _reports(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Save, at the same time, reports of which none depends on another."""
-        actions = [partial(self.stages.run, name, self._builders[name]) for name in names]
+        actions = [partial(self._stage, name, self._builders[name]) for name in names]
         return dict(zip(names, together(self.stages.folder.spark, *actions)))
 
     @cached_property
     def _builders(self) -> dict[str, Callable[[], DataFrame]]:
         mapping, players = self.snapshot.mapping, self.snapshot.players
-        if not all(self.stages.table(name).exists() for name in REPEAT_REPORTS):
+        if not all(self.stages.saved_under(name, self._key(name)) for name in REPEAT_REPORTS):
             mapping = with_hot_groups(mapping)
         return {
             "duplicates": lambda: conflicts.duplicate_rows(mapping),
@@ -156,4 +232,7 @@ class Precheck:
             "orphans": lambda: orphans.orphan_rows(mapping, players),
             "case_drift": lambda: orphans.case_drift(mapping, players),
             "overlap": lambda: conflicts.conflict_overlap(*self._conflicts().values()),
+            "disagreements": lambda: deletion_mismatches(self.planned_ids(), repair_ids(mapping)),
+            DIGESTS_STAGE: lambda: range_digests(mapping.like(mapping.without(self.planned_ids()))),
+            PLAN_STAGE: self.planned_ids,
         }

@@ -1,16 +1,22 @@
-"""The deletion plan as saved files: all that passes from a precheck to a migration."""
+"""All that passes from a precheck to a migration: the plan, and a record of the rows it saw."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyrepair.errors import BadIds, DamagedTable, MissingTable, NoPlan
+from keyrepair.functions.frames import union_all
+from keyrepair.mapping import SIDES, Mapping, Side
 from keyrepair.operators.constraints import require_sound_ids
+from keyrepair.operators.digests import unseen_rows
+from keyrepair.operators.survivors import survivors
 from keyrepair.plans.installation import Installation
 from keyrepair.sources import schemas
-from keyrepair.sources.results import Results
+from keyrepair.sources.results import Results, Stages
 
 PLAN_STAGE = "plan"
+DIGESTS_STAGE = "kept_digests"
 
 
 def save_plan(results: Results, installation: Installation, ids: DataFrame) -> None:
@@ -36,3 +42,22 @@ def load_plan(
     except (DamagedTable, BadIds) as error:
         raise NoPlan(f"the plan of snapshot {stages.snapshot_id} is corrupt") from error
     return plan
+
+
+def saved_conflicts(stages: Stages) -> dict[Side, DataFrame]:
+    return {side: stages.table(f"by_{side.kind}").read() for side in SIDES}
+
+
+def rows_unseen_by(stages: Stages, installation: Installation, repair: Mapping) -> DataFrame | None:
+    """The ``unseen_rows`` of a repaired table, and whether each ``was_survivor`` in the precheck.
+
+    None if the plan was made elsewhere, since it then comes without a record of any rows.
+    """
+    digests = stages.table(DIGESTS_STAGE)
+    if not digests.exists():
+        return None
+    seen = repair.like(stages.table(installation.mapping_table).read())
+    kept = union_all(survivors(report, side) for side, report in saved_conflicts(stages).items())
+    flags = kept.select("id", F.lit(True).alias("was_survivor")).distinct()
+    changed = unseen_rows(repair, seen, digests.read())
+    return changed.join(flags, "id", "left").fillna({"was_survivor": False})

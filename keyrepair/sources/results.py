@@ -1,9 +1,11 @@
 """The results folder, through which a precheck resumes its work and hands over to a migration.
 
     <results>/<mapping table>/<sequence number>-<snapshot id>/<stage>/
+    <results>/<mapping table>/<sequence number>-<snapshot id>/<stage>.<key>/
     <results>/<mapping table>/swaps/<sequence number>
 
-A stage belongs to one snapshot of one installation and is never reused for another.
+A stage with a key is built in the folder of that key, and the folder of its name points there.
+The key stands for all that the stage was computed from, so one is never reused for other inputs.
 """
 
 from __future__ import annotations
@@ -23,12 +25,17 @@ log = logging.getLogger(__name__)
 
 
 class Stages(Warehouse):
-    """The saved stages of one snapshot. ``reused`` names those that this run found finished."""
+    """The saved stages of one snapshot. ``reused`` names those that this run found finished.
 
-    def __init__(self, folder: SharedPath):
+    Stages with the right key are also taken from the ``earlier`` snapshot, if there is one.
+    """
+
+    def __init__(self, folder: SharedPath, earlier: Stages | None = None):
         super().__init__(folder.spark, folder)
+        self.earlier = earlier
         self.reused: set[str] = set()
         self._loaded: dict[str, DataFrame] = {}
+        self._keys: dict[str, str] = {}
 
     @property
     def snapshot_id(self) -> str:
@@ -48,6 +55,49 @@ class Stages(Warehouse):
             log.info("%s %s", "loaded" if name in self.reused else "saved", table)
         return self._loaded[name]
 
+    def run_keyed(self, name: str, key: str, fill: Callable[[Table], DataFrame]) -> DataFrame:
+        """Load the stage if it was finished under this ``key``; otherwise have ``fill`` write it.
+
+        After a stop, ``fill`` gets the same table again, so it may save its work in steps.
+        """
+        if self._keys.get(name) != key:
+            self.withdraw(name, unless_key=key)
+            if table := self.saved_under(name, key):
+                rows = table.read_verified()
+                self.reused.add(name)
+            else:
+                rows = fill(table := self.table(f"{name}.{key}"))
+            if not self.table(name).exists():
+                self.table(name).point_at(table, key)
+            self._loaded[name], self._keys[name] = rows, key
+            log.info("%s %s", "loaded" if name in self.reused else "saved", table)
+        return self._loaded[name]
+
+    def saved_under(self, name: str, key: str) -> Table | None:
+        tables = (stages.table(name) for stages in (self, self.earlier) if stages)
+        return next((table for table in tables if table.has_label(key)), None)
+
+    def withdraw(self, name: str, unless_key: str | None = None) -> None:
+        """Make a stage count as missing. Its rows are kept, and stay readable where they are."""
+        table = self.table(name)
+        if table.exists() and not (unless_key and table.has_label(unless_key)):
+            withdrawn = self.folder / "withdrawn" / name
+            withdrawn.make_folder()
+            table.folder.rename(withdrawn / f"{self.withdrawals(name) + 1:06d}")
+            self._keys.pop(name, None)
+            self.reused.discard(name)
+            log.info("withdrew %s", table)
+
+    def withdrawals(self, name: str) -> int:
+        return len((self.folder / "withdrawn" / name).children())
+
+    def note(self, name: str, work_out: Callable[[], str]) -> str:
+        """A short fact about the snapshot, which is worked out only once."""
+        file = self.folder / plain_name(name)
+        if not file.exists():
+            file.create_text(work_out())
+        return file.read_text()
+
     def describe(self, names: Iterable[str]) -> DataFrame:
         """``stage, row_count, reused`` for stages that this run has loaded or saved."""
         counts = row_counts({name: self._loaded[name] for name in names}, "stage", "row_count")

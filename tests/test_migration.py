@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import groupby
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import SparkSession
 
+from keyrepair.authority.cache import CachedAuthority
 from keyrepair.authority.lookups import SnapshotAuthority
 from keyrepair.errors import (
     BackupExists,
@@ -16,12 +19,13 @@ from keyrepair.errors import (
     PlanMismatch,
     WrongSchema,
 )
-from keyrepair.plans.fleet import migrate_installations
+from keyrepair.plans.fleet import migrate_and_explain, migrate_installations
 from keyrepair.plans.installation import Installation
 from keyrepair.plans.migration import STEPS, Migration, roll_back
 from keyrepair.plans.saved_plan import PLAN_STAGE, save_plan
+from keyrepair.plans.swap import Swap
 from keyrepair.sources.catalog import CatalogWarehouse
-from keyrepair.sources.tables import Table
+from keyrepair.sources.files import SharedPath
 from tests.support import (
     at,
     data_files,
@@ -50,15 +54,18 @@ def assert_migrated(migration: Migration) -> None:
     assert not migration.staging.exists()
 
 
-@pytest.fixture(params=["folder", "catalog"])
-def store(request, spark, warehouse):
-    if request.param == "folder":
-        return warehouse
+@pytest.fixture
+def catalog(spark) -> CatalogWarehouse:
     namespace = f"site_{uuid4().hex}"
     spark.sql(f"CREATE DATABASE {namespace}")
     return CatalogWarehouse(spark, namespace)
 
 
+@pytest.fixture(params=["warehouse", "catalog"])
+def store(request):
+    return request.getfixturevalue(request.param)
+
+
 def test_migrate_again_and_roll_back(store, results):
     migration = planned(store, results)
     migration.staging.replace(mapping_of((99, "left", "over")).table)
@@ -102,7 +109,7 @@ def test_a_stopped_fleet_job_is_finished_by_running_it_again(warehouse, results,
 
 
 def test_a_half_done_swap_keeps_its_plan_when_another_precheck_is_begun(store, results):
-    planned(store, results).run(stop_after="live_retired")
+    planned(store, results).run(stop_after="backed_up")
     results.open(SITE.mapping_table)
     restarted = Migration(store, SITE, results)
     restarted.run()
@@ -111,7 +118,7 @@ def test_a_half_done_swap_keeps_its_plan_when_another_precheck_is_begun(store, r
 
 def test_a_rollback_from_the_middle_of_a_swap(store, results):
     migration = planned(store, results)
-    migration.run(stop_after="live_retired")
+    migration.run(stop_after="backed_up")
     for _ in range(2):
         assert ids_of(roll_back(store, SITE)) == []
         assert rows_of(migration.live.read()) == ROWS
@@ -177,19 +184,95 @@ def test_a_rollback_needs_a_backup_with_the_same_columns(warehouse):
     assert rows_of(live.read()) == ROWS
 
 
-def test_a_rollback_stopped_between_its_renames_is_finished(warehouse, monkeypatch):
-    live = warehouse.create(SITE.mapping_table, mapping_of((1, "A", "u"), ROWS[2]).table)
-    warehouse.create(SITE.backup_table, mapping_of(*ROWS).table)
-    rename = Table.rename
+def test_a_rollback_stopped_between_its_steps_is_finished(store, monkeypatch):
+    live, edited = store.table(SITE.mapping_table), mapping_of((1, "A", "u"), ROWS[2]).table
+    live.replace(edited)
+    store.table(SITE.backup_table).replace(mapping_of(*ROWS).table)
+
+    def stop(_: Swap) -> None:
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Swap, "switch", stop)
+        roll_back(store, SITE)
+    assert rows_of(live.read()) == rows_of(edited)
+    assert rows_of(roll_back(store, SITE), "id", "name") == [(1, "A")]
+    assert rows_of(live.read()) == ROWS
+    assert rows_of(store.table("site_uuid_undone_1").read()) == rows_of(edited)
+    assert not store.table("site_uuid_undone_2").exists()
+
+
+def test_a_reader_finds_the_live_table_after_every_single_change(store, results, monkeypatch):
+    migration, seen = planned(store, results), []
+    opened_earlier = migration.live.read()
+
+    def then_read(change):
+        def changed(owner, what, *arguments, **options):
+            result = change(owner, what, *arguments, **options)
+            if isinstance(owner, SharedPath) or what.startswith(("ALTER", "CREATE", "DROP")):
+                seen.append(rows_of(migration.live.read()))
+            return result
+
+        return changed
+
+    for owner, name in [(SharedPath, "rename"), (SparkSession, "sql")]:
+        monkeypatch.setattr(owner, name, then_read(getattr(owner, name)))
+    migration.run()
+    assert rows_of(opened_earlier) == ROWS
+    roll_back(store, SITE)
+    assert [rows for rows, _ in groupby(seen)] == [ROWS, REPAIRED, ROWS]
+
 
-    def stop_before_second_rename(table: Table, target: Table) -> None:
-        if str(target) == str(live):
+def test_a_catalog_swap_stopped_just_after_the_switch_is_finished(catalog, results, monkeypatch):
+    migration, run_sql = planned(catalog, results), SparkSession.sql
+
+    def stop_before_dropping(spark: SparkSession, sql: str, **options):
+        if sql.startswith("DROP"):
             raise InterruptedError
-        rename(table, target)
+        return run_sql(spark, sql, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "rename", stop_before_second_rename)
-        roll_back(warehouse, SITE)
-    assert not live.exists()
-    assert rows_of(roll_back(warehouse, SITE), "id", "name") == [(1, "A")]
+        patch.setattr(SparkSession, "sql", stop_before_dropping)
+        migration.run()
+    assert rows_of(migration.live.read()) == REPAIRED
+    Migration(catalog, SITE, results).run()
+    assert_migrated(migration)
+
+
+@pytest.mark.parametrize(
+    ("layout", "has_gap"),
+    [("orc CLUSTERED BY (id) INTO 2 BUCKETS", False), ("parquet PARTITIONED BY (origin)", True)],
+)
+def test_a_managed_table_keeps_its_format_and_layout(spark, catalog, results, layout, has_gap):
+    live, rows = catalog.table(SITE.mapping_table), mapping_of(*ROWS).table
+    spark.sql(f"CREATE TABLE {live} USING {layout} AS SELECT * FROM {{rows}}", rows=rows)
+    save_plan(results, SITE, spark.range(2, 3))
+    migration = Migration(catalog, SITE, results)
+    migration.run(stop_after="backed_up")
+    assert live.exists() != has_gap
+    migration.run()
+    assert_migrated(migration)
+    assert layout in " ".join(spark.sql(f"SHOW CREATE TABLE {live}").first()[0].split())
+    roll_back(catalog, SITE)
     assert rows_of(live.read()) == ROWS
+
+
+def test_a_stale_cached_answer_stops_a_migration_until_it_is_gone(warehouse, results):
+    warehouse.create(SITE.mapping_table, mapping_of(*ROWS).table)
+    warehouse.create(SITE.players_table, players_named("a", "b"))
+    service = SnapshotAuthority(profiles_of(("u", "a")))
+    stale = frame(
+        [("uuid", "u", True, "u", "former name")],
+        "kind string, key_value string, found boolean, profile_uuid string, profile_name string",
+    )
+
+    def explained(*caches) -> list[tuple]:
+        authority = CachedAuthority(service, caches)
+        keys = migrate_and_explain(warehouse, [SITE], lambda _: authority, results)
+        return rows_of(keys, "key_value", "source", "violates", "outcome")
+
+    assert explained(stale) == [
+        ("a", "service", False, "authority"),
+        ("u", "cache", True, "authority"),
+    ]
+    assert explained() == [("a", "service", False, "migrated"), ("u", "service", False, "migrated")]

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 import pytest
 
 from keyrepair.authority.lookups import SnapshotAuthority
-from keyrepair.errors import AuthorityDisagrees, BadIds, ConflictsOverlap, NoPlan
+from keyrepair.authority.service import RetryPolicy, ServiceAuthority
+from keyrepair.errors import AuthorityDisagrees, BadIds, ConflictsOverlap, LookupsIncomplete, NoPlan
+from keyrepair.mapping import MappingSpec
 from keyrepair.plans.installation import Installation
-from keyrepair.plans.precheck import Precheck
+from keyrepair.plans.precheck import DEPENDS_ON, Precheck
+from keyrepair.plans.recheck import recheck
 from keyrepair.plans.saved_plan import load_plan, save_plan
 from keyrepair.sources.readers import WarehouseSource
 from tests.support import ids_of, mapping_of, players_named, profiles_of, rows_of
@@ -93,3 +98,68 @@ def test_a_restart_goes_on_with_the_frozen_snapshot(precheck_of):
     restarted = precheck_of([(7, "changed", "w")], ["changed"], "monday")
     assert ids_of(restarted.fault_reports()["orphans"]) == [1, 2]
     assert restarted.stages.reused & set(REPORTS) == set(REPORTS[:3])
+
+
+def test_only_the_stages_that_depend_on_a_changed_input_are_built_again(precheck_of):
+    rows, profiles = [(1, "a", "u"), (2, "a", "u")], [("u", "a")]
+
+    def rebuilt(rows: list[tuple], names: list[str], profiles: list[tuple]) -> set[str]:
+        precheck = precheck_of(rows, names)
+        assert ids_of(precheck.run(SnapshotAuthority(profiles_of(*profiles)))) == [2]
+        return DEPENDS_ON.keys() - precheck.stages.reused - {"disagreements"}
+
+    everything, verdict = rebuilt(rows, ["a"], profiles), {"violations", "plan"}
+    assert rebuilt(rows[::-1], ["a"], profiles) == set()
+    assert rebuilt(rows, ["a"], [("u", "A")]) == verdict | {"name_answers", "uuid_answers"}
+    assert rebuilt(rows, ["A"], [("u", "A")]) == verdict | {"orphans", "case_drift"}
+    assert rebuilt([rows[0], (2, "a", "u", None, "admin")], ["A"], [("u", "A")]) == everything
+
+
+def test_other_rules_for_the_same_rows_reuse_nothing(precheck_of, warehouse, results):
+    folded = precheck_of([(1, "a", "u"), (2, "A", "v")], ["a"])
+    assert ids_of(folded.repeat_reports()["by_name"]) == [1, 2]
+    exact = Installation("site_", MappingSpec(fold=lambda key: key))
+    reports = Precheck(WarehouseSource(warehouse), exact, results).repeat_reports()
+    assert reports["by_name"].isEmpty()
+
+
+def test_a_recheck_tells_what_became_of_each_violation(precheck_of, results):
+    rows = [(1, "a", "u"), (2, "a", "u"), (3, "b", "v"), (4, "b", "v")]
+
+    def changes(*profiles: tuple) -> list[tuple]:
+        precheck = precheck_of(rows, ["a", "b"])
+        return rows_of(recheck(precheck, SnapshotAuthority(profiles_of(*profiles))))
+
+    assert changes(("u", "a"), ("v", "b")) == []
+    assert ids_of(load_plan(results, SITE)) == [2, 4]
+    assert {row[-1] for row in changes(("x", "a"))} == {"opened"}
+    with pytest.raises(NoPlan):
+        load_plan(results, SITE)
+    assert changes(("x", "a"), ("u", "other"), ("v", "b")) == [
+        ("existence", "b", "missing_profile", None, "closed"),
+        ("name_survivor", "a", "uuid_mismatch", "uuid_mismatch", "same"),
+        ("name_survivor", "b", "missing_profile", None, "closed"),
+        ("uuid_survivor", "u", "missing_profile", "name_mismatch", "changed"),
+        ("uuid_survivor", "v", "missing_profile", None, "closed"),
+    ]
+
+
+def test_unfinished_live_lookups_go_on_and_finished_ones_are_made_anew(precheck_of, tmp_path):
+    def asked_by(outage: str | None = None) -> list[str]:
+        folder = tmp_path / uuid4().hex
+        folder.mkdir()
+
+        # The service and its outage are made up for the test.
+        def service(kind: str, key: str) -> list[tuple[str, str]]:
+            if kind == outage:
+                raise TimeoutError
+            (folder / key).touch()
+            return [("u", "a")]
+
+        authority = ServiceAuthority(service, connections=1, retry=RetryPolicy(attempts=1))
+        precheck_of([(1, "a", "u"), (2, "a", "u")], ["a"]).run(authority)
+        return sorted(file.name for file in folder.iterdir())
+
+    with pytest.raises(LookupsIncomplete):
+        asked_by(outage="uuid")
+    assert [asked_by(), asked_by()] == [["u"], ["a", "u"]]
