@@ -20,17 +20,21 @@ from keyrepair.authority.service import ServiceAuthority
 from keyrepair.authority.web import HttpProfileService
 from keyrepair.errors import PlanMismatch, Refusal, refuse_if_any, reported
 from keyrepair.mapping import NAME, UUID, MappingSpec
+from keyrepair.plans.exchange import export_documents, import_documents
 from keyrepair.plans.export import export_precheck
 from keyrepair.plans.fleet import migrate_installations
 from keyrepair.plans.installation import Installation, copy_installation
 from keyrepair.plans.migration import STEPS, Migration, roll_back
 from keyrepair.plans.precheck import Precheck
+from keyrepair.plans.ranged_reads import checked_ranges
+from keyrepair.plans.recheck import recheck
 from keyrepair.plans.saved_plan import save_plan
 from keyrepair.queries import audit, changes, estimates, migrations, profiles, repairs, streams
 from keyrepair.session import build_session
 from keyrepair.sources import schemas
 from keyrepair.sources.catalog import CatalogWarehouse
 from keyrepair.sources.documents import read_saved_ids, read_saved_lookups
+from keyrepair.sources.files import SharedPath
 from keyrepair.sources.readers import (
     CatalogSource,
     DatabaseSource,
@@ -82,17 +86,36 @@ def _precheck(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report the damage, check that a repair is safe, and save the deletion plan."""
     source, installation = _source(spark, args.source), _installation(args, args.prefix)
     precheck = Precheck(source, installation, Results(spark, args.results), args.snapshot_id)
-    log.info("to resume this precheck, pass --snapshot-id %s", precheck.stages.snapshot_id)
-    precheck.summary().show(truncate=False)
+    log.info("checking snapshot %s", precheck.stages.snapshot_id)
     try:
-        plan = precheck.run(_authority(spark, args, source, installation))
-        log.info("the plan deletes %d rows", plan.count())
+        precheck.summary().show(truncate=False)
+        authority = _authority(spark, args, source, installation)
+        if args.compare:
+            changes = recheck(precheck, authority).groupBy("check_name", "change").count()
+            changes.orderBy("check_name", "change").show(truncate=False)
+        log.info("the plan deletes %d rows", precheck.run(authority).count())
         with reported(PlanMismatch):
             refuse_if_any(precheck.disagreements(), PlanMismatch, "a migration will refuse")
     finally:
         if args.export:
             for folder in export_precheck(precheck, ReportFolder(spark, args.export)):
                 log.info("exported %s", folder)
+        if args.documents:
+            written = export_documents(precheck, SharedPath(spark, args.documents))
+            log.info("wrote the documents %s", ", ".join(written))
+
+
+def _import_documents(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder of a precheck's JSON documents, each into a table of its name."""
+    imported = import_documents(SharedPath(spark, args.folder), _warehouse(spark, args.warehouse))
+    for name, rows in imported.items():
+        log.info("%s has %d entries", name, rows.count())
+
+
+def _ranges(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split a table into id ranges with about equally many rows, and check them by reading it."""
+    ranges = checked_ranges(_source(spark, args.source), args.table, args.ranges, args.id_column)
+    ranges.show(args.ranges, truncate=False)
 
 
 def _import_plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,7 +201,8 @@ def _authority(
     if not args.service:
         snapshot = source.read(installation.profiles_table, schemas.PROFILES)
         return CachedAuthority(SnapshotAuthority(snapshot), caches)
-    service = ServiceAuthority(HttpProfileService(*map(own, args.service)), args.connections)
+    client = HttpProfileService(*map(own, args.service))
+    service = ServiceAuthority(client, args.connections, requests_per_second=args.rate)
     kept = args.answers and Warehouse(spark, f"{args.answers}/{installation.mapping_table}")
     return CachedAuthority(service, caches, kept)
 
@@ -198,7 +222,11 @@ def _parser() -> argparse.ArgumentParser:
             "help": "what the mapping calls its id and its two keys",
         },
         "--player-id": {"help": "the id column of the player table, if it should be checked"},
-        "--snapshot-id": {"help": "a precheck's snapshot; by default a new one, or the latest"},
+        "--snapshot-id": {"help": "a frozen snapshot; by default the latest, if it still holds"},
+        "--compare": {
+            "action": "store_true",
+            "help": "make every check, and tell which violations opened or closed since the last",
+        },
         "--profiles": {"help": "the source of <prefix>profiles, if not the warehouse"},
         "--service": {
             "nargs": 2,
@@ -206,11 +234,17 @@ def _parser() -> argparse.ArgumentParser:
             "help": "ask a live service instead of <prefix>profiles; UUID_URL holds {uuid}",
         },
         "--connections": {"type": int, "default": 8, "help": "requests in flight at once"},
+        "--rate": {"type": float, "default": 100, "help": "requests a second to each service"},
         "--stream-cache": {"help": "the workspace of a job that caches the service's responses"},
         "--saved-names": {"help": "JSON documents of earlier lookups by name"},
         "--saved-uuids": {"help": "JSON documents of earlier lookups by uuid"},
         "--answers": {"help": "a folder that keeps the service's answers from run to run"},
         "--export": {"help": "a folder in which to write every saved stage as ordered JSON"},
+        "--documents": {"help": "a folder in which to write each result as one JSON document"},
+        "folder": {"help": "a folder of JSON documents"},
+        "table": {"help": "the table's name in the source"},
+        "--ranges": {"type": int, "default": 32, "help": "the most ranges to make"},
+        "--id-column": {"default": "id"},
         "--ids": {"required": True, "help": "a JSON file"},
         "--stop-after": {"choices": STEPS},
         "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
@@ -218,13 +252,16 @@ def _parser() -> argparse.ArgumentParser:
         "--out": {"help": "a new folder for the whole result; otherwise its first rows are shown"},
     }
     layout = "--columns --player-id"
-    lookups = "--service --connections --stream-cache --saved-names --saved-uuids --answers"
+    lookups = "--service --connections --rate --stream-cache --saved-names --saved-uuids --answers"
     commands = {
         "copy": (_copy, f"--source --warehouse --prefix {layout}"),
         "precheck": (
             _precheck,
-            f"--source --results --prefix --snapshot-id --export {lookups} {layout}",
+            "--source --results --prefix --snapshot-id --compare --export --documents "
+            f"{lookups} {layout}",
         ),
+        "import-documents": (_import_documents, "folder --warehouse"),
+        "ranges": (_ranges, "table --source --ranges --id-column"),
         "import-plan": (_import_plan, "--ids --results --prefix"),
         "migrate": (
             _migrate,

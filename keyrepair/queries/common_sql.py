@@ -56,10 +56,10 @@ def affected_spellings(table: str) -> str:
 )"""
 
 
-def drifting_spellings(table: str) -> str:
+def drifting_spellings(table: str, players: str = "main_players") -> str:
     return f"""(
     SELECT DISTINCT p.name AS name1, m.name AS name2
-    FROM main_players p JOIN {table} m ON lower(p.name) = lower(m.name) AND p.name <> m.name
+    FROM {players} p JOIN {table} m ON lower(p.name) = lower(m.name) AND p.name <> m.name
 )"""
 
 

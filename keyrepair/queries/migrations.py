@@ -9,22 +9,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrepair.authority.lookups import SnapshotAuthority
-from keyrepair.errors import AuthorityDisagrees, ConflictsOverlap, NotUnique, PlanMismatch, reported
+from keyrepair.authority.responses import refreshed_profiles
+from keyrepair.errors import (
+    AuthorityDisagrees,
+    ConflictsOverlap,
+    NotUnique,
+    PlanMismatch,
+    RowsChanged,
+    reported,
+)
 from keyrepair.functions.frames import tagged_union, union_all
 from keyrepair.mapping import Mapping
 from keyrepair.operators.hot_groups import with_hot_groups
 from keyrepair.operators.survivors import plan_deletions
+from keyrepair.plans.exchange import export_documents, import_documents, list_entries
 from keyrepair.plans.fleet import migrate_installations
 from keyrepair.plans.installation import Installation, describe_snapshot, take_snapshot
 from keyrepair.plans.migration import Migration, roll_back
 from keyrepair.plans.precheck import Precheck
+from keyrepair.plans.ranged_reads import checked_ranges
+from keyrepair.plans.recheck import recheck
 from keyrepair.plans.saved_plan import save_plan
-from keyrepair.queries.inputs import ANNEX, BACKUP_TABLE, MAIN, SiteData
-from keyrepair.scaling.scratch import new_workspace
+from keyrepair.queries.inputs import ANNEX, BACKUP_TABLE, MAIN, WRITE_LOG, SiteData
+from keyrepair.scaling.scratch import materialize, new_workspace
 from keyrepair.scaling.threads import together
 from keyrepair.sources.readers import RenamedSource
 from keyrepair.sources.results import Results
 
+READERS = 32
+
+
+def balanced_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id ranges that give 32 readers about equal shares of each mapping and of the write log."""
+    site, tables = SiteData(spark, data_dir), (MAIN.mapping_table, ANNEX.mapping_table, WRITE_LOG)
+    plans = (partial(checked_ranges, site, table, READERS) for table in tables)
+    return union_all(together(spark, *plans))
+
 
 def snapshot_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and freeze both installations' tables, and describe what was written."""
@@ -75,6 +95,33 @@ def precheck_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(lines)
 
 
+def precheck_after_authority_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precheck the main installation, then again with the profiles that its lookup log has updated.
+
+    Returns the violations that this opened, closed, changed or left the same. The second run finds
+    out by itself that all fault reports still hold. A name with several profiles is listed only if
+    that concerns a row to be kept.
+    """
+    site, results = SiteData(spark, data_dir), _new_results(spark)
+    _, refreshed = together(
+        spark,
+        lambda: recheck(Precheck(site, MAIN, results), SnapshotAuthority(site.profiles())),
+        lambda: materialize(refreshed_profiles(site.profiles(), site.responses())).rows,
+    )
+    changes = recheck(Precheck(site, MAIN, results), SnapshotAuthority(refreshed))
+    return changes.where(F.col("check_name") != "one_profile")
+
+
+def exchange_results_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precheck the annex, write all results as JSON documents, and list what loading them gives."""
+    site, workspace = SiteData(spark, data_dir), new_workspace(spark, "exchange")
+    precheck = Precheck(site, ANNEX, _new_results(spark))
+    with reported(ConflictsOverlap, AuthorityDisagrees):
+        precheck.run(SnapshotAuthority(site.profiles(ANNEX)))
+    export_documents(precheck, workspace.folder / "results")
+    return list_entries(spark, import_documents(workspace.folder / "results", workspace))
+
+
 def migrate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate a copy of the annex's mapping, and return the live table afterwards."""
     site = SiteData(spark, data_dir)
@@ -93,6 +140,21 @@ def migrate_stale_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.mismatches()
 
 
+def migrate_changed_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try to migrate the main mapping after a precheck that saw only its backup.
+
+    Returns the staged rows that were added or edited since, any one of which stops the swap.
+    """
+    site, results = SiteData(spark, data_dir), _new_results(spark)
+    warehouse = new_workspace(spark, "migration")
+    precheck = Precheck(RenamedSource(site, {MAIN.mapping_table: BACKUP_TABLE}), MAIN, results)
+    together(spark, precheck.save_plan, partial(site.live_copy, warehouse))
+    migration = Migration(warehouse, MAIN, results)
+    with reported(PlanMismatch, NotUnique, RowsChanged):
+        migration.run()
+    return migration.changed_rows.read()
+
+
 def migrate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the annex in four starts, and return the live table and its backup.
 
@@ -103,7 +165,7 @@ def migrate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     start = _planned_migration(site, ANNEX, site.mapping(ANNEX))
     with reported(PlanMismatch, NotUnique):
         start().run(stop_after="staged")
-        start().run(stop_after="live_retired")
+        start().run(stop_after="backed_up")
         start().run()
         start().run()
     final = start()

@@ -8,6 +8,12 @@ from keyrepair.queries.common_sql import (
     orphaned,
     overlapping_keys,
 )
+from keyrepair.queries.profiles_sql import (
+    CHECK_NAME_SURVIVORS,
+    CHECK_PROFILE_EXISTENCE,
+    CHECK_UUID_SURVIVORS,
+    REFRESH_PROFILE_SNAPSHOT,
+)
 
 
 def _report_sizes(table: str) -> str:
@@ -108,6 +114,78 @@ UNION ALL SELECT 2, stage, row_count, early FROM sizes
 UNION ALL SELECT 3, stage, row_count, false FROM {_report_sizes("uuid_backup")}
 """
 
+_VIOLATIONS_BY_KEY = f"""(
+    SELECT 'existence' AS check_name, name AS key_value, reason FROM ({CHECK_PROFILE_EXISTENCE})
+    UNION ALL
+    SELECT 'uuid_survivor', uuid, reason FROM ({CHECK_UUID_SURVIVORS}) JOIN main_uuid USING (id)
+    UNION ALL
+    SELECT 'name_survivor', name, reason FROM ({CHECK_NAME_SURVIVORS}) JOIN main_uuid USING (id)
+)"""
+
+PRECHECK_AFTER_AUTHORITY_CHANGE = f"""
+WITH refreshed AS ({REFRESH_PROFILE_SNAPSHOT})
+SELECT coalesce(b.check_name, a.check_name) AS check_name,
+       coalesce(b.key_value, a.key_value) AS key_value,
+       b.reason AS reason_before, a.reason AS reason_after,
+       CASE WHEN b.reason IS NULL THEN 'opened' WHEN a.reason IS NULL THEN 'closed'
+            WHEN b.reason <> a.reason THEN 'changed' ELSE 'same' END AS change
+FROM {_VIOLATIONS_BY_KEY} b
+FULL JOIN {_VIOLATIONS_BY_KEY.replace("main_profiles", "refreshed")} a
+  ON b.check_name = a.check_name AND b.key_value IS NOT DISTINCT FROM a.key_value
+"""
+
+EXCHANGE_RESULTS_FOLDER = f"""
+WITH judged AS {judged_rows("annex_uuid")}, spellings AS {affected_spellings("annex_uuid")},
+asked AS (
+    SELECT * FROM spellings
+    WHERE key_value IS NOT NULL AND NOT EXISTS {overlapping_keys("annex_uuid")}
+), by_name AS (
+    SELECT key_value, name, uuid, count(*) OVER (PARTITION BY key_value) AS matches
+    FROM asked LEFT JOIN annex_profiles ON lower(name) = lower(key_value) WHERE kind = 'name'
+)
+SELECT section, key_value, id, name, uuid, count, unique_count FROM (
+    SELECT 'duplicates' AS section, id, name, uuid, pair_rows AS count
+    FROM judged WHERE pair_rows > 1
+    UNION ALL BY NAME
+    SELECT 'uuid_conflicts' AS section, id, name, uuid, name_rows AS count,
+           name_uuids AS unique_count
+    FROM judged WHERE name_rows > 1
+    UNION ALL BY NAME
+    SELECT 'name_conflicts' AS section, id, name, uuid, uuid_rows AS count,
+           uuid_names AS unique_count
+    FROM judged WHERE uuid_rows > 1
+    UNION ALL BY NAME
+    SELECT 'dangling_uuids' AS section, id, name, uuid
+    FROM annex_uuid WHERE {orphaned("name", "annex_players")}
+    UNION ALL BY NAME
+    SELECT 'case_inconsistent_names' AS section, name1 AS key_value, name2 AS name
+    FROM {drifting_spellings("annex_uuid", "annex_players")}
+    UNION ALL BY NAME
+    SELECT if(kind = 'name', 'affectedNames', 'affectedUuids') AS section, key_value FROM spellings
+    UNION ALL BY NAME
+    SELECT 'uuid2profile' AS section, key_value, name, uuid
+    FROM asked LEFT JOIN annex_profiles ON uuid = key_value WHERE kind = 'uuid'
+    UNION ALL BY NAME
+    SELECT 'name2profile' AS section, key_value, name, uuid
+    FROM by_name WHERE NOT EXISTS (FROM by_name WHERE matches > 1)
+    UNION ALL BY NAME
+    SELECT 'ids_to_delete' AS section, id FROM ({PRECHECK_PLAN}) WHERE plan_saved
+)
+"""
+
+_EDITS = ", ".join(
+    f"if(m.{column} IS DISTINCT FROM b.{column}, '{column}', NULL)"
+    for column in ("name", "uuid", "created_at", "origin")
+)
+
+MIGRATE_CHANGED_SURVIVORS = f"""
+SELECT m.id, if(b.id IS NULL, 'added', 'edited') AS change,
+       if(b.id IS NULL, NULL, concat_ws(',', {_EDITS})) AS changed_columns,
+       coalesce(b.name_survivor OR b.uuid_survivor, false) AS was_survivor
+FROM {MAIN_ROWS} m LEFT JOIN {judged_rows("uuid_backup")} b ON b.id = m.id
+WHERE NOT m.deleted AND changed_columns IS DISTINCT FROM ''
+"""
+
 MIGRATE_TABLE = f"""
 SELECT id, name, uuid, created_at, origin FROM {judged_rows("annex_uuid")}
 WHERE NOT deleted OR {migration_refusal("annex_uuid")} IS NOT NULL

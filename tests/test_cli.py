@@ -52,6 +52,21 @@ def test_a_refused_precheck_still_exports_its_reports(odd_site, results, tmp_pat
     assert keys and keys == sorted(keys)
 
 
+def test_a_precheck_goes_out_as_documents_and_comes_back(odd_site, warehouse, results, tmp_path):
+    arguments = ["--source", odd_site, "--prefix", "annex_", "--results", str(results.folder)]
+    assert main(["precheck", *arguments, "--compare", "--documents", f"{tmp_path}/out"]) == 0
+    assert main(["import-documents", f"{tmp_path}/out", "--warehouse", str(warehouse.folder)]) == 0
+    planned = ids_of(load_plan(results, Installation("annex_")))
+    assert json.loads((tmp_path / "out/ids_to_delete.json").read_text()) == planned != []
+    assert ids_of(warehouse.table("ids_to_delete").read()) == planned
+
+
+def test_the_ranges_of_a_table_are_shown(odd_site, capsys):
+    arguments = ["--source", odd_site, "--ranges", "3", "--id-column", "write_id"]
+    assert main(["ranges", "uuid_writes", *arguments]) == 0
+    assert capsys.readouterr().out.count("uuid_writes") == 3
+
+
 def test_a_plan_made_elsewhere_can_be_imported(results, tmp_path):
     ids = tmp_path / "ids.json"
     ids.write_text("[10, 2]")
