@@ -45,18 +45,23 @@ class Segments:
     def to_table(self, chosen: np.ndarray | slice = slice(None)) -> pa.Table:
         """``key, start, windows, bytes`` of the ``chosen`` segments."""
         starts, sizes = self.starts[chosen], self.sizes[chosen]
-        stops, whole = starts + sizes + self.window - 1, self.data.tobytes()
-        pieces = [whole[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
         return pa.table(
             {
                 "key": self.keys[chosen].view(np.int64),
                 "start": starts,
                 "windows": sizes,
-                "bytes": pa.array(pieces, pa.binary()),
+                "bytes": segment_bytes(self.data, starts, sizes, self.window),
             }
         )
 
 
+def segment_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, window: int) -> pa.Array:
+    """The bytes that ``sizes`` windows from each of the ``starts`` cover."""
+    stops, whole = starts + sizes + window - 1, data.tobytes()
+    pieces = [whole[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
+    return pa.array(pieces, pa.binary())
+
+
 @dataclass(frozen=True)
 class Anchoring:
     """Windows whose key is in ``crowded[n]`` are anchored again with the next shorter reach."""
@@ -75,12 +80,18 @@ class Anchoring:
         """The segments of one or more texts."""
         data, offsets = flatten(texts)
         parts = []
-        for rows in block_slices(texts, HASHED_BYTES):
-            own = offsets[rows.start : rows.stop + 1]
+        for own in self._blocks(texts, offsets):
             for keys, starts, sizes, recurs in self._levels(data[own[0] : own[-1]], own - own[0]):
                 parts.append((keys, starts + own[0], sizes, recurs))
         return Segments(data, self.window, *map(np.concatenate, zip(*parts)))
 
+    def _blocks(self, texts: Texts, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The offsets of a few texts at a time, or of the overlapping pieces of a long one."""
+        for rows in block_slices(texts, HASHED_BYTES):
+            own = offsets[rows.start : rows.stop + 1]
+            for start in range(own[0], own[-1] + 1, 2 * HASHED_BYTES):
+                yield own.clip(start, start + 2 * HASHED_BYTES + self.window - 1)
+
     def _levels(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[list[np.ndarray]]:
         """For each reach, the ``_runs`` that aren't crowded."""
         hashes = PrefixHashes(data)

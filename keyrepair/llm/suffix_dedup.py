@@ -9,7 +9,8 @@ that agree on ``min_bytes`` matter, though, and those have the same anchor. So:
 3. Each bundle of documents cuts the ranges that it is sent.
 
 A passage that many documents share gives identical segments, which are collapsed before and after
-the shuffle. The segments at its edges all differ, and are spread out by narrower anchors.
+the shuffle. The segments at its edges all differ, and are spread out by narrower anchors. Text
+that repeats one short stretch is reduced to its few different windows before it travels.
 """
 
 from __future__ import annotations
@@ -21,17 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyrepair.llm.anchors import Anchoring
+from keyrepair.llm.anchors import Anchoring, segment_bytes
 from keyrepair.llm.arrays import changes, covered, cut_at, mix, offsets_of, window_starts
 from keyrepair.llm.bundles import BUNDLE_BYTES, Bundles, sender
 from keyrepair.llm.columns import draw
 from keyrepair.llm.count_min import CountMin
-from keyrepair.llm.suffix_sort import sort_suffixes
+from keyrepair.llm.suffix_sort import first_equal, sort_suffixes
 from keyrepair.llm.texts import Texts, flatten, in_blocks, keep_bytes
 from keyrepair.scaling.scratch import materialize
 
 # Crowded anchors are looked for in a sample in which one that just qualifies has so many segments.
 SAMPLED_CROWD = 32
+# Sorting costs by the suffix, so towards a crowd a segment counts once for each so many windows.
+WINDOWS_PER_SEGMENT = 64
 # Bounds the list that every task is given. An anchor beyond it is merely not spread out.
 MAX_CROWDED_ANCHORS = 500_000
 
@@ -68,7 +71,7 @@ def remove_repeated_bytes(
         repeats = sketch.repeats(segments.occurrences(), estimates)
         rows = segments.to_table(repeats[: len(segments.keys)])
         rows = rows.append_column("bundle", sender(bundle, len(rows)))
-        distinct, copies = _collapse(rows.append_column("copied", pa.repeat(False, len(rows))))
+        distinct, copies = _without_own_copies(rows, min_bytes)
         return pa.concat_tables([distinct, _without_bytes(copies)])
 
     def cut(bundle: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -76,9 +79,9 @@ def remove_repeated_bytes(
         stops = starts + repeats["windows"].to_numpy() + min_bytes - 1
         return _cut(bundle["text"], starts, stops, whole_characters)
 
+    travelling = bundles.map_with(sketch.merged(bundles, anchors), suspects, SEGMENT)
     repeats = (
-        bundles.map_with(sketch.merged(bundles, anchors), suspects, SEGMENT)
-        .repartition("key")
+        bundles.dealt(travelling, "key")
         .sortWithinPartitions("key")
         .mapInArrow(lambda rows: _repeats(rows, min_bytes), "bundle long, start long, windows long")
     )
@@ -101,12 +104,15 @@ def _crowded_keys(texts: DataFrame, anchoring: Anchoring, crowd: int) -> np.ndar
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             found = anchoring.segments(block["text"]).to_table()
-            yield from found.select(["key", "bytes"]).to_batches()
+            distinct, _ = _without_own_copies(found, anchoring.window)
+            yield from distinct.select(["key", "windows", "bytes"]).to_batches()
 
     crowded = (
-        texts.mapInArrow(segments, "key long, bytes binary")
+        texts.mapInArrow(segments, "key long, windows long, bytes binary")
+        .select("key", "windows", F.xxhash64("bytes"))
+        .distinct()
         .groupBy("key")
-        .agg(F.count_distinct(F.xxhash64("bytes")).alias("segments"))
+        .agg(F.sum(F.greatest(F.col("windows") / WINDOWS_PER_SEGMENT, F.lit(1))).alias("segments"))
         .where(F.col("segments") >= crowd)
         .orderBy(F.desc("segments"), "key")
         .limit(MAX_CROWDED_ANCHORS)
@@ -114,6 +120,37 @@ def _crowded_keys(texts: DataFrame, anchoring: Anchoring, crowd: int) -> np.ndar
     return crowded.toArrow()["key"].to_numpy()
 
 
+def _without_own_copies(segments: pa.Table, min_bytes: int) -> tuple[pa.Table, pa.Table]:
+    """Like ``_collapse``, but in segments of periodic text single windows count as copies too."""
+    unmarked = segments.append_column("copied", pa.repeat(False, len(segments)))
+    is_periodic = unmarked["windows"].to_numpy() > min_bytes
+    originals, copies = [unmarked.filter(~is_periodic)], []
+    for block in in_blocks(unmarked.filter(is_periodic).to_batches(), "bytes"):
+        pieces, is_copy = _cut_at_copies(pa.table(block), min_bytes)
+        originals.append(pieces.filter(~is_copy))
+        copies.append(pieces.filter(is_copy))
+    distinct, whole_copies = _collapse(pa.concat_tables(originals))
+    return distinct, pa.concat_tables([whole_copies, *copies])
+
+
+def _cut_at_copies(segments: pa.Table, min_bytes: int) -> tuple[pa.Table, np.ndarray]:
+    """Pieces whose windows are all alone, all ``copied`` or all copies, and which are the last."""
+    data, offsets = flatten(segments["bytes"])
+    starts, sizes = window_starts(offsets, min_bytes)
+    segment = np.repeat(np.arange(len(sizes)), sizes)
+    uses = np.bincount(first_equal(data, starts, min_bytes), minlength=len(starts)).clip(max=2)
+    runs = cut_at(changes(uses) | changes(segment))
+    starts, segment, uses = (values[runs[:-1]] for values in (starts, segment, uses))
+    pieces = segments.take(segment)
+    changed = {
+        "start": pieces["start"].to_numpy() + starts - offsets[segment],
+        "windows": np.diff(runs),
+        "bytes": segment_bytes(data, starts, np.diff(runs), min_bytes),
+        "copied": uses > 1,
+    }
+    return pa.table(dict(zip(pieces.column_names, pieces.columns)) | changed), uses == 0
+
+
 def _collapse(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The first of all segments with the same bytes, marked if ``copied``, and the others."""
     same = segments["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()

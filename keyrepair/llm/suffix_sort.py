@@ -58,6 +58,14 @@ def sort_suffixes(
     return suffixes, equal
 
 
+def first_equal(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """For each suffix, the number of the first with its hash if their bytes agree, else its own."""
+    hashes = PrefixHashes(data).of(starts, depth)
+    _, firsts, entry = np.unique(hashes, return_index=True, return_inverse=True)
+    agree = _compare_bytes(data, starts[firsts[entry]], starts, depth) == 0
+    return np.where(agree, firsts[entry], np.arange(len(starts)))
+
+
 def common_extension(
     hashes: PrefixHashes, left: np.ndarray, right: np.ndarray, limit: int
 ) -> np.ndarray:
