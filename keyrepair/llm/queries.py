@@ -87,13 +87,18 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur twice anywhere."""
+    """What is left of each document without the 400-byte strings that occur twice anywhere.
+
+    The digest is that of the remaining bytes. In ``text``, a torn character reads as U+FFFD.
+    """
     return remove_repeated_bytes(corpus_table(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_duplicates"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
@@ -113,7 +118,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under trigrams of all but the seventh that is ``held_out``."""
+    """Each document's log10 probability under trigrams of all but the ``held_out`` seventh."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     documents = corpus_table(spark, data_dir).select("doc_id", held_out.alias("held_out"), "text")
     scored = score_documents(documents, training=~F.col("held_out"))

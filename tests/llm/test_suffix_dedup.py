@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from keyrepair.llm import queries
 from keyrepair.llm.anchors import MAX_SEGMENT_WINDOWS, Anchoring
 from keyrepair.llm.arrays import PrefixHashes
-from keyrepair.llm.suffix_dedup import plan_anchors, remove_repeated_bytes
+from keyrepair.llm.suffix_dedup import _without_own_copies, plan_anchors, remove_repeated_bytes
 from keyrepair.llm.suffix_sort import common_extension, sort_suffixes
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -103,6 +103,15 @@ def test_a_passage_in_a_third_of_the_documents_is_spread_over_many_keys():
     assert largest_group(plan_anchors(documents_of(numbered(texts)), 400, crowd=8)) < 8
 
 
+def test_periodic_text_sends_each_of_its_windows_once():
+    texts = [f"{prose(n, 20)} {'to and fro ' * (200 + n)}{prose(-n, 20)}" for n in range(40)]
+    rows, segments = numbered(texts), Anchoring(400).segments(pa.array(texts)).to_table()
+    sent = _without_own_copies(segments, 400)
+    distinct, copies = (sum(part["windows"].to_pylist()) for part in sent)
+    assert distinct + copies == sum(segments["windows"].to_pylist()) and 5 * distinct < copies
+    assert_equals_brute_force(remove_repeated_bytes(documents_of(rows)), rows, 400)
+
+
 def test_spans_can_be_widened_to_whole_characters():
     documents = documents_of(numbered(["aé shared 😀b", "cĩ shared 😁d"]))
     torn = remove_repeated_bytes(documents, 8)
@@ -119,5 +128,6 @@ def test_the_report_equals_brute_force(spark, small_sample_site):
     expected = brute_force.without_repeated_bytes(stored_documents(small_sample_site), 400)
     assert rows_of(queries.repeated_passages(spark, small_sample_site)) == in_order(
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        + (bool(spans), kept.decode(errors="replace"))
         for doc_id, size, kept, spans in expected
     )
