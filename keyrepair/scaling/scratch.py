@@ -73,6 +73,13 @@ def materialize(rows: DataFrame, options: dict[str, object] | None = None) -> Ma
     return Materialized(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
+def hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Materialize ``rows`` for another session, whose settings then apply to all further work."""
+    path = str(_new_scratch(spark))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_by(rows: DataFrame, column: str) -> Iterator[tuple[int, Materialized]]:
     """Write ``rows`` once, and give those of each value of an integer ``column``, ascending."""
     spark, schema = rows.sparkSession, rows.drop(column).schema

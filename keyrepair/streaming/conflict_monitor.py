@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.mapping import KIND_AND_KEY, PAIR, Mapping, per_key
-from keyrepair.operators.write_log import is_insert, with_folded_keys
+from keyrepair.operators.write_log import with_folded_keys
 from keyrepair.scaling.scratch import materialize
 from keyrepair.scaling.threads import together
 from keyrepair.sources.key_index import KeyIndex
 from keyrepair.sources.keyed import KeyedTable
 from keyrepair.sources.tables import Warehouse
-from keyrepair.streaming.job import BATCH, Batch, Journal, StreamJob
+from keyrepair.streaming.job import BATCH, Batch, InsertJob
 
 COUNTS = ("partners_before", "partners_after", "inserts")
 
 
-class ConflictMonitor(StreamJob):
+class ConflictMonitor(InsertJob):
     """Counts each key's distinct partners in a fixed ``mapping`` plus all inserts since.
 
     The first batch indexes the mapping's pairs and each key's number of partners, and no later
@@ -31,15 +31,13 @@ class ConflictMonitor(StreamJob):
         self.mapping = mapping
         self.pairs = KeyIndex(workspace.folder / "pair_index", PAIR)
         self.partners = KeyIndex(workspace.folder / "partner_index", KIND_AND_KEY)
-        self.inserts = Journal(workspace.table("inserts"), "write_id")
         self.tallies = KeyedTable(workspace.table("tallies"), KIND_AND_KEY, [BATCH])
         self.conflicted = KeyedTable(workspace.table("conflicts"), KIND_AND_KEY, [BATCH])
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         if not (self.pairs.exists() and self.partners.exists()):
             self._index_mapping()
-        keyed = with_folded_keys(rows.where(is_insert()), self.mapping.spec.fold)
-        fresh = self.inserts.record(keyed.select("write_id", *PAIR, "written_at"), batch)
+        fresh = with_folded_keys(rows, self.mapping.spec.fold)
 
         arrivals = per_key(
             fresh, F.lit(1).alias("inserts"), F.col("written_at").alias("last_written_at")

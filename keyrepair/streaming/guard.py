@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from keyrepair.mapping import DEFAULT_SPEC, KIND_AND_KEY, PAIR, Mapping, MappingSpec, per_key
 from keyrepair.operators.admission import judge_inserts
-from keyrepair.operators.write_log import as_stored_rows, is_insert, with_folded_keys
+from keyrepair.operators.write_log import as_stored_rows, with_folded_keys
 from keyrepair.scaling.threads import together
 from keyrepair.sources.key_index import KeyIndex
 from keyrepair.sources.tables import Table, Warehouse
-from keyrepair.streaming.job import Batch, Journal, StreamJob
+from keyrepair.streaming.job import Batch, InsertJob
 
 
-class InsertGuard(StreamJob):
+class InsertGuard(InsertJob):
     """Appends the first claim to a key to ``live``, and quarantines later ones with the reason.
 
     The log must arrive in order of ``received_at``. The first batch builds an index of the keys
@@ -28,7 +28,6 @@ class InsertGuard(StreamJob):
         super().__init__(workspace)
         self.live = live
         self.spec = spec
-        self.inserts = Journal(workspace.table("inserts"), "write_id")
         self.index = KeyIndex(workspace.folder / "index", KIND_AND_KEY)
         self.verdicts = workspace.table("verdicts")
         self.quarantine = workspace.table("quarantine")
@@ -40,7 +39,7 @@ class InsertGuard(StreamJob):
         # After a stop the table may hold this batch's rows already, so saved verdicts stand.
         judged = self.verdicts.written_as(batch.label)
         if judged is None:
-            fresh = self.inserts.record(rows.where(is_insert()), batch)
+            fresh = batch.stamp(rows)
             in_use = self.index.find(self._keys(fresh)).distinct()
             outcomes = judge_inserts(with_folded_keys(fresh, self.spec.fold), in_use)
             judged = self.verdicts.append(outcomes.drop(*PAIR), batch.label)

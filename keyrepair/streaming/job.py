@@ -1,26 +1,39 @@
 """What all streaming jobs share.
 
-A late row must count however late it is, which rules out watermarks, and state without a
-watermark would grow in the executors forever. So the jobs keep their state in tables and update
-them from ``foreachBatch``. Every write carries its micro-batch's label and is made only once:
-when Spark runs a batch again after a stop, the finished writes are skipped and the rest are made.
+A late row must count however late it is, which rules out watermarks. So the jobs keep their results
+in tables and update them from ``foreachBatch``. Every write carries its micro-batch's label and is
+made only once: when Spark runs a batch again after a stop, the finished writes are skipped and the
+rest are made. What only serves to recognise copies is left to Spark's state store.
 """
 
 from __future__ import annotations
 
 import hashlib
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from keyrepair.operators.write_log import is_insert
 from keyrepair.scaling.joins import broadcast_if_small
-from keyrepair.scaling.scratch import materialize, scratch_scope
+from keyrepair.scaling.scratch import hand_over, materialize, scratch_scope
 from keyrepair.sources.tables import Table, Warehouse
 
 BATCH = "micro_batch"
+# RocksDB keeps state on disk instead of the heap, and a batch then uploads only what it changed.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -51,23 +64,57 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self._writer(stream).trigger(availableNow=True).start().awaitTermination()
+        self._start(stream, availableNow=True).awaitTermination()
 
     def follow(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing what arrives until the returned query is stopped."""
-        return self._writer(stream).trigger(processingTime=interval).start()
+        return self._start(stream, processingTime=interval)
+
+    def _receive(self, rows: DataFrame, batch: Batch) -> None:
+        self.process(rows, batch)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         folder = self.workspace.folder
         # Jobs that take turns at writing to one table must not mistake each other's labels.
         job = hashlib.sha256(str(folder).encode()).hexdigest()[:12]
 
         def handle(rows: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
-                self.process(rows, Batch(number, f"{job}.{number}"))
+                self._receive(rows, Batch(number, f"{job}.{number}"))
+
+        writer = stream.writeStream.option("checkpointLocation", str(folder / "checkpoint"))
+        return writer.foreachBatch(handle).trigger(**trigger).start()
+
+
+class InsertJob(StreamJob):
+    """A job on the write log whose ``process`` is given each insert once, and nothing else.
+
+    The ids of earlier inserts are in Spark's state store, where one lookup tells a copy however
+    late it comes. A batch therefore reads none of the history.
+    """
+
+    def _receive(self, rows: DataFrame, batch: Batch) -> None:
+        # A stateful batch must be computed exactly once, and its session has no adaptive plans.
+        self.process(hand_over(rows, self.spark), batch)
+
+    def _start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
+        inserts = stream.where(is_insert()).dropDuplicates(["write_id"])
+        with _default_settings(stream.sparkSession, STATE_STORE_SETTINGS):
+            return super()._start(inserts, **trigger)
+
 
-        checkpoint = str(folder / "checkpoint")
-        return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+@contextmanager
+def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in unset ``settings`` for a query that starts in the block and takes a copy of them."""
+    with _starting:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class Journal:

@@ -22,7 +22,7 @@ from keyrepair.sources.tables import Warehouse
 from keyrepair.streaming.bursts import ALLOWED_DELAY, BurstDetector
 from keyrepair.streaming.conflict_monitor import ConflictMonitor
 from keyrepair.streaming.guard import InsertGuard
-from keyrepair.streaming.job import StreamJob
+from keyrepair.streaming.job import STATE_STORE_SETTINGS, StreamJob
 from keyrepair.streaming.live_migration import LiveMigration
 from keyrepair.streaming.lookups import LookupCache, LookupHealth
 from keyrepair.streaming.replica import Replica
@@ -86,7 +86,7 @@ def test_replica(spark, odd_site, warehouse, deliver):
 def test_conflict_monitor(spark, odd_site, warehouse, deliver):
     mapping = SiteData(spark, odd_site).mapping()
     stream = deliver(WRITE_LOG, *shuffled(odd_site, WRITE_LOG))
-    job = finish_after_a_stop(lambda: ConflictMonitor(warehouse, mapping), stream, 9)
+    job = finish_after_a_stop(lambda: ConflictMonitor(warehouse, mapping), stream, 7)
     assert_equals_sql(job.conflicts(), odd_site, streams_sql.STREAM_CONFLICT_MONITOR)
 
 
@@ -135,7 +135,7 @@ def test_insert_guard(spark, odd_site, warehouse, deliver):
     half = len(writes) // 2
     stream = deliver(WRITE_LOG, writes[:half], writes[half:] + writes[:20])
     live = SiteData(spark, odd_site).live_copy(warehouse)
-    job = finish_after_a_stop(lambda: InsertGuard(warehouse, live), stream, 10)
+    job = finish_after_a_stop(lambda: InsertGuard(warehouse, live), stream, 8)
 
     before = stored(odd_site, MAIN.mapping_table)
     expected = brute_force.guarded_inserts(before, writes)
@@ -147,6 +147,19 @@ def test_insert_guard(spark, odd_site, warehouse, deliver):
     assert rows_of(job.quarantine.read(), "write_id", "outcome") == rejected
 
 
+def test_the_guard_knows_a_late_copy_from_the_state_store_alone(spark, warehouse, deliver):
+    live = warehouse.create(MAIN.mapping_table, mapping_of((1, "a", "u")).table)
+    first, job = write(1, "insert", 2, "b", "v"), InsertGuard(warehouse, live)
+    job.catch_up(deliver(WRITE_LOG, [first, first]))
+    with recorded_writes() as writes:
+        job.catch_up(deliver(WRITE_LOG, [first, write(2, "insert", 3, "B", "w")]))
+    assert rows_of(job.outcomes(), "write_id", "outcome") == [(1, "accepted"), (2, "name_taken")]
+    earlier, _ = job.verdicts.current_folders()
+    assert not any(earlier in file for rows, _ in writes for file in rows.inputFiles())
+    assert list(Path(str(warehouse.folder), "checkpoint", "state").rglob("*.changelog"))
+    assert [spark.conf.get(key, None) for key in STATE_STORE_SETTINGS] == [None, None]
+
+
 def test_live_migration(spark, tmp_path, warehouse, deliver):
     rows = [(1, "a", "u", at(0), "login"), (2, "a", "v"), (3, "b", "v")]
     rows += [(4, "c", "w"), (5, "d", "x")]
