@@ -6,7 +6,8 @@
 4. The stream goes on, and ``publish`` brings later writes into the new live table.
 
 The new table is kept as the repaired snapshot plus a verdict on each write. A batch reaches the
-snapshot only through an index of its ids and keys. Every step can be run again after a stop.
+snapshot and the earlier writes only through an index of their ids and keys, and reads verdicts only
+from its earliest write on. Every step can be run again after a stop.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from keyrepair.mapping import KIND_AND_KEY, Mapping, per_key
 from keyrepair.operators.constrained_writes import rejected_writes
 from keyrepair.operators.tangles import claims_in_id_order
 from keyrepair.operators.write_log import (
+    WRITE_ORDER,
     apply_writes,
     deciding_writes,
     is_delete,
@@ -28,15 +30,18 @@ from keyrepair.operators.write_log import (
 )
 from keyrepair.plans.installation import Installation
 from keyrepair.plans.repairs import publish_unique
-from keyrepair.scaling.joins import lookup_join
+from keyrepair.plans.swap import Swap
+from keyrepair.scaling.ordering import latest_per_key
 from keyrepair.scaling.scratch import materialize
 from keyrepair.sources.key_index import KeyIndex
 from keyrepair.sources.keyed import KeyedTable
+from keyrepair.sources.schemas import align
 from keyrepair.sources.tables import Warehouse
 from keyrepair.streaming.job import BATCH, SEED, Batch, StreamJob
 from keyrepair.streaming.replica import LAST_WRITE
 
 ROW = ["id", "name", "uuid"]
+VERDICT = [*LAST_WRITE.names, "accepted", BATCH]
 
 
 class LiveMigration(StreamJob):
@@ -53,6 +58,7 @@ class LiveMigration(StreamJob):
         self.live = warehouse.table(installation.mapping_table)
         self.staging = warehouse.table(installation.staging_table)
         self.backup = warehouse.table(installation.backup_table)
+        self._swap = Swap(self.live, self.staging, self.backup)
         self.repaired = workspace.table("repaired")
         self.index = KeyIndex(workspace.folder / "index", KIND_AND_KEY)
         # The time is part of the key so that a filter on it reaches the files.
@@ -66,18 +72,18 @@ class LiveMigration(StreamJob):
         snapshot = Mapping(self.live.read(), self.spec)
         losers = losing_claimants(claims_in_id_order(snapshot.rows)).toDF("id")
         repaired = snapshot.like(self.repaired.replace(snapshot.without(losers), SEED.label))
-        self.index.build(self._entries(repaired.rows), 3 * self.repaired.row_count())
+        # A row of the snapshot counts as an accepted insert from before any time.
+        inserts = align(repaired.rows.withColumn("op", F.lit("insert")), LAST_WRITE)
+        entries = self._entries(SEED.stamp(inserts.withColumn("accepted", F.lit(True))), *VERDICT)
+        self.index.build(entries, 3 * self.repaired.row_count())
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        if self.verdicts.table.written_as(batch.label) is not None:
-            return
-        pending = materialize(known_writes(rows).select(LAST_WRITE.names).distinct()).rows
-        settled = pending.limit(0)
-        if self.verdicts.table.exists():
-            pending, settled = self._rewind(pending)
-        rejected = rejected_writes(self._rows_before(pending, settled), pending, self.spec.fold)
-        judged = pending.join(rejected.withColumn("accepted", F.lit(False)), "write_id", "left")
-        self.verdicts.upsert(batch.stamp(judged.fillna({"accepted": True})), batch.label)
+        judged = self.verdicts.table.written_as(batch.label)
+        if judged is None:
+            judged = self.verdicts.upsert(batch.stamp(self._judge(rows)), batch.label)
+        # A rejection holds no key. It is listed under its id, as it may overturn an acceptance.
+        entries = self._entries(judged, *VERDICT).where(F.col("accepted") | (F.col("kind") == "id"))
+        self.index.add(entries, batch.label)
 
     def current(self) -> Mapping:
         """The constrained table as of the last batch."""
@@ -95,38 +101,47 @@ class LiveMigration(StreamJob):
         if not self.backup.exists():
             current = self.current()
             publish_unique(current, current.table, self.staging)
-            self.live.rename(self.backup)
-        if not self.live.exists():
-            self.staging.rename(self.live)
+            self._swap.keep_outgoing()
+        if self._swap.is_half_done():
+            self._swap.switch()
 
     def publish(self) -> None:
-        if not (self.backup.exists() and self.live.exists()):
+        if not self.backup.exists() or self._swap.is_half_done():
             raise RuntimeError("cut over before publishing, so that the old table is backed up")
         current = self.current()
         publish_unique(current, current.table, self.live)
 
-    def _rewind(self, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The writes from the earliest new one on, and the accepted writes before those."""
+    def _judge(self, rows: DataFrame) -> DataFrame:
+        pending = materialize(known_writes(rows).select(LAST_WRITE.names).distinct()).rows
+        has_history = self.verdicts.table.exists()
+        if has_history:
+            pending = self._rewind(pending)
+        before = self.index.find(self._entries(pending))
+        if has_history:
+            before = self._as_they_stood(before, _not_before(pending))
+        rejected = rejected_writes(before.select(ROW).distinct(), pending, self.spec.fold)
+        judged = pending.join(rejected.withColumn("accepted", F.lit(False)), "write_id", "left")
+        return judged.fillna({"accepted": True})
+
+    def _rewind(self, delivered: DataFrame) -> DataFrame:
+        """The new writes, and all others from the earliest of them on."""
         recent = self.verdicts.table.read().where(_not_before(delivered))
         fresh = materialize(delivered.join(recent, "write_id", "left_anti")).rows
-        known, reopened = self.verdicts.read(), _not_before(fresh)
-        pending = materialize(fresh.unionByName(known.where(reopened).select(fresh.columns))).rows
-        return pending, known.where(~reopened & F.col("accepted"))
-
-    def _rows_before(self, pending: DataFrame, settled: DataFrame) -> DataFrame:
-        """The rows that share an id or key with a pending write, after the settled writes."""
-        wanted = self._entries(pending).select(KIND_AND_KEY).distinct()
-        indexed = self.index.find(wanted).select(ROW).distinct()
-        rewritten = lookup_join(self._entries(settled), wanted, KIND_AND_KEY, "left_semi")
-        ids = indexed.select("id").union(rewritten.select("id")).distinct()
-        latest = deciding_writes(settled).join(ids, "id", "left_semi")
-        return indexed.join(latest, "id", "left_anti").union(latest.where(~is_delete()).select(ROW))
-
-    def _entries(self, rows: DataFrame) -> DataFrame:
+        reopened = recent.where(_not_before(fresh)).select(fresh.columns).distinct()
+        return materialize(fresh.union(reopened)).rows
+
+    def _as_they_stood(self, rows: DataFrame, reopened: Column) -> DataFrame:
+        """The rows with these ids after their last accepted write that isn't ``reopened``."""
+        versions = self.index.find(self._entries(rows).where(F.col("kind") == "id"))
+        verdicts = latest_per_key(versions, ["id", "write_id"], [BATCH])
+        settled = verdicts.where(F.col("accepted") & ~reopened.eqNullSafe(True))
+        return latest_per_key(settled, ["id"], WRITE_ORDER).where(~is_delete())
+
+    def _entries(self, rows: DataFrame, *carry: str) -> DataFrame:
         """Each row under its id, and under each of its folded keys."""
-        by_key = per_key(with_folded_keys(rows, self.spec.fold), *ROW).drop("partner")
+        by_key = per_key(with_folded_keys(rows, self.spec.fold), *carry).drop("partner")
         own_id = F.col("id").cast(by_key.schema["key_value"].dataType)
-        return by_key.union(rows.select(F.lit("id"), own_id, *ROW))
+        return by_key.union(rows.select(F.lit("id"), own_id, *carry))
 
 
 def _not_before(writes: DataFrame) -> Column:
