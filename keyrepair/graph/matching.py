@@ -5,7 +5,8 @@
 2. Chains and cycles of any length are shortened to an edge or less; see ``runs``.
 3. The remaining components are dealt out to tasks and solved there.
 4. A component too large for a task is first solved that way without its hubs, which leaves it
-   at most one edge short for each hub. Augmenting paths, searched for with joins, do the rest.
+   at most one edge short for each hub. What is still too large starts from the matchings of its
+   shares. Augmenting paths, searched for with joins, do the rest.
 """
 
 from __future__ import annotations
@@ -73,10 +74,27 @@ def _match_components(edges: Materialized, task_rows: int) -> DataFrame:
     if oversized is None:
         return matched
     rest = materialize(oversized).rows
-    head_start, _ = _match_those_that_fit(materialize(_without_hubs(rest)), task_rows)
+    head_start, tangles = _match_those_that_fit(materialize(_without_hubs(rest)), task_rows)
+    if tangles is not None:
+        head_start = head_start.unionByName(match_by_shares(materialize(tangles), task_rows))
     return matched.unionByName(_match_by_joins(rest, materialize(head_start).rows))
 
 
+def match_by_shares(edges: Materialized, task_rows: int) -> DataFrame:
+    """A large matching of edges without hubs, though not always a maximum one.
+
+    Each share of the left nodes is matched on its own. Of the edges that then want one right node,
+    the lowest stays, and all that is still free is dealt out again.
+    """
+    matched = Accumulated(like=edges.rows.select(EDGE))
+    while edges.size:
+        by_left_node = edges.rows.withColumn("component", F.col("left"))
+        offers = _match_in_tasks(by_left_node, edges.size, task_rows)
+        taken = offers.groupBy("right").agg(F.min(F.struct(*EDGE)).alias("edge")).select("edge.*")
+        edges = materialize(_clear_of(edges.rows, matched.add(taken)))
+    return matched.rows
+
+
 def _match_those_that_fit(
     edges: Materialized, task_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -12,12 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keyrepair.graph import claims, in_task
-from keyrepair.graph.matching import largest_matching
+from keyrepair.graph.matching import largest_matching, match_by_shares
 from keyrepair.graph.pointers import follow_to_end
 from keyrepair.operators import tangles
 from keyrepair.operators.admission import judge_batches
 from keyrepair.operators.constrained_writes import rejected_writes
 from keyrepair.operators.write_log import distinct_inserts
+from keyrepair.scaling.scratch import materialize
 from tests import brute_force
 from tests.support import (
     frame,
@@ -162,6 +163,15 @@ def test_maximum_matching_of_pieces_that_a_hub_ties_together():
     assert len(matched) == brute_force.matching_size(pairs) == 81
 
 
+def test_the_shares_of_a_tangle_without_hubs_give_most_of_a_maximum_matching():
+    random = Random(4)
+    pairs = [(left, right) for left in range(600) for right in random.sample(range(600), 3)]
+    edges = frame([(n, *pair) for n, pair in enumerate(pairs)], "id long, left long, right long")
+    matched = [pairs[n] for n in ids_of(match_by_shares(materialize(edges), task_rows=400))]
+    assert all(len(set(nodes)) == len(matched) for nodes in zip(*matched))
+    assert len(matched) > 0.85 * brute_force.matching_size(pairs)
+
+
 def matched_pairs(pairs: list[tuple], task_rows: int) -> int:
     edges = frame([(n, *pair) for n, pair in enumerate(pairs)], "id long, left long, right long")
     matched = [pairs[n] for n in ids_of(largest_matching(edges, task_rows))]
