@@ -50,20 +50,17 @@ def mine_hard_negatives(
     Shorter vectors go on with zeros, and each of several repeated rows counts. Other columns are
     only seen by ``is_anchor``. Without anchors there are no rows.
     """
-    points = _quantised(embeddings, mining.scale)
-    index = VectorIndex.build(points, layout)
-    numbered = _quantised(embeddings.where(is_anchor), mining.scale).withColumn(
-        "anchor", F.monotonically_increasing_id()
-    )
-    anchors = materialize(numbered).rows
+    index = VectorIndex.build(_quantised(embeddings, mining.scale), layout)
+    chosen = _quantised(embeddings.where(is_anchor), mining.scale)
+    anchors = materialize(chosen.withColumn("anchor", F.monotonically_increasing_id()))
 
     any_score = F.struct("anchor", F.lit(-MAX_SCORE).alias("low"), F.lit(MAX_SCORE).alias("high"))
-    probes = anchors.withColumn("windows", F.array(any_score))
+    probes = index.in_batches(anchors.rows.withColumn("windows", F.array(any_score)), anchors.size)
     positives = index.search(probes, mining.positives, same_label=True)
 
-    probes = anchors.join(_per_anchor(positives), "anchor")
     windows = F.transform("positives", lambda positive: _window_below(positive, mining))
-    probes = probes.withColumn("windows", windows).drop("positives")
+    matched = anchors.rows.join(_per_anchor(positives), "anchor").withColumn("windows", windows)
+    probes = index.in_batches(matched.drop("positives"), anchors.size)
     return index.search(probes, mining.negatives, same_label=False).select(
         "window.anchor_id",
         F.col("window.positive.vec_id").alias("positive_id"),

@@ -5,7 +5,7 @@ group is thus a block of neighbours, and Parquet's own statistics give the box a
 that box, interval arithmetic bounds a probe's inner product with anything inside. A block is read
 only for the windows that these bounds reach, and that it could still improve.
 
-A task takes one file of blocks and one file of probes, so no vector is shuffled for a search.
+Tasks take pairs of a file of blocks and a file of probes, so a search shuffles no candidate.
 Tasks open the files through PyArrow, which must be able to read ``spark.checkpoint.dir``.
 """
 
@@ -29,6 +29,8 @@ from keyrepair.llm.texts import unflatten
 from keyrepair.scaling.scratch import materialize
 
 CURVE_BITS = 4
+PAIRS_PER_TASK = 8
+MAX_TASKS = 1_000_000
 MAX_SCORE = 2**63 - 1
 NO_SCORE = -(2**63)
 # A block's columns are these two, and then the dimensions.
@@ -71,24 +73,29 @@ class VectorIndex:
         written = materialize(ordered, {"parquet.block.row.count.limit": layout.block_rows})
         return cls(sorted(written.rows.inputFiles()), len(lows), layout)
 
+    def in_batches(self, probes: DataFrame, count: int) -> DataFrame:
+        """So many probes in as few partitions as the layout allows."""
+        return probes.repartition(count // self.layout.task_probes + 1)
+
     def search(self, probes: DataFrame, count: int, same_label: bool) -> DataFrame:
         """``window, rank, vec_id, score`` of the best ``count`` points in each window.
 
         A probe is ``vec_id, label, vector`` and an array of ``windows``. These are structs, no two
         of them equal, with the ``low`` and the ``high`` end of the wanted scores among their
         fields. Points qualify if they have another id and the ``same_label``, or else if they have
-        another label. Higher scores come first, then smaller ids.
+        another label. Higher scores come first, then smaller ids. Each partition of the probes
+        meets each file of blocks, so they should come ``in_batches``.
         """
         in_files = {"maxRecordsPerFile": self.layout.task_probes}
-        probes = materialize(probes.hint("rebalance"), in_files).rows
+        probes = materialize(probes, in_files).rows
         probe_files, block_files = sorted(probes.inputFiles()), self.files
         window = probes.schema["windows"].dataType.elementType
         schema = StructType().add("window", window).add("vec_id", "long").add("score", "long")
         declared = to_arrow_schema(schema)
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for task in (task for batch in batches for task in batch["id"].to_pylist()):
-                block_file, probe_file = divmod(task, len(probe_files))
+            for pair in (pair for batch in batches for pair in batch["id"].to_pylist()):
+                block_file, probe_file = divmod(pair, len(probe_files))
                 with _open(probe_files[probe_file]) as file:
                     own_probes = file.read(use_threads=False)
                 search = Search(own_probes, self.dimensions, count, same_label)
@@ -96,11 +103,11 @@ class VectorIndex:
                     search.scan(file)
                 yield search.found().cast(declared)
 
-        spark, tasks = probes.sparkSession, len(probe_files) * len(block_files)
-        slots = max(len(probe_files), len(block_files), spark.sparkContext.defaultParallelism)
+        spark, pairs = probes.sparkSession, len(probe_files) * len(block_files)
+        tasks = max(spark.sparkContext.defaultParallelism, pairs // PAIRS_PER_TASK)
         best_first = Window.partitionBy("window").orderBy(F.desc("score"), "vec_id")
         return (
-            spark.range(0, tasks, numPartitions=min(tasks, slots))
+            spark.range(0, pairs, numPartitions=min(pairs, tasks, MAX_TASKS))
             .mapInArrow(scan, schema)
             .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= count)
