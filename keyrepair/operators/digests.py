@@ -38,6 +38,27 @@ def range_digests(mapping: Mapping) -> DataFrame:
     )
 
 
+def differing_ranges(old_digests: DataFrame, new_digests: DataFrame) -> DataFrame:
+    """``first_id, last_id, old_rows, new_rows`` for each range in which two tables differ at all.
+
+    Only the ``range_digests`` are needed, so the two tables may lie on different clusters.
+    """
+    old, new = (
+        digests.select("id_range", F.struct("row_count", "digest").alias(label))
+        for label, digests in (("old", old_digests), ("new", new_digests))
+    )
+    first_id = F.shiftleft("id_range", RANGE_BITS)
+    return (
+        old.join(new, "id_range", "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            first_id.alias("first_id"),
+            (first_id + (2**RANGE_BITS - 1)).alias("last_id"),
+            *(F.zeroifnull(f"{side}.row_count").alias(f"{side}_rows") for side in ("old", "new")),
+        )
+    )
+
+
 def unseen_rows(current: Mapping, seen: Mapping, digests: DataFrame) -> DataFrame:
     """``id, change, changed_columns`` for each current row that ``seen`` has no identical row for.
 

@@ -84,7 +84,7 @@ class Migration:
         """
         if stop_after not in (None, *STEPS):
             raise ValueError(f"stop_after must be one of {STEPS}")
-        for step in self._remaining_steps():
+        for step in self.steps():
             log.info("%s: %s", self.live, step)
             if step == stop_after:
                 return
@@ -94,7 +94,7 @@ class Migration:
         original, repair = self._original_and_repair()
         return deletion_mismatches(self.plan, removed_ids(original, repair))
 
-    def _remaining_steps(self) -> Iterator[str]:
+    def steps(self) -> Iterator[str]:
         """Take each step that is still to do, and yield its name once it is done."""
         if self._swap.is_half_done():
             self._verify()

@@ -29,6 +29,7 @@ from keyrepair.plans.saved_plan import DIGESTS_STAGE, PLAN_STAGE
 from keyrepair.scaling.threads import together
 from keyrepair.sources.readers import Source
 from keyrepair.sources.results import Results, Stages
+from keyrepair.sources.tables import Table
 
 REPEAT_REPORTS = ("duplicates", "by_name", "by_uuid")
 FURTHER_REPORTS = ("affected", "orphans", "case_drift")
@@ -37,7 +38,7 @@ MAPPING, PLAYERS, PROFILES = "mapping", "players", "profiles"
 # The inputs from which each stage is computed, directly or through other stages.
 DEPENDS_ON = {
     **dict.fromkeys([*REPEAT_REPORTS, "affected", "overlap"], (MAPPING,)),
-    **dict.fromkeys(["disagreements", DIGESTS_STAGE], (MAPPING,)),
+    **dict.fromkeys(["losing_ids", "disagreements", DIGESTS_STAGE], (MAPPING,)),
     **dict.fromkeys(["orphans", "case_drift"], (MAPPING, PLAYERS)),
     **dict.fromkeys(["name_answers", "uuid_answers"], (MAPPING, PROFILES)),
     **dict.fromkeys(["violations", PLAN_STAGE], (MAPPING, PLAYERS, PROFILES)),
@@ -83,8 +84,14 @@ class Precheck:
     def save_plan(self) -> DataFrame:
         """Save the plan whatever the gates would say, after digests of the rows that it keeps."""
         self.repeat_reports()
+        ids = self.planned_ids()
         self._stage(DIGESTS_STAGE)
-        return self._stage(PLAN_STAGE)
+
+        def adopt(plan: Table) -> DataFrame:
+            plan.point_at(self.stages.table("losing_ids"))
+            return ids
+
+        return self.stages.run_keyed(PLAN_STAGE, self._key(PLAN_STAGE), adopt)
 
     @cached_property
     def stages(self) -> Stages:
@@ -145,8 +152,11 @@ class Precheck:
             ask = partial(authority.answer, side, keys_to_ask(affected, side))
             return self.stages.run_keyed(name, self._key(name), ask)
 
-        # One side after the other, so that a service sees no more requests at once than it allows.
-        answers = {side: answers_about(side) for side in SIDES}
+        # A live service is asked about one side at a time, to keep to the rate that it allows.
+        asks = [partial(answers_about, side) for side in SIDES]
+        spark = affected.sparkSession
+        given = [ask() for ask in asks] if authority.is_live else together(spark, *asks)
+        answers = dict(zip(SIDES, given))
 
         def check() -> DataFrame:
             kept = {
@@ -171,7 +181,7 @@ class Precheck:
 
     def planned_ids(self) -> DataFrame:
         """The ids that the plan holds, or would hold if the gates let it be saved."""
-        return deletion_plan(*self._conflicts().values())
+        return self._stage("losing_ids")
 
     def disagreements(self) -> DataFrame:
         """Save and return the ids over which a migration of this snapshot would refuse."""
@@ -232,7 +242,7 @@ class Precheck:
             "orphans": lambda: orphans.orphan_rows(mapping, players),
             "case_drift": lambda: orphans.case_drift(mapping, players),
             "overlap": lambda: conflicts.conflict_overlap(*self._conflicts().values()),
+            "losing_ids": lambda: deletion_plan(*self._conflicts().values()),
             "disagreements": lambda: deletion_mismatches(self.planned_ids(), repair_ids(mapping)),
             DIGESTS_STAGE: lambda: range_digests(mapping.like(mapping.without(self.planned_ids()))),
-            PLAN_STAGE: self.planned_ids,
         }

@@ -14,6 +14,7 @@ from keyrepair.operators import (
     orphans,
     tangles,
 )
+from keyrepair.operators.digests import differing_ranges, range_digests
 from keyrepair.plans.export import export_repeat_reports, load_repeat_reports
 from keyrepair.queries.inputs import SiteData
 from keyrepair.scaling.scratch import new_workspace
@@ -126,6 +127,12 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return differences.snapshot_diff(site.backup(), site.mapping())
 
 
+def changed_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of 1,024 ids that must be copied again to bring the backup up to date."""
+    site = SiteData(spark, data_dir)
+    return differing_ranges(range_digests(site.backup()), range_digests(site.mapping()))
+
+
 def removed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that have gone since the backup, from the id columns alone."""
     site = SiteData(spark, data_dir)

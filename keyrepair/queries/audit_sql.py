@@ -136,3 +136,12 @@ UNION ALL
 SELECT 'by_uuid', row_number() OVER (ORDER BY uuid_key, id), id, name, uuid, uuid_rows
 FROM {MAIN_ROWS} WHERE uuid_rows > 1
 """
+
+CHANGED_ID_RANGES = """
+SELECT (id >> 10) * 1024 AS first_id, first_id + 1023 AS last_id,
+       count(b.id) AS old_rows, count(m.id) AS new_rows
+FROM uuid_backup b FULL JOIN main_uuid m USING (id)
+GROUP BY first_id
+HAVING bool_or((b.id, b.name, b.uuid, b.created_at, b.origin)
+               IS DISTINCT FROM (m.id, m.name, m.uuid, m.created_at, m.origin))
+"""

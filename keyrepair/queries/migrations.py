@@ -25,7 +25,7 @@ from keyrepair.operators.survivors import plan_deletions
 from keyrepair.plans.exchange import export_documents, import_documents, list_entries
 from keyrepair.plans.fleet import migrate_installations
 from keyrepair.plans.installation import Installation, describe_snapshot, take_snapshot
-from keyrepair.plans.migration import Migration, roll_back
+from keyrepair.plans.migration import STEPS, Migration, roll_back
 from keyrepair.plans.precheck import Precheck
 from keyrepair.plans.ranged_reads import checked_ranges
 from keyrepair.plans.recheck import recheck
@@ -33,6 +33,7 @@ from keyrepair.plans.saved_plan import save_plan
 from keyrepair.queries.inputs import ANNEX, BACKUP_TABLE, MAIN, WRITE_LOG, SiteData
 from keyrepair.scaling.scratch import materialize, new_workspace
 from keyrepair.scaling.threads import together
+from keyrepair.sources.catalog import CatalogWarehouse
 from keyrepair.sources.readers import RenamedSource
 from keyrepair.sources.results import Results
 
@@ -174,6 +175,35 @@ def migrate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_union("table_role", found).select("table_role", "id", "name", "uuid")
 
 
+def migrate_under_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate a catalog copy of the annex and roll it back, reading it after every step.
+
+    Returns the rows and the surplus names that a reader found each time. A refused migration
+    leaves the table as it is, and then there is nothing to roll back.
+    """
+    mapping, results = SiteData(spark, data_dir).mapping(ANNEX), _new_results(spark)
+    catalog = CatalogWarehouse.create(new_workspace(spark, "rehearsal").folder)
+    together(
+        spark,
+        partial(catalog.table(ANNEX.mapping_table).replace, mapping.table),
+        lambda: save_plan(results, ANNEX, plan_deletions(with_hot_groups(mapping))),
+    )
+    migration, found = Migration(catalog, ANNEX, results), {}
+    with reported(PlanMismatch, NotUnique):
+        for step in migration.steps():
+            found[step] = migration.live.read()
+        roll_back(catalog, ANNEX)
+    finally_live = migration.live.read()
+    surplus = (F.count("name") - F.count_distinct(F.lower("name"))).alias("surplus_names")
+    return tagged_union(
+        "step",
+        {
+            step: found.get(step, finally_live).agg(F.count("*").alias("live_rows"), surplus)
+            for step in (*STEPS, "rolled_back")
+        },
+    )
+
+
 def migrate_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the backup live in place of the main mapping, keeping the rows that this displaces."""
     site, warehouse = SiteData(spark, data_dir), new_workspace(spark, "rollback")

@@ -204,6 +204,14 @@ UNION ALL
 SELECT 'backup', id, name, uuid FROM annex_uuid WHERE {migration_refusal("annex_uuid")} IS NULL
 """
 
+MIGRATE_UNDER_READERS = f"""
+SELECT unnest(['staged', 'verified', 'backed_up', 'rolled_back']) AS step, count(*) AS live_rows,
+       count(name) - count(DISTINCT lower(name)) AS surplus_names
+FROM annex_uuid
+UNION ALL
+SELECT 'swapped', count(*), count(name) - count(DISTINCT lower(name)) FROM ({MIGRATE_TABLE})
+"""
+
 MIGRATE_ROLLBACK = """
 SELECT 'live' AS table_role, * FROM uuid_backup
 UNION ALL

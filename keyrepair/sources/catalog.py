@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from keyrepair.errors import MissingTable
+from keyrepair.sources.files import SharedPath
 from keyrepair.sources.tables import plain_name
 
 # The formats in which a table is nothing but the files at its location.
@@ -133,5 +134,12 @@ class CatalogWarehouse:
         self.spark = spark
         self.namespace = namespace
 
+    @classmethod
+    def create(cls, folder: SharedPath) -> CatalogWarehouse:
+        """A new namespace with an unused name, whose tables lie in ``folder``."""
+        namespace = f"keyrepair_{uuid4().hex}"
+        folder.spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {_literal(folder.qualified())}")
+        return cls(folder.spark, namespace)
+
     def table(self, name: str) -> CatalogTable:
         return CatalogTable(self.spark, self.namespace, name)

@@ -25,7 +25,8 @@ from keyrepair.sources.tables import Table
 HASH = "key_hash"
 ENTRIES_PER_BUCKET = 5_000_000
 MAX_BUCKETS = 100_000
-# Up to so many wanted keys are also given to the scan as a filter.
+# The scan is given up to so many wanted keys as a filter, or as many as there are buckets. More
+# keys than that fall in most of the buckets anyway.
 MAX_FILTER_KEYS = 2000
 
 
@@ -68,10 +69,10 @@ class KeyIndex:
     def find(self, wanted: DataFrame) -> DataFrame:
         """The entries whose keys are in a row of ``wanted``."""
         probes = materialize(self._hashed(wanted.select(self.keys).distinct()))
-        name, _ = self._table
+        name, buckets = self._table
         self.spark.catalog.refreshTable(name)
         stored = self.spark.table(name)
-        if probes.size <= MAX_FILTER_KEYS:
+        if probes.size <= max(MAX_FILTER_KEYS, buckets):
             hashes = ", ".join(f"{value}L" for (value,) in probes.rows.select(HASH).collect())
             near = stored.where(f"{HASH} IN ({hashes or 'NULL'})")
         else:
