@@ -11,6 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from keyrepair.llm import queries
 from keyrepair.llm.packing import assemble_sequences, pack, shortest_pack_first
@@ -101,3 +103,13 @@ def test_the_report_places_every_id_with_little_padding(spark, sample_site):
     ]
     lengths = sequence_lengths([(row[5], row[6], row[2]) for row in found])
     assert max(lengths) <= 2048 and np.mean(lengths) >= 0.99 * 2048
+
+
+def test_a_token_that_the_merges_never_reach_is_not_used(tmp_path):
+    # This vocabulary is made up for the test. It has "abc", but always joins "bc" first.
+    ids = {token: n for n, token in enumerate([*ByteLevel.alphabet(), "bc", "ab", "abc"])}
+    tokenizer = Tokenizer(BPE(ids, [("b", "c"), ("a", "b"), ("ab", "c")]))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.save(f"{tmp_path}/tokenizer.json")
+    pieces = tokenize_into_pieces(documents_of([(1, "abc")]), tmp_path / "tokenizer.json", 999, 8)
+    assert np.frombuffer(pieces.first()["ids"], "<u4").tolist() == [ids["a"], ids["bc"], 999]

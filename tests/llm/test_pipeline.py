@@ -64,12 +64,14 @@ def test_the_packed_ids_decode_to_the_cleaned_texts(spark, corpus):
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == CLEAN | cut
 
 
-@pytest.mark.parametrize(("number", "rows"), list(enumerate([9, 10, 10, 14])))
+@pytest.mark.parametrize(("number", "rows"), list(enumerate([8, 10, 10, 14])))
 def test_a_filtering_stage_takes_odd_rows_and_clashing_columns(spark, corpus, number, rows):
     docs = with_clashing_columns(documents_of([(*row, "xx") for row in odd_rows()]))
     result = materialize(corpus_pipeline.STAGES[number][1](spark, docs, corpus)).rows
     assert result.dtypes == docs.dtypes and result.count() == rows
     assert set(rows_of(result.drop("text"))) <= set(rows_of(docs.drop("text")))
+    # This row is in a script that the rest of the corpus lacks, which only the first stage minds.
+    assert result.where("doc_id = 5").isEmpty() == (number == 0)
 
 
 def test_the_packing_stage_takes_odd_rows_and_clashing_columns(spark, corpus):

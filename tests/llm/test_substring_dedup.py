@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -10,7 +11,14 @@ import pytest
 from keyrepair.llm import queries, queries_sql
 from keyrepair.llm.substring_dedup import remove_repeated_windows
 from tests.llm import brute_force
-from tests.llm.corpus import CLASHING, documents_of, numbered, odd_rows, with_clashing_columns
+from tests.llm.corpus import (
+    CLASHING,
+    documents_of,
+    numbered,
+    odd_rows,
+    stored_documents,
+    with_clashing_columns,
+)
 from tests.support import assert_equals_sql, in_order, plan_of, rows_of
 
 
@@ -56,3 +64,5 @@ def test_the_report_equals_its_sql_and_shuffles_the_text_once(spark, sample_site
     result = queries.repeated_windows(spark, sample_site)
     assert_equals_sql(result, sample_site, queries_sql.REPEATED_WINDOWS)
     assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1
+    plain = brute_force.without_earlier_windows(stored_documents(sample_site), 13)
+    assert rows_of(result) == [(*row[:3], sha256(row[3].encode()).hexdigest()) for row in plain]

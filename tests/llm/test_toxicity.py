@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyrepair.llm import queries
 from keyrepair.llm.ordinal import SparseRows, exceedance, fit_ordinal, gradients
 from keyrepair.llm.toxicity import Training, fit_from_flags, fit_severity_model, with_severity
+from keyrepair.scaling.scratch import materialize
 from tests.llm.brute_force import plain_words
 from tests.llm.corpus import documents_of, odd_rows, prose, with_clashing_columns
 from tests.support import frame, rows_of, stored
@@ -108,12 +109,13 @@ def test_without_toxic_examples_all_is_harmless(flags):
     assert rows_of(scored, "severity", "p_toxic", "grade") == [(0, 0, 0)]
 
 
-def test_held_out_flags_are_predicted(spark, large_sample_site):
-    documents = queries.corpus_table(spark, large_sample_site)
+def test_the_report_predicts_flags_that_it_was_not_given(spark, large_sample_site, tmp_path):
     labels = queries.corpus_table(spark, large_sample_site, "labels")
-    fitted = fit_from_flags(documents, labels.where("doc_id % 4 > 0"))
-    assert len(fitted.thresholds) == 2
-    tested = with_severity(documents.join(labels.where("doc_id % 4 = 0"), "doc_id"), fitted)
+    labels.where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{large_sample_site}/documents.parquet")
+    graded = queries.toxicity_severity(spark, str(tmp_path)).drop("toxic")
+    tested = materialize(graded.join(labels.where("doc_id % 4 = 0"), "doc_id")).rows
+    assert rows_of(tested.select("grade").distinct()) == [(0,), (1,), (2,)]
     flagged = dict(rows_of(tested.groupBy("toxic").agg(F.avg(F.sign("grade")))))
     assert flagged[0] <= 0.01 and flagged[1] >= 0.9
 

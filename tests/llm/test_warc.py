@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+from base64 import b32encode
 from pathlib import Path
 from random import Random
 
@@ -14,7 +15,7 @@ from keyrepair.llm import queries, queries_sql
 from keyrepair.llm.warc import list_archives, read_archives, write_archives
 from keyrepair.llm.warc_format import CorruptArchive, digest_of, encode_record, read_records
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_equals_sql, frame, in_order, rows_of
+from tests.support import assert_equals_sql, frame, in_order, rows_of, stored
 
 PAGES = "page_id long, url string, html string"
 RECORD = encode_record({"WARC-Payload-Digest": f"sha1:{digest_of(b'hello')}"}, b"hello")
@@ -79,8 +80,8 @@ def test_odd_pages_come_back_as_they_were_written(spark, tmp_path, like_a_cluste
     expected = []
     for page_id, _, html in pages:
         payload, original = (html or "").encode(), originals.get(html or "", page_id)
-        stored = ("response", None, payload) if original == page_id else ("revisit", original, None)
-        expected.append((page_id, len(payload), digest_of(payload), *stored))
+        record = ("response", None, payload) if original == page_id else ("revisit", original, None)
+        expected.append((page_id, len(payload), digest_of(payload), *record))
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     assert in_order(tuple(row[name] for name in columns) for row in found) == in_order(expected)
 
@@ -106,3 +107,8 @@ def test_no_pages(tmp_path):
 def test_the_report_equals_its_sql(spark, sample_site):
     result = queries.archive_pages(spark, sample_site)
     assert_equals_sql(result, sample_site, queries_sql.ARCHIVED_PAGES)
+    payloads = [(page_id, html.encode()) for page_id, _, html in stored(sample_site, "pages")]
+    assert rows_of(result, "page_id", "payload_bytes", "payload_digest") == [
+        (page_id, len(html), b32encode(hashlib.sha1(html).digest()).decode())
+        for page_id, html in payloads
+    ]
