@@ -20,12 +20,12 @@ from keyrepair.functions.frames import row_counts, tagged_union
 from keyrepair.mapping import KIND_AND_KEY, NAME, SIDES, UUID, Side
 from keyrepair.operators import conflicts, orphans
 from keyrepair.operators.differences import deletion_mismatches
-from keyrepair.operators.digests import range_digests, short_hash
+from keyrepair.operators.digests import short_hash
 from keyrepair.operators.hot_groups import with_hot_groups
 from keyrepair.operators.repair import repair_ids
 from keyrepair.operators.survivors import deletion_plan
 from keyrepair.plans.installation import Installation, Snapshot, open_snapshot, take_snapshot
-from keyrepair.plans.saved_plan import DIGESTS_STAGE, PLAN_STAGE
+from keyrepair.plans.saved_plan import DIGESTS_STAGE, PLAN_STAGE, kept_digests
 from keyrepair.scaling.threads import together
 from keyrepair.sources.readers import Source
 from keyrepair.sources.results import Results, Stages
@@ -68,7 +68,7 @@ class Precheck:
         self._profiles_version: object = None
 
     def run(self, authority: Authority) -> DataFrame:
-        """Pass every gate, then save and return the plan.
+        """Pass every gate, then save and return the plan, with digests of the rows that it keeps.
 
         A failed gate raises a ``Refusal`` and leaves no plan in place, not even an earlier one.
         """
@@ -79,17 +79,10 @@ class Precheck:
             partial(self._stage, DIGESTS_STAGE),
         )
         self._gate(violations, AuthorityDisagrees, "the profiles disagree")
-        return self.save_plan()
-
-    def save_plan(self) -> DataFrame:
-        """Save the plan whatever the gates would say, after digests of the rows that it keeps."""
-        self.repeat_reports()
-        ids = self.planned_ids()
-        self._stage(DIGESTS_STAGE)
 
         def adopt(plan: Table) -> DataFrame:
             plan.point_at(self.stages.table("losing_ids"))
-            return ids
+            return self.planned_ids()
 
         return self.stages.run_keyed(PLAN_STAGE, self._key(PLAN_STAGE), adopt)
 
@@ -244,5 +237,5 @@ class Precheck:
             "overlap": lambda: conflicts.conflict_overlap(*self._conflicts().values()),
             "losing_ids": lambda: deletion_plan(*self._conflicts().values()),
             "disagreements": lambda: deletion_mismatches(self.planned_ids(), repair_ids(mapping)),
-            DIGESTS_STAGE: lambda: range_digests(mapping.like(mapping.without(self.planned_ids()))),
+            DIGESTS_STAGE: lambda: kept_digests(mapping, self.planned_ids()),
         }

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.errors import BadIds, DamagedTable, MissingTable, NoPlan
 from keyrepair.functions.frames import union_all
 from keyrepair.mapping import SIDES, Mapping, Side
+from keyrepair.operators.conflicts import conflicts_by
 from keyrepair.operators.constraints import require_sound_ids
-from keyrepair.operators.digests import unseen_rows
-from keyrepair.operators.survivors import survivors
+from keyrepair.operators.digests import range_digests, unseen_rows
+from keyrepair.operators.hot_groups import with_hot_groups
+from keyrepair.operators.survivors import deletion_plan, survivors
 from keyrepair.plans.installation import Installation
+from keyrepair.scaling.threads import together
 from keyrepair.sources import schemas
 from keyrepair.sources.results import Results, Stages
 
@@ -24,6 +29,25 @@ def save_plan(results: Results, installation: Installation, ids: DataFrame) -> N
     results.open(installation.mapping_table).table(PLAN_STAGE).replace(ids.select("id"))
 
 
+def save_plan_for(results: Results, installation: Installation, mapping: Mapping) -> None:
+    """Plan from the mapping alone, without any gate, and save a record of its rows as well."""
+    stages = results.open(installation.mapping_table)
+    frozen = stages.table(installation.mapping_table).replace(mapping.table)
+    seen = with_hot_groups(mapping.like(frozen))
+
+    def report(side: Side) -> DataFrame:
+        return stages.table(f"by_{side.kind}").replace(conflicts_by(seen, side))
+
+    ids = deletion_plan(*together(frozen.sparkSession, *(partial(report, side) for side in SIDES)))
+    stages.table(DIGESTS_STAGE).replace(kept_digests(seen, ids))
+    stages.table(PLAN_STAGE).replace(ids)
+
+
+def kept_digests(mapping: Mapping, plan: DataFrame) -> DataFrame:
+    """The ``range_digests`` of the table that the plan expects a migration to leave."""
+    return range_digests(mapping.like(mapping.without(plan)))
+
+
 def load_plan(
     results: Results, installation: Installation, snapshot_id: str | None = None
 ) -> DataFrame:

@@ -29,7 +29,7 @@ from keyrepair.plans.migration import STEPS, Migration, roll_back
 from keyrepair.plans.precheck import Precheck
 from keyrepair.plans.ranged_reads import checked_ranges
 from keyrepair.plans.recheck import recheck
-from keyrepair.plans.saved_plan import save_plan
+from keyrepair.plans.saved_plan import save_plan, save_plan_for
 from keyrepair.queries.inputs import ANNEX, BACKUP_TABLE, MAIN, WRITE_LOG, SiteData
 from keyrepair.scaling.scratch import materialize, new_workspace
 from keyrepair.scaling.threads import together
@@ -148,8 +148,8 @@ def migrate_changed_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     site, results = SiteData(spark, data_dir), _new_results(spark)
     warehouse = new_workspace(spark, "migration")
-    precheck = Precheck(RenamedSource(site, {MAIN.mapping_table: BACKUP_TABLE}), MAIN, results)
-    together(spark, precheck.save_plan, partial(site.live_copy, warehouse))
+    plan_from_backup = partial(save_plan_for, results, MAIN, site.backup())
+    together(spark, plan_from_backup, partial(site.live_copy, warehouse))
     migration = Migration(warehouse, MAIN, results)
     with reported(PlanMismatch, NotUnique, RowsChanged):
         migration.run()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keyrepair.functions.frames import row_counts
 from keyrepair.sources.files import SharedPath
-from keyrepair.sources.tables import Check, Warehouse, plain_name
+from keyrepair.sources.tables import Check, Table, Warehouse, plain_name
 
 log = logging.getLogger(__name__)
 

@@ -19,7 +19,8 @@ from __future__ import annotations
 import json
 import posixpath
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import Protocol, Self
@@ -104,18 +105,24 @@ class _Part:
         if self.mode == "table":
             folders = [part.folder for part in Table(self.folder)._current_parts(home=home)]
         else:
-            folders = map(home.follow, json.loads((self.folder / MARKER).read_text()))
+            with self._reading_marker() as text:
+                folders = list(map(home.follow, json.loads(text)))
         return [_Part(folder, self.number, "full", None) for folder in folders]
 
     def marker(self) -> _Marker:
-        try:
-            facts = json.loads((self.folder / MARKER).read_text())
+        with self._reading_marker() as text:
+            facts = json.loads(text)
             return _Marker(StructType.fromJson(facts["schema"]), facts["bytes"])
-        except (Py4JJavaError, ValueError, KeyError) as error:
-            raise DamagedTable(f"the marker of {self.folder} can't be read") from error
 
     def is_whole(self) -> bool:
-        return self.folder.size() - (self.folder / MARKER).size() == self.marker().bytes_written
+        return self.marker().bytes_written == self.folder.size() - (self.folder / MARKER).size()
+
+    @contextmanager
+    def _reading_marker(self) -> Iterator[str]:
+        try:
+            yield (self.folder / MARKER).read_text()
+        except (Py4JJavaError, ValueError, KeyError) as error:
+            raise DamagedTable(f"the marker of {self.folder} can't be read") from error
 
 
 class Table:
