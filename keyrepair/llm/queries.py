@@ -23,6 +23,8 @@ from keyrepair.scaling.scratch import shared_folder
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+# Fifty words of prose take about 300 bytes, and hardly ever fewer than this.
+MIN_PASSAGE_BYTES = 250
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -89,16 +91,18 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur twice anywhere.
 
-    The digest is that of the remaining bytes. In ``text``, a torn character reads as U+FFFD.
+    A passage of fifty words is often shorter than that and stays. So the report also counts, as
+    ``n_repeated``, the bytes of all repeats that are long enough to be one.
     """
-    return remove_repeated_bytes(corpus_table(spark, data_dir).select("doc_id", "text")).select(
+    documents = corpus_table(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_bytes(documents, count_from=MIN_PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.size("spans") > 0).alias("has_duplicates"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        (F.col("n_repeated") > 0).alias("has_repeated_passage"),
+        "n_repeated",
     )
 
 

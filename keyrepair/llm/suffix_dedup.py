@@ -22,8 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyrepair.functions.frames import union_all
 from keyrepair.llm.anchors import Anchoring, segment_bytes
-from keyrepair.llm.arrays import changes, covered, cut_at, mix, offsets_of, window_starts
+from keyrepair.llm.arrays import (
+    changes,
+    count_per_sequence,
+    covered,
+    cut_at,
+    mix,
+    offsets_of,
+    window_starts,
+)
 from keyrepair.llm.bundles import BUNDLE_BYTES, Bundles, sender
 from keyrepair.llm.columns import draw
 from keyrepair.llm.count_min import CountMin
@@ -48,6 +57,7 @@ def remove_repeated_bytes(
     whole_characters: bool = False,
     crowd: int = 1024,
     bundle_bytes: int = BUNDLE_BYTES,
+    count_from: int | None = None,
 ) -> DataFrame:
     """Cut each byte within ``min_bytes`` of UTF-8 that also start anywhere else.
 
@@ -57,11 +67,38 @@ def remove_repeated_bytes(
     that ``kept`` stays valid text. An anchor is spread out from about ``crowd`` different segments
     on; neither that nor ``bundle_bytes`` affects the result.
 
+    With ``count_from``, the same shuffle of the texts is also searched for repeats of that length,
+    and ``n_repeated`` tells how many bytes they cover.
+
     A text that is null or too short has no spans. Repeated rows are copies of each other.
     """
     bundles = Bundles.of(documents, bundle_bytes)
-    anchoring = plan_anchors(documents, min_bytes, crowd)
-    sketch = CountMin.sized_for(bundles, bytes_per_key=min_bytes / 4)
+
+    def cut(bundle: pa.Table, repeats: pa.Table) -> pa.Table:
+        def ranges_of(length: int) -> tuple[np.ndarray, np.ndarray]:
+            own = repeats.filter(repeats["length"].to_numpy() == length)
+            starts = own["start"].to_numpy()
+            return starts, starts + own["windows"].to_numpy() + length - 1
+
+        result = _cut(bundle["text"], *ranges_of(min_bytes), whole_characters)
+        if not count_from:
+            return result
+        offsets = offsets_of(result["n_bytes"].to_numpy())
+        counted = count_per_sequence(covered(offsets[-1], *ranges_of(count_from)), offsets)
+        return result.append_column("n_repeated", pa.array(counted))
+
+    repeats = union_all(
+        _repeated_windows(bundles, plan_anchors(documents, length, crowd))
+        for length in {min_bytes, count_from or min_bytes}
+    )
+    columns = "kept binary, n_bytes long, spans array<struct<start long, stop long>>"
+    return bundles.to_documents(repeats, cut, columns + (", n_repeated long" if count_from else ""))
+
+
+def _repeated_windows(bundles: Bundles, anchoring: Anchoring) -> DataFrame:
+    """``bundle, start, windows, length`` for each run of windows that occur twice."""
+    length = anchoring.window
+    sketch = CountMin.sized_for(bundles, bytes_per_key=length / 4)
 
     def anchors(bundle: pa.Table) -> np.ndarray:
         return anchoring.segments(bundle["text"]).occurrences()
@@ -71,22 +108,16 @@ def remove_repeated_bytes(
         repeats = sketch.repeats(segments.occurrences(), estimates)
         rows = segments.to_table(repeats[: len(segments.keys)])
         rows = rows.append_column("bundle", sender(bundle, len(rows)))
-        distinct, copies = _without_own_copies(rows, min_bytes)
+        distinct, copies = _without_own_copies(rows, length)
         return pa.concat_tables([distinct, _without_bytes(copies)])
 
-    def cut(bundle: pa.Table, repeats: pa.Table) -> pa.Table:
-        starts = repeats["start"].to_numpy()
-        stops = starts + repeats["windows"].to_numpy() + min_bytes - 1
-        return _cut(bundle["text"], starts, stops, whole_characters)
-
     travelling = bundles.map_with(sketch.merged(bundles, anchors), suspects, SEGMENT)
-    repeats = (
+    return (
         bundles.dealt(travelling, "key")
         .sortWithinPartitions("key")
-        .mapInArrow(lambda rows: _repeats(rows, min_bytes), "bundle long, start long, windows long")
+        .mapInArrow(lambda rows: _repeats(rows, length), "bundle long, start long, windows long")
+        .withColumn("length", F.lit(length))
     )
-    result = "kept binary, n_bytes long, spans array<struct<start long, stop long>>"
-    return bundles.to_documents(repeats, cut, result)
 
 
 def plan_anchors(documents: DataFrame, min_bytes: int, crowd: int) -> Anchoring:

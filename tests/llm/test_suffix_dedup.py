@@ -25,7 +25,7 @@ from tests.llm.corpus import (
     stored_documents,
     with_clashing_columns,
 )
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 thoroughly = settings(max_examples=150, deadline=None, database=None)
 motifs = st.sampled_from([b"a", b"b", b"aaaaaaaa", b"abaababa"])
@@ -124,10 +124,19 @@ def test_no_documents():
     assert rows_of(remove_repeated_bytes(documents_of([]))) == []
 
 
-def test_the_report_equals_brute_force(spark, small_sample_site):
-    expected = brute_force.without_repeated_bytes(stored_documents(small_sample_site), 400)
-    assert rows_of(queries.repeated_passages(spark, small_sample_site)) == in_order(
+def test_the_report_equals_brute_force_and_flags_passages_too_short_to_cut(
+    spark, small_sample_site, tmp_path
+):
+    passage = prose("passage", 51)
+    rows = stored_documents(small_sample_site) + [(-1, f"<{passage}>"), (-2, f"({passage})")]
+    documents_of(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_passages(spark, str(tmp_path))
+    cut, counted = (brute_force.without_repeated_bytes(rows, width) for width in (400, 250))
+    found = rows_of(result)
+    assert found == in_order(
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        + (bool(spans), kept.decode(errors="replace"))
-        for doc_id, size, kept, spans in expected
+        + (len(unrepeated) < size, size - len(unrepeated))
+        for (doc_id, size, kept, spans), (_, _, unrepeated, _) in zip(cut, counted)
     )
+    assert (found[0][2], found[0][-2:]) == (0, (True, len(passage.encode())))
+    assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1
