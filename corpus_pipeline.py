@@ -16,15 +16,12 @@ from keyrepair.llm.decontamination import drop_contaminated
 from keyrepair.llm.language_id import fit_language_model, keep_identified
 from keyrepair.llm.near_dedup import drop_near_duplicates
 from keyrepair.llm.packing import assemble_sequences, pack
-from keyrepair.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, corpus_table
+from keyrepair.llm.queries import END_OF_DOCUMENT, MIN_PASSAGE_BYTES, SEQUENCE_TOKENS, corpus_table
 from keyrepair.llm.suffix_dedup import remove_repeated_bytes
 from keyrepair.llm.tokens import default_tokenizer_file, tokenize_into_pieces
 from keyrepair.scaling.scratch import materialize
 from keyrepair.session import build_session
 
-# Fifty words of prose take about 300 bytes, and hardly ever fewer than this.
-MIN_PASSAGE_BYTES = 250
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are at least half in one of the languages named in ``lang``.
