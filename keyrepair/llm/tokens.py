@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from keyrepair.llm.arrays import cut_at, offsets_of, ranges
 from keyrepair.llm.texts import BLOCK_BYTES, flatten, in_blocks, unflatten
@@ -142,12 +143,13 @@ def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte_of = dict(zip(visible, visible))
     byte_of |= enumerate((byte for byte in range(256) if byte not in visible), start=256)
-    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    pairs = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    merged = list(map("".join, pairs))
     ids = {token: model["vocab"].get(token) for token in [*map(chr, byte_of), *merged]}
     if None in ids.values() or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
         return None
     # tiktoken joins any neighbours that make a token, which the merges must then do as well.
-    split = _load(json.dumps(definition)).model.tokenize
+    split = BPE(model["vocab"], pairs).tokenize
     if any(len(split(token)) > 1 for token in merged):
         return None
     return {token.translate(byte_of).encode("latin-1"): number for token, number in ids.items()}
