@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.authority.lookups import ANSWER
-from keyrepair.authority.pacing import Throttled, TokenBucket
+from keyrepair.authority.pacing import TokenBucket
 from keyrepair.errors import LookupsIncomplete, refuse_if_any
 from keyrepair.mapping import Side
 from keyrepair.scaling.ordering import with_position
@@ -77,11 +77,14 @@ class _Connection:
             bucket.take()
             try:
                 profiles = self.service(self.kind, key)
-            except Throttled as error:
-                failure, throttled = error, throttled + 1
-                bucket.slow_down(error.retry_after_seconds or self.retry.first_pause_seconds)
             except Exception as error:
-                failure, failed = error, failed + 1
+                failure = error
+                # A task may know ``Throttled`` both as shipped and as installed, as two classes.
+                if (pause := getattr(error, "retry_after_seconds", None)) is None:
+                    failed += 1
+                else:
+                    throttled += 1
+                    bucket.slow_down(pause or self.retry.first_pause_seconds)
             else:
                 bucket.speed_up()
                 return profiles

@@ -81,8 +81,9 @@ class Precheck:
         self._gate(violations, AuthorityDisagrees, "the profiles disagree")
 
         def adopt(plan: Table) -> DataFrame:
+            ids = self.planned_ids()
             plan.point_at(self.stages.table("losing_ids"))
-            return self.planned_ids()
+            return ids
 
         return self.stages.run_keyed(PLAN_STAGE, self._key(PLAN_STAGE), adopt)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -12,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -80,6 +83,26 @@ def recorded_writes():
         yield writes
 
 
+@contextmanager
+def tasks_without_the_package(folder: Path):
+    """Fail if code that the block sends to a task can't be loaded where the package is missing."""
+    dumps, numbers = CloudPickleSerializer.dumps, count()
+
+    def dump_and_keep(serializer: CloudPickleSerializer, value: object) -> bytes:
+        (folder / f"{next(numbers)}.pickle").write_bytes(pickled := dumps(serializer, value))
+        return pickled
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", dump_and_keep)
+        yield
+    script = (
+        "import pickle, sys; sys.modules['keyrepair'] = None\n"
+        "for file in sys.argv[1:]: pickle.load(open(file, 'rb'))"
+    )
+    assert next(numbers)
+    subprocess.run([sys.executable, "-c", script, *folder.glob("*.pickle")], check=True)
+
+
 def rows_written(writes: list[tuple]) -> int:
     folders = (Path(path.removeprefix("file:")) for _, path in writes)
     return sum(pq.read_metadata(file).num_rows for at in folders for file in at.rglob("part-*"))

@@ -45,6 +45,7 @@ from tests.support import (
     players_named,
     profiles_of,
     rows_of,
+    tasks_without_the_package,
 )
 
 LINE = columns(id=BIGINT, name=TEXT)
@@ -141,7 +142,8 @@ def test_saved_lookups_keep_null_values_and_prefer_the_later_entry(spark, tmp_pa
 
 def test_saved_ids_are_read_in_full_width(spark, tmp_path):
     (tmp_path / "ids.json").write_text(f"[10, 2, {2**63 - 1}]")
-    assert ids_of(read_saved_ids(spark, tmp_path)) == [2, 10, 2**63 - 1]
+    with tasks_without_the_package(tmp_path):
+        assert ids_of(read_saved_ids(spark, tmp_path / "ids.json")) == [2, 10, 2**63 - 1]
 
 
 @pytest.mark.parametrize("min_parallel_bytes", [0, 2**40], ids=["side by side", "streamed"])

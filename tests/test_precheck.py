@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -15,7 +16,7 @@ from keyrepair.plans.precheck import DEPENDS_ON, Precheck
 from keyrepair.plans.recheck import recheck
 from keyrepair.plans.saved_plan import load_plan, save_plan
 from keyrepair.sources.readers import WarehouseSource
-from tests.support import ids_of, mapping_of, players_named, profiles_of, rows_of
+from tests.support import ids_of, mapping_of, players_named, profiles_of, recorded_writes, rows_of
 
 SITE = Installation("site_")
 REPORTS = ["duplicates", "by_name", "by_uuid", "affected", "orphans", "case_drift"]
@@ -105,10 +106,14 @@ def test_only_the_stages_that_depend_on_a_changed_input_are_built_again(precheck
 
     def rebuilt(rows: list[tuple], names: list[str], profiles: list[tuple]) -> set[str]:
         precheck = precheck_of(rows, names)
-        assert ids_of(precheck.run(SnapshotAuthority(profiles_of(*profiles)))) == [2]
-        return DEPENDS_ON.keys() - precheck.stages.reused - {"disagreements"}
-
-    everything, verdict = rebuilt(rows, ["a"], profiles), {"violations", "plan"}
+        with recorded_writes() as writes:
+            assert ids_of(precheck.run(SnapshotAuthority(profiles_of(*profiles)))) == [2]
+        written = {Path(path).parent.stem for _, path in writes} & DEPENDS_ON.keys()
+        # A new plan only points at ids that are written already.
+        return written | {"plan"} - precheck.stages.reused
+
+    everything, verdict = DEPENDS_ON.keys() - {"disagreements"}, {"violations", "plan"}
+    assert rebuilt(rows, ["a"], profiles) == everything
     assert rebuilt(rows[::-1], ["a"], profiles) == set()
     assert rebuilt(rows, ["a"], [("u", "A")]) == verdict | {"name_answers", "uuid_answers"}
     assert rebuilt(rows, ["A"], [("u", "A")]) == verdict | {"orphans", "case_drift"}

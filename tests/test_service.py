@@ -20,7 +20,7 @@ from keyrepair.authority.web import HttpProfileService
 from keyrepair.errors import LookupsIncomplete
 from keyrepair.mapping import NAME
 from keyrepair.sources import schemas
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, rows_of, tasks_without_the_package
 
 KEYS = [f"key{n:02d}" for n in range(24)]
 AT_ONCE = RetryPolicy(attempts=3, first_pause_seconds=0, rest_seconds=0)
@@ -192,7 +192,8 @@ def test_a_throttled_request_waits_as_told_and_is_no_failure(warehouse, tmp_path
         return []
 
     authority = ServiceAuthority(service, 1, retry=RetryPolicy(attempts=1))
-    answers = authority.answer(NAME, frame([("a",)], "key_value string"), warehouse.table("saved"))
+    with tasks_without_the_package(tmp_path):
+        answers = authority.answer(NAME, frame([("a",)], "key_value string"), warehouse.table("a"))
     assert rows_of(answers) == [("a", 0, None, None)]
     first, second, third = sorted(float(file.stem) for file in tmp_path.glob("*.request"))
     assert min(second - first, third - second) >= 0.3
