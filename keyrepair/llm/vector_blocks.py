@@ -91,14 +91,14 @@ class VectorIndex:
         probe_files, block_files = sorted(probes.inputFiles()), self.files
         window = probes.schema["windows"].dataType.elementType
         schema = StructType().add("window", window).add("vec_id", "long").add("score", "long")
-        declared = to_arrow_schema(schema)
+        declared, dimensions = to_arrow_schema(schema), self.dimensions
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for pair in (pair for batch in batches for pair in batch["id"].to_pylist()):
                 block_file, probe_file = divmod(pair, len(probe_files))
                 with _open(probe_files[probe_file]) as file:
                     own_probes = file.read(use_threads=False)
-                search = Search(own_probes, self.dimensions, count, same_label)
+                search = Search(own_probes, dimensions, count, same_label)
                 with _open(block_files[block_file]) as file:
                     search.scan(file)
                 yield search.found().cast(declared)

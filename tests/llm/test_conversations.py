@@ -17,7 +17,7 @@ from keyrepair.llm.conversations import PIECE_BYTES, repair_conversations, summa
 from keyrepair.llm.texts import ROW_BYTES, flatten
 from tests.llm import plain_conversations
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import frame, in_order, plan_of, rows_of
+from tests.support import frame, in_order, plan_of, rows_of, tasks_without_the_package
 
 TURNS = "conv_id long, turn long, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "o": "tool", "x": "user"}
@@ -88,9 +88,11 @@ def test_odd_rows_equal_trying_all_edits_however_they_are_cut(like_a_cluster, pi
     assert rows_of(summarize_repairs(repairs)) == in_order(plain_conversations.summaries(rows))
 
 
-def test_a_conversation_of_identical_rows_is_cut_into_bounded_pieces(like_a_cluster):
+def test_a_conversation_of_identical_rows_is_cut_into_bounded_pieces(like_a_cluster, tmp_path):
     rows = [(1, 0, "user", "Again.")] * 3000 + chat(2, 4)
-    repairs = repair_conversations(frame(rows, TURNS), 100 * ROW_BYTES).where("conv_id = 1")
+    with tasks_without_the_package(tmp_path):
+        repairs = repair_conversations(frame(rows, TURNS), 100 * ROW_BYTES).where("conv_id = 1")
+        assert rows_of(summarize_repairs(repairs), "duplicate") == [(2999,)]
     audits = [audit for _, audit in rows_of(repairs, "piece", "audit")]
     assert "".join(audits) == "K" + "D" * 2999 + "I"
     assert max(map(len, audits)) <= 101

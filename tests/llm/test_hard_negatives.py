@@ -15,7 +15,7 @@ from keyrepair.llm.hard_negatives import Mining, mine_hard_negatives
 from keyrepair.llm.hilbert import hilbert_keys
 from keyrepair.llm.vector_blocks import Layout, Search, VectorIndex, score_bounds
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, tasks_without_the_package
 
 EMBEDDINGS = "vec_id long, label int, embedding array<double>"
 SMALL_BLOCKS = Layout(block_rows=16, file_rows=100, task_probes=25)
@@ -102,10 +102,11 @@ def test_odd_rows_equal_scoring_every_pair(like_a_cluster, mining):
     assert mined(rows, mining, SMALL_BLOCKS) == expected
 
 
-def test_both_ends_of_a_window_count():
+def test_both_ends_of_a_window_count(tmp_path):
     lengths = {1: 10, 2: 11, 3: 10, 4: 8, 5: 7}
     rows = [(0, 0, [1.0])] + [(n, int(n > 1), [float(x)]) for n, x in lengths.items()]
-    assert mined(rows, Mining(scale=1)) == [(0, 1, 1, 3, 10, 10), (0, 1, 2, 4, 10, 8)]
+    with tasks_without_the_package(tmp_path):
+        assert mined(rows, Mining(scale=1)) == [(0, 1, 1, 3, 10, 10), (0, 1, 2, 4, 10, 8)]
 
 
 def test_scores_that_could_overflow_are_refused():

@@ -26,7 +26,14 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import in_order, plan_of, recorded_writes, rows_of, rows_written
+from tests.support import (
+    in_order,
+    plan_of,
+    recorded_writes,
+    rows_of,
+    rows_written,
+    tasks_without_the_package,
+)
 
 thoroughly = settings(max_examples=100, deadline=None, database=None)
 short_texts = st.lists(st.sampled_from("abcd"), min_size=1, max_size=25).map(" ".join)
@@ -136,7 +143,7 @@ def test_only_the_texts_of_candidates_are_fetched_and_only_once(spark, tmp_path)
     unrelated = [(1000 + n, prose(-n, 50)) for n in range(1, 500)]
     documents_of(crowd + unrelated).write.parquet(f"{tmp_path}/corpus")
     corpus = spark.read.parquet(f"{tmp_path}/corpus")
-    with recorded_writes() as writes:
+    with recorded_writes() as writes, tasks_without_the_package(tmp_path):
         near_duplicate_classes(corpus, Likeness(tile_bytes=10 * near_dedup.MIN_TEXT_BYTES))
     scans = [write for write in writes if set(corpus.inputFiles()) <= set(write[0].inputFiles())]
     (signatures, _), candidates = scans

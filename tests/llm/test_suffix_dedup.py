@@ -25,7 +25,7 @@ from tests.llm.corpus import (
     stored_documents,
     with_clashing_columns,
 )
-from tests.support import in_order, plan_of, rows_of
+from tests.support import in_order, plan_of, rows_of, tasks_without_the_package
 
 thoroughly = settings(max_examples=150, deadline=None, database=None)
 motifs = st.sampled_from([b"a", b"b", b"aaaaaaaa", b"abaababa"])
@@ -130,7 +130,8 @@ def test_the_report_equals_brute_force_and_flags_passages_too_short_to_cut(
     passage = prose("passage", 51)
     rows = stored_documents(small_sample_site) + [(-1, f"<{passage}>"), (-2, f"({passage})")]
     documents_of(rows).write.parquet(f"{tmp_path}/documents.parquet")
-    result = queries.repeated_passages(spark, str(tmp_path))
+    with tasks_without_the_package(tmp_path):
+        result = queries.repeated_passages(spark, str(tmp_path))
     cut, counted = (brute_force.without_repeated_bytes(rows, width) for width in (400, 250))
     found = rows_of(result)
     assert found == in_order(
