@@ -6,6 +6,7 @@ that is made by splicing stretches of labelled documents, where every word's lan
 
 from __future__ import annotations
 
+import io
 import logging
 import math
 from dataclasses import dataclass
@@ -51,6 +52,7 @@ PREDICTION = {
 SPLICE_WORDS = 16
 SEQUENCE_WORDS = 48
 BATCH_WORDS = 1 << 17
+MIN_STEPS = 25
 LEARNING_RATE = 0.2
 WEIGHT_PENALTY = 2.0
 # Bounds a task's matrices of words by languages. Larger blocks need fewer steps of the chain.
@@ -78,6 +80,19 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The model as NumPy's archive of arrays, to be saved or sent."""
+        lexicon, archive = (self.lexicon.hashes, self.lexicon.languages), io.BytesIO()
+        parameters = (self.spelling.trigrams, self.weights, self.transitions)
+        np.savez(archive, np.array(self.languages), *lexicon, *parameters)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> LanguageModel:
+        names, *lexicon, trigrams, weights, transitions = np.load(io.BytesIO(archive)).values()
+        languages = tuple(names.tolist())
+        return cls(languages, Lexicon(*lexicon), Spelling(trigrams), weights, transitions)
+
     @property
     def block_bytes(self) -> int:
         return BLOCK_BYTES_TIMES_LANGUAGES // max(4, len(self.languages))
@@ -145,20 +160,22 @@ def _spans(reading: _Reading, names: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(per_text, spans)
 
 
-def fit_language_model(
-    labelled: DataFrame, max_documents: int = 2000, min_steps: int = 25
-) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, max_documents: int = 2000) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows without a label or without a letter.
 
     The sample has at most ``max_documents``, in equal parts for each language, and every word of
     them is learned from. With nothing to learn from, the model calls every text undetermined.
     More than ``MAX_LANGUAGES`` are refused.
     """
-    sample = _sample(labelled, max_documents)
-    languages = tuple(sorted(set(sample["lang"].to_pylist()))) or (UNDETERMINED,)
-    words = folded_words(sample["text"], LETTERS)
-    per_text = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
-    return _train(words, np.repeat(per_text, np.diff(words.offsets)), languages, min_steps)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        return pa.table({"model": [_fit(sample).to_bytes()]})
+
+    # Whole texts can be large, so the bounded sample goes to a task and only the model comes back.
+    fitted = _sample(labelled, max_documents).groupBy().applyInArrow(fit, "model binary").collect()
+    if fitted:
+        return LanguageModel.from_bytes(fitted[0]["model"])
+    return _fit(pa.schema({"lang": pa.string(), "text": pa.string()}).empty_table())
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -195,7 +212,7 @@ def keep_identified(
     return documents.where((found["lang_pred"] != UNDETERMINED) & is_clear)
 
 
-def _sample(labelled: DataFrame, max_documents: int) -> pa.Table:
+def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
     usable = labelled.select("lang", F.make_valid_utf8("text").alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
@@ -205,7 +222,7 @@ def _sample(labelled: DataFrame, max_documents: int) -> pa.Table:
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     if not languages:
-        return usable.limit(0).toArrow()
+        return usable.limit(0)
 
     names, counts, first_draws = map(list, zip(*languages))
     rank = F.col("draw") * F.map_from_arrays(F.lit(names), F.lit(counts))[F.col("lang")]
@@ -213,12 +230,18 @@ def _sample(labelled: DataFrame, max_documents: int) -> pa.Table:
     is_first = F.col("draw").isin(first_draws)
     chosen = usable.where(is_first | (rank < max_documents / len(languages)))
     ranked = chosen.withColumn("rank", rank).distinct().orderBy(~is_first, "rank", "lang")
-    return ranked.limit(max_documents).toArrow()
+    return ranked.limit(max_documents)
+
+
+def _fit(sample: pa.Table) -> LanguageModel:
+    sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
+    languages = tuple(sample["lang"].unique().to_pylist()) or (UNDETERMINED,)
+    words = folded_words(sample["text"], LETTERS)
+    per_text = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
+    return _train(words, np.repeat(per_text, np.diff(words.offsets)), languages)
 
 
-def _train(
-    words: Words, labels: np.ndarray, languages: tuple[str, ...], min_steps: int
-) -> LanguageModel:
+def _train(words: Words, labels: np.ndarray, languages: tuple[str, ...]) -> LanguageModel:
     """Maximise the penalised conditional likelihood with AdaGrad, one batch of words a step."""
     count, order = len(languages), _spliced(len(labels))
     changes_seen = _observed_transitions(labels[order], count) + 1
@@ -232,7 +255,7 @@ def _train(
     parameters = (model.weights, model.transitions)
     squares = list(map(np.ones_like, parameters))
     batches = np.array_split(order, max(1, math.ceil(len(order) / BATCH_WORDS)))
-    for batch in islice(cycle(batches), max(min_steps, len(batches))):
+    for batch in islice(cycle(batches), max(MIN_STEPS, len(batches))):
         used, ids = np.unique(words.ids[batch], return_inverse=True)
         offsets = np.append(np.arange(0, len(ids), SEQUENCE_WORDS), len(ids))
         spliced = Words(words.vocabulary.take(used), ids, offsets, words.starts[batch])
