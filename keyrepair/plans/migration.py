@@ -99,6 +99,8 @@ class Migration:
         if self._swap.is_half_done():
             self._verify()
         elif self.backup.exists():
+            if self.staging.exists():
+                raise BackupExists(f"{self.live} has changed since {self.backup} was made")
             complaint = f"{self.backup} is from another migration"
             refuse_if_any(self.mismatches(), BackupExists, complaint)
             return

@@ -124,6 +124,15 @@ def test_a_rollback_from_the_middle_of_a_swap(store, results):
         assert rows_of(migration.live.read()) == ROWS
 
 
+def test_a_write_in_the_middle_of_a_swap_is_neither_lost_nor_taken_for_success(warehouse, results):
+    migration = planned(warehouse, results, REPAIRED, plan=())
+    migration.run(stop_after="backed_up")
+    migration.live.append(mapping_of((7, "a", "late")).table)
+    with pytest.raises(BackupExists, match="has changed"):
+        migration.run()
+    assert ids_of(migration.live.read()) == [1, 3, 7]
+
+
 def test_a_lone_backup_is_restored(warehouse):
     warehouse.create(SITE.backup_table, mapping_of(*ROWS).table)
     assert ids_of(roll_back(warehouse, SITE)) == []
