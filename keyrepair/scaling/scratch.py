@@ -17,6 +17,9 @@ from keyrepair.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Writer options for rows of up to a megabyte, of which Spark would otherwise read hundreds at once.
+LARGE_ROWS = {"parquet.block.row.count.limit": 16}
+
 _scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
 
 

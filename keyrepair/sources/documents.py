@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from keyrepair.functions.strict_json import is_whole_json
 from keyrepair.scaling.joins import broadcast_if_small
 from keyrepair.scaling.ordering import latest_per_key
-from keyrepair.scaling.scratch import materialize
+from keyrepair.scaling.scratch import LARGE_ROWS, materialize
 from keyrepair.sources.json_parts import CHUNK_BYTES, read_parts
 from keyrepair.sources.schemas import BIGINT, PROFILES, TEXT
 
@@ -59,11 +59,10 @@ def read_saved_lists(
 ) -> DataFrame:
     """``list, key_value`` from objects whose members are arrays of strings and nulls."""
     lists = _parsed('{"":[', "]}", MapType(TEXT, ArrayType(TEXT)))
-    parts = materialize(
-        read_parts(spark, path, 2, chunk_bytes).select(
-            "file", "part", F.posexplode(lists).alias("place", "name", "elements")
-        )
-    ).rows
+    members = read_parts(spark, path, 2, chunk_bytes).select(
+        "file", "part", F.posexplode(lists).alias("place", "name", "elements")
+    )
+    parts = materialize(members, LARGE_ROWS).rows
     # A part that begins within a list takes its name from the last list that was opened.
     continues = (F.col("part") > 1) & (F.col("place") == 0)
     so_far = Window.partitionBy("file").orderBy("part", "place")

@@ -24,12 +24,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from keyrepair.errors import DamagedTable
 from keyrepair.scaling.joins import broadcast_if_small
-from keyrepair.scaling.scratch import materialize
+from keyrepair.scaling.scratch import LARGE_ROWS, materialize
 
 # Ship the outlining code with the task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 # No entry is nearly this long. After a stray quote or bracket, though, none seems to end.
 MAX_PART_BYTES = 256 << 20
 
@@ -54,9 +54,8 @@ def read_parts(
     fragments = spark.read.text(str(path), lineSep=",").select(
         file_id, F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary")
     )
-    chunks = materialize(
-        fragments.mapInArrow(lambda rows: _chunks(rows, chunk_bytes), from_arrow_schema(_CHUNK))
-    ).rows
+    outlined = fragments.mapInArrow(lambda at: _chunks(at, chunk_bytes), from_arrow_schema(_CHUNK))
+    chunks = materialize(outlined, LARGE_ROWS).rows
     files = spark.read.load(str(path), "binaryFile").select(
         file_id, F.col("path").alias("file"), F.col("modificationTime").alias("saved_at"), "length"
     )
