@@ -28,7 +28,7 @@ from keyrepair.llm.columns import text_or_empty
 from keyrepair.llm.texts import ROW_BYTES, flatten, in_blocks, map_texts
 from keyrepair.scaling.joins import lookup_join
 from keyrepair.scaling.ordering import SLICE, cut_into_slices
-from keyrepair.scaling.scratch import materialize
+from keyrepair.scaling.scratch import LARGE_ROWS, materialize
 
 PIECE_BYTES = 1 << 20
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -149,7 +149,7 @@ def _pieces(rows: DataFrame, piece_bytes: int) -> DataFrame:
             "piece": F.shiftleft(F.col(SLICE).cast("long"), 32) + within,
         }
     )
-    return materialize(_gathered(marked, _PIECE)).rows
+    return materialize(_gathered(marked, _PIECE), LARGE_ROWS).rows
 
 
 def _gathered(rows: DataFrame, keys: list[str]) -> DataFrame:
