@@ -1,7 +1,7 @@
 """Comparing two states of a table, or what was done with what was expected.
 
 Lists of ids are compared as bitmaps of 64 neighbouring ids each, which every task fills before
-the shuffle. Dense ids then take a fraction of their rows, and sparse ones never more than theirs.
+the shuffle. Dense ids then take a fraction of the bytes, and scattered ones half as much again.
 """
 
 from __future__ import annotations

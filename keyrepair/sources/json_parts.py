@@ -68,13 +68,17 @@ def read_parts(
     part, cut = F.col("part"), F.col("cut")
     before = piece(part - 1, F.substring("text", 1, cut))
     after = piece(part, F.substr("text", F.coalesce(cut + 2, F.lit(1))))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "number", "text")))
+    # A window holds one part at a time, where an aggregation would hold over a hundred.
+    in_order = Window.partitionBy("file", "part").orderBy("split", "number")
+    whole_part = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    joined = F.array_join(F.collect_list("text").over(whole_part), "")
     return (
         chunks.join(broadcast_if_small(cuts), _CHUNK_ID)
         .select("file", "saved_at", "parts", "split", "number", F.inline(F.array(before, after)))
         .where(F.col("text").isNotNull() & (part > 0))
-        .groupBy("file", "saved_at", "part", "parts")
-        .agg(F.array_join(in_order["text"], "").alias("text"))
+        .withColumns({"text": joined, "is_first": F.lag("split").over(in_order).isNull()})
+        .where("is_first")
+        .select("file", "saved_at", "part", "parts", "text")
     )
 
 
