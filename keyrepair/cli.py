@@ -124,6 +124,12 @@ def _import_plan(spark: SparkSession, args: argparse.Namespace) -> None:
     save_plan(Results(spark, args.results), Installation(args.prefix), ids)
 
 
+def _put_behind_view(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give a catalog table's name to a view of it, so that it can be swapped in one step."""
+    stored = CatalogWarehouse(spark, args.namespace).table(args.table).put_behind_view()
+    log.info("readers keep using %s; writers must use %s", args.table, stored)
+
+
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Repair the mapping by the saved plan and swap it in, or finish doing so."""
     warehouse, results = _warehouse(spark, args.warehouse), Results(spark, args.results)
@@ -243,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
         "--documents": {"help": "a folder in which to write each result as one JSON document"},
         "folder": {"help": "a folder of JSON documents"},
         "table": {"help": "the table's name in the source"},
+        "--namespace": {"required": True, "help": "a namespace of the catalog"},
         "--ranges": {"type": int, "default": 32, "help": "the most ranges to make"},
         "--id-column": {"default": "id"},
         "--ids": {"required": True, "help": "a JSON file"},
@@ -263,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
         "import-documents": (_import_documents, "folder --warehouse"),
         "ranges": (_ranges, "table --source --ranges --id-column"),
         "import-plan": (_import_plan, "--ids --results --prefix"),
+        "put-behind-view": (_put_behind_view, "table --namespace"),
         "migrate": (
             _migrate,
             f"--warehouse --results --prefix --snapshot-id --stop-after {layout}",

@@ -2,7 +2,7 @@
 
 The outgoing rows first get a second name, and then the live table is switched to the incoming
 ones in a single step. No file that a reader may have open is moved. Only a table that can't be
-switched, such as a partitioned one in a catalog, is swapped by two renames.
+switched, such as a partitioned one in a catalog that isn't behind a view, takes two renames.
 """
 
 from __future__ import annotations

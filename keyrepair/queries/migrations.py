@@ -33,7 +33,7 @@ from keyrepair.plans.saved_plan import save_plan, save_plan_for
 from keyrepair.queries.inputs import ANNEX, BACKUP_TABLE, MAIN, WRITE_LOG, SiteData
 from keyrepair.scaling.scratch import materialize, new_workspace
 from keyrepair.scaling.threads import together
-from keyrepair.sources.catalog import CatalogWarehouse
+from keyrepair.sources.catalog import CatalogTable, CatalogWarehouse
 from keyrepair.sources.readers import RenamedSource
 from keyrepair.sources.results import Results
 
@@ -181,11 +181,30 @@ def migrate_under_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the rows and the surplus names that a reader found each time. A refused migration
     leaves the table as it is, and then there is nothing to roll back.
     """
+    return _read_after_each_step(spark, data_dir, CatalogTable.replace)
+
+
+def migrate_behind_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``migrate_under_readers``, for a copy that is partitioned by ``origin``.
+
+    Such a table has no single location to switch, so readers are given a view of it.
+    """
+
+    def partitioned(table: CatalogTable, rows: DataFrame) -> None:
+        table.replace(rows, partition_by="origin")
+        table.put_behind_view()
+
+    return _read_after_each_step(spark, data_dir, partitioned)
+
+
+def _read_after_each_step(
+    spark: SparkSession, data_dir: str, create: Callable[[CatalogTable, DataFrame], object]
+) -> DataFrame:
     mapping, results = SiteData(spark, data_dir).mapping(ANNEX), _new_results(spark)
     catalog = CatalogWarehouse.create(new_workspace(spark, "rehearsal").folder)
     together(
         spark,
-        partial(catalog.table(ANNEX.mapping_table).replace, mapping.table),
+        partial(create, catalog.table(ANNEX.mapping_table), mapping.table),
         lambda: save_plan(results, ANNEX, plan_deletions(with_hot_groups(mapping))),
     )
     migration, found = Migration(catalog, ANNEX, results), {}

@@ -212,6 +212,8 @@ UNION ALL
 SELECT 'swapped', count(*), count(name) - count(DISTINCT lower(name)) FROM ({MIGRATE_TABLE})
 """
 
+MIGRATE_BEHIND_VIEW = MIGRATE_UNDER_READERS
+
 MIGRATE_ROLLBACK = """
 SELECT 'live' AS table_role, * FROM uuid_backup
 UNION ALL

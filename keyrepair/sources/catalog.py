@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from keyrepair.errors import MissingTable
+from keyrepair.errors import MissingTable, WrongSchema
 from keyrepair.sources.files import SharedPath
 from keyrepair.sources.tables import plain_name
 
@@ -24,6 +25,7 @@ FILE_LAYOUT = (
     "bucket_columns",
     "sort_columns",
 )
+_WHOLE_TABLE = re.compile(r"SELECT \* FROM (?P<namespace>\S+)\.`(?P<name>[\w.-]+)`")
 
 
 class CatalogTable:
@@ -31,6 +33,9 @@ class CatalogTable:
 
     Those that are written here are external, each in a new folder of its namespace. Renaming or
     dropping one therefore changes the catalog only, and never moves or deletes a file.
+
+    The name may be a view that ``put_behind_view`` made. Its staging table and its backup are then
+    such views too, and a swap only changes which stored table each of them shows.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, name: str):
@@ -54,24 +59,55 @@ class CatalogTable:
 
     def current_folders(self) -> list[str]:
         """The table's location or, if the catalog doesn't tell that, its name."""
-        return [self._description().get("location", str(self))]
+        stored = self.behind_view() or self
+        return [stored._description().get("location", str(stored))]
+
+    def behind_view(self) -> CatalogTable | None:
+        """The stored table, if this is a view that shows one whole."""
+        shown = _WHOLE_TABLE.fullmatch(self._description().get("view_text", ""))
+        return CatalogTable(self.spark, **shown.groupdict()) if shown else None
+
+    def put_behind_view(self) -> CatalogTable:
+        """Rename the table to ``<name>_stored``, give its name to a view of it, and return it.
+
+        Readers find no table between these two statements, but from then on in no swap, whatever
+        the table's format or partitions. Writers must use the table ``behind_view``. A call that
+        was stopped is finished by the next, and after that one changes nothing.
+        """
+        stored = CatalogTable(self.spark, self.namespace, f"{self.name}_stored")
+        if self.exists():
+            if shown := self.behind_view():
+                return shown
+            if self._description().get("type") == "VIEW":
+                raise WrongSchema(f"{self} is a view already, but not of one whole table")
+            self.rename(stored)
+        elif not stored.exists():
+            raise MissingTable(f"{self} doesn't exist")
+        self._show(stored)
+        return stored
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` under a draft name, then rename. An earlier table is kept, set aside."""
         draft = self._sibling("draft")
-        rows.write.saveAsTable(str(draft), path=self._new_folder())
+        rows.write.saveAsTable(str(draft), partitionBy=partition_by, path=self._new_folder())
         return self._publish(draft)
 
     def replace_like(self, model: CatalogTable, rows: DataFrame) -> DataFrame:
         """``replace``, in the format, partitions and buckets of ``model``."""
         draft = self._sibling("draft")
-        draft._create_like(model, self._new_folder())
-        rows.write.insertInto(str(draft))
+        if stored_model := model.behind_view():
+            stored = model._sibling("stored")
+            stored.replace_like(stored_model, rows)
+            draft._show(stored)
+        else:
+            draft._create_like(model, self._new_folder())
+            rows.write.insertInto(str(draft))
         return self._publish(draft)
 
     def rename(self, target: CatalogTable) -> None:
         """The catalog refuses if ``target`` exists."""
-        self.spark.sql(f"ALTER TABLE {self} RENAME TO {target}")
+        kind = "VIEW" if self.behind_view() else "TABLE"
+        self.spark.sql(f"ALTER {kind} {self} RENAME TO {target}")
         moved = target._description()
         if moved.get("type") == "MANAGED" and moved.get("partition_columns"):
             # Not every catalog notes that the partitions have moved along with the table.
@@ -79,10 +115,15 @@ class CatalogTable:
 
     def point_at(self, other: CatalogTable) -> None:
         """Become a second name for the files of ``other``."""
-        self._create_like(other, *other.current_folders())
+        if stored := other.behind_view():
+            self._show(stored)
+        else:
+            self._create_like(other, *other.current_folders())
 
     def can_switch_to(self, incoming: CatalogTable) -> bool:
         """Partitions have locations of their own, and a managed table can't give up its files."""
+        if self.behind_view() and incoming.behind_view():
+            return True
         ours, theirs = self._description(), incoming._description()
         return (
             theirs.get("type") == "EXTERNAL"
@@ -95,9 +136,18 @@ class CatalogTable:
         """Switch to the files of ``incoming`` in one statement, and then give up its name."""
         if not self.can_switch_to(incoming):
             raise ValueError(f"{self} can't take over the files of {incoming}")
+        if stored := incoming.behind_view():
+            self._show(stored)
+            self.spark.sql(f"DROP VIEW {incoming}")
+            return
         self.spark.sql(f"ALTER TABLE {self} SET LOCATION {_literal(*incoming.current_folders())}")
         self.spark.sql(f"DROP TABLE {incoming}")
 
+    def _show(self, stored: CatalogTable) -> None:
+        # CREATE OR REPLACE would drop the view first, and a reader could come in between.
+        verb = "ALTER" if self.exists() else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self} AS SELECT * FROM {stored}")
+
     def _publish(self, draft: CatalogTable) -> DataFrame:
         if self.exists():
             self.rename(self._sibling("replaced"))

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from keyrepair.authority.cache import CachedAuthority
 from keyrepair.authority.lookups import SnapshotAuthority
+from keyrepair.cli import main
 from keyrepair.errors import (
     BackupExists,
     BadIds,
@@ -211,9 +212,8 @@ def test_a_rollback_stopped_between_its_steps_is_finished(store, monkeypatch):
     assert not store.table("site_uuid_undone_2").exists()
 
 
-def test_a_reader_finds_the_live_table_after_every_single_change(store, results, monkeypatch):
-    migration, seen = planned(store, results), []
-    opened_earlier = migration.live.read()
+def assert_readable_after_every_change(store, migration: Migration, monkeypatch) -> None:
+    opened_earlier, seen = migration.live.read(), []
 
     def then_read(change):
         def changed(owner, what, *arguments, **options):
@@ -232,8 +232,55 @@ def test_a_reader_finds_the_live_table_after_every_single_change(store, results,
     assert [rows for rows, _ in groupby(seen)] == [ROWS, REPAIRED, ROWS]
 
 
-def test_a_catalog_swap_stopped_just_after_the_switch_is_finished(catalog, results, monkeypatch):
-    migration, run_sql = planned(catalog, results), SparkSession.sql
+def planned_behind_view(catalog, results) -> Migration:
+    """The live table is a managed and partitioned one, which no change of location can swap."""
+    live = catalog.table(SITE.mapping_table)
+    mapping_of(*ROWS).table.write.saveAsTable(str(live), "orc", partitionBy="origin")
+    assert main(["put-behind-view", live.name, "--namespace", catalog.namespace]) == 0
+    save_plan(results, SITE, catalog.spark.range(2, 3))
+    return Migration(catalog, SITE, results)
+
+
+def test_a_reader_finds_the_live_table_after_every_single_change(store, results, monkeypatch):
+    assert_readable_after_every_change(store, planned(store, results), monkeypatch)
+
+
+def test_a_partitioned_table_behind_a_view_never_goes_missing(catalog, results, monkeypatch):
+    assert_readable_after_every_change(catalog, planned_behind_view(catalog, results), monkeypatch)
+
+
+def test_a_table_behind_a_view_keeps_its_layout_through_stops(spark, catalog, results):
+    migration = planned_behind_view(catalog, results)
+    original = migration.live.behind_view()
+    for step in ("staged", "backed_up", None, None):
+        Migration(catalog, SITE, results).run(stop_after=step)
+    assert_migrated(migration)
+    assert str(migration.backup.behind_view()) == str(original)
+    definition = spark.sql(f"SHOW CREATE TABLE {migration.live.behind_view()}").first()[0]
+    assert "orc PARTITIONED BY (origin)" in " ".join(definition.split())
+
+
+def test_putting_a_table_behind_a_view_is_finished_after_a_stop(spark, catalog):
+    live = catalog.table("t")
+    with pytest.raises(MissingTable):
+        live.put_behind_view()
+    live.replace(spark.range(3))
+    live.rename(catalog.table("t_stored"))
+    assert [live.put_behind_view().name for _ in range(2)] == ["t_stored"] * 2
+    spark.range(3, 4).write.insertInto(str(live.behind_view()))
+    assert ids_of(live.read()) == [0, 1, 2, 3]
+
+    some = catalog.table("some")
+    spark.sql(f"CREATE VIEW {some} AS SELECT * FROM {live.behind_view()} WHERE id > 1")
+    with pytest.raises(WrongSchema):
+        some.put_behind_view()
+
+
+@pytest.mark.parametrize("prepare", [planned, planned_behind_view])
+def test_a_catalog_swap_stopped_just_after_the_switch_is_finished(
+    catalog, results, monkeypatch, prepare
+):
+    migration, run_sql = prepare(catalog, results), SparkSession.sql
 
     def stop_before_dropping(spark: SparkSession, sql: str, **options):
         if sql.startswith("DROP"):
