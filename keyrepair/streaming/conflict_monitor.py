@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from keyrepair.mapping import KIND_AND_KEY, PAIR, Mapping, per_key
 from keyrepair.operators.write_log import with_folded_keys
+from keyrepair.scaling.ordering import latest_per_key
 from keyrepair.scaling.scratch import materialize
 from keyrepair.scaling.threads import together
 from keyrepair.sources.key_index import KeyIndex
 from keyrepair.sources.keyed import KeyedTable
 from keyrepair.sources.tables import Warehouse
-from keyrepair.streaming.job import BATCH, Batch, InsertJob
+from keyrepair.streaming.job import BATCH, SEED, Batch, InsertJob
 
 COUNTS = ("partners_before", "partners_after", "inserts")
 
@@ -23,19 +24,20 @@ class ConflictMonitor(InsertJob):
     """Counts each key's distinct partners in a fixed ``mapping`` plus all inserts since.
 
     The first batch indexes the mapping's pairs and each key's number of partners, and no later
-    one reads the mapping. A batch adds one partner for each pair that was never seen before.
+    one reads the mapping. A batch adds one partner for each pair that was never seen before. Its
+    tallies go into the index too, so the next batch looks up its own keys instead of reading all.
     """
 
     def __init__(self, workspace: Warehouse, mapping: Mapping):
         super().__init__(workspace)
         self.mapping = mapping
         self.pairs = KeyIndex(workspace.folder / "pair_index", PAIR)
-        self.partners = KeyIndex(workspace.folder / "partner_index", KIND_AND_KEY)
-        self.tallies = KeyedTable(workspace.table("tallies"), KIND_AND_KEY, [BATCH])
+        self.tally_index = KeyIndex(workspace.folder / "tally_index", KIND_AND_KEY)
+        self.tallies = workspace.table("tallies")
         self.conflicted = KeyedTable(workspace.table("conflicts"), KIND_AND_KEY, [BATCH])
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        if not (self.pairs.exists() and self.partners.exists()):
+        if not (self.pairs.exists() and self.tally_index.exists()):
             self._index_mapping()
         fresh = with_folded_keys(rows, self.mapping.spec.fold)
 
@@ -44,7 +46,7 @@ class ConflictMonitor(InsertJob):
         )
         so_far, new_pairs = together(
             self.spark,
-            partial(self._tallies_so_far, arrivals.select(KIND_AND_KEY).distinct()),
+            partial(self._tallies_so_far, arrivals),
             partial(self._new_pairs, fresh),
         )
         gains = per_key(new_pairs, F.lit(1).alias("partners_after"))
@@ -57,8 +59,13 @@ class ConflictMonitor(InsertJob):
                 F.max("last_written_at").alias("last_written_at"),
             )
         )
-        updated = self.tallies.upsert(batch.stamp(totals), batch.label)
-        self.conflicted.upsert(updated.where(F.col("partners_after") > 1), batch.label)
+        # If the batch is run again, this returns what it saved before the index had its tallies.
+        updated = self.tallies.append(batch.stamp(totals), batch.label)
+        together(
+            self.spark,
+            partial(self.conflicted.upsert, updated.where("partners_after > 1"), batch.label),
+            partial(self.tally_index.add, updated, batch.label),
+        )
         # Last, so that a batch that is run again still finds these pairs new until it is counted.
         self.pairs.add(new_pairs, batch.label)
 
@@ -69,20 +76,22 @@ class ConflictMonitor(InsertJob):
     def _index_mapping(self) -> None:
         pairs = materialize(self.mapping.complete().rows.select(*PAIR).distinct())
         partners = per_key(pairs.rows).groupBy(KIND_AND_KEY).agg(F.count("*").alias("partners"))
-        contents = {self.pairs: pairs.rows, self.partners: partners}
+        tallies = SEED.stamp(
+            partners.select(
+                *KIND_AND_KEY,
+                *(F.col("partners").alias(name) for name in ("partners_before", "partners_after")),
+                F.lit(0).cast("long").alias("inserts"),
+                F.lit(None).cast("timestamp").alias("last_written_at"),
+            )
+        )
+        if self.tallies.exists():
+            tallies = tallies.unionByName(self.tallies.read())
+        contents = {self.pairs: pairs.rows, self.tally_index: tallies}
         missing = (index for index in contents if not index.exists())
         together(self.spark, *(partial(each.build, contents[each], pairs.size) for each in missing))
 
     def _tallies_so_far(self, keys: DataFrame) -> DataFrame:
-        if not self.tallies.table.exists():
-            return self._starting_tallies(keys)
-        saved = self.tallies.current_for(keys)
-        unseen = keys.join(saved, KIND_AND_KEY, "left_anti")
-        return saved.unionByName(self._starting_tallies(unseen), allowMissingColumns=True)
-
-    def _starting_tallies(self, keys: DataFrame) -> DataFrame:
-        counts = (F.col("partners").alias(name) for name in ("partners_before", "partners_after"))
-        return self.partners.find(keys).select(*KIND_AND_KEY, *counts)
+        return latest_per_key(self.tally_index.find(keys), KIND_AND_KEY, [BATCH])
 
     def _new_pairs(self, fresh: DataFrame) -> DataFrame:
         offered = fresh.select(*PAIR).dropna().distinct()

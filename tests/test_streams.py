@@ -90,6 +90,33 @@ def test_conflict_monitor(spark, odd_site, warehouse, deliver):
     assert_equals_sql(job.conflicts(), odd_site, streams_sql.STREAM_CONFLICT_MONITOR)
 
 
+def test_the_monitor_finds_earlier_tallies_in_its_index(warehouse, deliver):
+    def start() -> ConflictMonitor:
+        monitor = ConflictMonitor(warehouse, mapping_of((1, "a", "u")))
+        monitor.tally_index.additions_per_merge = 2
+        return monitor
+
+    def stop(*_) -> None:
+        raise InterruptedError("stopped for the test")
+
+    first, second, third = ([write(n, "insert", n, "A", uuid)] for n, uuid in enumerate("vwv", 2))
+    start().catch_up(deliver(WRITE_LOG, first))
+    # The stop comes when the index has merged this batch's tallies, which mustn't count twice.
+    stopped = start()
+    stopped.pairs.add = stop
+    with pytest.raises(Exception, match="stopped for the test"):
+        stopped.catch_up(deliver(WRITE_LOG, second))
+    job = start()
+    job.catch_up(deliver(WRITE_LOG))
+
+    earlier = job.tallies.current_folders()
+    with recorded_writes() as writes:
+        job.catch_up(deliver(WRITE_LOG, third))
+    files = " ".join(file for rows, _ in writes for file in rows.inputFiles())
+    assert len(earlier) == 2 and not any(folder in files for folder in earlier)
+    assert rows_of(job.conflicts()) == [("name", "a", 1, 3, 3, at(4))]
+
+
 def test_bursts(odd_site, warehouse, deliver):
     stream = deliver(WRITE_LOG, *shuffled(odd_site, WRITE_LOG))
     job = finish_after_a_stop(lambda: BurstDetector(warehouse), stream, 6)
