@@ -105,6 +105,12 @@ class RenamedSource(Source):
     def read(self, table: str, declared: StructType) -> DataFrame:
         return self.source.read(self.stored_as.get(table, table), declared)
 
+    def id_ranges(self, table: str, declared: StructType, count: int) -> list[IdRange]:
+        return self.source.id_ranges(self.stored_as.get(table, table), declared, count)
+
+    def read_ranges(self, table: str, declared: StructType, ranges: Sequence[IdRange]) -> DataFrame:
+        return self.source.read_ranges(self.stored_as.get(table, table), declared, ranges)
+
 
 class CatalogSource(WarehouseSource):
     """The tables of one namespace of the session's catalog."""

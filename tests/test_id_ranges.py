@@ -18,7 +18,7 @@ from keyrepair.errors import CountsDiffer, MissingTable, WrongSchema
 from keyrepair.plans.ranged_reads import checked_ranges
 from keyrepair.queries.migrations import balanced_id_ranges
 from keyrepair.sources.id_ranges import CELLS_PER_RANGE, IdRange
-from keyrepair.sources.readers import DatabaseSource, WarehouseSource
+from keyrepair.sources.readers import DatabaseSource, RenamedSource, WarehouseSource
 from keyrepair.sources.schemas import BIGINT, TEXT, columns
 from tests.support import frame, ids_of, rows_of, run_sql
 
@@ -96,6 +96,14 @@ def test_a_database_counts_the_rows_itself_and_is_read_over_even_connections():
     assert len(lines) == 4 and len(statements) == 3
 
 
+def test_a_renamed_database_table_is_still_read_over_one_connection_for_each_range():
+    database = database_of(frame([(n, "a") for n in range(900)], "id long, name string"), [])
+    source = RenamedSource(database, {"alias": "site_uuid"})
+    ranges = source.id_ranges("alias", DECLARED, 3)
+    sizes = source.read_ranges("alias", DECLARED, ranges).rdd.glom().map(len).collect()
+    assert len(sizes) == 3 and sizes == [each.rows for each in ranges]
+
+
 def test_a_database_table_gets_the_declared_names_and_types():
     table = frame([(3, "a", "x"), (90, None, "y"), (None, "b")], "ID int, NAME string, NOTE string")
     rows = database_of(table, [], connections=4).read("site_uuid", DECLARED)
