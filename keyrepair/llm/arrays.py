@@ -9,6 +9,8 @@ import numpy as np
 
 # Any odd number with well-spread bits serves as the base of a polynomial hash.
 BASE = 0x9E3779B97F4A7C15
+# Steps that need many bytes for each value take a longer array in stretches of so many values.
+STRETCH = 1 << 19
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -48,14 +50,21 @@ def cut_at(begins: np.ndarray) -> np.ndarray:
 
 def covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Which of ``size`` places lie in any of the half-open ranges."""
-    depth = np.zeros(size + 1, np.int32)
-    np.add.at(depth, starts, np.int32(1))
-    np.add.at(depth, stops, np.int32(-1))
-    return np.cumsum(depth[:-1], dtype=np.int32) > 0
+    # Sorting the two ends separately changes the ranges, but not the places that they cover.
+    starts, stops = np.sort(starts), np.sort(stops)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > stops[:-1]
+    edges = np.zeros(size + 1, bool)
+    edges[starts[opens]] = True
+    edges[stops[np.roll(opens, -1)]] ^= True
+    return np.logical_xor.accumulate(edges[:-1])
 
 
 def count_per_sequence(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))
+    before = np.zeros(len(offsets), np.int64)
+    for start in range(0, len(flags), STRETCH):
+        before += np.searchsorted(np.flatnonzero(flags[start : start + STRETCH]), offsets - start)
+    return np.diff(before)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.llm.arrays import (
+    STRETCH,
     PrefixHashes,
     changes,
     count_per_sequence,
@@ -26,7 +27,7 @@ from keyrepair.llm.arrays import (
 )
 from keyrepair.llm.bundles import BUNDLE_BYTES, Bundles, pack_numbers, sender, unpack_numbers
 from keyrepair.llm.count_min import COUNTERS_PER_KEY, CountMin
-from keyrepair.llm.texts import NOT_SPACE, flatten, keep_bytes, split_words, unflatten
+from keyrepair.llm.texts import NOT_SPACE, Words, flatten, keep_bytes, split_words, unflatten
 
 # Only sizes the sketch; a corpus of shorter words just passes more windows to the second step.
 TYPICAL_WORD_BYTES = 6
@@ -83,12 +84,9 @@ class _Windows:
         self._texts = bundle["text"]
         self._width = width
         self._words = split_words(self._texts, NOT_SPACE)
-        self._starts, counts = window_starts(self._words.offsets, width)
-        self._doc_ids = np.repeat(bundle["doc_id"].fill_null(LAST_ID).to_numpy(), counts)
-        halves = (hashes[self._words.ids] for hashes in self._words.vocabulary_hashes().T)
-        self._digests = np.column_stack(
-            [PrefixHashes(half).sliding(width)[self._starts] for half in halves]
-        )
+        self._ids = bundle["doc_id"].fill_null(LAST_ID).to_numpy()
+        starts, self._counts = window_starts(self._words.offsets, width)
+        self._digests = _digests(self._words, starts, width)
         self.keys = self._digests[:, 0]
 
     def messages(self, chosen: np.ndarray, shards: int) -> pa.Table:
@@ -102,23 +100,17 @@ class _Windows:
             {
                 "shard": shard[offsets[:-1]],
                 "digests": unflatten(self._digests[chosen].ravel(), DIGEST_BYTES * offsets),
-                "doc_ids": pack_numbers(self._doc_ids[chosen], offsets),
+                "doc_ids": pack_numbers(self._doc_ids()[chosen], offsets),
                 "windows": pack_numbers(chosen, offsets),
             }
         )
 
     def without(self, late: np.ndarray) -> pa.Table:
         """The texts without the ``late`` windows, their equals, and the bundle's own repeats."""
-        words, groups = self._words, _group_numbers(self._digests)
-        came_earlier = np.zeros(len(groups), bool)
-        came_earlier[groups[late]] = True
-        repeated = came_earlier[groups] | (_least_in_group(groups, self._doc_ids) < self._doc_ids)
-        starts = self._starts[repeated]
-        removed = covered(len(words.ids), starts, starts + self._width)
-
+        words, removed = self._words, self._removed_words(late)
         data, offsets = flatten(self._texts)
-        next_starts = np.append(words.starts, len(data))[1:]
-        stops = np.minimum(next_starts, offsets[1:][owners(words.offsets)])
+        stops = np.append(words.starts, len(data))[1:]
+        np.minimum(stops, np.repeat(offsets[1:], np.diff(words.offsets)), out=stops)
         kept = ~covered(len(data), words.starts[removed], stops[removed])
         return pa.table(
             {
@@ -128,6 +120,28 @@ class _Windows:
             }
         )
 
+    def _doc_ids(self) -> np.ndarray:
+        return np.repeat(self._ids, self._counts)
+
+    def _removed_words(self, late: np.ndarray) -> np.ndarray:
+        groups, doc_ids = _group_numbers(self._digests), self._doc_ids()
+        came_earlier = np.zeros(len(groups), bool)
+        came_earlier[groups[late]] = True
+        repeated = came_earlier[groups] | (_least_in_group(groups, doc_ids) < doc_ids)
+        starts = window_starts(self._words.offsets, self._width)[0][repeated]
+        return covered(len(self._words.ids), starts, starts + self._width)
+
+
+def _digests(words: Words, starts: np.ndarray, width: int) -> np.ndarray:
+    """Two polynomial hashes of the ``width`` words from each of the ascending ``starts``."""
+    digests, hashes = np.empty((len(starts), 2), np.uint64), words.vocabulary_hashes().T
+    for first in range(0, len(words.ids), STRETCH):
+        own = slice(*np.searchsorted(starts, [first, first + STRETCH]))
+        ids, places = words.ids[first : first + STRETCH + width - 1], starts[own] - first
+        for half, of_word in enumerate(hashes):
+            digests[own, half] = PrefixHashes(of_word[ids]).sliding(width)[places]
+    return digests
+
 
 def _late_windows(messages: pa.Table) -> pa.Table:
     """For each bundle, those of its windows in this shard that a smaller id has too."""
@@ -142,9 +156,20 @@ def _late_windows(messages: pa.Table) -> pa.Table:
 
 
 def _group_numbers(digests: np.ndarray) -> np.ndarray:
-    count, buffers = digests.nbytes // DIGEST_BYTES, [None, pa.py_buffer(digests.ravel())]
-    values = pa.Array.from_buffers(pa.binary(DIGEST_BYTES), count, buffers)
-    return values.dictionary_encode().indices.to_numpy()
+    """The same number for equal digests. Many are dealt into lots, to keep hash tables small."""
+    data = digests.ravel().view(np.uint8)
+    values = data.view(f"V{DIGEST_BYTES}")
+    lots = min(len(values) // STRETCH + 1, 255)
+    lot_of = data[DIGEST_BYTES - 1 :: DIGEST_BYTES] % lots
+    groups, used = np.empty(len(values), np.int32), 0
+    for lot in range(lots):
+        own = np.flatnonzero(lot_of == lot)
+        buffers = [None, pa.py_buffer(values[own].view(np.uint8))]
+        in_lot = pa.Array.from_buffers(pa.binary(DIGEST_BYTES), len(own), buffers)
+        found = in_lot.dictionary_encode()
+        groups[own] = used + found.indices.to_numpy()
+        used += len(found.dictionary)
+    return groups
 
 
 def _least_in_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.functions.frames import union_all
-from keyrepair.llm.anchors import Anchoring, segment_bytes
+from keyrepair.llm.anchors import Anchoring, Segments, segment_bytes
 from keyrepair.llm.arrays import (
     changes,
     count_per_sequence,
@@ -46,6 +46,8 @@ SAMPLED_CROWD = 32
 WINDOWS_PER_SEGMENT = 64
 # Bounds the list that every task is given. An anchor beyond it is merely not spread out.
 MAX_CROWDED_ANCHORS = 500_000
+# Segments of about so many bytes are collapsed at a time. Copies further apart meet later.
+LOT_BYTES = 12 << 20
 
 SEGMENT = "key long, start long, windows long, bytes binary, bundle long, copied boolean"
 REPEAT = ["bundle", "start", "windows"]
@@ -106,10 +108,7 @@ def _repeated_windows(bundles: Bundles, anchoring: Anchoring) -> DataFrame:
     def suspects(bundle: pa.Table, estimates: pa.Table) -> pa.Table:
         segments = anchoring.segments(bundle["text"])
         repeats = sketch.repeats(segments.occurrences(), estimates)
-        rows = segments.to_table(repeats[: len(segments.keys)])
-        rows = rows.append_column("bundle", sender(bundle, len(rows)))
-        distinct, copies = _without_own_copies(rows, length)
-        return pa.concat_tables([distinct, _without_bytes(copies)])
+        return _travelling(bundle, segments, np.flatnonzero(repeats[: len(segments.keys)]))
 
     travelling = bundles.map_with(sketch.merged(bundles, anchors), suspects, SEGMENT)
     return (
@@ -120,6 +119,17 @@ def _repeated_windows(bundles: Bundles, anchoring: Anchoring) -> DataFrame:
     )
 
 
+def _travelling(bundle: pa.Table, segments: Segments, chosen: np.ndarray) -> pa.Table:
+    """The ``chosen`` segments as rows of ``SEGMENT``. Only a very long text takes several lots."""
+    total_bytes = int((segments.sizes[chosen] + segments.window).sum())
+    parts = []
+    for lot in np.array_split(chosen, total_bytes // LOT_BYTES + 1):
+        rows = segments.to_table(lot).append_column("bundle", sender(bundle, len(lot)))
+        distinct, copies = _without_own_copies(rows, segments.window)
+        parts += [distinct, _without_bytes(copies)]
+    return pa.concat_tables(parts)
+
+
 def plan_anchors(documents: DataFrame, min_bytes: int, crowd: int) -> Anchoring:
     """Narrow the anchors until a sample shows none with ``crowd`` different segments."""
     sampled = min(crowd, SAMPLED_CROWD)
