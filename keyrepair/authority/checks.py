@@ -12,26 +12,37 @@ from pyspark.sql import functions as F
 from keyrepair.authority.lookups import has_profile, with_answers
 from keyrepair.functions.frames import tagged_union, union_all
 from keyrepair.mapping import NAME, UUID, Mapping, Side
-from keyrepair.operators.orphans import is_orphan, player_names, with_orphan_flag
+from keyrepair.operators.orphans import (
+    is_orphan,
+    name_mismatches,
+    unmatched_names,
+    with_orphan_flag,
+)
 from keyrepair.operators.survivors import survivors
 from keyrepair.sources.schemas import BIGINT, TEXT, align, columns
 
 VIOLATION = columns(id=BIGINT, name=TEXT, expected=TEXT, actual=TEXT, reason=TEXT)
 
 
-def flagged_names(affected: DataFrame, mapping: Mapping, players: DataFrame) -> DataFrame:
-    """``name, orphan`` for each affected name, null included."""
+def flagged_names(
+    affected: DataFrame, mapping: Mapping, players: DataFrame, mismatches: DataFrame | None = None
+) -> DataFrame:
+    """``name, orphan`` for each affected name of the mapping, null included."""
+    mismatches = name_mismatches(mapping, players) if mismatches is None else mismatches
     names = affected.where(F.col("kind") == NAME.kind).select(F.col("key_value").alias("name"))
-    same_name = mapping.spec.fold(F.col("name")) == F.col(NAME.key)
-    joined = names.join(player_names(mapping, players), same_name, "left")
-    return joined.select("name", is_orphan(players).alias("orphan"))
+    joined = names.join(unmatched_names(mismatches), "name", "left")
+    return joined.select("name", is_orphan(players, F.col("unmatched").isNotNull()).alias("orphan"))
 
 
 def flagged_survivors(
-    report: DataFrame, side: Side, mapping: Mapping, players: DataFrame
+    report: DataFrame,
+    side: Side,
+    mapping: Mapping,
+    players: DataFrame,
+    mismatches: DataFrame | None = None,
 ) -> DataFrame:
     """``id, name, uuid, orphan`` for each survivor of a conflict report."""
-    return with_orphan_flag(survivors(report, side), mapping, players)
+    return with_orphan_flag(survivors(report, side), mapping, players, mismatches)
 
 
 def orphans_with_profiles(names: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from keyrepair.errors import LookupsIncomplete, refuse_if_any
 from keyrepair.mapping import Side
 from keyrepair.scaling.ordering import with_position
 from keyrepair.scaling.scratch import materialize
-from keyrepair.sources.tables import Table
+from keyrepair.sources.tables import Table, compact_parquet
 
 # Ship the asking code with the task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -121,10 +121,12 @@ class ServiceAuthority:
         return "live"
 
     def answer(self, side: Side, keys: DataFrame, saved: Table) -> DataFrame:
-        for wave in self.pending_waves(keys, saved):
-            self.ask(side, wave, saved)
-        refuse_if_any(_pending(keys, saved), LookupsIncomplete, f"{side.kind} lookups failed")
-        return saved.read().join(keys, "key_value", "left_semi")
+        resumed = saved.exists()
+        answered = [self.ask(side, wave, saved) for wave in self.pending_waves(keys, saved)]
+        if not all(answered):
+            refuse_if_any(_pending(keys, saved), LookupsIncomplete, f"{side.kind} lookups failed")
+        # Only an earlier run can have saved answers about other keys than these.
+        return saved.read().join(keys, "key_value", "left_semi") if resumed else saved.read()
 
     def pending_waves(self, keys: DataFrame, saved: Table) -> Iterator[DataFrame]:
         """The keys that have no saved answer, cut into at least one wave.
@@ -132,25 +134,28 @@ class ServiceAuthority:
         Waves and connections get contiguous ranges of keys, so that the service reads each part
         of its index once.
         """
-        unanswered = _pending(keys, saved).withColumn("folded", F.lower("key_value"))
-        order = ["folded", "key_value"]
+        unanswered = _pending(keys, saved)
+        order = [F.lower("key_value"), "key_value"]
         if failures_of(saved).exists():
             failures = failures_of(saved).read().groupBy("key_value").count()
             unanswered = unanswered.join(failures, "key_value", "left").fillna({"count": 0})
             order.insert(0, "count")
-        queue = materialize(with_position(unanswered, order, "place").select("place", "key_value"))
+        placed = with_position(unanswered, order, "place").select("place", "key_value")
+        queue = materialize(placed, compact_parquet(keys.sparkSession))
         for before in range(0, max(1, queue.size), self.keys_per_wave):
             yield queue.rows.where(F.col("place").between(before + 1, before + self.keys_per_wave))
 
-    def ask(self, side: Side, wave: DataFrame, saved: Table) -> None:
-        """Ask about one wave of keys, and save the answers and the failures."""
+    def ask(self, side: Side, wave: DataFrame, saved: Table) -> bool:
+        """Ask about one wave of keys, save the answers and the failures; true if none failed."""
         queued = wave.repartitionByRange(self.connections, "place").sortWithinPartitions("place")
         own_rate = self.requests_per_second / self.connections
         connection = _Connection(self.service, side.kind, self.retry, own_rate)
         answers = saved.append(queued.mapInPandas(connection, ANSWER))
         failed = wave.select("key_value").join(answers, "key_value", "left_anti")
-        if not failed.isEmpty():
-            failures_of(saved).append(failed)
+        if failed.isEmpty():
+            return True
+        failures_of(saved).append(failed)
+        return False
 
 
 def failures_of(saved: Table) -> Table:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrepair.mapping import NAME, Mapping
+from keyrepair.scaling.joins import fits_broadcast, split_by_filter
+from keyrepair.scaling.scratch import materialize
 
 
 def player_names(mapping: Mapping, players: DataFrame) -> DataFrame:
@@ -21,15 +23,50 @@ def player_names(mapping: Mapping, players: DataFrame) -> DataFrame:
     )
 
 
-def is_orphan(players: DataFrame) -> Column:
-    """Whether a row that is joined to ``player_names`` is an orphan; never null.
+def name_mismatches(mapping: Mapping, players: DataFrame) -> DataFrame:
+    """Each spelling ``name2`` of the mapping, with each other spelling ``name1`` of its players.
+
+    ``name1`` is null if the name has no player. Only names are shuffled, once, and each task sends
+    a spelling once. The result for large tables is written, so that the operators that take it as
+    ``mismatches`` can share it; without that argument each compares the tables itself.
+    """
+
+    def spellings(rows: DataFrame, column: str) -> DataFrame:
+        name = F.col("name")
+        key = mapping.spec.fold(name).alias(NAME.key)
+        return rows.where(name.isNotNull()).select(key, name.alias(column))
+
+    theirs, ours = spellings(players, "name1").dropna(), spellings(mapping.rows, "name2")
+    mismatches = (
+        theirs.unionByName(ours, allowMissingColumns=True)
+        .groupBy(NAME.key)
+        .agg(F.collect_set("name1").alias("theirs"), F.collect_set("name2").alias("ours"))
+        .select("theirs", F.explode("ours").alias("name2"))
+        .select(F.explode_outer("theirs").alias("name1"), "name2")
+        .where(~F.col("name1").eqNullSafe(F.col("name2")))
+    )
+    return mismatches if fits_broadcast(mismatches) else materialize(mismatches).rows
+
+
+def unmatched_names(mismatches: DataFrame) -> DataFrame:
+    """Each exact ``name`` of the ``name_mismatches`` that has no player, marked ``unmatched``."""
+    alone = mismatches.where(F.col("name1").isNull())
+    return alone.select(F.col("name2").alias("name"), F.lit(True).alias("unmatched"))
+
+
+def is_orphan(players: DataFrame, unmatched: Column | None = None) -> Column:
+    """Whether a row is an orphan; never null.
+
+    ``unmatched`` tells that it has a name that no player has. Without that, the row must be joined
+    to ``player_names``.
 
     This is ``name NOT IN (players)`` with SQL's null rules: one player without a name means that
     no row is an orphan, and no players at all means that every row is. Spark's own ``NOT IN``
     would broadcast the players whatever their size.
     """
     any_nameless = players.agg(F.bool_or(F.col("name").isNull())).scalar()
-    unmatched = F.col("name").isNotNull() & F.col("players").isNull()
+    if unmatched is None:
+        unmatched = F.col("name").isNotNull() & F.col("players").isNull()
     return any_nameless.isNull() | (~any_nameless & unmatched)
 
 
@@ -40,25 +77,36 @@ def drifts_in_case() -> Column:
     return F.coalesce(differs, F.lit(False))
 
 
-def with_orphan_flag(rows: DataFrame, mapping: Mapping, players: DataFrame) -> DataFrame:
+def with_orphan_flag(
+    rows: DataFrame, mapping: Mapping, players: DataFrame, mismatches: DataFrame | None = None
+) -> DataFrame:
     """Add ``orphan`` to some of the mapping's rows, which need only ``id`` and ``name``."""
-    keyed = rows.withColumn(NAME.key, mapping.spec.fold(F.col("name")))
-    joined = mapping.attach(keyed, player_names(mapping, players), [NAME.key], "left")
-    return joined.select(*rows.columns, is_orphan(players).alias("orphan"))
+    mismatches = name_mismatches(mapping, players) if mismatches is None else mismatches
+    joined = mapping.attach(rows, unmatched_names(mismatches), ["name"], "left")
+    orphan = is_orphan(players, F.col("unmatched").isNotNull())
+    return joined.select(*rows.columns, orphan.alias("orphan"))
 
 
-def orphan_rows(mapping: Mapping, players: DataFrame) -> DataFrame:
+def orphan_rows(
+    mapping: Mapping, players: DataFrame, mismatches: DataFrame | None = None
+) -> DataFrame:
     """The rows whose name belongs to no player: ``id, uuid, name``."""
-    flagged = with_orphan_flag(mapping.rows, mapping, players)
-    return flagged.where("orphan").select("id", "uuid", "name")
-
-
-def case_drift(mapping: Mapping, players: DataFrame) -> DataFrame:
+    mismatches = name_mismatches(mapping, players) if mismatches is None else mismatches
+    rows = mapping.rows.select("id", "uuid", "name")
+    if not fits_broadcast(mismatches):
+        # Only suspects are shuffled. Rows without a name are among them, in case no player exists.
+        named = F.col("name").isNotNull()
+        suspects, _ = split_by_filter(rows.where(named), unmatched_names(mismatches), "name")
+        rows = suspects.unionByName(rows.where(~named))
+    return with_orphan_flag(rows, mapping, players, mismatches).where("orphan").drop("orphan")
+
+
+def case_drift(
+    mapping: Mapping, players: DataFrame, mismatches: DataFrame | None = None
+) -> DataFrame:
     """Spellings of one name that differ: ``name1`` among the players, ``name2`` in the mapping."""
-    theirs = players.select(F.col("name").alias("name1")).distinct()
-    ours = mapping.rows.select(F.col("name").alias("name2")).distinct()
-    name1, name2, fold = F.col("name1"), F.col("name2"), mapping.spec.fold
-    return theirs.join(ours, (fold(name1) == fold(name2)) & (name1 != name2))
+    mismatches = name_mismatches(mapping, players) if mismatches is None else mismatches
+    return mismatches.where(F.col("name1").isNotNull())
 
 
 def respellings(mapping: Mapping, players: DataFrame) -> DataFrame:

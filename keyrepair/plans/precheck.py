@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,8 @@ class Precheck:
         self._snapshot_id = snapshot_id
         self._authority: Authority | None = None
         self._profiles_version: object = None
+        self._mismatches: DataFrame | None = None
+        self._comparing = Lock()
 
     def run(self, authority: Authority) -> DataFrame:
         """Pass every gate, then save and return the plan, with digests of the rows that it keeps.
@@ -153,11 +156,12 @@ class Precheck:
         answers = dict(zip(SIDES, given))
 
         def check() -> DataFrame:
+            mismatches = self._name_mismatches()
             kept = {
-                side: checks.flagged_survivors(report, side, mapping, players)
+                side: checks.flagged_survivors(report, side, mapping, players, mismatches)
                 for side, report in self._conflicts().items()
             }
-            names = checks.flagged_names(affected, mapping, players)
+            names = checks.flagged_names(affected, mapping, players, mismatches)
             return checks.all_violations(names, kept, answers)
 
         return self._stage("violations", check)
@@ -213,6 +217,14 @@ class Precheck:
     def _conflicts(self) -> dict[Side, DataFrame]:
         return {NAME: self._stage("by_name"), UUID: self._stage("by_uuid")}
 
+    def _name_mismatches(self) -> DataFrame:
+        """Compare the two tables' names once for all stages, also those built at the same time."""
+        mapping, players = self.snapshot.mapping, self.snapshot.players
+        with self._comparing:
+            if self._mismatches is None:
+                self._mismatches = orphans.name_mismatches(mapping, players)
+            return self._mismatches
+
     def _stage(self, name: str, build: Callable[[], DataFrame] | None = None) -> DataFrame:
         build = build or self._builders[name]
         return self.stages.run_keyed(name, self._key(name), lambda table: table.replace(build()))
@@ -233,8 +245,8 @@ class Precheck:
             "by_uuid": lambda: conflicts.conflicts_by(mapping, UUID),
             # A duplicate row is in both conflict reports, so it adds no key of its own.
             "affected": lambda: conflicts.affected_keys(*self._conflicts().values()),
-            "orphans": lambda: orphans.orphan_rows(mapping, players),
-            "case_drift": lambda: orphans.case_drift(mapping, players),
+            "orphans": lambda: orphans.orphan_rows(mapping, players, self._name_mismatches()),
+            "case_drift": lambda: orphans.case_drift(mapping, players, self._name_mismatches()),
             "overlap": lambda: conflicts.conflict_overlap(*self._conflicts().values()),
             "losing_ids": lambda: deletion_plan(*self._conflicts().values()),
             "disagreements": lambda: deletion_mismatches(self.planned_ids(), repair_ids(mapping)),

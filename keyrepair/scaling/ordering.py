@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from keyrepair.scaling.joins import broadcast_if_small
 from keyrepair.scaling.scratch import materialize
+from keyrepair.sources.tables import compact_parquet
 
 SLICE = "_slice"
+# ``monotonically_increasing_id`` counts a partition's rows in so many of its lowest bits.
+ROW_BITS = 33
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,27 +38,40 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     ).rows
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 along ``order``, which must have no ties."""
-    return number_slices(cut_into_slices(rows, order), [SLICE], order, name).drop(SLICE)
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 along ``order``, which must have no ties.
+
+    Each slice is sorted and numbered as it is written, so the rows are shuffled only once.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    within = F.monotonically_increasing_id() % 2**ROW_BITS + 1
+    numbered = ordered.withColumns({SLICE: F.spark_partition_id(), name: within})
+    slices = materialize(numbered, compact_parquet(rows.sparkSession)).rows
+    return slices.join(F.broadcast(_rows_before(slices, [SLICE])), SLICE).select(
+        *rows.columns, (F.col("_before") + F.col(name)).alias(name)
+    )
 
 
 def number_slices(
     rows: DataFrame, slice_keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Number rows from 1, slice after slice. Only one count per slice leaves the executors."""
-    sizes = rows.groupBy(*slice_keys).agg(F.count("*").alias("_size")).toArrow()
-    sizes = sizes.sort_by([(key, "ascending") for key in slice_keys])
-    before = pc.subtract(pc.cumulative_sum(sizes["_size"]), sizes["_size"])
-    offsets = sizes.drop_columns("_size").append_column("_before", before)
     within = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order))
     return (
         rows.withColumn(name, within)
-        .join(broadcast_if_small(rows.sparkSession.createDataFrame(offsets)), list(slice_keys))
+        .join(broadcast_if_small(_rows_before(rows, slice_keys)), list(slice_keys))
         .select(*rows.columns, (F.col("_before") + F.col(name)).alias(name))
     )
 
 
+def _rows_before(rows: DataFrame, slice_keys: Sequence[str]) -> DataFrame:
+    sizes = rows.groupBy(*slice_keys).agg(F.count("*").alias("_size")).toArrow()
+    sizes = sizes.sort_by([(key, "ascending") for key in slice_keys])
+    before = pc.subtract(pc.cumulative_sum(sizes["_size"]), sizes["_size"])
+    offsets = sizes.drop_columns("_size").append_column("_before", before)
+    return rows.sparkSession.createDataFrame(offsets)
+
+
 class SlicedWindow:
     """``lag``, ``lead`` and running sums over groups of any size.
 

@@ -82,6 +82,14 @@ def plain_name(text: str) -> str:
     return text
 
 
+def compact_parquet(spark: SparkSession) -> dict[str, str]:
+    """Writer options for rows of keys: Zstandard, unless the session has chosen a codec.
+
+    Spark's default, Snappy, only removes repeats, so it stores a hex digit of a uuid in a byte.
+    """
+    return {"compression": spark.conf.get("spark.sql.parquet.compression.codec", "zstd")}
+
+
 @dataclass(frozen=True)
 class _Marker:
     schema: StructType
@@ -246,7 +254,10 @@ class Table:
         if label and (earlier := self.written_as(label)) is not None:
             return earlier
         folder = self._next_part(mode, label)
-        rows.write.options(**_FORMAT_OPTIONS[self.file_format]).save(str(folder), self.file_format)
+        writer = rows.write.options(**_FORMAT_OPTIONS[self.file_format])
+        if self.file_format == "parquet":
+            writer = writer.options(**compact_parquet(rows.sparkSession))
+        writer.save(str(folder), self.file_format)
         written = self._load([folder], rows.schema)
         if check:
             check(written)
